@@ -1,0 +1,140 @@
+"""Health of the stored features: freshness, distribution and drift."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from duewatch.defaults import QUARTER_END, QUARTER_START
+from duewatch.functions.numbers import ceil_div, or_zero
+from duewatch.functions.times import Grid, first_of_month, instant, month_start, shifted
+from duewatch.operators.census import census
+from duewatch.operators.ranks import value_at_rank, with_ranks
+from duewatch.plans.feature_store.views import ALL_FEATURES, VIEWS
+from duewatch.sources.tables import read_table
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# A reported quantile's rank is within 1 / QUANTILE_ACCURACY of the true one.
+QUANTILE_ACCURACY = 4000
+
+DRIFT_BINS = 10
+
+# Added to every bin's count, so that an empty bin has a finite logarithm.
+DRIFT_SMOOTHING = 0.5
+
+
+def freshness(customers: DataFrame, history: DataFrame, days: Grid) -> DataFrame:
+    """Per view and instant, how many customers have a fresh row, only an expired one, or none."""
+    time, names = F.col("feature_timestamp"), [view.name for view in VIEWS]
+    memberships = [
+        F.when(v.has_values(), F.struct(F.lit(v.name).alias("feature_view"), days.slot_after(shifted(time, v.ttl)).alias("expires")))
+        for v in VIEWS
+    ]
+    replaced = F.lead("start_slot", default=days.size).over(Window.partitionBy("customer_id", "feature_view").orderBy("start_slot"))
+    states = F.array(
+        F.struct(F.col("replaced").alias("end_slot"), F.lit(1).alias("seen"), F.lit(0).alias("fresh")),
+        F.struct(F.least("replaced", "expires").alias("end_slot"), F.lit(0).alias("seen"), F.lit(1).alias("fresh")),
+    )
+    spans = (
+        history.where(time <= instant(days.end))
+        .select("customer_id", F.greatest(days.slot_from(time), F.lit(0)).alias("start_slot"), F.inline(F.array(*memberships)))
+        .where(F.col("feature_view").isNotNull())
+        .groupBy("customer_id", "feature_view", "start_slot")
+        .agg(F.max("expires").alias("expires"))
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .withColumn("replaced", replaced)
+        .select("feature_view", "start_slot", F.inline(states))
+    )
+    everyone = customers.agg(F.count("*").alias("customers")).select(
+        F.explode(F.lit(names)).alias("feature_view"), F.lit(0).alias("start_slot"), F.lit(days.size).alias("end_slot"), "customers"
+    )
+    counts = census(spans.unionByName(everyone, allowMissingColumns=True), days, "feature_view", names, ["fresh", "seen", "customers"])
+    return counts.select(
+        "feature_view",
+        "checked_at",
+        F.col("fresh").alias("fresh_customers"),
+        (F.col("seen") - F.col("fresh")).alias("expired_customers"),
+        (F.col("customers") - F.col("seen")).alias("missing_customers"),
+    )
+
+
+def monthly_quantiles(history: DataFrame) -> DataFrame:
+    """Count, range and approximate quantiles per feature and month, from one mergeable summary each."""
+
+    def profile(feature: str) -> Column:
+        value = F.col(feature).cast("double")
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        )
+
+    return (
+        history.groupBy(month_start("feature_timestamp").alias("month_start"))
+        .agg(F.array(*map(profile, ALL_FEATURES)).alias("profiles"))
+        .select("month_start", F.inline("profiles"))
+        .where(F.col("value_count") > 0)
+        .select(
+            "feature",
+            "month_start",
+            "value_count",
+            "min_value",
+            "max_value",
+            *[F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)],
+        )
+    )
+
+
+def drift(history: DataFrame, baseline_month: datetime) -> DataFrame:
+    """The population stability index of each feature and month, over the baseline month's exact deciles."""
+    values = history.select(
+        month_start("feature_timestamp").alias("month_start"), *[F.col(name).cast("double") for name in ALL_FEATURES]
+    ).unpivot("month_start", list(ALL_FEATURES), "feature", "value").dropna(subset="value")
+    is_baseline = F.col("month_start") == F.lit(first_of_month(baseline_month))
+    bin_number = sum(or_zero((F.get("edges", index) < F.col("value")).cast("int")) for index in range(DRIFT_BINS - 1))
+    months = (
+        values.join(F.broadcast(_decile_edges(values.where(is_baseline))), "feature")
+        .select("feature", "month_start", (F.size("edges") + 1).alias("bin_count"), bin_number.alias("bin"))
+        .groupBy("feature", "month_start", "bin_count")
+        .agg(F.count("*").alias("value_count"), F.array(*[F.count_if(F.col("bin") == n) for n in range(DRIFT_BINS)]).alias("counts"))
+    )
+    smoothed_count = F.col("value_count") + F.col("bin_count") * DRIFT_SMOOTHING
+    shares = F.transform(F.slice("counts", 1, F.col("bin_count")), lambda count: (count + DRIFT_SMOOTHING) / smoothed_count)
+    terms = F.zip_with("shares", "baseline", lambda share, base: (share - base) * F.log(share / base))
+    return (
+        months.withColumn("shares", shares)
+        .withColumn("baseline", F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("feature")))
+        .where(~is_baseline)
+        .select("feature", "month_start", "value_count", "bin_count", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+    )
+
+
+def _decile_edges(values: DataFrame) -> DataFrame:
+    """One row per feature with its at most nine distinct deciles."""
+    counts = values.groupBy("feature", "value").count()
+    ranks = [ceil_div(F.col("rank_count") * step, DRIFT_BINS) for step in range(1, DRIFT_BINS)]
+    edges = F.array_distinct(F.array(*[value_at_rank("value", rank) for rank in ranks]))
+    return with_ranks(counts, ["feature"], "value", F.col("count")).groupBy("feature").agg(edges.alias("edges"))
+
+
+def feature_freshness(
+    spark: SparkSession, data_dir: str, *, first_day: datetime = QUARTER_START, last_day: datetime = QUARTER_END
+) -> DataFrame:
+    """Track, day by day, how many customers would be scored on fresh, expired or missing features."""
+    history = read_table(spark, data_dir, "customer_features_offline")
+    return freshness(read_table(spark, data_dir, "bank_customers"), history, Grid(first_day, last_day))
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each stored feature by month with its median and tail values, to set thresholds and spot overflow."""
+    return monthly_quantiles(read_table(spark, data_dir, "customer_features_offline"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, *, baseline_month: datetime = QUARTER_START) -> DataFrame:
+    """Measure how far each stored feature's monthly distribution has moved from a baseline month."""
+    return drift(read_table(spark, data_dir, "customer_features_offline"), baseline_month)
