@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from duewatch.functions.times import epoch_seconds_text
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "_end_of_text"
+END_MARK_TEXT = f'{{"{END_MARK}":true}}'
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
@@ -21,18 +22,13 @@ def parse_object(text: Column | str, fields: str) -> Column:
     well-formed value with nothing after it.
     """
     parsed = F.from_json(_marked(text), f"array<struct<{fields}, {END_MARK} boolean>>", STRICT)
-    return _once(parsed, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[END_MARK], F.get(pair, 0)))
+    return _unmarked(parsed, lambda mark: mark[END_MARK])
 
 
 def parse_value(text: Column | str, data_type: str) -> Column:
     """Read one whole JSON value as an array or map type. Malformed text or another shape gives null."""
-
-    def unwrap(pair: Column) -> Column:
-        ended = F.try_variant_get(pair, f"$[1].{END_MARK}", "boolean")
-        alone = F.try_variant_get(pair, "$[2]", "variant").isNull()
-        return F.when(ended & alone, F.try_variant_get(pair, "$[0]", data_type))
-
-    return _once(F.try_parse_json(_marked(text)), unwrap)
+    parsed = F.try_parse_json(_marked(text)).try_cast("array<variant>")
+    return _unmarked(parsed, lambda mark: F.to_json(mark) == END_MARK_TEXT).try_cast(data_type)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -50,16 +46,20 @@ def json_number(value: Column, number_type: str) -> Column:
 
 
 def wire_object(columns: Sequence[str], time_column: str) -> Column:
-    """A compact JSON object of the columns, nulls included, closed by a time in epoch seconds."""
+    """A compact JSON object of flat columns, nulls included, closed by a time in epoch seconds."""
     head = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     time = F.coalesce(epoch_seconds_text(time_column), F.lit("null"))
-    return F.concat(F.regexp_replace(head, r"\}\z", ""), F.lit(f',"{time_column}":'), time, F.lit("}"))
+    return F.concat(F.rtrim(head, F.lit("}")), F.lit(f',"{time_column}":'), time, F.lit("}"))
 
 
 def _marked(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+    return F.concat(F.lit("["), text, F.lit(f",{END_MARK_TEXT}]"))
+
+
+def _unmarked(parsed: Column, is_mark: Callable[[Column], Column]) -> Column:
+    """The first element, if only the mark follows. `transform` binds the array, so that it is parsed once."""
 
+    def first_of(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & is_mark(F.get(pair, 1)), F.get(pair, 0))
 
-def _once(value: Column, use) -> Column:
-    """Apply `use` to a value that is computed a single time, however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+    return F.get(F.transform(F.array(parsed), first_of), 0)

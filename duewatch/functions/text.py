@@ -26,4 +26,6 @@ def ascii_lower(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.array_remove(F.split(F.lower(text), r"\W+"), "")
+    # Only these two letters lower-case differently by locale. The dotted I gives an i and a separating dot.
+    neutral = F.replace(F.replace(text, F.lit("I"), F.lit("i")), F.lit("İ"), F.lit("i "))
+    return F.regexp_extract_all(F.lower(neutral), F.lit(r"\w+"), 0)

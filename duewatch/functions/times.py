@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def epoch_seconds_text(time: Column | str) -> Column:
     """Epoch seconds as plain text with nine decimals."""
-    seconds = (F.unix_micros(time).cast("decimal(19,0)") / 1_000_000).cast("decimal(19,6)")
+    seconds = F.unix_micros(time) * F.lit(Decimal("0.000001"))
     return F.concat(seconds.cast("string"), F.lit("000"))
 
 

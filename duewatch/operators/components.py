@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import spread_join
@@ -12,9 +12,10 @@ from duewatch.operators.lineage import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that the undirected edges (`node`, `neighbour`) link with a `component`.
 
-    The label is one of the component's nodes. In each pass every node joins its neighbourhood's member with
-    the lowest hash, and the graph shrinks by a constant factor whatever its shape. A chain of n nodes thus
-    takes about log n passes. Each pass is written to shared storage, so plans stay short.
+    The label is one of the component's nodes. In the first pass every node joins its neighbourhood's smallest
+    member, which settles most small components. Later passes rank nodes by a fresh hash, so that the graph
+    shrinks by a constant factor whatever its shape: a chain of n nodes takes about log n passes. Each pass
+    is written to shared storage, so plans stay short.
     """
     both_ways = edges.select(
         F.inline(
@@ -42,8 +43,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
+    def ranked(name: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), name) if seed else F.col(name)
+        return F.struct(rank.alias("rank"), F.col(name).alias("id"))
 
     lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
     return written(graph.groupBy("node").agg(lowest["id"].alias("leader")), "leaders")

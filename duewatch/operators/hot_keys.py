@@ -14,13 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.operators.sizing import estimated_bytes
+from duewatch.operators.sizing import is_small
 
 SLICE_ROWS_SETTING = "spark.duewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
-STORED_BYTES_PER_ROW = 32
 
 KEY_HASH = "_key_hash"
 SLICE = "_slice"
@@ -88,14 +87,14 @@ def lane_of(columns: Sequence[str], lanes: Column | int) -> Column:
 
 
 def _sample(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows per slice, or None if the whole input is no larger than a slice.
+    """About `SAMPLES_PER_SLICE` rows per slice, or None if the whole input is small.
 
     Sampled rows compete for a fixed number of places. On a huge input the places fill up, and each sample
     then stands for more rows, so slices grow instead of multiplying.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if estimated_bytes(rows) <= slice_rows * STORED_BYTES_PER_ROW:
+    if is_small(rows):
         return None
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     drawn = rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1).select(
         F.struct("*").alias("row"),
         F.floor(F.rand(seed=2_000_003) * (MAX_SLICES * SAMPLES_PER_SLICE)).alias("place"),

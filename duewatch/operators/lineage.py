@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from duewatch.operators.sizing import is_small
 from duewatch.session import scratch_dir
 
 
@@ -21,6 +22,11 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def written_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """For costly rows that go into a `scan` or `spread_join`, which read a large input more than once."""
+    return rows if is_small(rows) else written(rows, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
     """Keep rows cached inside the block. They keep their lineage, so lost blocks are recomputed.

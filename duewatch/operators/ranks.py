@@ -19,7 +19,7 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: Column)
     sizes = rows.groupBy(*keys).agg(F.sum(weight).alias("rank_count"))
     merged = rows.withColumn("last_rank", weight).unionByName(sizes, allowMissingColumns=True)
     folds = {"last_rank": total(F.col("last_rank")), "rank_count": latest(F.col("rank_count"))}
-    return scan(merged, keys, [value], folds).where(F.col(value).isNotNull())
+    return scan(merged, keys, [value], folds, guide=rows).where(F.col(value).isNotNull())
 
 
 def value_at_rank(value: str, rank: Column) -> Column:

@@ -70,27 +70,29 @@ def following(*columns: Column | str) -> Fold:
     )
 
 
-Step = Mapping[str, Fold] | Callable[[DataFrame], DataFrame]
-
-
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Fold], guide: DataFrame | None = None
+) -> DataFrame:
     """Add or replace the named columns with folds over each key's rows in ascending `order`.
 
     Null is a key like any other, and without keys all rows form one sequence. A later step may use the
-    columns of an earlier one, and a step can also be a function that adds columns. All share one shuffle.
+    columns of an earlier one; all steps share one shuffle.
+
+    Hot keys are looked for in a sample of `rows`, or of a `guide` that is cheaper to compute and whose keys
+    and order columns are distributed alike.
     """
-    cuts = find_cuts(rows, keys, F.col(order[0]) if len(order) == 1 else F.struct(*order))
+    cuts = find_cuts(rows if guide is None else guide, keys, F.col(order[0]) if len(order) == 1 else F.struct(*order))
     if cuts is None:
         rows, window = _grouped(rows, keys, order)
         for step in steps:
-            rows = step(rows) if callable(step) else _fold(rows, window, step)
+            rows = _fold(rows, window, step)
         return rows.drop("_group")
 
     # Rows on a cut take their result from the summaries alone, so they can go to any task.
     lane = F.when(_is_on_cut(), lane_of(rows.columns, MAX_SLICES)).otherwise(0)
     rows, window = _grouped(cuts.assign(rows).withColumn("_lane", lane), [*keys, SLICE, "_lane"], order)
     for step in steps:
-        rows = step(rows) if callable(step) else _fold_slices(rows, cuts, window, step)
+        rows = _fold_slices(rows, cuts, window, step)
     return rows.drop("_group", IS_HOT, SLICE, "_lane")
 
 

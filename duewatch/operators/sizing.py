@@ -1,35 +1,34 @@
-"""Decisions that depend on how large a DataFrame is."""
+"""Decisions that depend on how large a DataFrame is. They change plans, never results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MEBIBYTE = 1 << 20
-MAX_BROADCAST_BYTES = 8 * MEBIBYTE
-SPLIT_BYTES = 128 * MEBIBYTE
 
+SMALL_BYTES_SETTING = "spark.duewatch.smallBytes"
+DEFAULT_SMALL_BYTES = 8 * MEBIBYTE
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, from file sizes. Sources of unknown size count as huge."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+# Parquet can't be split within a row group, and row groups grow to about this size.
+ROW_GROUP_BYTES = 128 * MEBIBYTE
 
 
-def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+def source_bytes(rows: DataFrame) -> int:
+    """The full size of the files and cached tables that `rows` is computed from. Unknown sizes count as huge.
 
+    Unlike the optimizer's estimate of the result, this takes no credit for filters or dropped columns.
+    """
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of a few file splits over the cores before costly per-row work.
 
-    An input that has a split per core anyway, as any large one does, isn't shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if MEBIBYTE // 2 < estimated_bytes(rows) < cores * SPLIT_BYTES // 2 else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` comes from so little data that it can be broadcast and has no key worth splitting."""
+    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its size allows it. Otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly per-row work, spread an input that may be a single row group. Larger ones aren't shuffled."""
+    if rows.isStreaming or not MEBIBYTE < source_bytes(rows) < ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -38,7 +38,7 @@ def change_per_report(reports: DataFrame) -> DataFrame:
     )
     folds = {"previous_balance": latest(F.when(is_echo, F.col("balance")))}
     return (
-        scan(echoed.drop("log_offset"), ["account_id"], ["timestamp_ms"], folds)
+        scan(echoed.drop("log_offset"), ["account_id"], ["timestamp_ms"], folds, guide=reports)
         .where(~is_echo)
         .select("account_id", "timestamp_ms", "customer_id", "balance", "previous_balance", _change("balance"))
     )

@@ -17,6 +17,7 @@ from duewatch.operators.latest import latest_per_key
 from duewatch.plans.feature_store.views import ALL_FEATURES, HISTORY_KEY, NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.nightly import nightly_features
 from duewatch.plans.features.rolling import ROLLING_FEATURES
+from duewatch.sources.sinks import key_value_server, send_key_values
 from duewatch.sources.store import Snapshot, Store, Table, Transaction
 from duewatch.sources.tables import read_table
 
@@ -124,10 +125,15 @@ def nightly_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
     return store.read(NIGHTLY_VIEW.online_table).drop("run_end")
 
 
-def feature_key_value_export(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def feature_key_value_export(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, key_value_url: str | None = None
+) -> DataFrame:
     """Export each customer's latest rolling vector as one key with nine text fields, and list those fields."""
     history = read_table(spark, data_dir, "customer_features_offline").where(TRANSACTION_VIEW.has_values())
     newest = latest_per_key(history.select(*HISTORY_KEY, *ROLLING_FEATURES), ["customer_id"], ["feature_timestamp"])
+    vectors = newest.withColumn("timestamp_ms", F.unix_millis("feature_timestamp"))
     with Store(spark, store_dir).transaction() as tx:
-        records = tx.upsert(KEY_VALUE_RECORDS, key_value_records(newest.withColumn("timestamp_ms", F.unix_millis("feature_timestamp"))))
+        records = tx.upsert(KEY_VALUE_RECORDS, key_value_records(vectors))
+    if key_value_url:
+        send_key_values(records, key_value_server(key_value_url))
     return records.select("store_key", F.explode("fields").alias("field_name", "field_value"))

@@ -19,7 +19,7 @@ from duewatch.sources.tables import read_table
 
 WATERMARK_DELAY = timedelta(seconds=60)
 
-TRANSACTION_VECTORS = Table("rolling_features_by_transaction", time="timestamp_ms", weekly=True)
+TRANSACTION_VECTORS = Table("rolling_features_by_transaction")
 DAILY_SNAPSHOTS = Table("daily_feature_snapshots", time="feature_timestamp")
 REPAIRED_VECTORS = Table("repaired_feature_history", key=("customer_id", "timestamp_ms"))
 
@@ -72,7 +72,7 @@ def vectors_with_late_rows(enriched: DataFrame, delay: timedelta = WATERMARK_DEL
     )
     sums = ("late_txn_count", *rolling.SUMS)
     return (
-        rolling.window_sums(rolling.window_edges(instants, sums=sums), sums)
+        rolling.window_sums(rolling.window_edges(instants, sums=sums), sums, guide=rolling.window_edges(added))
         .where(~F.col("is_expiry") & (F.col("late_txn_count") > 0))
         .select("customer_id", "timestamp_ms", "late_txn_count", *rolling.feature_columns())
     )

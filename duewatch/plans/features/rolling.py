@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.behaviour import CODES, Codes, is_atm, is_discretionary, is_failed_autodebit, is_lending
 from duewatch.functions.numbers import MONEY, MONEY_TOTAL, or_zero
 from duewatch.functions.times import WEEK, from_millis, instant, millis
-from duewatch.operators.scan import Step, scan, total
+from duewatch.operators.scan import scan, total
 
 ARRIVAL, EXPIRY = "arrival", "expiry"
 
@@ -64,6 +64,11 @@ def summed() -> list[Column]:
     return [F.sum(name).cast(sum_type).alias(name) for name, sum_type in SUM_TYPES.items()]
 
 
+def with_sum_types(rows: DataFrame) -> DataFrame:
+    """Give `SUMS` the types in which they are stored."""
+    return rows.withColumns({name: F.col(name).cast(sum_type) for name, sum_type in SUM_TYPES.items()})
+
+
 def feature_columns() -> list[Column]:
     """`ROLLING_FEATURES` from the window's `SUMS`. An empty window gives zeros."""
     value = {name: or_zero(name).cast(sum_type) for name, sum_type in SUM_TYPES.items()}
@@ -97,19 +102,16 @@ def window_edges(added: DataFrame, window: timedelta = WEEK, sums: Sequence[str]
     )
 
 
-def window_sums(edges: DataFrame, sums: Sequence[str] = SUMS, then: Sequence[Step] = ()) -> DataFrame:
+def window_sums(edges: DataFrame, sums: Sequence[str] = SUMS, guide: DataFrame | None = None) -> DataFrame:
     """Replace each edge's `sums` by those of its customer's whole window at that edge.
 
     Within a millisecond arrivals come first. An arrival at T thus covers [T - window, T], and an expiry at
-    T covers (T - window, T]. `then` are further steps of the same scan.
+    T covers (T - window, T]. If the edges are aggregates, pass the raw ones as the scan's `guide`.
     """
-    ordered = edges.withColumn("_tick", F.col("timestamp_ms") * 2 + F.col("is_expiry").cast("long"))
-    return scan(ordered, ["customer_id"], ["_tick"], {name: total(F.col(name)) for name in sums}, *then).drop("_tick")
-
-
-def per_instant(added: DataFrame) -> DataFrame:
-    """One contribution per customer and millisecond."""
-    return added.groupBy("customer_id", "timestamp_ms").agg(*summed())
+    tick = F.col("timestamp_ms") * 2 + F.col("is_expiry").cast("long")
+    folds = {name: total(F.col(name)) for name in sums}
+    guide = (edges if guide is None else guide).select("customer_id", tick.alias("_tick"))
+    return scan(edges.withColumn("_tick", tick), ["customer_id"], ["_tick"], folds, guide=guide).drop("_tick")
 
 
 def vectors_as_of(
@@ -145,4 +147,5 @@ def timeline_columns() -> list[Column | str]:
 
 def timeline(added: DataFrame, window: timedelta = WEEK) -> DataFrame:
     """The vector at every instant at which it changes. Every customer's last vector is all zeros."""
-    return window_sums(window_edges(per_instant(added), window)).select(*timeline_columns())
+    instants = added.groupBy("customer_id", "timestamp_ms").agg(*summed())
+    return window_sums(window_edges(instants, window), guide=window_edges(added, window)).select(*timeline_columns())

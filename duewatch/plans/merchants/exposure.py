@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.defaults import AS_OF
@@ -12,7 +12,6 @@ from duewatch.functions.behaviour import CODE, is_lending, is_settled
 from duewatch.functions.numbers import MONEY, MONEY_TOTAL, or_zero
 from duewatch.functions.text import or_unknown
 from duewatch.functions.times import month_start
-from duewatch.operators.scan import scan, total
 from duewatch.plans.features.rolling import in_window
 from duewatch.plans.merchants.lookup import apply_updates
 from duewatch.plans.transactions.enrichment import with_merchant_risk
@@ -30,8 +29,8 @@ def code_exposure(transactions: DataFrame, lookup: DataFrame) -> DataFrame:
             F.sum("amount").cast(MONEY_TOTAL).alias("spend"),
         )
     )
-    # All of a month's rows share one position, so each of them sees the whole month's total.
-    shares = scan(per_code, ["month_start"], ["month_start"], {"month_spend": total(F.col("spend"))})
+    # Merchant category codes have four digits, so a month has few rows by now.
+    shares = per_code.withColumn("month_spend", F.sum("spend").over(Window.partitionBy("month_start")))
     return with_merchant_risk(shares, lookup).select(
         "month_start",
         F.col(CODE).alias("mcc"),

@@ -1,11 +1,14 @@
-"""Risk per merchant and customer, spread along the graph of who pays whom."""
+"""Risk per merchant and customer, spread along the graph of who pays whom.
+
+The links are partitioned once and stay where they are. An iteration moves only one value per node.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.behaviour import is_settled
@@ -19,6 +22,9 @@ ITERATIONS = 10
 PRIOR_WEIGHT = 0.5
 ITERATIONS_PER_WRITE = 3
 
+# Takes each merchant's `risk` and gives the links, each with its customer's mean of those risks as `risk`.
+CustomerStep = Callable[[DataFrame], DataFrame]
+
 
 def propagate_risk(enriched: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Let customers take the mean risk of their merchants, and merchants move halfway to their customers' mean.
@@ -34,43 +40,57 @@ def propagate_risk(enriched: DataFrame, iterations: int = ITERATIONS) -> DataFra
         .agg(F.max("merchant_risk_score").cast("double").alias("code_risk")),
         "payment-links",
     )
-    link_count, prior = F.count("*").alias("link_count"), F.max("code_risk")
-    blended = prior * PRIOR_WEIGHT + F.avg("risk") * (1 - PRIOR_WEIGHT)
-    merchants = links.groupBy("merchant_id").agg(prior.alias("risk"))
-    with _link_join(links, "merchant_id") as from_merchants, _link_join(links, "customer_id") as from_customers:
-        for done in range(iterations):
-            if done and done % ITERATIONS_PER_WRITE == 0:
+    prior, mean = F.max("code_risk"), F.avg("risk")
+    blended = prior * PRIOR_WEIGHT + mean * (1 - PRIOR_WEIGHT)
+    merchants = written(links.groupBy("merchant_id").agg(prior.alias("risk")), "merchant-risk")
+    with ExitStack() as caches:
+        customer_step = (_broadcast_step if is_small(merchants) else _shuffle_step)(links, caches)
+        for iteration in range(1, iterations):
+            merchants = customer_step(merchants).groupBy("merchant_id").agg(blended.alias("risk"))
+            if iteration % ITERATIONS_PER_WRITE == 0:
                 merchants = written(merchants, "merchant-risk")
-            customers = from_merchants(merchants).groupBy("customer_id").agg(link_count, F.avg("risk").alias("risk"))
-            merchants = from_customers(customers).groupBy("merchant_id").agg(link_count, blended.alias("risk"))
-        return written(_nodes(customers, "customer").unionByName(_nodes(merchants, "merchant")), "node-risk")
 
+        # The last iteration reports both ends of every link.
+        ends = F.create_map(F.lit("customer"), F.col("customer_id"), F.lit("merchant"), F.col("merchant_id"))
+        risk = F.when(F.col("node_kind") == "merchant", blended).otherwise(F.max("risk"))
+        nodes = (
+            customer_step(merchants)
+            .select(F.explode(ends).alias("node_kind", "node_id"), "code_risk", "risk")
+            .groupBy("node_kind", "node_id")
+            .agg(F.count("*").alias("link_count"), risk.alias("risk"))
+        )
+        return written(nodes, "node-risk")
 
-@contextmanager
-def _link_join(links: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that puts each node's `risk` on its links, for use in every iteration.
 
-    There are never more nodes than links, so for a small graph they are broadcast. A large graph's links
-    are partitioned once, hubs spread over lanes, and from then on only the nodes are shuffled to them.
-    """
-    if is_small(links):
-        yield lambda nodes: links.join(F.broadcast(nodes.select(key, "risk")), key)
-        return
-    lanes = find_lanes(links, [key])
-    keys = [key] if lanes is None else [key, LANE]
-    spread = links if lanes is None else in_one_lane(links, [key], lanes)
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(spread.repartition(partitions, *keys).sortWithinPartitions(*keys)) as placed:
+def _broadcast_step(links: DataFrame, caches: ExitStack) -> CustomerStep:
+    """For few merchants. A customer has at most one link to each, so no customer is too large for a window."""
+    by_customer = _placed(links, ["customer_id"], caches)
+    mean = F.avg("risk").over(Window.partitionBy("customer_id"))
+    return lambda merchants: by_customer.join(F.broadcast(merchants), "merchant_id").withColumn("risk", mean)
+
 
-        def join(nodes: DataFrame) -> DataFrame:
-            risks = nodes.select(key, "risk")
-            return placed.join(risks if lanes is None else in_every_lane(risks, [key], lanes), keys)
+def _shuffle_step(links: DataFrame, caches: ExitStack) -> CustomerStep:
+    """For any number of nodes: one copy of the links is placed by merchant and one by customer."""
+    from_merchants, from_customers = _node_join(links, "merchant_id", caches), _node_join(links, "customer_id", caches)
 
-        yield join
+    def step(merchants: DataFrame) -> DataFrame:
+        return from_customers(from_merchants(merchants).groupBy("customer_id").agg(F.avg("risk").alias("risk")))
+
+    return step
+
+
+def _node_join(links: DataFrame, key: str, caches: ExitStack) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins nodes to their links. The links of a hub are spread over lanes."""
+    lanes = find_lanes(links, [key])
+    if lanes is None:
+        placed = _placed(links, [key], caches)
+        return lambda nodes: placed.join(nodes, key)
+    placed = _placed(in_one_lane(links, [key], lanes), [key, LANE], caches)
+    return lambda nodes: placed.join(in_every_lane(nodes, [key], lanes), [key, LANE])
 
 
-def _nodes(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.select(F.lit(kind).alias("node_kind"), F.col(f"{kind}_id").alias("node_id"), "link_count", "risk")
+def _placed(links: DataFrame, keys: list[str], caches: ExitStack) -> DataFrame:
+    return caches.enter_context(cached(links.repartition(*keys).sortWithinPartitions(*keys)))
 
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS) -> DataFrame:

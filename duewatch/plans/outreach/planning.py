@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.defaults import AS_OF
-from duewatch.functions.scoring import CRITICAL, WATCH_FROM, tier_rose
+from duewatch.functions.scoring import CRITICAL, STABLE, WATCH_FROM, tier_rose
 from duewatch.functions.text import or_unknown, stable_id
 from duewatch.functions.times import instant, shifted
 from duewatch.operators.joins import asof_join, spread_join
+from duewatch.operators.lineage import written_if_large
 from duewatch.operators.ranks import first_per_key
 from duewatch.plans.scoring.portfolio import current_probabilities
 from duewatch.plans.scoring.tiers import tiered, with_previous_tier
@@ -84,7 +85,8 @@ def _channel() -> Column:
 
 def intervention_triggers(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Raise an intervention record whenever a customer's risk tier rises; none is raised twice."""
-    rises = with_previous_tier(tiered(read_table(spark, data_dir, "risk_scores")), "score_timestamp").where(tier_rose())
+    scores = tiered(read_table(spark, data_dir, "risk_scores"))
+    rises = written_if_large(with_previous_tier(scores, "score_timestamp", F.lit(STABLE)).where(tier_rose()), "rises")
     store = Store(spark, store_dir)
     with store.transaction() as tx:
         tx.insert_missing(RAISED_INTERVENTIONS, intervention_records(rises, read_table(spark, data_dir, "bank_customers")))

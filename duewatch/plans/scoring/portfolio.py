@@ -47,10 +47,9 @@ def factor_summary(scores: DataFrame) -> DataFrame:
     """How often each feature is named, raises the score and leads the explanation, per model version."""
 
     def read(element: Column) -> Column:
-        value = json_number(F.try_variant_get(element, "$.value", "variant"), "double")
-        return F.struct(F.try_variant_get(element, "$.feature", "string").alias("feature"), value.alias("value"))
+        return element.withField("value", json_number(element["value"], "double"))
 
-    elements = F.transform(parse_value("top_shap_factors", "array<variant>"), read)
+    elements = F.transform(parse_value("top_shap_factors", "array<struct<feature string, value variant>>"), read)
     factors = F.filter(elements, lambda factor: factor["feature"].isNotNull() & factor["value"].isNotNull())
     sizes = F.transform("factors.value", lambda value: F.abs(value))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.defaults import QUARTER_END, QUARTER_START
-from duewatch.functions.scoring import STABLE, TIERS, tier_level
+from duewatch.functions.scoring import TIERS, tier_level
 from duewatch.functions.text import or_unknown
 from duewatch.functions.times import WEEK, Grid, instant, month_start, week_start
 from duewatch.operators.census import census
@@ -24,10 +24,10 @@ def tiered(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("risk_tier").isin(*TIERS)).select("customer_id", "score_timestamp", "risk_tier", "risk_probability")
 
 
-def with_previous_tier(scores: DataFrame, time: str) -> DataFrame:
-    """Add the tier of the customer's preceding score. Before any score a customer counts as stable."""
+def with_previous_tier(scores: DataFrame, time: str, initial: Column) -> DataFrame:
+    """Add the tier of the customer's preceding score, or `initial` for their first."""
     scanned = scan(scores, ["customer_id"], [time], {"previous_tier": previous("risk_tier")})
-    return scanned.withColumn("previous_tier", F.coalesce("previous_tier.risk_tier", F.lit(STABLE)))
+    return scanned.withColumn("previous_tier", F.coalesce("previous_tier.risk_tier", initial))
 
 
 def tier_counts(scores: DataFrame, days: Grid) -> DataFrame:

@@ -7,7 +7,7 @@ A message is a JSON envelope with the row's `before` and `after` images, the com
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,18 +106,26 @@ def replica_table(name: str, row: RowFormat = SIGNUPS) -> Table:
     Per key it keeps the changes of the newest commit, deletes included. An old change that is delivered
     late can therefore neither overwrite a newer row nor revive a deleted one. Readers see live rows only.
     """
+    return Table(name, key=row.key, resolve=partial(_newest_commit, row=row), view=partial(_live_rows, row=row))
 
-    def live_rows(kept: DataFrame) -> DataFrame:
-        deciding = latest_per_key(kept, row.key, ["lsn", "log_offset"])
-        return deciding.where(~F.col("is_deleted")).select(*row.fields.names, "lsn")
 
-    return Table(name, key=row.key, resolve=lambda rows: _newest_commit(rows, row), view=live_rows)
+def replica_changes(changes: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
+    return _newest_commit(_row_states(changes, row), row)
 
 
-def replica_changes(changes: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
-    image = F.coalesce("after", "before")
-    rows = changes.select(*row.values(image), "lsn", "log_offset", "digest", (F.col("op") == "d").alias("is_deleted"))
-    return _newest_commit(rows, row)
+def current_rows(changes: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
+    """The captured table after all changes, each row with the `lsn` of its last one."""
+    return _live_rows(_row_states(changes, row).drop("digest"), row)
+
+
+def _row_states(changes: DataFrame, row: RowFormat) -> DataFrame:
+    is_deleted = (F.col("op") == "d").alias("is_deleted")
+    return changes.select(*row.values(F.coalesce("after", "before")), "lsn", "log_offset", "digest", is_deleted)
+
+
+def _live_rows(states: DataFrame, row: RowFormat) -> DataFrame:
+    deciding = latest_per_key(states, row.key, ["lsn", "log_offset"])
+    return deciding.where(~F.col("is_deleted")).select(*row.fields.names, "lsn")
 
 
 def _newest_commit(rows: DataFrame, row: RowFormat) -> DataFrame:
@@ -134,3 +142,8 @@ def read_signup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_changelog_rows(spark: SparkSession, data_dir: str, *, row: RowFormat = SIGNUPS) -> DataFrame:
     """Flatten raw change envelopes into typed rows that add or retract."""
     return weighted_rows(read_changes(read_table(spark, data_dir, "customer_cdc_messages"), row), row).drop("digest")
+
+
+def cdc_current_customers(spark: SparkSession, data_dir: str, *, row: RowFormat = SIGNUPS) -> DataFrame:
+    """Rebuild the captured table from its whole change log in one batch, to start or check a replica."""
+    return current_rows(read_changes(read_table(spark, data_dir, "customer_cdc_messages"), row), row)

@@ -12,7 +12,7 @@ from duewatch.functions.text import ascii_lower
 from duewatch.functions.times import micros
 from duewatch.operators.components import connected_components
 from duewatch.operators.joins import spread_join
-from duewatch.operators.lineage import written
+from duewatch.operators.lineage import written, written_if_large
 from duewatch.operators.scan import following, previous, scan, total
 from duewatch.plans.signups.changes import read_signup_changes, weighted_rows, with_row_key
 from duewatch.sources.store import Store, Table
@@ -29,7 +29,7 @@ def record_versions(changes: DataFrame) -> DataFrame:
     rows = with_row_key(changes).select("id", *COMMIT_ORDER, "op", "changed_at", "after.name", "after.email")
     folds = {"version": total((~is_delete).cast("int")), "next": following("changed_at", is_delete.alias("is_delete"))}
     return (
-        scan(rows, ["id"], COMMIT_ORDER, folds)
+        scan(written_if_large(rows, "changes"), ["id"], COMMIT_ORDER, folds)
         .where(~is_delete)
         .select(
             "id",
@@ -59,7 +59,7 @@ def gaps(changes: DataFrame) -> DataFrame:
         .when(continues & (F.col("before") != F.col("last.after")), "missing_update")
     )
     return (
-        scan(rows, ["id"], COMMIT_ORDER, {"last": previous("op", "lsn", "after")})
+        scan(written_if_large(rows, "changes"), ["id"], COMMIT_ORDER, {"last": previous("op", "lsn", "after")})
         .select("log_offset", "id", "lsn", F.col("last.lsn").alias("previous_lsn"), problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )

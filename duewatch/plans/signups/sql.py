@@ -35,6 +35,11 @@ customer_events AS (
 
 CDC_CHANGELOG_ROWS = f"WITH {CHANGES} SELECT * FROM images"
 
+CDC_CURRENT_CUSTOMERS = f"""
+WITH {CHANGES}
+SELECT id, name, email, created_at, updated_at, lsn FROM images WHERE weight = 1 OR op = 'd'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC, log_offset DESC) = 1 AND op <> 'd'"""
+
 CDC_WINDOW_COUNTS_BACKFILL = f"""
 WITH {CHANGES}
 SELECT time_bucket(INTERVAL 30 SECOND, created_at) AS window_start, count(*) FILTER (weight = 1) AS added,

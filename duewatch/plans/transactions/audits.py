@@ -119,7 +119,7 @@ def txn_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_table_reconciliation(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Reconcile the transaction topic with the booked table by day, and store the ids that are missing or differ."""
-    decoded = accepted(screen_messages(read_table(spark, data_dir, "txn_messages")))
+    decoded = accepted(screen_messages(read_table(spark, data_dir, "txn_messages"), ("txn_id", "customer_id", "status")))
     with Store(spark, store_dir).transaction() as tx:
         verdicts = tx.replace(DISCREPANCIES, reconcile(decoded, read_table(spark, data_dir, "bank_transactions")))
     return verdicts.groupBy("txn_date", "verdict").agg(

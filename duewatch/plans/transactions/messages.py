@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,28 +36,32 @@ WIRE_FIELDS = (
     "txn_timestamp",
 )
 
+# Parsing is the costly part of reading the topic, so jobs name the text fields that they use.
+TYPED_FIELDS = ("amount", "txn_timestamp")
+TEXT_FIELDS = tuple(name for name in WIRE_FIELDS if name not in TYPED_FIELDS)
+FEATURE_FIELDS = ("customer_id", "txn_type", "merchant_category_code", "direction", "status")
+
 QUARANTINE = Table("txn_quarantine", key=("log_offset",))
 OUTGOING = Table("txn_messages")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add `well_formed` and the typed transaction fields to every message. An unreadable field is null."""
+def parse_messages(messages: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Add `well_formed`, the amount, the time and the `text_fields` to every message. An unreadable field is null."""
     document = F.col("_document")
     amount, time = document["amount"], document["txn_timestamp"]
-    typed = {
-        "amount": parse_decimal(amount.try_cast("string"), MONEY),
-        "txn_timestamp": F.coalesce(
-            from_epoch_seconds(json_number(time, "decimal(38,18)")), parse_zoned_iso(time.try_cast("string"))
-        ),
-    }
+    from_number = from_epoch_seconds(json_number(time, "decimal(38,18)"))
+    typed = F.struct(
+        parse_decimal(amount.try_cast("string"), MONEY).alias("amount"),
+        F.coalesce(parse_zoned_iso(time.try_cast("string")), from_number).alias("txn_timestamp"),
+    )
     # A variant keeps every digit of a number and remembers whether it was quoted.
-    schema = ", ".join(f"{name} {'variant' if name in typed else 'string'}" for name in WIRE_FIELDS)
-    fields = F.struct(*[typed.get(name, document[name]).alias(name) for name in WIRE_FIELDS])
+    schema = ", ".join([*[f"{name} string" for name in text_fields], *[f"{name} variant" for name in TYPED_FIELDS]])
+    texts = [document[name].alias(name) for name in text_fields]
     return (
         use_all_cores(messages)
         .select(*MESSAGE_COLUMNS, evaluated_once(parse_object("msg_value", schema)).alias("_document"))
-        .select(*MESSAGE_COLUMNS, document.isNotNull().alias("well_formed"), evaluated_once(fields).alias("_fields"))
-        .select(*MESSAGE_COLUMNS, "well_formed", "_fields.*")
+        .select(*MESSAGE_COLUMNS, document.isNotNull().alias("well_formed"), *texts, evaluated_once(typed).alias("_typed"))
+        .select(*MESSAGE_COLUMNS, "well_formed", *text_fields, "_typed.*")
     )
 
 
@@ -73,13 +77,20 @@ def first_fault(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(applies, reason) for reason, applies in checks.items()])
 
 
-def screen_messages(messages: DataFrame) -> DataFrame:
+def screen_messages(messages: DataFrame, text_fields: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Parse messages and add the `reason` why feature computation can't use one, null if it can."""
-    return parse_messages(messages).withColumn("reason", first_fault({"no_customer": F.col("customer_id").isNull()}))
+    reason = first_fault({"no_customer": F.col("customer_id").isNull()})
+    return parse_messages(messages, text_fields).withColumn("reason", reason)
+
+
+def without_accepted_texts(screened: DataFrame) -> DataFrame:
+    """Only rejects need their raw text. Dropping the others' makes a screened batch much cheaper to cache."""
+    return screened.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("reason").isNull()).select("log_offset", *WIRE_FIELDS, "received_at")
+    parsed = [name for name in WIRE_FIELDS if name in screened.columns]
+    return screened.where(F.col("reason").isNull()).select("log_offset", *parsed, "received_at")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def encode_messages(transactions: DataFrame) -> DataFrame:
 
 def txn_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode raw transaction messages into typed rows; a bad message is left out and never stops the job."""
-    return accepted(screen_messages(read_table(spark, data_dir, "txn_messages"))).drop("received_at")
+    return accepted(screen_messages(read_table(spark, data_dir, "txn_messages"), TEXT_FIELDS)).drop("received_at")
 
 
 def txn_rejects(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

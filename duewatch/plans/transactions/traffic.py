@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.behaviour import is_settled
 from duewatch.functions.times import WEEK, millis, utc_date, week_start
+from duewatch.operators.lineage import written_if_large
 from duewatch.operators.scan import highest, scan
 from duewatch.plans.transactions.enrichment import read_enriched
 from duewatch.plans.transactions.messages import accepted, screen_messages
@@ -42,7 +43,7 @@ def lateness_profile(decoded: DataFrame, delays: Mapping[str, timedelta] = CANDI
     )
     lag = F.col("clock_ms") - F.col("time_ms")
     return (
-        scan(arrivals, [], ["log_offset"], {"clock_ms": highest(F.col("time_ms"))})
+        scan(written_if_large(arrivals, "arrivals"), [], ["log_offset"], {"clock_ms": highest(F.col("time_ms"))})
         .groupBy("received_date")
         .agg(
             F.count("*").alias("message_count"),

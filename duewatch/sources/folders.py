@@ -20,6 +20,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._root)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def size(self) -> int:
         """Bytes in all files below this folder."""
         return self._fs.getContentSummary(self._root).getLength()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from importlib import import_module
 from itertools import islice
 from typing import Any
 
@@ -29,6 +30,15 @@ def append_to_database(rows: DataFrame, url: str, table: str) -> None:
     rows.write.format("jdbc").options(**jdbc_options(rows.sparkSession, url, table)).mode("append").save()
 
 
+def key_value_server(url: str) -> Callable[[], Any]:
+    """A `connect` function for `send_key_values`. It needs the optional redis package on the executors."""
+
+    def connect() -> Any:
+        return import_module("redis").Redis.from_url(url)
+
+    return connect
+
+
 def send_key_values(records: DataFrame, connect: Callable[[], Any]) -> None:
     """Write (`store_key`, `fields`) records as hashes, with one connection per task and batched requests.
 

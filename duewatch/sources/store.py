@@ -194,6 +194,7 @@ class Store:
         self.spark = spark
         self.path = str(path or scratch_dir(spark, "store")).rstrip("/")
         self._log = Folder(spark, f"{self.path}/_commits")
+        self._version = int((self._log.last_name("*.json") or "0").removesuffix(".json"))
 
     def snapshot(self) -> Snapshot:
         """The newest commit. Read several tables through one snapshot to see them in step."""
@@ -218,8 +219,11 @@ class Store:
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _newest_manifest(self) -> dict[str, Any]:
-        name = self._log.last_name("*.json")
-        return json.loads(self._log.read_text(name)) if name else {"version": 0, "tables": {}, "properties": {}}
+        while self._log.has(_manifest_name(self._version + 1)):
+            self._version += 1
+        if not self._version:
+            return {"version": 0, "tables": {}, "properties": {}}
+        return json.loads(self._log.read_text(_manifest_name(self._version)))
 
     def _commit(self, base: dict[str, Any], changed: dict[str, Any]) -> None:
         edits = [
@@ -239,10 +243,14 @@ class Store:
                     raise ConcurrentWriteError(f"{name} in {self.path} changed while this job was writing it")
                 head[section][name] = value
             head["version"] += 1
-            if self._log.publish_text(f"{head['version']:012d}.json", json.dumps(head)):
+            if self._log.publish_text(_manifest_name(head["version"]), json.dumps(head)):
                 return
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _merge_segments(table: Table, segments: list[DataFrame]) -> DataFrame:
     """Settle competing rows. Rows of the oldest and largest segment are only regrouped if a newer one has their key."""
     key, columns = list(table.key), segments[0].columns

@@ -12,17 +12,17 @@ from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.lineage import cached
 from duewatch.plans.accounts.savings import change_per_customer, owned_savings_reports, reports_that_matter
+from duewatch.plans.feature_store.materialization import key_value_records
 from duewatch.plans.features import rolling
 from duewatch.plans.transactions.enrichment import with_merchant_risk
-from duewatch.plans.transactions.messages import QUARANTINE, accepted, rejected, screen_messages
+from duewatch.plans.transactions.messages import FEATURE_FIELDS, QUARANTINE, accepted, rejected, screen_messages, without_accepted_texts
+from duewatch.sources.sinks import key_value_server, send_key_values
 from duewatch.sources.store import Table, Transaction
 from duewatch.sources.tables import read_table
 from duewatch.streaming import ledger
 from duewatch.streaming.ledger import INSTANT, WINDOW_MS, Clock
 from duewatch.streaming.runner import Run, StreamJob
 
-ECHOED_ROWS = 100
-
 LIVE_LEDGER = Table("live_contributions", time="timestamp_ms")
 LATEST_VECTORS = Table("latest_vectors", key=("customer_id",))
 
@@ -36,7 +36,7 @@ SAVINGS_FEATURE = Table("savings_feature", key=("customer_id",))
 @contextmanager
 def batch_contributions(tx: Transaction, messages: DataFrame, lookup: DataFrame) -> Iterator[DataFrame]:
     """Quarantine a batch's bad messages and give the rest as contributions, the last per customer and millisecond."""
-    with cached(screen_messages(messages)) as screened:
+    with cached(without_accepted_texts(screen_messages(messages, FEATURE_FIELDS))) as screened:
         tx.upsert(QUARANTINE, rejected(screened))
         added = rolling.contributions(with_merchant_risk(accepted(screened), lookup), "log_offset")
         with cached(latest_per_key(added, INSTANT, ["log_offset"])) as last:
@@ -73,21 +73,22 @@ def update_latest_vectors(tx: Transaction, added: DataFrame, clock: Clock) -> Da
         return tx.upsert(LATEST_VECTORS, vectors)
 
 
-def update_vector_history(tx: Transaction, added: DataFrame) -> None:
+def update_vector_history(tx: Transaction, added: DataFrame) -> DataFrame:
     """Upsert each affected customer's vectors from the first moment that the batch changed or made due."""
     clock = ledger.advance_clock(tx, FULL_LEDGER, added)
     posted = ledger.post_replacing(tx, FULL_LEDGER, added, clock).select(*INSTANT)
     expiries = ledger.newly_expired(tx, FULL_LEDGER, clock).withColumn("timestamp_ms", F.col("timestamp_ms") + WINDOW_MS)
     with cached(posted.unionByName(expiries).groupBy("customer_id").agg(F.min("timestamp_ms").alias("start_ms"))) as starts:
-        sums = rolling.window_sums(ledger.edges_since(tx, FULL_LEDGER, starts, clock))
+        sums = ledger.sums_since(tx, FULL_LEDGER, starts, clock)
         is_due = ~F.col("is_expiry") | (F.col("timestamp_ms") <= clock.watermark)
-        tx.upsert(VECTOR_HISTORY, sums.where(~F.col("is_opening") & is_due).select(*rolling.timeline_columns()))
+        return tx.upsert(VECTOR_HISTORY, sums.where(is_due).select(*rolling.timeline_columns()))
 
 
-def update_savings(tx: Transaction, updates: DataFrame) -> None:
+def update_savings(tx: Transaction, updates: DataFrame) -> DataFrame:
+    """Recompute the feature of the customers who have a report in the batch."""
     reported = tx.append(SAVINGS_REPORTS, owned_savings_reports(updates)).select("customer_id").distinct()
     reports = spread_join(tx.read(SAVINGS_REPORTS), reported, ["customer_id"], "left_semi")
-    tx.upsert(SAVINGS_FEATURE, change_per_customer(reports))
+    return tx.upsert(SAVINGS_FEATURE, change_per_customer(reports))
 
 
 def lookup_at_start(job: StreamJob, location: str | None) -> DataFrame:
@@ -98,20 +99,22 @@ def lookup_at_start(job: StreamJob, location: str | None) -> DataFrame:
 
 
 def stream_feature_engineering(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None, echo: bool = False
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None, key_value_url: str | None = None
 ) -> DataFrame:
     """Decode the transaction topic, add merchant risk and keep each customer's latest seven rolling features.
 
-    Late messages count, and idle customers decay to zero. With `echo`, changed vectors are also printed.
+    Late messages count, and idle customers decay to zero. With `key_value_url`, changed vectors are also sent
+    to that server.
     """
     job = StreamJob(spark, data_dir, "feature_engineering", run)
     risk = lookup_at_start(job, lookup)
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
+    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
         with batch_contributions(tx, messages, risk) as added:
             vectors = update_latest_vectors(tx, added, ledger.advance_clock(tx, LIVE_LEDGER, added))
-        if echo:
-            vectors.show(ECHOED_ROWS, truncate=False)
+        if key_value_url:
+            send_key_values(key_value_records(vectors), key_value_server(key_value_url))
+        return vectors
 
     job.each_batch(job.source("txn_messages"), apply)
     return job.store.read(LATEST_VECTORS)
@@ -122,9 +125,9 @@ def stream_feature_history(spark: SparkSession, data_dir: str, *, run: Run = Run
     job = StreamJob(spark, data_dir, "feature_history", run)
     risk = lookup_at_start(job, lookup)
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
+    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
         with batch_contributions(tx, messages, risk) as added:
-            update_vector_history(tx, added)
+            return update_vector_history(tx, added)
 
     job.each_batch(job.source("txn_messages"), apply)
     return job.store.read(VECTOR_HISTORY)

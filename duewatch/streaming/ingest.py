@@ -56,13 +56,13 @@ def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -
     booked = read_table(spark, data_dir, "bank_transactions")
     job.seed(BOOKED, booked.withColumns({"log_offset": no_offset, "first_offset": no_offset}))
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
+    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
         customers, accounts = read_table(spark, data_dir, "bank_customers"), read_table(spark, data_dir, "bank_accounts")
         with cached(parse_messages(messages)) as parsed:
             screened = screen_bookings(parsed, customers, accounts)
             tx.append(INGEST_QUARANTINE, rejected(screened))
             rows = accepted(screened).withColumnRenamed("received_at", "created_at").withColumn("first_offset", F.col("log_offset"))
-            tx.upsert(BOOKED, merge_bookings(rows))
+            return tx.upsert(BOOKED, merge_bookings(rows))
 
     job.each_batch(job.source("txn_messages"), apply)
     return job.store.read(BOOKED).select(
@@ -79,10 +79,10 @@ def stream_enrich_live_lookup(
     """
     job = StreamJob(spark, data_dir, "enrich_live_lookup", run)
 
-    def apply(tx: Transaction, transactions: DataFrame) -> None:
+    def apply(tx: Transaction, transactions: DataFrame) -> DataFrame:
         risk = read_table(spark, data_dir, "merchant_risk_scores", lookup)
         updates = read_table(spark, data_dir, "merchant_risk_updates", lookup_updates)
-        tx.append(ENRICHED, with_risk_in_force(transactions, risk, updates))
+        return tx.append(ENRICHED, with_risk_in_force(transactions, risk, updates))
 
     job.each_batch(job.source("bank_transactions"), apply)
     return job.store.read(ENRICHED).select("txn_id", CODE, "txn_timestamp", "merchant_risk_score", "merchant_risk_category", "update_seq")

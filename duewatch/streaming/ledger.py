@@ -72,7 +72,7 @@ def post_replacing(tx: Transaction, ledger: Table, added: DataFrame, clock: Cloc
 
     One that supersedes a stored one is posted as the difference, and a superseded one isn't posted.
     """
-    entries = added.withColumns({name: F.col(name).cast(sum_type) for name, sum_type in rolling.SUM_TYPES.items()})
+    entries = added
     if tx.has(ledger):
         stored = (
             spread_join(tx.read(ledger, day_of(clock.earliest)), added.select(*INSTANT), INSTANT, "left_semi")
@@ -83,10 +83,10 @@ def post_replacing(tx: Transaction, ledger: Table, added: DataFrame, clock: Cloc
         entries = (
             entries.join(stored, INSTANT, "left")
             .where(was.isNull() | (F.col("log_offset") > was["log_offset"]))
-            .withColumns({name: (F.col(name) - or_zero(was[name])).cast(kind) for name, kind in rolling.SUM_TYPES.items()})
+            .withColumns({name: F.col(name) - or_zero(was[name]) for name in rolling.SUMS})
             .drop("stored")
         )
-    return tx.append(ledger, entries)
+    return tx.append(ledger, rolling.with_sum_types(entries))
 
 
 def newly_expired(tx: Transaction, ledger: Table, clock: Clock) -> DataFrame:
@@ -95,19 +95,19 @@ def newly_expired(tx: Transaction, ledger: Table, clock: Clock) -> DataFrame:
     return rows.where(F.col("timestamp_ms").between(clock.expired_before + 1, clock.expired_until))
 
 
-def edges_since(tx: Transaction, ledger: Table, starts: DataFrame, clock: Clock) -> DataFrame:
-    """The window edges of each customer in `starts`, from their `start_ms` up to the clock.
+def sums_since(tx: Transaction, ledger: Table, starts: DataFrame, clock: Clock) -> DataFrame:
+    """The window sums at every edge of each customer in `starts`, from their `start_ms` up to the clock.
 
-    Everything earlier that is still in the window is summed into one edge, marked `is_opening`, so the work
-    that follows grows with what changed. The other columns of `starts` are on every edge.
+    Everything earlier that is still in the window is first summed into one opening edge, so the rows to be
+    ordered grow with what changed. The other columns of `starts` are on every row.
     """
     earliest = starts.agg(F.min("start_ms")).first()[0]
     time, start = F.col("timestamp_ms"), F.col("start_ms")
     entries = tx.read(ledger, day_of((clock.now if earliest is None else earliest) - WINDOW_MS)).select(*INSTANT, *rolling.SUMS)
-    return (
+    edges = (
         rolling.window_edges(spread_join(entries, starts, ["customer_id"]).where(time >= start - WINDOW_MS))
         .where(time <= clock.now)
-        .groupBy(*starts.columns, F.greatest(time, start - 1).alias("timestamp_ms"), "is_expiry")
-        .agg(*rolling.summed())
-        .withColumn("is_opening", time < start)
+        .withColumn("timestamp_ms", F.greatest(time, start - 1))
     )
+    merged = edges.groupBy(*starts.columns, "timestamp_ms", "is_expiry").agg(*rolling.summed())
+    return rolling.window_sums(merged, guide=edges).where(time >= start)

@@ -44,19 +44,19 @@ class RiskMonitor:
     def __init__(self, job: StreamJob, lookup: DataFrame, scorer: Scorer, cooldown: timedelta) -> None:
         self.job, self.lookup, self.scorer, self.cooldown = job, lookup, scorer, cooldown
 
-    def __call__(self, tx: Transaction, messages: DataFrame) -> None:
+    def __call__(self, tx: Transaction, messages: DataFrame) -> DataFrame:
         with batch_contributions(tx, messages, self.lookup) as added:
             clock = ledger.advance_clock(tx, LIVE_LEDGER, added)
             vectors = update_latest_vectors(tx, added, clock)
         if vectors.isEmpty():
-            return
+            return vectors
         now = from_millis(clock.now)
         if not tx.has(STANDINGS):
             self._take_over(tx, from_millis(clock.earliest), now)
         changed = _publish(tx, TRANSACTION_VIEW, vectors.withColumn("feature_timestamp", F.timestamp_millis("timestamp_ms")), now)
         if (nights := self._due_nights(tx, now)) is not None:
             changed = changed.unionByName(_publish(tx, NIGHTLY_VIEW, nights, now)).distinct()
-        self._raise_interventions(tx, self._rescore(tx, changed, now), now)
+        return self._raise_interventions(tx, self._rescore(tx, changed, now), now)
 
     def _read(self, table: str) -> DataFrame:
         return read_table(self.job.spark, self.job.data_dir, table)
@@ -91,13 +91,13 @@ class RiskMonitor:
         scores = score_log_rows(features, self.scorer).join(before, "customer_id", "left").fillna({"previous_tier": STABLE})
         return tx.upsert(SCORE_LOG, scores)
 
-    def _raise_interventions(self, tx: Transaction, scores: DataFrame, now: datetime) -> None:
+    def _raise_interventions(self, tx: Transaction, scores: DataFrame, now: datetime) -> DataFrame:
         """Contact the customers whose tier rose, unless they were contacted within the cooldown."""
         last_contact = F.col("last_contact_at")
         is_due = tier_rose() & (last_contact.isNull() | (last_contact < instant(now - self.cooldown)))
-        tx.upsert(RAISED_INTERVENTIONS, intervention_records(scores.where(is_due), self._read("bank_customers")))
         contacted = F.when(is_due, instant(now)).otherwise(last_contact).alias("last_contact_at")
         tx.upsert(STANDINGS, scores.select("customer_id", "risk_tier", contacted))
+        return tx.upsert(RAISED_INTERVENTIONS, intervention_records(scores.where(is_due), self._read("bank_customers")))
 
 
 def _publish(tx: Transaction, view: FeatureView, rows: DataFrame, now: datetime) -> DataFrame:

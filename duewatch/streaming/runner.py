@@ -14,6 +14,11 @@ from duewatch.sources.store import Store, Table, Transaction
 from duewatch.sources.streams import read_stream
 from duewatch.sources.tables import empty_table, table_location
 
+ECHOED_ROWS = 100
+
+# Writes what a micro-batch changes and returns the main rows that it wrote.
+BatchStep = Callable[[Transaction, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -24,6 +29,7 @@ class Run:
     checkpoint_dir: where Spark keeps the stream's position; by default inside the store.
     every: start a micro-batch this often and never end. By default the job ends when it has caught up.
     batch_limit: the most files, or Kafka records, per micro-batch.
+    echo: also print the first rows that each micro-batch wrote.
     """
 
     source: str | None = None
@@ -31,6 +37,7 @@ class Run:
     checkpoint_dir: str | None = None
     every: timedelta | None = None
     batch_limit: int | None = None
+    echo: bool = False
 
 
 class StreamJob:
@@ -49,7 +56,7 @@ class StreamJob:
             if not tx.has(table):
                 tx.replace(table, rows)
 
-    def each_batch(self, stream: DataFrame, apply: Callable[[Transaction, DataFrame], object], mode: str = "append") -> None:
+    def each_batch(self, stream: DataFrame, apply: BatchStep, mode: str = "append") -> None:
         """Call `apply` on every micro-batch and commit its writes together with the batch's number.
 
         Spark repeats a batch if it stopped before recording its own progress. The number shows whether the
@@ -64,8 +71,10 @@ class StreamJob:
                 if done["query"] != query:
                     raise ValueError(f"{self.name} fed {self.store.path} from another checkpoint; rows would count twice")
                 if number > done["batch"]:
-                    apply(tx, batch)
+                    output = apply(tx, batch)
                     tx.properties[progress] = {"query": query, "batch": number}
+                    if self.run.echo:
+                        output.show(ECHOED_ROWS, truncate=False)
                 else:
                     # A stateful stream saves its state only while its output is read.
                     batch.write.format("noop").mode("append").save()

@@ -14,13 +14,13 @@ from duewatch.functions.times import as_utc, instant
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.lineage import cached
-from duewatch.operators.scan import latest
 from duewatch.plans.accounts.payments import LABEL_PERIOD, with_missed_payment
 from duewatch.plans.feature_store.views import HISTORY_KEY, TRANSACTION_VIEW
 from duewatch.plans.features import rolling
 from duewatch.plans.features.nightly import salary_delay_days
 from duewatch.plans.models.missed_payments import fit_vector_model
 from duewatch.plans.models.registry import has_scorer, load_scorer, save_scorer
+from duewatch.plans.scoring.tiers import with_previous_tier
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.sources.store import Table, Transaction
 from duewatch.sources.tables import read_table
@@ -39,7 +39,7 @@ ALERTS = replace(TIER_CHANGES, view=lambda rows: rows.where(~F.col("withdrawn")
 MODEL_SCORES = Table("model_score_history", time="feature_timestamp", weekly=True)
 
 
-def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, scorer: Scorer = DEFAULT_RULE) -> None:
+def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, scorer: Scorer = DEFAULT_RULE) -> DataFrame:
     """Rescore each customer from their earliest transaction in the batch, and withdraw tier changes that no longer hold."""
     posted = tx.append(ALERT_LEDGER, rolling.contributions(enriched))
     clock = ledger.advance_clock(tx, ALERT_LEDGER, posted)
@@ -53,14 +53,20 @@ def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, sc
     else:
         starts = starts.withColumn("opening_tier", F.lit(STABLE))
 
-    with cached(starts):
-        changes = _tier_changes(ledger.edges_since(tx, ALERT_LEDGER, starts, clock), scorer)
+    with cached(starts), cached(_scores(ledger.sums_since(tx, ALERT_LEDGER, starts, clock), scorer)) as scores:
+        changes = (
+            with_previous_tier(scores, "timestamp_ms", F.col("opening_tier"))
+            .where(F.col("risk_tier") != F.col("previous_tier"))
+            .select(*INSTANT, "risk_probability", "risk_tier", "previous_tier", F.lit(False).alias("withdrawn"))
+        )
         if outdated is not None:
             changes = earliest_per_key(changes.unionByName(outdated.withColumn("withdrawn", F.lit(True))), INSTANT, ["withdrawn"])
-        standing = tx.upsert(TIER_CHANGES, changes).where("NOT withdrawn").select(*INSTANT, "risk_tier")
+        written = tx.upsert(TIER_CHANGES, changes)
+        standing = written.where("NOT withdrawn").select(*INSTANT, "risk_tier")
         openings = starts.select("customer_id", F.col("opening_tier").alias("risk_tier"))
         current = latest_per_key(standing.unionByName(openings, allowMissingColumns=True), ["customer_id"], ["timestamp_ms"])
         tx.upsert(CURRENT_TIERS, current.drop("timestamp_ms"))
+    return ALERTS.view(written)
 
 
 def _rows_of(per_customer: DataFrame, touched: DataFrame) -> DataFrame:
@@ -74,20 +80,10 @@ def _with_opening_tier(starts: DataFrame, outdated: DataFrame, current: DataFram
     return starts.join(before, "customer_id", "left").join(current, "customer_id", "left").select(*starts.columns, opening)
 
 
-def _tier_changes(edges: DataFrame, scorer: Scorer) -> DataFrame:
-    is_score = ~F.col("is_expiry") & ~F.col("is_opening")
+def _scores(sums: DataFrame, scorer: Scorer) -> DataFrame:
     salary_delay = salary_delay_days(F.timestamp_millis("timestamp_ms")).alias("salary_delay_days")
-
-    def score(sums: DataFrame) -> DataFrame:
-        return with_scores(sums.select("*", *rolling.feature_columns(), salary_delay), scorer)
-
-    preceding = {"previous_tier": latest(F.when(is_score, F.col("risk_tier")), inclusive=False)}
-    return (
-        rolling.window_sums(edges, then=[score, preceding])
-        .withColumn("previous_tier", F.coalesce("previous_tier", "opening_tier"))
-        .where(is_score & (F.col("risk_tier") != F.col("previous_tier")))
-        .select(*INSTANT, "risk_probability", "risk_tier", "previous_tier", F.lit(False).alias("withdrawn"))
-    )
+    features = sums.where(~F.col("is_expiry")).select(*INSTANT, "opening_tier", *rolling.feature_columns(), salary_delay)
+    return with_scores(features, scorer).select(*INSTANT, "opening_tier", "risk_probability", "risk_tier")
 
 
 def stream_risk_alerts(
@@ -97,8 +93,8 @@ def stream_risk_alerts(
     job = StreamJob(spark, data_dir, "risk_alerts", run)
     risk = lookup_at_start(job, lookup)
 
-    def apply(tx: Transaction, transactions: DataFrame) -> None:
-        update_alerts(tx, with_merchant_risk(transactions, risk), read_table(spark, data_dir, "bank_customers"), scorer)
+    def apply(tx: Transaction, transactions: DataFrame) -> DataFrame:
+        return update_alerts(tx, with_merchant_risk(transactions, risk), read_table(spark, data_dir, "bank_customers"), scorer)
 
     job.each_batch(job.source("bank_transactions"), apply)
     return job.store.read(ALERTS)

@@ -26,7 +26,7 @@ OPEN_IMAGES = Table("signup_open_images")
 MINUTE_COUNTS = Table("signups_per_minute", key=("window_start",))
 
 
-def update_window_counts(tx: Transaction, messages: DataFrame, width: timedelta, delay: timedelta) -> None:
+def update_window_counts(tx: Transaction, messages: DataFrame, width: timedelta, delay: timedelta) -> DataFrame:
     """Add a batch's images that aren't late, and write the count of every window that it closes.
 
     Spark's own watermark only moves between batches, so what counts as late would depend on their size. This
@@ -49,8 +49,8 @@ def update_window_counts(tx: Transaction, messages: DataFrame, width: timedelta,
 
         is_closed = closes_at <= F.lit(tx.properties[clock_property])
         with cached(pending):
-            tx.append(CLOSED_WINDOWS, _net_counts(pending.where(is_closed)))
             tx.replace(OPEN_IMAGES, pending.where(~is_closed))
+            return tx.append(CLOSED_WINDOWS, _net_counts(pending.where(is_closed)))
 
 
 def window_counts_at_end(store: Snapshot) -> DataFrame:
@@ -99,8 +99,8 @@ def stream_cdc_customer_table(spark: SparkSession, data_dir: str, *, run: Run =
     """Keep a current copy of the sign-up service's customer table from its change stream."""
     job, replica = StreamJob(spark, data_dir, "cdc_customer_table", run), replica_table("signup_customers", row)
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
-        tx.upsert(replica, replica_changes(read_changes(messages, row), row))
+    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
+        return tx.upsert(replica, replica_changes(read_changes(messages, row), row))
 
     job.each_batch(job.source("customer_cdc_messages"), apply)
     return job.store.read(replica)

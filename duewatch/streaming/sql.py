@@ -4,7 +4,8 @@ from duewatch.plans.accounts.sql import PERCENT_CHANGE_OF, SAVINGS_REPORTS
 from duewatch.plans.features.sql import TIMELINE
 from duewatch.plans.merchants.sql import UPDATES
 from duewatch.plans.scoring.sql import SCORE, TIER_ROSE
-from duewatch.plans.signups.sql import CHANGES
+from duewatch.plans.signups.sql import CDC_CURRENT_CUSTOMERS, CHANGES
+from duewatch.plans.text.sql import WORD_COUNT
 from duewatch.plans.transactions.sql import FLAGGED, FLAGGED_FROM, MESSAGES
 
 STREAM_FEATURE_HISTORY = f"""
@@ -20,6 +21,10 @@ STREAM_FEATURE_ENGINEERING = f"""
 SELECT * EXCLUDE (kind) FROM ({STREAM_FEATURE_HISTORY})
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY timestamp_ms DESC, kind = 'expiry' DESC) = 1"""
 
+# This holds when no message falls behind the watermark, as when the table is read in one micro-batch.
+STREAM_FINAL_VECTORS = f"""
+SELECT * FROM ({STREAM_FEATURE_HISTORY}) QUALIFY timestamp_ms < max(timestamp_ms) OVER () - 60000"""
+
 STREAM_SAVINGS_FEATURE = f"""
 WITH {SAVINGS_REPORTS},
 owned AS (SELECT *, max(ms) OVER (PARTITION BY customer_id) AS newest FROM reports WHERE customer_id IS NOT NULL),
@@ -102,10 +107,9 @@ FROM (SELECT received_at, TRY_CAST(msg_value AS JSON) AS doc FROM customer_cdc_m
 WHERE (doc->>'op') = 'c' AND json_type(doc, '$.after') = 'OBJECT'
 GROUP BY 1"""
 
-STREAM_CDC_CUSTOMER_TABLE = f"""
-WITH {CHANGES}
-SELECT id, name, email, created_at, updated_at, lsn FROM images WHERE weight = 1 OR op = 'd'
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC, log_offset DESC) = 1 AND op <> 'd'"""
+STREAM_CDC_CUSTOMER_TABLE = CDC_CURRENT_CUSTOMERS
+
+STREAM_WORD_COUNT = WORD_COUNT
 
 STREAM_OUTBOX_ROUTING = """
 SELECT id, 'outbox.event.' || aggregatetype AS topic, aggregateid AS msg_key, type, payload,
