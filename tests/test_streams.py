@@ -1,10 +1,9 @@
 """Streams must end in the batch answer, however their input is cut and wherever they are stopped."""
 
 import json
-import os
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +20,7 @@ from duewatch.sources.store import Store
 from duewatch.streaming import signups
 from duewatch.streaming.monitoring import SCORE_LOG
 from duewatch.streaming.runner import Run
+from tests.feeds import Feed, cut
 from tests.support import arrow_table, assert_same_rows, day, message, query, rows_of, sql_of, txn, write_tables
 
 # Each stream's table, and the column in whose order the table is delivered.
@@ -40,27 +40,6 @@ SOURCES = {
 }
 
 
-class Feed:
-    """A folder that files arrive in one by one, and a `Run` that reads one per micro-batch."""
-
-    def __init__(self, folder: Path) -> None:
-        self.folder = folder / "feed"
-        self.folder.mkdir()
-        self.run = Run(source=str(self.folder), store_dir=str(folder / "store"), batch_limit=1)
-
-    def deliver(self, *parts: pa.Table) -> None:
-        for part in parts:
-            number = len(list(self.folder.iterdir()))
-            pq.write_table(part, self.folder / f"{number}.parquet")
-            os.utime(self.folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
-
-
-def cut(data_dir: str, table: str, order: str, count: int) -> list[pa.Table]:
-    rows = pq.read_table(f"{data_dir}/{table}.parquet").sort_by(order)
-    size = -(-rows.num_rows // count)
-    return [rows.slice(number * size, size) for number in range(count)]
-
-
 def payments(*offsets_and_times: tuple[int, datetime]) -> pa.Table:
     texts = [(n, {"customer_id": "c1", "amount": n, "txn_timestamp": time.isoformat()}) for n, time in offsets_and_times]
     return arrow_table("txn_messages", [message(offset, json.dumps(fields)) for offset, fields in texts])
@@ -110,7 +89,7 @@ def test_latest_vector_keeps_the_window_edge_until_the_watermark_passes(spark, f
 
     def latest(*parts):
         feed.deliver(*parts)
-        vectors = JOBS["stream_feature_engineering"](spark, data_dir, run=Run(**{**vars(feed.run), "echo": True}))
+        vectors = JOBS["stream_feature_engineering"](spark, data_dir, run=replace(feed.run, echo=True))
         return rows_of(vectors.where("customer_id = 'c1'"), "timestamp_ms", "total_txn_count_7d", "avg_txn_amount_7d")
 
     def tick(offset, time):
