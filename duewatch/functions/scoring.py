@@ -109,12 +109,14 @@ def top_factors(contributions: Mapping[str, Column], count: int = 3, by_size: bo
 
     With `by_size`, a contribution that lowers the risk ranks by its absolute value.
     """
-    terms = [
-        F.struct((-F.abs(value) if by_size else -value).alias("rank"), F.lit(name).alias("feature"), value.alias("value"))
-        for name, value in contributions.items()
-    ]
-    ranked = F.sort_array(F.filter(F.array(*terms), lambda term: term["value"] != 0))
-    return F.transform(
-        F.slice(ranked, 1, count),
-        lambda term: F.struct(term["value"].cast("double").alias("value"), term["feature"].alias("feature")),
-    )
+
+    def sortable(feature: str, value: Column) -> Column:
+        size = F.abs(value) if by_size else value
+        return F.struct((-size).alias("rank"), F.lit(feature).alias("feature"), value.alias("value"))
+
+    def reported(term: Column) -> Column:
+        return F.struct(term["value"].cast("double").alias("value"), term["feature"].alias("feature"))
+
+    terms = F.array(*[sortable(feature, value) for feature, value in contributions.items()])
+    ranked = F.sort_array(F.filter(terms, lambda term: term["value"] != 0))
+    return F.transform(F.slice(ranked, 1, count), reported)

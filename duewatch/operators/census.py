@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.numbers import or_zero
 from duewatch.functions.times import Grid
+from duewatch.operators.unions import union_all
 
 
 def census(spans: DataFrame, grid: Grid, group: str, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def census(spans: DataFrame, grid: Grid, group: str, labels: Sequence[str], meas
     )
     so_far = Window.partitionBy(group).orderBy("slot")
     return (
-        edges.unionByName(blank, allowMissingColumns=True)
+        union_all(edges, blank)
         .groupBy(group, "slot")
         .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in measures})

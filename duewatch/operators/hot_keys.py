@@ -20,6 +20,7 @@ SLICE_ROWS_SETTING = "spark.duewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
+MERGE_LANES = 64
 
 KEY_HASH = "_key_hash"
 SLICE = "_slice"
@@ -86,6 +87,11 @@ def lane_of(columns: Sequence[str], lanes: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), lanes)
 
 
+def merge_lane() -> Column:
+    """An extra grouping column for sketches. Merged per lane first, they never all go to one task."""
+    return (F.spark_partition_id() % MERGE_LANES).alias("_merge_lane")
+
+
 def _sample(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows per slice, or None if the whole input is small.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.operators.hot_keys import KEY_HASH, find_lanes, key_hash, lane_of
 from duewatch.operators.scan import latest, scan
 from duewatch.operators.sizing import is_small
+from duewatch.operators.unions import union_all
 
 LANE = "_join_lane"
 
@@ -59,7 +60,7 @@ def asof_join(
     """
     asked = probes.withColumns({"_time": probe_time, "_is_probe": F.lit(True)})
     known = history.select(*keys, history_time.alias("_time"), *[value.alias(name) for name, value in values.items()])
-    merged = asked.unionByName(known.dropna(subset=[*keys, "_time"]), allowMissingColumns=True)
+    merged = union_all(asked, known.dropna(subset=[*keys, "_time"]))
     filled = scan(merged, keys, ["_time"], {name: latest(F.col(name)) for name in values})
     return filled.where("_is_probe").drop("_time", "_is_probe")
 

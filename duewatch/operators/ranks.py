@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.operators.scan import latest, scan, total
+from duewatch.operators.unions import union_all
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
@@ -17,7 +18,7 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: Column)
     travels down the scan from a header row that sorts first.
     """
     sizes = rows.groupBy(*keys).agg(F.sum(weight).alias("rank_count"))
-    merged = rows.withColumn("last_rank", weight).unionByName(sizes, allowMissingColumns=True)
+    merged = union_all(rows.withColumn("last_rank", weight), sizes)
     folds = {"last_rank": total(F.col("last_rank")), "rank_count": latest(F.col("rank_count"))}
     return scan(merged, keys, [value], folds, guide=rows).where(F.col(value).isNotNull())
 

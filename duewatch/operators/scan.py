@@ -8,7 +8,7 @@ what the other slices of its key contributed. Ordinary keys pay for one shuffle,
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,43 +35,51 @@ class Fold:
 
 def total(value: Column) -> Fold:
     """The sum of the values up to and including the row's position."""
-    return Fold(value, _so_far(F.sum), lambda v, _: F.sum(v), lambda carried, own: F.coalesce(carried + own, carried, own))
+    return Fold(
+        value,
+        over=_so_far(F.sum),
+        summarize=lambda values, _: F.sum(values),
+        combine=lambda carried, own: F.coalesce(carried + own, carried, own),
+    )
 
 
-def highest(value: Column, inclusive: bool = True) -> Fold:
-    """The greatest value up to the row's position."""
-    return Fold(value, _so_far(F.max), lambda v, _: F.max(v), F.greatest, inclusive)
+def highest(value: Column) -> Fold:
+    """The greatest value up to and including the row's position."""
+    return Fold(value, over=_so_far(F.max), summarize=lambda values, _: F.max(values), combine=F.greatest)
 
 
-def latest(value: Column, inclusive: bool = True) -> Fold:
-    """The last non-null value up to the row's position. Non-null values at one position must be equal."""
+def latest(value: Column) -> Fold:
+    """The last non-null value up to and including the row's position. Those at one position must be equal."""
     return Fold(
         value,
-        _so_far(lambda v: F.last(v, ignorenulls=True)),
-        lambda v, position: F.max_by(v, F.when(v.isNotNull(), F.struct(position))),
-        _own_first,
-        inclusive,
+        over=_so_far(lambda values: F.last(values, ignorenulls=True)),
+        summarize=lambda values, position: F.max_by(values, F.when(values.isNotNull(), F.struct(position))),
+        combine=_own_first,
     )
 
 
 def previous(*columns: Column | str) -> Fold:
     """A struct of the preceding row's columns; null on a key's first row."""
-    return latest(F.struct(*columns), inclusive=False)
+    return replace(latest(F.struct(*columns)), inclusive=False)
 
 
 def following(*columns: Column | str) -> Fold:
     """A struct of the next row's columns; null on a key's last row."""
     return Fold(
         F.struct(*columns),
-        lambda v, window, _: F.lead(v).over(window),
-        lambda v, position: F.min_by(v, F.struct(position)),
-        _own_first,
+        over=lambda values, window, _: F.lead(values).over(window),
+        summarize=lambda values, position: F.min_by(values, F.struct(position)),
+        combine=_own_first,
         inclusive=False,
     )
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Fold], guide: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *steps: Mapping[str, Fold],
+    guide: DataFrame | None = None,
 ) -> DataFrame:
     """Add or replace the named columns with folds over each key's rows in ascending `order`.
 
@@ -81,18 +89,19 @@ def scan(
     Hot keys are looked for in a sample of `rows`, or of a `guide` that is cheaper to compute and whose keys
     and order columns are distributed alike.
     """
-    cuts = find_cuts(rows if guide is None else guide, keys, F.col(order[0]) if len(order) == 1 else F.struct(*order))
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    cuts = find_cuts(rows if guide is None else guide, keys, position)
     if cuts is None:
         rows, window = _grouped(rows, keys, order)
-        for step in steps:
-            rows = _fold(rows, window, step)
+        for folds in steps:
+            rows = _fold(rows, window, folds)
         return rows.drop("_group")
 
     # Rows on a cut take their result from the summaries alone, so they can go to any task.
     lane = F.when(_is_on_cut(), lane_of(rows.columns, MAX_SLICES)).otherwise(0)
     rows, window = _grouped(cuts.assign(rows).withColumn("_lane", lane), [*keys, SLICE, "_lane"], order)
-    for step in steps:
-        rows = _fold_slices(rows, cuts, window, step)
+    for folds in steps:
+        rows = _fold_slices(rows, cuts, window, folds)
     return rows.drop("_group", IS_HOT, SLICE, "_lane")
 
 

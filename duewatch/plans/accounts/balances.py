@@ -9,9 +9,10 @@ from duewatch.functions.json_text import wire_object
 from duewatch.functions.numbers import MONEY_TOTAL, or_zero
 from duewatch.operators.joins import spread_join
 from duewatch.operators.scan import latest, scan, total
+from duewatch.operators.unions import union_all
 from duewatch.sources.sinks import send_to_kafka
 from duewatch.sources.store import Store, Table
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_table, read_tables
 
 TOPIC = "account_updates"
 WIRE_FIELDS = ("account_id", "customer_id", "account_type", "balance", "currency")
@@ -51,7 +52,7 @@ def running_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
         "balance": total(F.col("balance")),
         "settled_balance": total(F.col("settled_balance")),
     }
-    ledger = scan(movements.unionByName(openings, allowMissingColumns=True), ["account_id"], ["updated_at", "txn_id"], folds)
+    ledger = scan(union_all(movements, openings), ["account_id"], ["updated_at", "txn_id"], folds)
     return ledger.where(F.col("txn_id").isNotNull() & F.col("account").isNotNull()).select(
         "txn_id",
         "account_id",
@@ -71,7 +72,7 @@ def with_update_messages(balances: DataFrame) -> DataFrame:
 
 def customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair customers with their accounts and opening balances."""
-    return accounts_with_owners(read_table(spark, data_dir, "bank_customers"), read_table(spark, data_dir, "bank_accounts"))
+    return accounts_with_owners(*read_tables(spark, data_dir, "bank_customers", "bank_accounts"))
 
 
 def account_running_balance(

@@ -23,7 +23,9 @@ RECOVERY_PERIOD = timedelta(days=30)
 LABEL_PERIOD = timedelta(days=14)
 
 
-def salary_arrivals(customers: DataFrame, transactions: DataFrame, first_month: datetime, last_month: datetime) -> DataFrame:
+def salary_arrivals(
+    customers: DataFrame, transactions: DataFrame, first_month: datetime, last_month: datetime
+) -> DataFrame:
     """For each customer and month, when the salary was due and when it came."""
     first, last = F.lit(first_of_month(first_month)), F.lit(first_of_month(last_month))
     day, due = utc_date("txn_timestamp"), F.col("due_date")
@@ -44,36 +46,19 @@ def salary_arrivals(customers: DataFrame, transactions: DataFrame, first_month:
 def autodebit_recoveries(transactions: DataFrame, period: timedelta = RECOVERY_PERIOD) -> DataFrame:
     """For each failed auto-debit, the mandate's next success within `period` and the failures until then.
 
-    A mandate is a customer and a merchant. Its auto-debits are scanned from the newest back, so that a
-    failure has already seen everything that follows it. An auto-debit at t is in view of the failures in
-    [t - period, t): it has one edge where it comes into view and, if it failed, one where it drops out.
+    A mandate is a customer and a merchant. Its auto-debits are scanned from the newest back, so a failure
+    knows how many failures lie ahead of it. It takes off those from the next success on or, without one in
+    time, those beyond the period.
     """
-    time, failed = F.unix_micros("txn_timestamp"), is_failed_autodebit()
-    enters, leaves, asks = (F.col("role") == role for role in ("enters", "leaves", "asks"))
-    edges = (
-        transactions.where((failed | is_paid_autodebit()) & F.col("customer_id").isNotNull())
-        .withColumn("role", F.explode(F.when(failed, F.lit(["enters", "leaves", "asks"])).otherwise(F.lit(["enters"]))))
-        .where(asks | F.col("merchant_id").isNotNull())
-        .select(
-            "customer_id",
-            "merchant_id",
-            "txn_timestamp",
-            F.when(asks, F.col("txn_id")).alias("txn_id"),
-            (F.when(enters, 1).when(leaves, micros(period) + 1).otherwise(0) - time).alias("countdown"),
-            (enters & ~failed).alias("is_success"),
-            (enters & failed).cast("int").alias("failures_ahead"),
-            leaves.cast("int").alias("failures_out_of_view"),
-        )
-    )
     scanned = scan(
-        edges,
+        _mandate_edges(transactions, period),
         ["customer_id", "merchant_id"],
         ["countdown"],
-        {name: total(F.col(name)) for name in ("failures_ahead", "failures_out_of_view")},
+        {"failures_ahead": total(F.col("failures_ahead")), "failures_beyond": total(F.col("failures_beyond"))},
         {"success": latest(F.when(F.col("is_success"), F.struct("txn_timestamp", "failures_ahead")))},
     )
     recovered = F.col("success.txn_timestamp") <= shifted("txn_timestamp", period)
-    not_counted = F.when(recovered, F.col("success.failures_ahead")).otherwise(F.col("failures_out_of_view"))
+    not_counted = F.when(recovered, F.col("success.failures_ahead")).otherwise(F.col("failures_beyond"))
     return scanned.where(F.col("txn_id").isNotNull()).select(
         "txn_id",
         "customer_id",
@@ -84,19 +69,53 @@ def autodebit_recoveries(transactions: DataFrame, period: timedelta = RECOVERY_P
     )
 
 
+def _mandate_edges(transactions: DataFrame, period: timedelta) -> DataFrame:
+    """Rows along `countdown`, which is time reversed.
+
+    An auto-debit `enters` the view of earlier ones a microsecond before it happened. A failure also `leaves`
+    their period that much earlier again, and `asks` for its own result at its own time.
+    """
+    failed = is_failed_autodebit()
+    roles = F.when(failed, F.lit(["enters", "leaves", "asks"])).otherwise(F.lit(["enters"]))
+    enters, leaves, asks = (F.col("role") == role for role in ("enters", "leaves", "asks"))
+    earlier_by = F.when(enters, 1).when(leaves, micros(period) + 1).otherwise(0)
+    return (
+        transactions.where((failed | is_paid_autodebit()) & F.col("customer_id").isNotNull())
+        .withColumn("role", F.explode(roles))
+        .where(asks | F.col("merchant_id").isNotNull())
+        .select(
+            "customer_id",
+            "merchant_id",
+            "txn_timestamp",
+            F.when(asks, F.col("txn_id")).alias("txn_id"),
+            (earlier_by - F.unix_micros("txn_timestamp")).alias("countdown"),
+            (enters & ~failed).alias("is_success"),
+            (enters & failed).cast("int").alias("failures_ahead"),
+            leaves.cast("int").alias("failures_beyond"),
+        )
+    )
+
+
 def missed_payments(transactions: DataFrame) -> DataFrame:
     """When each customer missed a payment."""
     missed = transactions.where(is_failed_autodebit() & F.col("customer_id").isNotNull())
     return missed.select("customer_id", "txn_timestamp")
 
 
-def with_missed_payment(rows: DataFrame, time: str, transactions: DataFrame, period: timedelta = LABEL_PERIOD) -> DataFrame:
+def with_missed_payment(
+    rows: DataFrame, time: str, transactions: DataFrame, period: timedelta = LABEL_PERIOD
+) -> DataFrame:
     """Add `missed_payment`: whether the row's customer missed one in (time, time + period]."""
-    missed_at = F.col("txn_timestamp")
     joined = asof_join(
-        rows, missed_payments(transactions), ["customer_id"], shifted(time, period), missed_at, {"_missed_at": missed_at}
+        rows,
+        missed_payments(transactions),
+        ["customer_id"],
+        probe_time=shifted(time, period),
+        history_time=F.col("txn_timestamp"),
+        values={"last_missed_at": F.col("txn_timestamp")},
     )
-    return joined.select(*rows.columns, F.coalesce(F.col("_missed_at") > F.col(time), F.lit(False)).alias("missed_payment"))
+    missed = F.coalesce(F.col("last_missed_at") > F.col(time), F.lit(False))
+    return joined.select(*rows.columns, missed.alias("missed_payment"))
 
 
 def salary_arrival_delay(

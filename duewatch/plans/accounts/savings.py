@@ -10,6 +10,7 @@ from duewatch.functions.times import WEEK, Grid, millis
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.scan import latest, scan
+from duewatch.operators.unions import union_all
 from duewatch.sources.tables import read_table
 
 CHANGE = "savings_balance_pct_change_7d"
@@ -50,7 +51,8 @@ def reports_that_matter(reports: DataFrame) -> DataFrame:
     A customer's newest time only moves forward. Of an account's reports that are a week older than it, only
     the last can still serve as a basis.
     """
-    clipped = _with_newest_time(reports).withColumn("instant", F.greatest("timestamp_ms", F.col("newest_ms") - millis(WEEK)))
+    basis_time = F.col("newest_ms") - millis(WEEK)
+    clipped = _with_newest_time(reports).withColumn("instant", F.greatest("timestamp_ms", basis_time))
     kept = latest_per_key(clipped, ["customer_id", "account_id", "instant"], ["timestamp_ms", "log_offset"])
     return kept.select(*reports.columns)
 
@@ -91,7 +93,7 @@ def change_per_night(customers: DataFrame, reports: DataFrame, nights: Grid) ->
         return F.sum("move").over(frame).cast(MONEY_TOTAL)
 
     return (
-        asked.unionByName(moves, allowMissingColumns=True)
+        union_all(asked, moves)
         .withColumns({"balance": savings(0), "previous_balance": savings(WEEK.days)})
         .where("asked")
         .select("customer_id", nights.time_of(F.col("slot")).alias("feature_timestamp"), _change("balance"))

@@ -34,7 +34,9 @@ WINDOW so_far AS (PARTITION BY account_id ORDER BY txn_timestamp, txn_id)"""
 
 SAVINGS_BALANCE_CHANGE = f"""
 WITH {SAVINGS_REPORTS},
-instants AS (SELECT * FROM reports QUALIFY row_number() OVER (PARTITION BY account_id, ms ORDER BY log_offset DESC) = 1),
+instants AS (
+    SELECT * FROM reports QUALIFY row_number() OVER (PARTITION BY account_id, ms ORDER BY log_offset DESC) = 1
+),
 compared AS (
     SELECT n.account_id, n.ms AS timestamp_ms, n.customer_id, n.balance, b.balance AS previous_balance
     FROM instants n ASOF LEFT JOIN instants b ON b.account_id = n.account_id AND b.ms <= n.ms - 604800000

@@ -11,14 +11,17 @@ from duewatch.defaults import QUARTER_END, QUARTER_START
 from duewatch.functions.numbers import ceil_div, or_zero
 from duewatch.functions.times import Grid, first_of_month, instant, month_start, shifted
 from duewatch.operators.census import census
+from duewatch.operators.hot_keys import MERGE_LANES, merge_lane
+from duewatch.operators.lineage import written
 from duewatch.operators.ranks import value_at_rank, with_ranks
-from duewatch.plans.feature_store.views import ALL_FEATURES, VIEWS
+from duewatch.operators.unions import union_all
+from duewatch.plans.feature_store.views import ALL_FEATURES, VIEWS, FeatureView
 from duewatch.sources.tables import read_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A reported quantile's rank is within 1 / QUANTILE_ACCURACY of the true one.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size places a quantile within about 0.02% of its true rank.
+QUANTILE_SKETCH_SIZE = 16_384
 
 DRIFT_BINS = 10
 
@@ -28,31 +31,15 @@ DRIFT_SMOOTHING = 0.5
 
 def freshness(customers: DataFrame, history: DataFrame, days: Grid) -> DataFrame:
     """Per view and instant, how many customers have a fresh row, only an expired one, or none."""
-    time, names = F.col("feature_timestamp"), [view.name for view in VIEWS]
-    memberships = [
-        F.when(v.has_values(), F.struct(F.lit(v.name).alias("feature_view"), days.slot_after(shifted(time, v.ttl)).alias("expires")))
-        for v in VIEWS
-    ]
-    replaced = F.lead("start_slot", default=days.size).over(Window.partitionBy("customer_id", "feature_view").orderBy("start_slot"))
-    states = F.array(
-        F.struct(F.col("replaced").alias("end_slot"), F.lit(1).alias("seen"), F.lit(0).alias("fresh")),
-        F.struct(F.least("replaced", "expires").alias("end_slot"), F.lit(0).alias("seen"), F.lit(1).alias("fresh")),
-    )
-    spans = (
-        history.where(time <= instant(days.end))
-        .select("customer_id", F.greatest(days.slot_from(time), F.lit(0)).alias("start_slot"), F.inline(F.array(*memberships)))
-        .where(F.col("feature_view").isNotNull())
-        .groupBy("customer_id", "feature_view", "start_slot")
-        .agg(F.max("expires").alias("expires"))
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
-        .withColumn("replaced", replaced)
-        .select("feature_view", "start_slot", F.inline(states))
-    )
+    names = [view.name for view in VIEWS]
     everyone = customers.agg(F.count("*").alias("customers")).select(
-        F.explode(F.lit(names)).alias("feature_view"), F.lit(0).alias("start_slot"), F.lit(days.size).alias("end_slot"), "customers"
+        F.explode(F.lit(names)).alias("feature_view"),
+        F.lit(0).alias("start_slot"),
+        F.lit(days.size).alias("end_slot"),
+        "customers",
     )
-    counts = census(spans.unionByName(everyone, allowMissingColumns=True), days, "feature_view", names, ["fresh", "seen", "customers"])
-    return counts.select(
+    spans = union_all(_row_spans(customers, history, days), everyone)
+    return census(spans, days, "feature_view", names, ["fresh", "seen", "customers"]).select(
         "feature_view",
         "checked_at",
         F.col("fresh").alias("fresh_customers"),
@@ -61,65 +48,107 @@ def freshness(customers: DataFrame, history: DataFrame, days: Grid) -> DataFrame
     )
 
 
+def _row_spans(customers: DataFrame, history: DataFrame, days: Grid) -> DataFrame:
+    """Each day's last row of a view is `seen` until it is replaced, and `fresh` until then or until it expires."""
+    time = F.col("feature_timestamp")
+
+    def membership(view: FeatureView) -> Column:
+        expires = days.slot_after(shifted(time, view.ttl))
+        return F.when(view.has_values(), F.struct(F.lit(view.name).alias("feature_view"), expires.alias("expires")))
+
+    def span(end: Column, seen: int, fresh: int) -> Column:
+        return F.struct(end.alias("end_slot"), F.lit(seen).alias("seen"), F.lit(fresh).alias("fresh"))
+
+    start = F.greatest(days.slot_from(time), F.lit(0)).alias("start_slot")
+    in_order = Window.partitionBy("customer_id", "feature_view").orderBy("start_slot")
+    spans = F.array(span(F.col("replaced"), seen=1, fresh=0), span(F.least("replaced", "expires"), seen=0, fresh=1))
+    return (
+        history.where(time <= instant(days.end))
+        .select("customer_id", start, F.inline(F.array(*map(membership, VIEWS))))
+        .where(F.col("feature_view").isNotNull())
+        .groupBy("customer_id", "feature_view", "start_slot")
+        .agg(F.max("expires").alias("expires"))
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .withColumn("replaced", F.lead("start_slot", default=days.size).over(in_order))
+        .select("feature_view", "start_slot", F.inline(spans))
+    )
+
+
 def monthly_quantiles(history: DataFrame) -> DataFrame:
-    """Count, range and approximate quantiles per feature and month, from one mergeable summary each."""
-
-    def profile(feature: str) -> Column:
-        value = F.col(feature).cast("double")
-        return F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+    """Count, range and approximate quantiles per feature and month. Only sketches are shuffled."""
+    per_lane = (
+        _feature_values(history)
+        .groupBy("feature", "month_start", merge_lane())
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-
+    )
+    sketches = F.collect_list("sketch")
+    merged = F.aggregate(F.slice(sketches, 2, MERGE_LANES), sketches[0], F.kll_sketch_merge_double)
     return (
-        history.groupBy(month_start("feature_timestamp").alias("month_start"))
-        .agg(F.array(*map(profile, ALL_FEATURES)).alias("profiles"))
-        .select("month_start", F.inline("profiles"))
-        .where(F.col("value_count") > 0)
-        .select(
-            "feature",
-            "month_start",
-            "value_count",
-            "min_value",
-            "max_value",
-            *[F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)],
+        per_lane.groupBy("feature", "month_start")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values()))).alias("quantiles"),
         )
+        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )
 
 
 def drift(history: DataFrame, baseline_month: datetime) -> DataFrame:
     """The population stability index of each feature and month, over the baseline month's exact deciles."""
-    values = history.select(
-        month_start("feature_timestamp").alias("month_start"), *[F.col(name).cast("double") for name in ALL_FEATURES]
-    ).unpivot("month_start", list(ALL_FEATURES), "feature", "value").dropna(subset="value")
+    histogram = _feature_values(history).groupBy("feature", "month_start", "value").count()
+    histogram = written(histogram, "feature-values")
     is_baseline = F.col("month_start") == F.lit(first_of_month(baseline_month))
-    bin_number = sum(or_zero((F.get("edges", index) < F.col("value")).cast("int")) for index in range(DRIFT_BINS - 1))
-    months = (
-        values.join(F.broadcast(_decile_edges(values.where(is_baseline))), "feature")
-        .select("feature", "month_start", (F.size("edges") + 1).alias("bin_count"), bin_number.alias("bin"))
-        .groupBy("feature", "month_start", "bin_count")
-        .agg(F.count("*").alias("value_count"), F.array(*[F.count_if(F.col("bin") == n) for n in range(DRIFT_BINS)]).alias("counts"))
-    )
-    smoothed_count = F.col("value_count") + F.col("bin_count") * DRIFT_SMOOTHING
-    shares = F.transform(F.slice("counts", 1, F.col("bin_count")), lambda count: (count + DRIFT_SMOOTHING) / smoothed_count)
+    baseline = F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("feature"))
     terms = F.zip_with("shares", "baseline", lambda share, base: (share - base) * F.log(share / base))
+    psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     return (
-        months.withColumn("shares", shares)
-        .withColumn("baseline", F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("feature")))
+        _bin_shares(histogram, _decile_edges(histogram.where(is_baseline)))
+        .withColumn("baseline", baseline)
         .where(~is_baseline)
-        .select("feature", "month_start", "value_count", "bin_count", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+        .select("feature", "month_start", "value_count", "bin_count", psi.alias("psi"))
     )
 
 
-def _decile_edges(values: DataFrame) -> DataFrame:
-    """One row per feature with its at most nine distinct deciles."""
-    counts = values.groupBy("feature", "value").count()
+def _feature_values(history: DataFrame) -> DataFrame:
+    """One row per non-null stored `value`, with its `feature` and month."""
+    month = month_start("feature_timestamp").alias("month_start")
+    return (
+        history.select(month, *[F.col(name).cast("double") for name in ALL_FEATURES])
+        .unpivot("month_start", list(ALL_FEATURES), "feature", "value")
+        .dropna(subset="value")
+    )
+
+
+def _decile_edges(histogram: DataFrame) -> DataFrame:
+    """One row for each of the eleven features, with its at most nine distinct deciles."""
     ranks = [ceil_div(F.col("rank_count") * step, DRIFT_BINS) for step in range(1, DRIFT_BINS)]
     edges = F.array_distinct(F.array(*[value_at_rank("value", rank) for rank in ranks]))
-    return with_ranks(counts, ["feature"], "value", F.col("count")).groupBy("feature").agg(edges.alias("edges"))
+    return with_ranks(histogram, ["feature"], "value", F.col("count")).groupBy("feature").agg(edges.alias("edges"))
+
+
+def _bin_shares(histogram: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per feature and month, an array with the smoothed share of every bin."""
+    bin_number = F.size(F.filter("edges", lambda edge: edge < F.col("value")))
+    counts = [or_zero(F.sum(F.when(F.col("bin") == number, F.col("count")))) for number in range(DRIFT_BINS)]
+
+    def share(count: Column) -> Column:
+        return (count + DRIFT_SMOOTHING) / (F.col("value_count") + F.col("bin_count") * DRIFT_SMOOTHING)
+
+    return (
+        histogram.join(F.broadcast(edges), "feature")
+        .withColumns({"bin": bin_number, "bin_count": F.size("edges") + 1})
+        .groupBy("feature", "month_start", "bin_count")
+        .agg(F.sum("count").alias("value_count"), F.array(*counts).alias("counts"))
+        .withColumn("shares", F.transform(F.slice("counts", 1, F.col("bin_count")), share))
+    )
 
 
 def feature_freshness(

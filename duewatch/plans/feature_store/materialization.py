@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from duewatch.defaults import AS_OF
 from duewatch.functions.numbers import or_zero
 from duewatch.functions.times import WEEK, as_utc, instant
 from duewatch.operators.latest import latest_per_key
-from duewatch.plans.feature_store.views import ALL_FEATURES, HISTORY_KEY, NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
+from duewatch.operators.unions import union_all
+from duewatch.plans.feature_store.views import HISTORY_KEY, NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.nightly import nightly_features
 from duewatch.plans.features.rolling import ROLLING_FEATURES
 from duewatch.sources.sinks import key_value_server, send_key_values
@@ -58,8 +58,8 @@ def materialize(tx: Transaction, view: FeatureView, rows: DataFrame, end: dateti
 def side_by_side(per_view: Mapping[FeatureView, DataFrame], types: StructType, *extra: str) -> DataFrame:
     """Rows of several views in one table with a `feature_view` column, their features typed as in `types`."""
     named = [rows.withColumn("feature_view", F.lit(view.name)) for view, rows in per_view.items()]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    return together.select("feature_view", *HISTORY_KEY, *extra, *[F.col(f).cast(types[f].dataType) for f in ALL_FEATURES])
+    features = [F.col(name).cast(types[name].dataType) for view in per_view for name in view.features]
+    return union_all(*named).select("feature_view", *HISTORY_KEY, *extra, *features)
 
 
 def key_value_records(vectors: DataFrame) -> DataFrame:
@@ -103,7 +103,9 @@ def materialize_incremental(
     return side_by_side({view: online.read(view.online_table) for view in VIEWS}, history.schema, "run_end")
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Run the daily workflow: compute the nightly features, merge them into the history, then materialize.
 
     The two commits are each repeatable, so after a stop the whole job is simply run again. The result is

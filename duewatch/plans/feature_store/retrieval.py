@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from duewatch.defaults import AS_OF, FIRST_EXAMPLE, LAST_EXAMPLE
 from duewatch.functions.times import WEEK, Grid, as_utc, instant, shifted
 from duewatch.operators.joins import asof_join
+from duewatch.operators.sizing import is_small
+from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, missed_payments
 from duewatch.plans.feature_store.views import RISK_MODEL_SERVICE, SCORING_SERVICE, FeatureService
 from duewatch.sources.store import Snapshot, Store, Table
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_table, read_tables
 
 EXAMPLES = Table("labelled_examples")
 
@@ -24,11 +26,17 @@ def newest_features(keys: DataFrame, history: DataFrame, service: FeatureService
 
 
 def online_features(keys: DataFrame, store: Snapshot, service: FeatureService) -> DataFrame:
-    """The same as `newest_features`, read from materialized online tables instead of the history."""
+    """The same as `newest_features`, read from materialized online tables instead of the history.
+
+    For a short list of keys the tables are filtered as they are scanned, so that they aren't shuffled whole.
+    """
     rows = keys
     for view in service.views:
-        row = F.struct("feature_timestamp", *service.features_of(view))
-        rows = rows.join(store.read(view.online_table).select("customer_id", row.alias(view.name)), "customer_id", "left")
+        packed = F.struct("feature_timestamp", *service.features_of(view)).alias(view.name)
+        stored = store.read(view.online_table).select("customer_id", packed)
+        if is_small(keys):
+            stored = stored.join(F.broadcast(keys.select("customer_id")), "customer_id", "left_semi")
+        rows = rows.join(stored, "customer_id", "left")
     return rows.select(*keys.columns, *service.unpacked())
 
 
@@ -62,36 +70,42 @@ def labelled_examples(
     grid: Grid,
     period: timedelta = LABEL_PERIOD,
 ) -> DataFrame:
-    """Per customer and instant `observed_at`, the features valid then and whether a payment was missed in `period` after.
+    """Per customer and `observed_at`, the features valid then and whether a payment was missed within `period`.
 
     History and missed payments are reduced to the grid's slots before anything is ordered.
     """
-    asked = customers.select("customer_id", F.lit(True).alias("asked"), grid.each_slot().alias("slot"))
+    names = [view.name for view in service.views]
     known = history.where(_between(as_utc(grid.first) - service.longest_ttl, grid.end)).select(
         "customer_id",
         F.greatest(grid.slot_from("feature_timestamp"), F.lit(0)).alias("slot"),
         *[service.packed(view).alias(view.name) for view in service.views],
     )
-    first, last = grid.slot_from(shifted("txn_timestamp", -period)), grid.slot_from("txn_timestamp") - 1
-    missed = missed_payments(transactions).where(first <= last).select(
-        "customer_id", F.lit(True).alias("missed"), F.explode(F.sequence(first, last)).alias("slot")
+    per_slot = (
+        union_all(known, _slots_before_misses(transactions, grid, period))
+        .groupBy("customer_id", "slot")
+        .agg(F.bool_or("missed").alias("missed"), *[F.max(name).alias(name) for name in names])
     )
+    asked = customers.select("customer_id", F.lit(True).alias("asked"), grid.each_slot().alias("slot"))
     so_far = Window.partitionBy("customer_id").orderBy("slot")
     examples = (
-        asked.unionByName(known, allowMissingColumns=True)
-        .unionByName(missed, allowMissingColumns=True)
-        .groupBy("customer_id", "slot")
-        .agg(
-            F.bool_or("asked").alias("asked"),
-            (F.count("missed") > 0).alias("missed_payment"),
-            *[F.max(view.name).alias(view.name) for view in service.views],
-        )
-        .withColumns({view.name: F.last(view.name, ignorenulls=True).over(so_far) for view in service.views})
+        union_all(asked, per_slot)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
+        .withColumn("missed_payment", F.count("missed").over(so_far.rangeBetween(0, 0)) > 0)
         .where("asked")
         .withColumn("observed_at", grid.time_of(F.col("slot")))
     )
-    kept = ["customer_id", "observed_at", "missed_payment"]
-    return _fresh_only(examples, service, F.col("observed_at"), kept).select(*kept[:2], *service.features, "missed_payment")
+    valid = _fresh_only(examples, service, F.col("observed_at"), ["customer_id", "observed_at", "missed_payment"])
+    return valid.select("customer_id", "observed_at", *service.features, "missed_payment")
+
+
+def _slots_before_misses(transactions: DataFrame, grid: Grid, period: timedelta) -> DataFrame:
+    """For each missed payment, the slots whose label period holds it."""
+    first, last = grid.slot_from(shifted("txn_timestamp", -period)), grid.slot_from("txn_timestamp") - 1
+    return (
+        missed_payments(transactions)
+        .where(first <= last)
+        .select("customer_id", F.lit(True).alias("missed"), F.explode(F.sequence(first, last)).alias("slot"))
+    )
 
 
 def _between(first: datetime, last: datetime) -> Column:
@@ -99,8 +113,9 @@ def _between(first: datetime, last: datetime) -> Column:
 
 
 def _join_newest(keys: DataFrame, history: DataFrame, service: FeatureService) -> DataFrame:
-    newest = history.groupBy("customer_id").agg(*[F.max(service.packed(view)).alias(view.name) for view in service.views])
-    return keys.join(newest, "customer_id", "left")
+    """One aggregate finds the newest row of all views, because a packed row starts with its time."""
+    newest = [F.max(service.packed(view)).alias(view.name) for view in service.views]
+    return keys.join(history.groupBy("customer_id").agg(*newest), "customer_id", "left")
 
 
 def _fresh_only(rows: DataFrame, service: FeatureService, at: Column, kept: list[str]) -> DataFrame:
@@ -110,14 +125,16 @@ def _fresh_only(rows: DataFrame, service: FeatureService, at: Column, kept: list
 
 def online_feature_lookup(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Serve the seven scoring features for every customer key on the transaction topic at once."""
-    keys = read_table(spark, data_dir, "txn_messages").select(F.col("msg_key").alias("customer_id")).dropna().distinct()
-    return served_features(spark, data_dir, keys, SCORING_SERVICE, store_dir).select("customer_id", *SCORING_SERVICE.features)
+    messages = read_table(spark, data_dir, "txn_messages")
+    keys = messages.select(F.col("msg_key").alias("customer_id")).dropna().distinct()
+    features = served_features(spark, data_dir, keys, SCORING_SERVICE, store_dir)
+    return features.select("customer_id", *SCORING_SERVICE.features)
 
 
 def feature_service_vectors(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Assemble the risk model's eleven features, from both views, for every customer at one instant."""
-    customers = read_table(spark, data_dir, "bank_customers").select("customer_id")
-    return features_at_instant(customers, read_table(spark, data_dir, "customer_features_offline"), RISK_MODEL_SERVICE, as_of)
+    customers, history = read_tables(spark, data_dir, "bank_customers", "customer_features_offline")
+    return features_at_instant(customers.select("customer_id"), history, RISK_MODEL_SERVICE, as_of)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,15 +144,10 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_at_times(transactions, "txn_timestamp", history, RISK_MODEL_SERVICE)
 
 
-def read_examples(spark: SparkSession, data_dir: str, service: FeatureService, first: datetime, last: datetime) -> DataFrame:
-    """Weekly `labelled_examples` from the input tables."""
-    return labelled_examples(
-        read_table(spark, data_dir, "bank_customers"),
-        read_table(spark, data_dir, "customer_features_offline"),
-        read_table(spark, data_dir, "bank_transactions"),
-        service,
-        Grid(first, last, WEEK),
-    )
+def read_examples(spark: SparkSession, data_dir: str, service: FeatureService, grid: Grid) -> DataFrame:
+    """`labelled_examples` from the input tables."""
+    tables = read_tables(spark, data_dir, "bank_customers", "customer_features_offline", "bank_transactions")
+    return labelled_examples(*tables, service, grid)
 
 
 def labelled_feature_history(
@@ -148,5 +160,5 @@ def labelled_feature_history(
 ) -> DataFrame:
     """Build the risk model's examples: weekly features per customer, and whether a payment was missed soon after."""
     with Store(spark, store_dir).transaction() as tx:
-        examples = tx.replace(EXAMPLES, read_examples(spark, data_dir, RISK_MODEL_SERVICE, first, last))
+        examples = tx.replace(EXAMPLES, read_examples(spark, data_dir, RISK_MODEL_SERVICE, Grid(first, last, WEEK)))
     return examples

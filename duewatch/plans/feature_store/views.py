@@ -39,7 +39,8 @@ class FeatureView:
     @property
     def online_table(self) -> Table:
         """A row gives way to a newer one. Of two runs that offer the same row, the earlier gets the credit."""
-        return Table(f"{self.name}_online", key=("customer_id",), newest_by=("feature_timestamp", "-unix_micros(run_end)"))
+        newest_by = ("feature_timestamp", "-unix_micros(run_end)")
+        return Table(f"{self.name}_online", key=("customer_id",), newest_by=newest_by)
 
     def stored_columns(self) -> list[Column]:
         return [F.col(name).cast(stored_type).alias(name) for name, stored_type in self.fields]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from duewatch.defaults import AS_OF
 from duewatch.functions.numbers import ceil_div, floor_div
 from duewatch.functions.times import DAY, WEEK, instant, micros, midnight, millis
 from duewatch.operators.joins import spread_join
+from duewatch.operators.lineage import written_if_large
 from duewatch.plans.feature_store.views import TRANSACTION_VIEW
 from duewatch.plans.features import rolling
 from duewatch.plans.transactions.enrichment import collapse_same_millisecond, read_enriched
@@ -63,12 +64,13 @@ def vectors_with_late_rows(enriched: DataFrame, delay: timedelta = WATERMARK_DEL
     """
     is_late = F.unix_micros("created_at") - F.unix_micros("txn_timestamp") > micros(delay)
     period = floor_div(F.unix_millis("txn_timestamp"), millis(WEEK))
-    needed = enriched.where(is_late).select("customer_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-    added = rolling.contributions(enriched, period.alias("period"), F.when(is_late, 1).otherwise(0).alias("is_late"))
+    around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+    needed = enriched.where(is_late).select("customer_id", around).distinct()
+    added = rolling.contributions(enriched, period.alias("period"), is_late.alias("is_late"))
     instants = (
-        spread_join(added, needed.distinct(), ["customer_id", "period"], "left_semi")
+        spread_join(added, written_if_large(needed, "late-periods"), ["customer_id", "period"], "left_semi")
         .groupBy("customer_id", "timestamp_ms")
-        .agg(F.sum("is_late").alias("late_txn_count"), *rolling.summed())
+        .agg(F.count_if("is_late").alias("late_txn_count"), *rolling.summed())
     )
     sums = ("late_txn_count", *rolling.SUMS)
     return (
@@ -97,7 +99,9 @@ def feature_timeline(spark: SparkSession, data_dir: str, *, collapse_same_ms: bo
     With `collapse_same_ms` only the last transaction per customer and millisecond counts, as in the live job.
     """
     enriched = read_enriched(spark, data_dir)
-    return rolling.timeline(rolling.contributions(collapse_same_millisecond(enriched) if collapse_same_ms else enriched))
+    if collapse_same_ms:
+        enriched = collapse_same_millisecond(enriched)
+    return rolling.timeline(rolling.contributions(enriched))
 
 
 def daily_feature_snapshots(
@@ -105,15 +109,13 @@ def daily_feature_snapshots(
 ) -> DataFrame:
     """Snapshot the rolling features at every midnight, or redo one `night` and leave the others untouched."""
     enriched = read_enriched(spark, data_dir)
-    if night is None:
-        snapshots, first_day, last_day = midnight_snapshots(rolling.contributions(enriched)), date.min, date.max
-    else:
+    with Store(spark, store_dir).transaction() as tx:
+        if night is None:
+            return tx.replace(DAILY_SNAPSHOTS, midnight_snapshots(rolling.contributions(enriched)))
         night = midnight(night)
         snapshots = midnight_snapshots(rolling.contributions(enriched.where(rolling.in_window(night))))
-        snapshots, first_day, last_day = snapshots.where(F.col("feature_timestamp") == instant(night)), night.date(), night.date()
-    with Store(spark, store_dir).transaction() as tx:
-        stored = tx.replace_days(DAILY_SNAPSHOTS, snapshots, first_day, last_day)
-    return stored
+        redone = snapshots.where(F.col("feature_timestamp") == instant(night))
+        return tx.replace_days(DAILY_SNAPSHOTS, redone, night.date(), night.date())
 
 
 def stored_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:

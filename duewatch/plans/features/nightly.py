@@ -12,6 +12,7 @@ from duewatch.defaults import AS_OF, MONTH_LAST_NIGHT, MONTH_START
 from duewatch.functions.behaviour import CODES, Codes, is_discretionary, is_utility_payment
 from duewatch.functions.numbers import at_least_zero, money_ratio, or_zero
 from duewatch.functions.times import Grid, as_utc, instant, month_start, utc_date
+from duewatch.operators.unions import union_all
 from duewatch.sources.store import Store, Table
 from duewatch.sources.tables import read_table
 
@@ -47,8 +48,9 @@ def nightly_features(
     discretionary_spend_trend: discretionary spending of the last `trend_days` over that of the period before.
     """
     nights = Grid(first_night, last_night)
-    asked = customers.select("customer_id", "expected_salary_day", F.lit(True).alias("asked"), nights.each_slot().alias("slot"))
-    rows = asked.unionByName(_nightly_inputs(transactions, nights, due_day, trend_days, codes), allowMissingColumns=True)
+    each_night = nights.each_slot().alias("slot")
+    asked = customers.select("customer_id", "expected_salary_day", F.lit(True).alias("asked"), each_night)
+    rows = union_all(asked, _nightly_inputs(transactions, nights, due_day, trend_days, codes))
 
     by_night = Window.partitionBy("customer_id").orderBy("slot")
     so_far = by_night.rangeBetween(Window.unboundedPreceding, 0)
@@ -70,27 +72,30 @@ def nightly_features(
 
 
 def _nightly_inputs(transactions: DataFrame, nights: Grid, due_day: int, trend_days: int, codes: Codes) -> DataFrame:
-    """Per customer, each day's discretionary `spend` and each month's `utility_delay`, at the first night to see it."""
-    time = F.col("txn_timestamp")
-    spent = is_discretionary(codes) & (nights.slot_from(time) > -2 * trend_days)
-    groups = F.array(
-        F.when(spent, F.struct(F.lit(False).alias("is_bill"), nights.slot_from(time).alias("period"))),
-        F.when(
-            is_utility_payment(codes),
-            F.struct(F.lit(True).alias("is_bill"), F.unix_date(month_start(time)).cast("long").alias("period")),
-        ),
+    """Each day's discretionary `spend` and each month's `utility_delay`, at the first night that sees them.
+
+    One pass and one aggregate give both, and leave a customer with a row per day and month at most.
+    """
+    time, is_bill = F.col("txn_timestamp"), F.col("is_bill")
+    is_spend = is_discretionary(codes) & (nights.slot_from(time) > -2 * trend_days)
+    periods = F.create_map(
+        F.lit(False),
+        F.when(is_spend, nights.slot_from(time)),
+        F.lit(True),
+        F.when(is_utility_payment(codes), F.unix_date(month_start(time))),
     )
+    days_late = at_least_zero(F.dayofmonth(utc_date("first_time")) - due_day)
     return (
-        transactions.where((time <= instant(nights.end)) & (spent | is_utility_payment(codes)))
-        .select("customer_id", "txn_timestamp", "amount", F.inline(groups))
+        transactions.where((time <= instant(nights.end)) & (is_spend | is_utility_payment(codes)))
+        .select("customer_id", "txn_timestamp", "amount", F.explode(periods).alias("is_bill", "period"))
         .dropna(subset=["customer_id", "period"])
         .groupBy("customer_id", "is_bill", "period")
         .agg(F.min(time).alias("first_time"), F.sum("amount").alias("amount"))
         .select(
             "customer_id",
             nights.slot_from("first_time").alias("slot"),
-            F.when(~F.col("is_bill"), F.col("amount")).alias("spend"),
-            F.when(F.col("is_bill"), at_least_zero(F.dayofmonth(utc_date("first_time")) - due_day)).alias("utility_delay"),
+            F.when(~is_bill, F.col("amount")).alias("spend"),
+            F.when(is_bill, days_late).alias("utility_delay"),
         )
     )
 

@@ -18,6 +18,7 @@ from duewatch.functions.behaviour import CODES, Codes, is_atm, is_discretionary,
 from duewatch.functions.numbers import MONEY, MONEY_TOTAL, or_zero
 from duewatch.functions.times import WEEK, from_millis, instant, millis
 from duewatch.operators.scan import scan, total
+from duewatch.operators.unions import union_all
 
 ARRIVAL, EXPIRY = "arrival", "expiry"
 
@@ -69,6 +70,11 @@ def with_sum_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(sum_type) for name, sum_type in SUM_TYPES.items()})
 
 
+def negated(rows: DataFrame) -> DataFrame:
+    """Contributions that take `rows` off again."""
+    return rows.withColumns({name: -F.col(name) for name in SUMS})
+
+
 def feature_columns() -> list[Column]:
     """`ROLLING_FEATURES` from the window's `SUMS`. An empty window gives zeros."""
     value = {name: or_zero(name).cast(sum_type) for name, sum_type in SUM_TYPES.items()}
@@ -135,7 +141,7 @@ def vectors_at_transactions(enriched: DataFrame, window: timedelta = WEEK, codes
 def vectors_at(probes: DataFrame, added: DataFrame, window: timedelta = WEEK) -> DataFrame:
     """Add the vector at `customer_id` and `timestamp_ms` to every probe."""
     asked = probes.withColumns({"is_expiry": F.lit(False), "_is_probe": F.lit(True)})
-    totals = window_sums(asked.unionByName(window_edges(added, window), allowMissingColumns=True))
+    totals = window_sums(union_all(asked, window_edges(added, window)))
     return totals.where("_is_probe").select(*probes.columns, *feature_columns())
 
 

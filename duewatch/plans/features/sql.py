@@ -94,7 +94,9 @@ bills AS (
     SELECT customer_id, night, greatest(0, day(min(paid_at)) - 5) AS delay
     FROM seen WHERE merchant_category_code = '4900' GROUP BY customer_id, night, date_trunc('month', paid_at)
 ),
-delays AS (SELECT customer_id, night, (20 * sum(delay) + count(*)) // (2 * count(*)) AS tenths FROM bills GROUP BY 1, 2),
+delays AS (
+    SELECT customer_id, night, (20 * sum(delay) + count(*)) // (2 * count(*)) AS tenths FROM bills GROUP BY 1, 2
+),
 spending AS (
     SELECT customer_id, night,
            coalesce(sum(amount * 100) FILTER (paid_at > night - INTERVAL 7 DAY), 0)::HUGEINT AS recent,
@@ -105,8 +107,8 @@ SELECT customer_id, night AS feature_timestamp,
        CASE WHEN day(night) < expected_salary_day THEN 0 ELSE day(night) - expected_salary_day END::INT
            AS salary_delay_days,
        (tenths::BIGINT * 0.1)::DECIMAL(5, 1) AS utility_payment_avg_delay_days,
-       (sign(recent) * sign(earlier) * ((200 * abs(recent) + abs(earlier)) // (2 * abs(earlier))) * 0.01)::DECIMAL(25, 2)
-           AS discretionary_spend_trend
+       (sign(recent) * sign(earlier) * ((200 * abs(recent) + abs(earlier)) // (2 * abs(earlier)))
+        * 0.01)::DECIMAL(25, 2) AS discretionary_spend_trend
 FROM nights LEFT JOIN delays USING (customer_id, night) LEFT JOIN spending USING (customer_id, night)"""
 
 NIGHTLY_BATCH_FEATURES = NIGHTLY_FEATURES_BETWEEN.format(first="TIMESTAMP '2024-03-15'", last="TIMESTAMP '2024-03-15'")

@@ -22,6 +22,7 @@ from duewatch.operators.lineage import cached
 # The ridge penalty on standardized inputs. It steadies small samples and vanishes on large ones.
 RIDGE = 10.0
 MAX_LEVELS = 16
+LEAST_SPREAD = 1e-9
 
 # Sums over partitions differ in their last digits between runs; rounding makes reruns give the same model.
 DIGITS = 7
@@ -73,7 +74,8 @@ class LogisticModel:
 
     @property
     def features(self) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(name for term in self.terms for name in (term.input.column, term.input.times) if name))
+        names = [name for term in self.terms for name in (term.input.column, term.input.times) if name]
+        return tuple(dict.fromkeys(names))
 
     def contributions(self) -> dict[str, Column]:
         """Log-odds per feature. With the intercept they add up to the row's log-odds."""
@@ -87,6 +89,10 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(self.contributions().values(), F.lit(self.intercept))))
 
 
+def log_inputs(*columns: str) -> list[Input]:
+    return [Input(column, log=True) for column in columns]
+
+
 def level_inputs(examples: DataFrame, column: str) -> list[Input]:
     """An indicator for each of the column's most frequent values. Rarer and unseen ones share the baseline."""
     frequent = examples.dropna(subset=column).groupBy(column).count().orderBy(F.desc("count"), column).take(MAX_LEVELS)
@@ -98,23 +104,26 @@ def fit_logistic(name: str, examples: DataFrame, inputs: Sequence[Input], label:
 
     If the examples lack one of the two labels or nothing in them varies, the model is their smoothed base rate.
     """
-    names = [f"x{index}" for index in range(len(inputs))]
-    values = [item.value().alias(x) for item, x in zip(inputs, names, strict=True)]
+    named = {f"x{index}": item for index, item in enumerate(inputs)}
+    values = [item.value().alias(x) for x, item in named.items()]
     with cached(examples.select(F.col(label).cast("double").alias("label"), *values)) as table:
         count, positives, means, spreads = table.agg(
-            F.count("*"), or_zero(F.sum("label")), F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
+            F.count("*"),
+            or_zero(F.sum("label")),
+            F.struct(*[or_zero(F.avg(x)).alias(x) for x in named]),
+            F.struct(*[or_zero(F.stddev_pop(x)).alias(x) for x in named]),
         ).first()
-        intercept, weights = math.log((positives + 0.5) / (count - positives + 0.5)), [0.0] * len(inputs)
-        varying = [index for index, spread in enumerate(spreads) if spread and spread > 1e-9]
-        if varying and 0 < positives < count:
-            scaled = table.select("label", *[or_zero((F.col(names[i]) - means[i]) / spreads[i]).alias(names[i]) for i in varying])
-            vectors = VectorAssembler(inputCols=[names[i] for i in varying], outputCol="features").transform(scaled)
-            fitted = GeneralizedLinearRegression(family="binomial", regParam=RIDGE / count).fit(vectors)
-            intercept = fitted.intercept
-            for index, coefficient in zip(varying, fitted.coefficients.toArray().tolist(), strict=True):
-                weights[index] = coefficient / spreads[index]
-    terms = [
-        Term(item, round(mean or 0.0, DIGITS), round(weight, DIGITS))
-        for item, mean, weight in zip(inputs, means, weights, strict=True)
-    ]
+        standardized = {x: or_zero((F.col(x) - means[x]) / spreads[x]) for x in named if spreads[x] > LEAST_SPREAD}
+        if standardized and 0 < positives < count:
+            intercept, slopes = _solve(table.withColumns(standardized), list(standardized), RIDGE / count)
+        else:
+            intercept, slopes = math.log((positives + 0.5) / (count - positives + 0.5)), {}
+    weights = {x: slope / spreads[x] for x, slope in slopes.items()}
+    terms = [Term(item, round(means[x], DIGITS), round(weights.get(x, 0.0), DIGITS)) for x, item in named.items()]
     return LogisticModel(name, round(intercept, DIGITS), tuple(terms))
+
+
+def _solve(table: DataFrame, columns: list[str], penalty: float) -> tuple[float, dict[str, float]]:
+    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(table)
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(vectors)
+    return fitted.intercept, dict(zip(columns, fitted.coefficients.toArray().tolist(), strict=True))

@@ -17,10 +17,17 @@ from duewatch.functions.numbers import or_zero
 from duewatch.functions.scoring import DEFAULT_RULE, SCORE_COLUMNS, LinearRule, top_factors, with_scores
 from duewatch.functions.times import WEEK, Grid, as_utc, instant
 from duewatch.operators.lineage import written
+from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, with_missed_payment
-from duewatch.plans.feature_store.retrieval import features_at_instant, read_examples
-from duewatch.plans.feature_store.views import NIGHTLY_VIEW, RISK_MODEL_SERVICE, TRANSACTION_VIEW, FeatureService
-from duewatch.plans.models.logistic import Input, LogisticModel, fit_logistic
+from duewatch.plans.feature_store.retrieval import feature_service_vectors, read_examples
+from duewatch.plans.feature_store.views import (
+    HISTORY_KEY,
+    NIGHTLY_VIEW,
+    RISK_MODEL_SERVICE,
+    TRANSACTION_VIEW,
+    FeatureService,
+)
+from duewatch.plans.models.logistic import Input, LogisticModel, fit_logistic, log_inputs
 from duewatch.plans.models.registry import load_scorer, save_scorer
 from duewatch.plans.scoring.evaluation import outcome_histogram, quality
 from duewatch.plans.transactions.enrichment import read_enriched
@@ -29,6 +36,7 @@ from duewatch.sources.tables import from_rows, read_table
 
 log = logging.getLogger(__name__)
 
+MODEL_NAME = "missed-payment"
 TRAINING_WEEKS = 5
 HABIT_WEEKS = 4
 TRACK_RECORD_WEEKS = 26
@@ -60,38 +68,69 @@ def payment_habits(customers: DataFrame, enriched: DataFrame, weeks: Grid) -> Da
         "atm": is_atm(),
         "transactions": F.lit(True),
     }
+    oldest = weeks.first - TRACK_RECORD_WEEKS * WEEK
     weekly = (
-        enriched.where(F.col("txn_timestamp").between(instant(weeks.first - TRACK_RECORD_WEEKS * WEEK), instant(weeks.end)))
+        enriched.where(F.col("txn_timestamp").between(instant(oldest), instant(weeks.end)))
         .groupBy("customer_id", weeks.slot_from("txn_timestamp").alias("slot"))
         .agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()])
     )
-    asked = customers.select("customer_id", bureau_score(), F.lit(True).alias("asked"), weeks.each_slot().alias("slot"))
+    by_week = Window.partitionBy("customer_id").orderBy("slot")
 
     def count(name: str, weeks_back: int, skipping: int = 0) -> Column:
-        return or_zero(F.sum(name).over(Window.partitionBy("customer_id").orderBy("slot").rangeBetween(1 - weeks_back, -skipping)))
+        return or_zero(F.sum(name).over(by_week.rangeBetween(1 - weeks_back, -skipping)))
 
     habits = {
         **{name: count(name, HABIT_WEEKS) for name in flags},
         "failed_last_week": count("failed", 1),
         "autodebits_due": count("autodebits", HABIT_WEEKS, skipping=2),
+        # Two imagined successes keep a single failure from reading as a certainty.
         "failure_share": count("failed", TRACK_RECORD_WEEKS) / (count("autodebits", TRACK_RECORD_WEEKS) + 2),
     }
+    asked = customers.select("customer_id", bureau_score(), F.lit(True).alias("asked"), weeks.each_slot().alias("slot"))
     return (
-        asked.unionByName(weekly, allowMissingColumns=True)
+        union_all(asked, weekly)
         .withColumns(habits)
         .where("asked")
         .select("customer_id", weeks.time_of(F.col("slot")).alias("observed_at"), "bureau_score", *habits)
     )
 
 
+def training_weeks(as_of: datetime) -> Grid:
+    """The newest weekly instants whose labels are fully known at `as_of`."""
+    last = as_utc(as_of) - LABEL_PERIOD
+    return Grid(last - (TRAINING_WEEKS - 1) * WEEK, last, WEEK)
+
+
 def fit_vector_model(history: DataFrame, transactions: DataFrame, before: datetime) -> LogisticModel:
     """A model of missed payments on the rolling view alone, from its vectors before a date."""
-    vectors = history.where(TRANSACTION_VIEW.has_values() & (F.col("feature_timestamp") < instant(before)))
-    examples = with_missed_payment(
-        vectors.select("customer_id", "feature_timestamp", *TRANSACTION_VIEW.features), "feature_timestamp", transactions
+    usable = TRANSACTION_VIEW.has_values() & (F.col("feature_timestamp") < instant(before))
+    vectors = history.where(usable).select(*HISTORY_KEY, *TRANSACTION_VIEW.features)
+    examples = with_missed_payment(vectors, "feature_timestamp", transactions)
+    return fit_logistic("rolling-vector", examples, log_inputs(*TRANSACTION_VIEW.features), "missed_payment")
+
+
+def explained_scores(features: DataFrame, model: LogisticModel, as_of: datetime) -> DataFrame:
+    """Scores in the layout of the score log, each with the three features that move it most.
+
+    A factor's value is its Shapley value in log-odds, which for an additive model is its own term. With
+    `base_log_odds` and `other_log_odds` the values add up to the score.
+    """
+    terms = {name: F.col(name) for name in model.contributions()}
+    named = F.aggregate("factors.value", F.lit(0.0), lambda so_far, value: so_far + value)
+    return (
+        with_scores(features, model)
+        .withColumns(model.contributions())
+        .withColumn("factors", top_factors(terms, by_size=True))
+        .select(
+            "customer_id",
+            instant(as_of).alias("score_timestamp"),
+            *SCORE_COLUMNS,
+            F.to_json("factors").alias("top_shap_factors"),
+            F.lit(model.intercept).alias("base_log_odds"),
+            (sum(terms.values()) - named).alias("other_log_odds"),
+            F.lit(model.version).alias("model_version"),
+        )
     )
-    inputs = [Input(name, log=True) for name in TRANSACTION_VIEW.features]
-    return fit_logistic("rolling-vector", examples, inputs, "missed_payment")
 
 
 def refit_rule(examples: DataFrame, rule: LinearRule = DEFAULT_RULE, ridge: float = 1.0) -> tuple[LinearRule, int]:
@@ -116,55 +155,44 @@ def refit_rule(examples: DataFrame, rule: LinearRule = DEFAULT_RULE, ridge: floa
     return LinearRule(version, base, dict(zip(rule.features, weights, strict=True))), count
 
 
-def missed_payment_model(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def missed_payment_model(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Learn who will miss a payment in the next 14 days, save the model and score every customer with it.
 
     Training examples are observed early enough for their labels to be known at `as_of`. The two weeks after
     it are held out; the model's quality on them is logged and stored.
     """
-    store, last_example = Store(spark, store_dir), as_utc(as_of) - LABEL_PERIOD
-    weeks = Grid(last_example - (TRAINING_WEEKS - 1) * WEEK, as_of, WEEK)
+    store, training = Store(spark, store_dir), training_weeks(as_of)
+    weeks = Grid(training.first, as_of, WEEK)
     habits = payment_habits(read_table(spark, data_dir, "bank_customers"), read_enriched(spark, data_dir), weeks)
-    labelled = read_examples(spark, data_dir, STORED_INPUTS, weeks.first, weeks.last)
+    labelled = read_examples(spark, data_dir, STORED_INPUTS, weeks)
     examples = written(labelled.join(habits, ["customer_id", "observed_at"]), "examples")
 
-    inputs = [*[Input(name, log=True) for name in (*HABITS, *STORED_INPUTS.features)], Input("failure_share"), Input("bureau_score")]
-    training = examples.where(F.col("observed_at") <= instant(last_example))
-    save_scorer(store, "missed-payment", fit_logistic("missed-payment", training, inputs, "missed_payment"))
+    inputs = [*log_inputs(*HABITS, *STORED_INPUTS.features), Input("failure_share"), Input("bureau_score")]
+    past = examples.where(F.col("observed_at") <= instant(training.last))
+    save_scorer(store, MODEL_NAME, fit_logistic(MODEL_NAME, past, inputs, "missed_payment"))
 
-    model = load_scorer(store, "missed-payment")
+    model = load_scorer(store, MODEL_NAME)
     scores = with_scores(examples.where(F.col("observed_at") == instant(as_of)), model)
+    histogram = outcome_histogram(scores.withColumn("model_version", F.lit(model.version)))
     with store.transaction() as tx:
-        report = tx.upsert(MODEL_QUALITY, quality(outcome_histogram(scores.withColumn("model_version", F.lit(model.version)))))
+        report = tx.upsert(MODEL_QUALITY, quality(histogram))
     log.info("Quality on the held-out period: %s", report.first())
     return scores.select("customer_id", "missed_payment", *SCORE_COLUMNS)
 
 
-def model_top_factors(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
-    """Score every customer with a model of the eleven stored features and name the three that move the score most.
+def model_top_factors(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
+    """Explain each customer's learned risk score by its three largest feature contributions.
 
-    The rows have the layout of the score log. A factor's value is its Shapley value in log-odds, which for
-    this additive model is its own term; with `base_log_odds` and `other_log_odds` the values add up to the score.
+    The model reads only stored features and is saved as `stored-features`, so the scoring jobs can use it too.
     """
-    last_example = as_utc(as_of) - LABEL_PERIOD
-    examples = read_examples(spark, data_dir, RISK_MODEL_SERVICE, last_example - (TRAINING_WEEKS - 1) * WEEK, last_example)
-    model = fit_logistic("stored-features", examples, [Input(f, log=True) for f in RISK_MODEL_SERVICE.features], "missed_payment")
+    examples = read_examples(spark, data_dir, RISK_MODEL_SERVICE, training_weeks(as_of))
+    model = fit_logistic("stored-features", examples, log_inputs(*RISK_MODEL_SERVICE.features), "missed_payment")
     save_scorer(Store(spark, store_dir), model.name, model)
-
-    customers = read_table(spark, data_dir, "bank_customers").select("customer_id")
-    features = features_at_instant(customers, read_table(spark, data_dir, "customer_features_offline"), RISK_MODEL_SERVICE, as_of)
-    scored = with_scores(features, model).withColumns(model.contributions())
-    contributions = {name: F.col(name) for name in model.features}
-    named = F.aggregate("factors.value", F.lit(0.0), lambda so_far, value: so_far + value)
-    return scored.withColumn("factors", top_factors(contributions, by_size=True)).select(
-        "customer_id",
-        instant(as_of).alias("score_timestamp"),
-        *SCORE_COLUMNS,
-        F.to_json("factors").alias("top_shap_factors"),
-        F.lit(model.intercept).alias("base_log_odds"),
-        (sum(contributions.values()) - named).alias("other_log_odds"),
-        F.lit(model.version).alias("model_version"),
-    )
+    return explained_scores(feature_service_vectors(spark, data_dir, as_of=as_of), model, as_of)
 
 
 def refit_score_weights(
@@ -176,7 +204,8 @@ def refit_score_weights(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Re-estimate the scoring rule's base risk and four weights from missed payments, and save them as a scorer."""
-    rule, count = refit_rule(read_examples(spark, data_dir, FeatureService(DEFAULT_RULE.features), first, last))
+    examples = read_examples(spark, data_dir, FeatureService(DEFAULT_RULE.features), Grid(first, last, WEEK))
+    rule, count = refit_rule(examples)
     save_scorer(Store(spark, store_dir), "refit-rule", rule)
     terms = [("intercept", rule.base, count), *[(name, weight, count) for name, weight in rule.weights.items()]]
     return from_rows(spark, terms, "term string, weight double, example_count bigint")

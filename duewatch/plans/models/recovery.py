@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,12 @@ from duewatch.operators.joins import spread_join
 from duewatch.operators.lineage import cached
 from duewatch.plans.feature_store.retrieval import features_at_instant, features_at_times
 from duewatch.plans.feature_store.views import FeatureService
-from duewatch.plans.models.logistic import Input, LogisticModel, fit_logistic, level_inputs
+from duewatch.plans.models.logistic import Input, LogisticModel, fit_logistic, level_inputs, log_inputs
 from duewatch.plans.models.missed_payments import bureau_score
 from duewatch.plans.models.registry import save_scorer
 from duewatch.plans.outreach.planning import at_risk
 from duewatch.sources.store import Store
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_table, read_tables
 
 ACTION = ("intervention_type", "channel")
 CASE_INPUTS = (Input("excess_risk"), Input("bureau_score"), Input("on_preferred_channel"))
@@ -51,14 +52,10 @@ def closed_before(cases: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def best_actions(candidates: DataFrame, past_cases: DataFrame, model: LogisticModel) -> DataFrame:
-    """For each candidate the action with the highest predicted recovery, and its lead over the usual mix of actions."""
-    used = past_cases.dropna(subset=list(ACTION)).groupBy(*ACTION).count().orderBy(F.desc("count"), *ACTION).take(MAX_ACTIONS)
-    enough = MIN_ACTION_SHARE * sum(row["count"] for row in used)
-    actions = F.array(*[F.struct(*map(F.lit, row)) for row in used if row["count"] >= enough])
-    menu = actions.cast("array<struct<intervention_type string, channel string, past_cases bigint>>")
+    """Each candidate's action with the highest predicted recovery, and its lead over the usual mix of actions."""
     chance = F.col("recovery_probability")
     return (
-        candidates.select("*", F.inline(menu))
+        candidates.select("*", F.inline(_action_menu(past_cases)))
         .withColumn("on_preferred_channel", _on_preferred_channel())
         .withColumn("recovery_probability", model.probability())
         .groupBy("customer_id", "risk_probability")
@@ -80,6 +77,15 @@ def best_actions(candidates: DataFrame, past_cases: DataFrame, model: LogisticMo
     )
 
 
+def _action_menu(past_cases: DataFrame) -> Column:
+    """The well-tried actions, at most `MAX_ACTIONS`, as an array literal."""
+    counts = past_cases.dropna(subset=list(ACTION)).groupBy(*ACTION).count()
+    most_used = counts.orderBy(F.desc("count"), *ACTION).take(MAX_ACTIONS)
+    enough = MIN_ACTION_SHARE * sum(row["count"] for row in most_used)
+    actions = F.array(*[F.struct(*map(F.lit, row)) for row in most_used if row["count"] >= enough])
+    return actions.cast("array<struct<intervention_type string, channel string, past_cases bigint>>")
+
+
 def _traits(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "preferred_channel", bureau_score())
 
@@ -112,21 +118,24 @@ def intervention_outcome_model(
     return later.select("intervention_id", "recovered", model.probability().alias("recovery_probability"))
 
 
-def intervention_uplift(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def intervention_uplift(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Recommend for each at-risk customer the intervention type and channel that most raises the chance of recovery.
 
     Past actions weren't assigned at random. The model therefore holds constant the risk score, the customer's
     traits and the stress features known at the time, and lets each action's effect vary with the risk. Reasons
     for a choice that the tables don't record can still bias it, so confirm a new policy with a trial.
     """
+    customers, scores = read_tables(spark, data_dir, "bank_customers", "risk_scores")
     history = read_table(spark, data_dir, "customer_features_offline")
-    customers = at_risk(_traits(read_table(spark, data_dir, "bank_customers")), read_table(spark, data_dir, "risk_scores"), as_of)
-    candidates = features_at_instant(customers, history, STRESS_SIGNS, as_of).withColumn("excess_risk", _excess_risk("risk_probability"))
+    endangered = at_risk(_traits(customers), scores, as_of).withColumn("excess_risk", _excess_risk("risk_probability"))
+    candidates = features_at_instant(endangered, history, STRESS_SIGNS, as_of)
     closed = closed_before(_read_cases(spark, data_dir), as_of)
     with cached(features_at_times(closed, "triggered_at", history, STRESS_SIGNS)) as past_cases:
         actions = _action_inputs(past_cases)
-        by_risk = [Input(action.column, level=action.level, times="excess_risk") for action in actions]
-        stress = [Input(name, log=True) for name in STRESS_SIGNS.features]
-        model = fit_logistic("uplift", past_cases, [*CASE_INPUTS, *stress, *actions, *by_risk], "recovered")
+        by_risk = [replace(action, times="excess_risk") for action in actions]
+        inputs = [*CASE_INPUTS, *log_inputs(*STRESS_SIGNS.features), *actions, *by_risk]
+        model = fit_logistic("uplift", past_cases, inputs, "recovered")
         save_scorer(Store(spark, store_dir), model.name, model)
         return best_actions(candidates, past_cases, model)

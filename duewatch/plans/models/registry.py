@@ -13,7 +13,12 @@ from duewatch.sources.store import Store
 
 def save_scorer(store: Store, name: str, scorer: LinearRule | LogisticModel) -> None:
     """Save a scorer with its version and feature list, and make it the current one under `name`."""
-    document = {"kind": type(scorer).__name__, "version": scorer.version, "features": scorer.features, "fields": asdict(scorer)}
+    document = {
+        "kind": type(scorer).__name__,
+        "version": scorer.version,
+        "features": scorer.features,
+        "fields": asdict(scorer),
+    }
     text, folder = json.dumps(document, indent=2), _folder(store)
     if not folder.publish_text(f"{scorer.version}.json", text) and folder.read_text(f"{scorer.version}.json") != text:
         raise ValueError(f"Another scorer is already saved as version {scorer.version}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.behaviour import is_atm, is_discretionary, is_failed_autodebit, is_lending
@@ -12,6 +12,7 @@ from duewatch.operators.lineage import written
 from duewatch.plans.transactions.enrichment import read_enriched
 
 SEGMENTS = 5
+MAX_ITERATIONS = 100
 SHARES = ("discretionary_share", "atm_share", "lending_share", "failed_share")
 
 
@@ -23,15 +24,23 @@ def payment_shares(enriched: DataFrame) -> DataFrame:
 
 def with_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add the k-means `segment`. Segments are numbered by their share of lending and failed payments, lowest first."""
-    centres = [[0.0] * len(SHARES)]
-    if not shares.isEmpty():
-        points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-        model = KMeans(k=segments, maxIter=100, tol=1e-4, seed=1).fit(points.select("features"))
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: (sum(centre[2:]), centre))
-    distances = F.array(*[sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre, strict=True)) for centre in centres])
+
+    def squared_distance(centre: dict[str, float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in centre.items())
+
+    distances = F.array(*map(squared_distance, _centres(shares, segments)))
     return shares.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _centres(shares: DataFrame, segments: int) -> list[dict[str, float]]:
+    if shares.isEmpty():
+        return [dict.fromkeys(SHARES, 0.0)]
+    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
+    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=1).fit(points.select("features"))
+    centres = [dict(zip(SHARES, centre.tolist(), strict=True)) for centre in model.clusterCenters()]
+    return sorted(centres, key=lambda centre: centre["lending_share"] + centre["failed_share"])
+
+
 def customer_behaviour_segments(spark: SparkSession, data_dir: str, *, segments: int = SEGMENTS) -> DataFrame:
     """Group customers by their mix of discretionary, cash, lending and failed payments, to tailor outreach."""
     return with_segments(written(payment_shares(read_enriched(spark, data_dir)), "payment-shares"), segments)

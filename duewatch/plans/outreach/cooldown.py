@@ -9,7 +9,6 @@ time into stretches of one waiting period, each of which holds at most one conta
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from duewatch.functions.times import WEEK, micros
 from duewatch.operators.joins import asof_join, spread_join
 from duewatch.operators.lineage import written
 from duewatch.operators.ranks import first_per_key
+from duewatch.operators.unions import union_all
 from duewatch.sources.tables import read_table
 
 SCORES_PER_STRETCH = 500
@@ -37,13 +37,13 @@ def plan_contacts(scores: DataFrame, wait: timedelta = WEEK, stretch_size: int =
     owned = asof_join(critical, contacts, ["customer_id"], F.col("time"), F.col("time"), {"contact": F.col("time")})
     return (
         owned.groupBy("customer_id", "contact")
-        .agg(F.min_by("risk_probability", "time").alias("risk_probability"), (F.count("*") - 1).alias("suppressed_count"))
+        .agg(F.min_by("risk_probability", "time").alias("risk_probability"), F.count("*").alias("score_count"))
         .select(
             "customer_id",
             F.timestamp_micros("contact").alias("contact_at"),
             F.row_number().over(Window.partitionBy("customer_id").orderBy("contact")).alias("contact_number"),
             "risk_probability",
-            "suppressed_count",
+            (F.col("score_count") - 1).alias("suppressed_count"),
         )
     )
 
@@ -56,7 +56,7 @@ def _contact_times(times: DataFrame, wait: int, stretch_size: int) -> DataFrame:
         passes.append(written(_follow_chain(pending, wait, stretch_size), "contacts"))
         unfinished = passes[-1].where("stuck").select("customer_id", "free_at")
         if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, passes).select("customer_id", F.explode("contacts").alias("time"))
+            return union_all(*passes).select("customer_id", F.explode("contacts").alias("time"))
         elapsed = F.col("time") - F.col("free_at")
         pending = (
             spread_join(times, unfinished, ["customer_id"])
@@ -81,7 +81,8 @@ def _follow_chain(pending: DataFrame, wait: int, stretch_size: int) -> DataFrame
 
     seen = F.sort_array(F.collect_list(F.struct("time", unseen_until.alias("unseen_until"))))
     start = state(F.array().cast("array<long>"), F.lit(-FOREVER), F.lit(False))
-    return heads.groupBy("customer_id").agg(F.aggregate(seen, start, step).alias("walk")).select("customer_id", "walk.*")
+    walks = heads.groupBy("customer_id").agg(F.aggregate(seen, start, step).alias("walk"))
+    return walks.select("customer_id", "walk.*")
 
 
 def intervention_cooldown(spark: SparkSession, data_dir: str, *, wait: timedelta = WEEK) -> DataFrame:

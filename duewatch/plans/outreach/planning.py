@@ -18,7 +18,7 @@ from duewatch.operators.ranks import first_per_key
 from duewatch.plans.scoring.portfolio import current_probabilities
 from duewatch.plans.scoring.tiers import tiered, with_previous_tier
 from duewatch.sources.store import Store, Table
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_tables
 
 DEFAULT_CHANNEL = "app"
 WORKLIST_SIZE = 100
@@ -57,7 +57,9 @@ def open_cases(interventions: DataFrame, as_of: datetime) -> DataFrame:
     return interventions.where((F.col("triggered_at") <= instant(as_of)) & unresolved).select("customer_id").distinct()
 
 
-def worklist(customers: DataFrame, scores: DataFrame, interventions: DataFrame, as_of: datetime, size: int) -> DataFrame:
+def worklist(
+    customers: DataFrame, scores: DataFrame, interventions: DataFrame, as_of: datetime, size: int
+) -> DataFrame:
     candidates = (
         at_risk(customers, scores, as_of)
         .join(open_cases(interventions, as_of), "customer_id", "left_anti")
@@ -69,10 +71,15 @@ def worklist(customers: DataFrame, scores: DataFrame, interventions: DataFrame,
     )
 
 
+def contacts_made(interventions: DataFrame) -> DataFrame:
+    """The interventions that reached a customer, as far as is known."""
+    return interventions.dropna(subset=["customer_id", "triggered_at"]).where(~F.col("status").eqNullSafe("failed"))
+
+
 def uncovered_scores(scores: DataFrame, interventions: DataFrame) -> DataFrame:
     """Critical scores without a contact around them. The newest contact up to the end of the cover decides."""
     critical = scores.where(F.col("risk_tier") == CRITICAL).select("customer_id", "score_timestamp", "risk_probability")
-    contacts = interventions.where(~F.col("status").eqNullSafe("failed"))
+    contacts = contacts_made(interventions)
     contact_time, last_contact = F.col("triggered_at"), F.col("last_contact_at")
     cover_end = shifted("score_timestamp", COVERED_AFTER)
     joined = asof_join(critical, contacts, ["customer_id"], cover_end, contact_time, {"last_contact_at": contact_time})
@@ -85,20 +92,21 @@ def _channel() -> Column:
 
 def intervention_triggers(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Raise an intervention record whenever a customer's risk tier rises; none is raised twice."""
-    scores = tiered(read_table(spark, data_dir, "risk_scores"))
-    rises = written_if_large(with_previous_tier(scores, "score_timestamp", F.lit(STABLE)).where(tier_rose()), "rises")
+    scores, customers = read_tables(spark, data_dir, "risk_scores", "bank_customers")
+    rises = with_previous_tier(tiered(scores), "score_timestamp", F.lit(STABLE)).where(tier_rose())
     store = Store(spark, store_dir)
     with store.transaction() as tx:
-        tx.insert_missing(RAISED_INTERVENTIONS, intervention_records(rises, read_table(spark, data_dir, "bank_customers")))
+        tx.insert_missing(RAISED_INTERVENTIONS, intervention_records(written_if_large(rises, "rises"), customers))
     return store.read(RAISED_INTERVENTIONS)
 
 
-def outreach_worklist(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, size: int = WORKLIST_SIZE) -> DataFrame:
+def outreach_worklist(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, size: int = WORKLIST_SIZE
+) -> DataFrame:
     """Give each region its riskiest customers who aren't already being contacted."""
-    tables = [read_table(spark, data_dir, name) for name in ("bank_customers", "risk_scores", "interventions")]
-    return worklist(*tables, as_of, size)
+    return worklist(*read_tables(spark, data_dir, "bank_customers", "risk_scores", "interventions"), as_of, size)
 
 
 def missed_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find critical scores that no outreach followed or recently preceded."""
-    return uncovered_scores(read_table(spark, data_dir, "risk_scores"), read_table(spark, data_dir, "interventions"))
+    return uncovered_scores(*read_tables(spark, data_dir, "risk_scores", "interventions"))

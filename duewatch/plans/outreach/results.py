@@ -11,9 +11,10 @@ from duewatch.functions.behaviour import is_failed_autodebit, is_lending
 from duewatch.functions.numbers import floor_div, or_zero
 from duewatch.functions.text import or_unknown
 from duewatch.functions.times import WEEK, micros
-from duewatch.operators.joins import spread_join
 from duewatch.operators.ranks import value_at_rank, with_ranks
 from duewatch.operators.scan import scan, total
+from duewatch.operators.sizing import is_small
+from duewatch.operators.unions import union_all
 from duewatch.plans.transactions.enrichment import read_enriched
 from duewatch.sources.tables import read_table
 
@@ -54,23 +55,20 @@ def signals_around(interventions: DataFrame, enriched: DataFrame, period: timede
         "mark",
         (F.unix_micros("triggered_at") + F.col("mark").cast("long") * micros(period)).alias("time"),
     )
-    signals = {"txn_count": F.lit(True), "failed": is_failed_autodebit(), "lending": is_lending()}
-    events = enriched.select(
-        "customer_id", F.unix_micros("txn_timestamp").alias("time"), *[flag.cast("int").alias(name) for name, flag in signals.items()]
-    )
-    of_contacted = spread_join(events, contacts.select("customer_id").distinct(), ["customer_id"], "left_semi")
-    folds = {name: total(F.col(name)) for name in signals}
-    counted = scan(marks.unionByName(of_contacted, allowMissingColumns=True), ["customer_id"], ["time"], folds)
+    signals = {"txn_count": F.lit(1), "failed": is_failed_autodebit().cast("int"), "lending": is_lending().cast("int")}
+    events = enriched.withColumns(signals).select("customer_id", F.unix_micros("txn_timestamp").alias("time"), *signals)
+    if is_small(contacts):
+        events = events.join(F.broadcast(contacts.select("customer_id").distinct()), "customer_id", "left_semi")
+    counted = scan(union_all(marks, events), ["customer_id"], ["time"], {name: total(F.col(name)) for name in signals})
 
     def until(name: str, mark: int) -> Column:
         return or_zero(F.max(F.when(F.col("mark") == mark, F.col(name))))
 
-    sides = {"before": 0, "after": 1}
-    return (
-        counted.where(F.col("mark").isNotNull())
-        .groupBy("intervention_id", "customer_id")
-        .agg(*[(until(name, end) - until(name, end - 1)).alias(f"{name}_{side}") for name in signals for side, end in sides.items()])
-    )
+    counts = []
+    for name in signals:
+        counts.append((until(name, 0) - until(name, -1)).alias(f"{name}_before"))
+        counts.append((until(name, 1) - until(name, 0)).alias(f"{name}_after"))
+    return counted.where(F.col("mark").isNotNull()).groupBy("intervention_id", "customer_id").agg(*counts)
 
 
 def intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

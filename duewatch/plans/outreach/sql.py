@@ -1,6 +1,6 @@
 """The results of the outreach jobs as DuckDB SQL over the input tables, in UTC."""
 
-from duewatch.plans.scoring.sql import TIER_ROSE, TIERED
+from duewatch.plans.scoring.sql import TIERED, TIER_ROSE
 from duewatch.plans.transactions.sql import FLAGGED
 
 INTERVENTION_TRIGGERS = f"""

@@ -17,14 +17,15 @@ from duewatch.functions.times import shifted
 from duewatch.operators.joins import asof_join
 from duewatch.plans.accounts.payments import LABEL_PERIOD, with_missed_payment
 from duewatch.sources.store import Store, Table
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_tables
 
 CALIBRATION = Table("score_calibration")
 
 
 def outcome_histogram(labelled: DataFrame) -> DataFrame:
     """Scores and missed payments per `model_version` and four-decimal `risk_probability`."""
-    return labelled.groupBy(or_unknown("model_version"), F.col("risk_probability").cast("decimal(5,4)").alias("risk_probability")).agg(
+    probability = F.col("risk_probability").cast("decimal(5,4)").alias("risk_probability")
+    return labelled.groupBy(or_unknown("model_version"), probability).agg(
         F.count("*").alias("score_count"), F.count_if("missed_payment").alias("missed_count")
     )
 
@@ -87,7 +88,7 @@ def with_calibration(scores: DataFrame, calibration: DataFrame) -> DataFrame:
 
 
 def _logged_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, transactions = read_table(spark, data_dir, "risk_scores"), read_table(spark, data_dir, "bank_transactions")
+    scores, transactions = read_tables(spark, data_dir, "risk_scores", "bank_transactions")
     return outcome_histogram(matured_scores(scores, transactions))
 
 

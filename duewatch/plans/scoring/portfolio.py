@@ -13,7 +13,7 @@ from duewatch.functions.numbers import or_zero
 from duewatch.functions.scoring import CRITICAL_FROM
 from duewatch.functions.text import or_unknown
 from duewatch.operators.latest import latest_per_key
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_table, read_tables
 
 ALL_PRODUCTS = "all"
 
@@ -30,6 +30,7 @@ def risk_by_segment(customers: DataFrame, scores: DataFrame) -> DataFrame:
     held = F.map_keys(F.map_filter(holdings, lambda _, number: json_number(number, "double") > 0))
     products = F.array_union(F.coalesce(held, F.array()), F.lit([ALL_PRODUCTS]))
     probability = F.col("risk_probability")
+    exact_sum = F.sum(probability.cast("decimal(20,4)"))
     return (
         customers.join(current_probabilities(scores), "customer_id", "left")
         .select(or_unknown("region"), F.explode(products).alias("product"), probability)
@@ -38,7 +39,7 @@ def risk_by_segment(customers: DataFrame, scores: DataFrame) -> DataFrame:
             F.count("*").alias("customer_count"),
             F.count(probability).alias("scored_count"),
             F.count_if(probability >= F.lit(Decimal(str(CRITICAL_FROM)))).alias("critical_count"),
-            F.try_divide(F.sum(probability.cast("decimal(20,4)")).cast("double"), F.count(probability)).alias("mean_probability"),
+            F.try_divide(exact_sum.cast("double"), F.count(probability)).alias("mean_probability"),
         )
     )
 
@@ -77,7 +78,9 @@ def risk_profiles(
             F.count_if(is_failed_autodebit()).alias("failed_autodebits"),
             F.max("txn_timestamp").alias("last_txn_at"),
         ),
-        scores.groupBy("customer_id").agg(F.max_by(F.struct("risk_probability", "risk_tier"), "score_timestamp").alias("score")),
+        scores.groupBy("customer_id").agg(
+            F.max_by(F.struct("risk_probability", "risk_tier"), "score_timestamp").alias("score")
+        ),
         interventions.groupBy("customer_id").agg(
             F.count("*").alias("intervention_count"),
             F.max_by("outcome", F.struct("triggered_at", "intervention_id")).alias("last_outcome"),
@@ -88,13 +91,21 @@ def risk_profiles(
         profiles = profiles.join(summary, "customer_id", "left")
     counts = ("account_count", "txn_count", "failed_autodebits", "intervention_count")
     return profiles.withColumns({name: or_zero(name) for name in counts}).select(
-        "customer_id", "credit_bureau_score", *counts[:3], "last_txn_at", "score.*", "intervention_count", "last_outcome"
+        "customer_id",
+        "credit_bureau_score",
+        "account_count",
+        "txn_count",
+        "failed_autodebits",
+        "last_txn_at",
+        "score.*",
+        "intervention_count",
+        "last_outcome",
     )
 
 
 def risk_by_region_and_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the portfolio's current risk down by region and by product held."""
-    return risk_by_segment(read_table(spark, data_dir, "bank_customers"), read_table(spark, data_dir, "risk_scores"))
+    return risk_by_segment(*read_tables(spark, data_dir, "bank_customers", "risk_scores"))
 
 
 def score_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +116,4 @@ def score_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the case handler's one-row view of each customer across accounts, transactions, scores and outreach."""
     names = ("bank_customers", "bank_accounts", "bank_transactions", "risk_scores", "interventions")
-    return risk_profiles(*[read_table(spark, data_dir, name) for name in names])
+    return risk_profiles(*read_tables(spark, data_dir, *names))

@@ -14,14 +14,15 @@ from duewatch.functions.times import WEEK, Grid, instant, month_start, week_star
 from duewatch.operators.census import census
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.scan import following, previous, scan, total
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_table, read_tables
 
 FORECAST_WEEKS = 12
 
 
 def tiered(scores: DataFrame) -> DataFrame:
     """The scores that have one of the three tiers, spelled exactly."""
-    return scores.where(F.col("risk_tier").isin(*TIERS)).select("customer_id", "score_timestamp", "risk_tier", "risk_probability")
+    columns = ("customer_id", "score_timestamp", "risk_tier", "risk_probability")
+    return scores.where(F.col("risk_tier").isin(*TIERS)).select(*columns)
 
 
 def with_previous_tier(scores: DataFrame, time: str, initial: Column) -> DataFrame:
@@ -32,12 +33,15 @@ def with_previous_tier(scores: DataFrame, time: str, initial: Column) -> DataFra
 
 def tier_counts(scores: DataFrame, days: Grid) -> DataFrame:
     """Customers and their mean probability per tier and instant. A score stands until the customer's next one."""
-    slotted = tiered(scores).where(F.col("score_timestamp") <= instant(days.end)).withColumn(
-        "start_slot", F.greatest(days.slot_from("score_timestamp"), F.lit(0))
+    slotted = (
+        tiered(scores)
+        .where(F.col("score_timestamp") <= instant(days.end))
+        .withColumn("start_slot", F.greatest(days.slot_from("score_timestamp"), F.lit(0)))
     )
+    in_order = Window.partitionBy("customer_id").orderBy("start_slot")
     spans = latest_per_key(slotted, ["customer_id", "start_slot"], ["score_timestamp"]).withColumns(
         {
-            "end_slot": F.lead("start_slot", default=days.size).over(Window.partitionBy("customer_id").orderBy("start_slot")),
+            "end_slot": F.lead("start_slot", default=days.size).over(in_order),
             "customer_count": F.lit(1),
             "probability_count": F.col("risk_probability").isNotNull().cast("int"),
         }
@@ -52,11 +56,13 @@ def episodes(scores: DataFrame) -> DataFrame:
 
     Within a run, the number of earlier scores in other tiers stays the same, so that number names the run.
     """
-    folds = {f"not_{tier}": total((F.col("risk_tier") != tier).cast("int")) for tier in TIERS}
-    scanned = scan(tiered(scores), ["customer_id"], ["score_timestamp"], {**folds, "next": following("score_timestamp", "risk_tier")})
+    outside = {f"not_{tier}": total((F.col("risk_tier") != tier).cast("int")) for tier in TIERS}
+    folds = {**outside, "next": following("score_timestamp", "risk_tier")}
+    run = F.element_at(F.array(*outside), tier_level("risk_tier").cast("int"))
     after = F.max_by("next", "score_timestamp")
     return (
-        scanned.groupBy("customer_id", "risk_tier", F.get(F.array(*folds), (tier_level("risk_tier") - 1).cast("int")))
+        scan(tiered(scores), ["customer_id"], ["score_timestamp"], folds)
+        .groupBy("customer_id", "risk_tier", run)
         .agg(
             F.min("score_timestamp").alias("started_at"),
             after["score_timestamp"].alias("ended_at"),
@@ -71,7 +77,8 @@ def episodes(scores: DataFrame) -> DataFrame:
 def migration_matrix(scores: DataFrame) -> DataFrame:
     """How many customers went from each month's closing tier to each tier, or to no score, a month later."""
     adjacent = F.col("next_period") == F.add_months("period", 1)
-    moves = (
+    same_origin = Window.partitionBy("month_start", "from_tier")
+    return (
         _closing_tiers(scores, month_start("score_timestamp"))
         .groupBy(
             F.col("period").alias("month_start"),
@@ -79,36 +86,45 @@ def migration_matrix(scores: DataFrame) -> DataFrame:
             F.when(adjacent, F.col("next_tier")).otherwise("unscored").alias("to_tier"),
         )
         .agg(F.count("*").alias("customer_count"))
+        .withColumn("share", F.col("customer_count") / F.sum("customer_count").over(same_origin))
     )
-    return moves.withColumn("share", F.col("customer_count") / F.sum("customer_count").over(Window.partitionBy("month_start", "from_tier")))
 
 
 def forecast(scores: DataFrame, customers: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Run each region's observed week-to-week moves forward as a Markov chain from its current tiers."""
-    tier, adjacent = F.col("risk_tier"), F.datediff("next_period", "period") == WEEK.days
-    moves = [F.array(*[F.count_if(adjacent & (tier == a) & (F.col("next_tier") == b)) for b in TIERS]) for a in TIERS]
-    current = [F.count_if(F.col("next_period").isNull() & (tier == name)).cast("double") for name in TIERS]
-    regions = (
-        _closing_tiers(scores, week_start("score_timestamp"))
-        .join(customers.select("customer_id", "region"), "customer_id", "left")
-        .groupBy(or_unknown("region"))
-        .agg(F.array(*moves).alias("moves"), F.array(*current).alias("current"))
-    )
-    levels = range(len(TIERS))
-
-    def chances(counts: Column, origin: Column) -> Column:
-        seen = sum(counts[level] for level in levels)
-        return F.transform(counts, lambda count, target: F.coalesce(F.try_divide(count, seen), (origin == target).cast("double")))
+    levels, chances = range(len(TIERS)), F.col("chances")
 
     def one_more_week(path: Column, _: Column) -> Column:
         now = F.element_at(path, -1)
-        return F.array_append(path, F.array(*[sum(now[a] * F.col("chances")[a][b] for a in levels) for b in levels]))
+        arriving = [sum(now[origin] * chances[origin][target] for origin in levels) for target in levels]
+        return F.array_append(path, F.array(*arriving))
 
-    path = F.aggregate(F.array_repeat(F.lit(0), weeks), F.array("current").cast("array<array<double>>"), one_more_week)
+    start = F.array("current").cast("array<array<double>>")
+    path = F.aggregate(F.array_repeat(F.lit(0), weeks), start, one_more_week)
+    per_tier = F.explode(F.map_from_arrays(F.lit(list(TIERS)), "expected"))
     return (
-        regions.withColumn("chances", F.transform("moves", chances))
+        _regional_chains(scores, customers)
         .select("region", F.posexplode(path).alias("weeks_ahead", "expected"))
-        .select("region", "weeks_ahead", F.explode(F.map_from_arrays(F.lit(list(TIERS)), "expected")).alias("risk_tier", "expected_customers"))
+        .select("region", "weeks_ahead", per_tier.alias("risk_tier", "expected_customers"))
+    )
+
+
+def _regional_chains(scores: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per region, its `current` customers per tier and the matrix of `chances`. A tier without moves stays put."""
+    tier, adjacent = F.col("risk_tier"), F.datediff("next_period", "period") == WEEK.days
+
+    def chance(origin: str, target: str) -> Column:
+        leaves = adjacent & (tier == origin)
+        share = F.try_divide(F.count_if(leaves & (F.col("next_tier") == target)), F.count_if(leaves))
+        return F.coalesce(share, F.lit(float(origin == target)))
+
+    chances = [F.array(*[chance(origin, target) for target in TIERS]) for origin in TIERS]
+    current = [F.count_if(F.col("next_period").isNull() & (tier == name)) for name in TIERS]
+    return (
+        _closing_tiers(scores, week_start("score_timestamp"))
+        .join(customers.select("customer_id", "region"), "customer_id", "left")
+        .groupBy(or_unknown("region"))
+        .agg(F.array(*chances).alias("chances"), F.array(*current).alias("current"))
     )
 
 
@@ -140,4 +156,4 @@ def tier_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_forecast(spark: SparkSession, data_dir: str, *, weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Project each region's customers per risk tier some weeks ahead, to plan outreach capacity."""
-    return forecast(read_table(spark, data_dir, "risk_scores"), read_table(spark, data_dir, "bank_customers"), weeks)
+    return forecast(*read_tables(spark, data_dir, "risk_scores", "bank_customers"), weeks)

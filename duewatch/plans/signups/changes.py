@@ -66,21 +66,24 @@ def read_changes(messages: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
 
     A text that was delivered more than once counts once, at its first offset; `digest` identifies it.
     """
-    texts = messages.where(F.col("msg_value").isNotNull()).groupBy("msg_value").agg(F.min("log_offset").alias("log_offset"))
+    texts = messages.dropna(subset="msg_value").groupBy("msg_value").agg(F.min("log_offset").alias("log_offset"))
     op, before, after = F.col("op"), F.col("before"), F.col("after")
-    needs_before, needs_after = op.isin("u", "d"), op.isin("r", "c", "u")
-    complete = (needs_before | needs_after) & (~needs_before | row.has_key(before)) & (~needs_after | row.has_key(after))
+    is_complete = (
+        F.when(op.isin("r", "c"), row.has_key(after))
+        .when(op == "u", row.has_key(before) & row.has_key(after))
+        .when(op == "d", row.has_key(before))
+    )
     return (
         envelopes(texts, row)
-        .where(F.col("lsn").isNotNull() & complete)
+        .where(F.col("lsn").isNotNull() & is_complete)
         .select(
             "log_offset",
             F.unhex(F.sha2("msg_value", 256)).alias("digest"),
             "lsn",
             "op",
             "changed_at",
-            F.when(needs_before, before).alias("before"),
-            F.when(needs_after, after).alias("after"),
+            F.when(op.isin("u", "d"), before).alias("before"),
+            F.when(op != "d", after).alias("after"),
         )
     )
 

@@ -77,7 +77,11 @@ def net_window_counts(changes: DataFrame, width: timedelta = CREATION_WINDOW) ->
     return (
         creation_windows(changes, width)
         .groupBy("window_start")
-        .agg(F.count_if(weight > 0).alias("added"), F.count_if(weight < 0).alias("retracted"), F.sum(weight).alias("customers_created"))
+        .agg(
+            F.count_if(weight > 0).alias("added"),
+            F.count_if(weight < 0).alias("retracted"),
+            F.sum(weight).alias("customers_created"),
+        )
         .where(F.col("customers_created") != 0)
     )
 
@@ -88,10 +92,14 @@ def link_records(changes: DataFrame) -> DataFrame:
     Each id is tied to the smallest id with the same address, so an address that n records share gives n
     edges rather than n squared.
     """
-    address = F.nullif(ascii_lower(F.trim("email")), F.lit(""))
-    uses = written(weighted_rows(changes).select(F.col("id").alias("node"), address.alias("address")).distinct(), "addresses")
-    known = uses.where(F.col("address").isNotNull())
-    shared = known.groupBy("address").agg(F.min("node").alias("neighbour"), F.count("*").alias("users")).where(F.col("users") > 1)
+    address = F.nullif(ascii_lower(F.trim("email")), F.lit("")).alias("address")
+    uses = written(weighted_rows(changes).select(F.col("id").alias("node"), address).distinct(), "addresses")
+    known = uses.dropna(subset="address")
+    shared = (
+        known.groupBy("address")
+        .agg(F.min("node").alias("neighbour"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
     members = written(connected_components(spread_join(known, shared, ["address"])), "people")
     people = members.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("record_count"))
     return (

@@ -9,6 +9,7 @@ from duewatch.functions.json_text import evaluated_once, parse_object
 from duewatch.functions.text import stable_id
 from duewatch.functions.times import utc_text
 from duewatch.operators.lineage import cached
+from duewatch.operators.unions import union_all
 from duewatch.plans.signups.changes import SIGNUPS, read_signup_changes, replica_changes, replica_table
 from duewatch.sources.store import Store, Table
 from duewatch.sources.tables import read_table
@@ -25,10 +26,12 @@ OUTBOX_EVENTS = Table("outbox_events", key=("id",))
 
 def events_for(changes: DataFrame) -> DataFrame:
     """The outbox event of every creation and update. Its id follows from the change's text."""
+
+    def payload(*fields: str, time: str) -> Column:
+        return F.to_json(F.struct(*fields, utc_text(time).alias(time)), {"ignoreNullFields": "false"})
+
     is_creation = F.col("op") == "c"
-    customer, keep_nulls = F.col("id"), {"ignoreNullFields": "false"}
-    created = F.struct(customer, "name", "email", utc_text("created_at").alias("created_at"))
-    updated = F.struct(customer, "email", utc_text("updated_at").alias("updated_at"))
+    created, updated = payload("id", "name", "email", time="created_at"), payload("id", "email", time="updated_at")
     return (
         changes.where(F.col("op").isin("c", "u"))
         .select("log_offset", "digest", "op", *SIGNUPS.values(F.col("after")))
@@ -36,9 +39,9 @@ def events_for(changes: DataFrame) -> DataFrame:
             "log_offset",
             stable_id(F.hex("digest")).alias("id"),
             F.lit(CUSTOMER).alias("aggregatetype"),
-            customer.cast("string").alias("aggregateid"),
+            F.col("id").cast("string").alias("aggregateid"),
             F.when(is_creation, CREATED).otherwise(UPDATED).alias("type"),
-            F.when(is_creation, F.to_json(created, keep_nulls)).otherwise(F.to_json(updated, keep_nulls)).alias("payload"),
+            F.when(is_creation, created).otherwise(updated).alias("payload"),
             "email",
             F.when(is_creation, F.col("created_at")).otherwise(F.col("updated_at")).alias("event_time"),
         )
@@ -90,21 +93,20 @@ def replay_customers(outbox: DataFrame) -> DataFrame:
 
 def unmatched_events(changes: DataFrame, outbox: DataFrame) -> DataFrame:
     """The customers, event types and addresses for which the log and the outbox have different counts."""
-
-    def side(events: DataFrame, is_expected: bool) -> DataFrame:
-        return events.select("aggregateid", "type", F.coalesce("email", F.lit("")).alias("email"), F.lit(is_expected).alias("is_expected"))
-
+    expected = events_for(changes).select("aggregateid", "type", "email", F.lit(True).alias("in_log"))
+    actual = _customer_events(outbox).select("aggregateid", "type", "email", F.lit(True).alias("in_outbox"))
     return (
-        side(events_for(changes), True)
-        .unionByName(side(_customer_events(outbox), False))
+        union_all(expected, actual)
+        .fillna({"email": ""})
         .groupBy("aggregateid", "type", "email")
-        .agg(F.count_if("is_expected").alias("change_count"), F.count_if(~F.col("is_expected")).alias("event_count"))
+        .agg(F.count("in_log").alias("change_count"), F.count("in_outbox").alias("event_count"))
         .where(F.col("change_count") != F.col("event_count"))
     )
 
 
 def _customer_events(outbox: DataFrame) -> DataFrame:
-    return with_payload_fields(outbox.where((F.col("aggregatetype") == CUSTOMER) & F.col("type").isin(CREATED, UPDATED)))
+    about_customers = (F.col("aggregatetype") == CUSTOMER) & F.col("type").isin(CREATED, UPDATED)
+    return with_payload_fields(outbox.where(about_customers))
 
 
 def outbox_events_from_changes(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -72,7 +72,8 @@ LINKED_CUSTOMER_RECORDS = f"""
 WITH RECURSIVE {CHANGES},
 uses AS (
     SELECT DISTINCT id,
-           nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS address
+           nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
+               AS address
     FROM images
 ),
 links AS (SELECT DISTINCT a.id AS one, b.id AS other FROM uses a JOIN uses b USING (address)),
@@ -111,6 +112,8 @@ expected AS (
            coalesce(new->>'email', '') AS email, count(*) AS logged
     FROM changes WHERE op IN ('c', 'u') GROUP BY 1, 2, 3
 ),
-actual AS (SELECT aggregateid, type, coalesce(email, '') AS email, count(*) AS sent FROM customer_events GROUP BY 1, 2, 3)
+actual AS (
+    SELECT aggregateid, type, coalesce(email, '') AS email, count(*) AS sent FROM customer_events GROUP BY 1, 2, 3
+)
 SELECT aggregateid, type, email, coalesce(logged, 0) AS change_count, coalesce(sent, 0) AS event_count
 FROM expected FULL JOIN actual USING (aggregateid, type, email) WHERE change_count <> event_count"""

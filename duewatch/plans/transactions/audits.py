@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,10 @@ from duewatch.functions.times import utc_date
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.scan import previous, scan
+from duewatch.operators.unions import union_all
 from duewatch.plans.transactions.messages import accepted, screen_messages
 from duewatch.sources.store import Store, Table
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import read_table, read_tables
 
 CUSTOMER_TABLES = (
     "bank_customers",
@@ -31,6 +31,7 @@ CUSTOMER_TABLES = (
 POSTING_COLUMNS = ("customer_id", "account_id", "merchant_id", "direction", "amount", "txn_timestamp")
 RECONCILED_COLUMNS = ("customer_id", "amount", "status", "txn_timestamp")
 
+# All verdicts are written, so that one join serves both this table and the daily summary.
 DISCREPANCIES = Table("txn_discrepancies", view=lambda verdicts: verdicts.where(F.col("verdict") != "same"))
 
 
@@ -38,7 +39,7 @@ def count_customer_keys(tables: Mapping[str, DataFrame], master: str) -> DataFra
     """Rows and customer keys per table, with the keys that the `master` table lacks. One shuffle serves all."""
     tagged = [rows.select("customer_id", F.lit(name).alias("source")) for name, rows in tables.items()]
     per_customer = (
-        reduce(DataFrame.unionByName, tagged)
+        union_all(*tagged)
         .groupBy("customer_id")
         .agg(*[F.count_if(F.col("source") == name).alias(name) for name in tables])
     )
@@ -58,7 +59,7 @@ def count_customer_keys(tables: Mapping[str, DataFrame], master: str) -> DataFra
 
 
 def broken_rules(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per transaction and rule that it breaks."""
+    """One row per transaction and rule that it breaks. Each group of rules reads only its own columns."""
     owners = accounts.select("account_id", F.col("customer_id").alias("owner"), F.lit(True).alias("known_account"))
     postings = transactions.select("txn_id", "customer_id", "account_id", "direction", "status", "amount")
     own_faults = _findings(
@@ -69,17 +70,22 @@ def broken_rules(transactions: DataFrame, customers: DataFrame, accounts: DataFr
         no_status=F.col("status").isNull(),
         non_positive_amount=F.col("amount") <= 0,
     )
+
     payers = transactions.select("txn_id", "customer_id")
     strangers = spread_join(payers, customers.select("customer_id"), ["customer_id"], "left_anti")
-    repeats = scan(transactions.select("txn_id", *POSTING_COLUMNS), POSTING_COLUMNS, ["txn_id"], {"twin": previous("txn_id")})
-    return own_faults.unionByName(_findings(strangers, no_customer=F.lit(True))).unionByName(
-        _findings(repeats, double_posting=F.col("twin").isNotNull())
+
+    payments = transactions.select("txn_id", *POSTING_COLUMNS)
+    with_twins = scan(payments, POSTING_COLUMNS, ["txn_id"], {"twin": previous("txn_id")})
+    return union_all(
+        own_faults,
+        _findings(strangers, no_customer=F.lit(True)),
+        _findings(with_twins, double_posting=F.col("twin").isNotNull()),
     )
 
 
 def _findings(rows: DataFrame, **rules: Column) -> DataFrame:
     names = F.array(*[F.when(broken, name) for name, broken in rules.items()])
-    return rows.select("txn_id", F.explode(names).alias("rule_name"), "customer_id").where(F.col("rule_name").isNotNull())
+    return rows.select("txn_id", F.explode(names).alias("rule_name"), "customer_id").dropna(subset="rule_name")
 
 
 def reconcile(decoded: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -110,18 +116,15 @@ def source_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List booked transactions that point to missing rows or would silently distort the features."""
-    return broken_rules(
-        read_table(spark, data_dir, "bank_transactions"),
-        read_table(spark, data_dir, "bank_customers"),
-        read_table(spark, data_dir, "bank_accounts"),
-    )
+    return broken_rules(*read_tables(spark, data_dir, "bank_transactions", "bank_customers", "bank_accounts"))
 
 
 def topic_table_reconciliation(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Reconcile the transaction topic with the booked table by day, and store the ids that are missing or differ."""
-    decoded = accepted(screen_messages(read_table(spark, data_dir, "txn_messages"), ("txn_id", "customer_id", "status")))
+    messages, transactions = read_tables(spark, data_dir, "txn_messages", "bank_transactions")
+    decoded = accepted(screen_messages(messages, ("txn_id", "customer_id", "status")))
     with Store(spark, store_dir).transaction() as tx:
-        verdicts = tx.replace(DISCREPANCIES, reconcile(decoded, read_table(spark, data_dir, "bank_transactions")))
+        verdicts = tx.replace(DISCREPANCIES, reconcile(decoded, transactions))
     return verdicts.groupBy("txn_date", "verdict").agg(
         F.count("*").alias("txn_count"),
         or_zero(F.sum("in_table.amount")).cast(MONEY_TOTAL).alias("table_amount"),

@@ -70,6 +70,6 @@ def txn_enrich_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_collapse_same_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one transaction per customer and millisecond, as the live feature job does."""
-    transactions = read_table(spark, data_dir, "bank_transactions")
-    collapsed = collapse_same_millisecond(transactions.select("customer_id", "txn_id", "amount", "txn_timestamp", "created_at"))
+    needed = ("customer_id", "txn_id", "amount", "txn_timestamp", "created_at")
+    collapsed = collapse_same_millisecond(read_table(spark, data_dir, "bank_transactions").select(*needed))
     return collapsed.select("customer_id", "timestamp_ms", "txn_id", "amount", "dropped_count")

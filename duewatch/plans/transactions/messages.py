@@ -47,21 +47,22 @@ OUTGOING = Table("txn_messages")
 
 def parse_messages(messages: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Add `well_formed`, the amount, the time and the `text_fields` to every message. An unreadable field is null."""
+    # A variant keeps every digit of a number and remembers whether it was quoted.
+    schema = ", ".join([*[f"{name} string" for name in text_fields], *[f"{name} variant" for name in TYPED_FIELDS]])
     document = F.col("_document")
     amount, time = document["amount"], document["txn_timestamp"]
     from_number = from_epoch_seconds(json_number(time, "decimal(38,18)"))
     typed = F.struct(
+        document.isNotNull().alias("well_formed"),
         parse_decimal(amount.try_cast("string"), MONEY).alias("amount"),
         F.coalesce(parse_zoned_iso(time.try_cast("string")), from_number).alias("txn_timestamp"),
     )
-    # A variant keeps every digit of a number and remembers whether it was quoted.
-    schema = ", ".join([*[f"{name} string" for name in text_fields], *[f"{name} variant" for name in TYPED_FIELDS]])
     texts = [document[name].alias(name) for name in text_fields]
     return (
         use_all_cores(messages)
         .select(*MESSAGE_COLUMNS, evaluated_once(parse_object("msg_value", schema)).alias("_document"))
-        .select(*MESSAGE_COLUMNS, document.isNotNull().alias("well_formed"), *texts, evaluated_once(typed).alias("_typed"))
-        .select(*MESSAGE_COLUMNS, "well_formed", *text_fields, "_typed.*")
+        .select(*MESSAGE_COLUMNS, *texts, evaluated_once(typed).alias("_typed"))
+        .select(*MESSAGE_COLUMNS, *text_fields, "_typed.*")
     )
 
 
@@ -94,7 +95,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("reason").isNotNull()).select("log_offset", "reason", "msg_key", "msg_value", "received_at")
+    return screened.dropna(subset="reason").select("log_offset", "reason", "msg_key", "msg_value", "received_at")
 
 
 def quarantined_messages(store: Store, table: Table = QUARANTINE) -> DataFrame:

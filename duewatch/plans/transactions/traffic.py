@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.behaviour import is_settled
 from duewatch.functions.times import WEEK, millis, utc_date, week_start
+from duewatch.operators.hot_keys import merge_lane
 from duewatch.operators.lineage import written_if_large
 from duewatch.operators.scan import highest, scan
 from duewatch.plans.transactions.enrichment import read_enriched
@@ -32,9 +33,6 @@ TRACKED_IDS = 3000
 BUSY_SHARE = 0.009
 MOST_BUSY_IDS = 125
 
-# Sketches are merged in two levels, so that no task receives one from every input split.
-MERGE_LANES = 64
-
 
 def lateness_profile(decoded: DataFrame, delays: Mapping[str, timedelta] = CANDIDATE_DELAYS) -> DataFrame:
     """Per day of arrival, how many messages trail the newest transaction time seen before them by each delay."""
@@ -55,13 +53,10 @@ def lateness_profile(decoded: DataFrame, delays: Mapping[str, timedelta] = CANDI
 
 def active_customers(enriched: DataFrame) -> DataFrame:
     """Distinct paying customers per day and risk category, from one sketch each that the week then merges."""
+    day, category = utc_date("txn_timestamp").alias("txn_date"), F.col("merchant_risk_category").alias("risk_category")
     daily = (
         enriched.where(is_settled() & F.col("customer_id").isNotNull())
-        .groupBy(
-            utc_date("txn_timestamp").alias("txn_date"),
-            F.col("merchant_risk_category").alias("risk_category"),
-            (F.spark_partition_id() % MERGE_LANES).alias("lane"),
-        )
+        .groupBy(day, category, merge_lane())
         .agg(F.count("*").alias("txn_count"), F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch"))
         .groupBy("txn_date", "risk_category")
         .agg(F.sum("txn_count").alias("txn_count"), F.hll_union_agg("sketch").alias("sketch"))
@@ -79,18 +74,19 @@ def active_customers(enriched: DataFrame) -> DataFrame:
 def busiest_keys(transactions: DataFrame) -> DataFrame:
     """Each week's customers and merchants with about 1% of its transactions or more. Only sketches are shuffled."""
     ids = F.create_map(F.lit("customer"), F.col("customer_id"), F.lit("merchant"), F.col("merchant_id"))
-    weekly = (
+    sketch = F.expr(f"approx_top_k_accumulate(id, {TRACKED_IDS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS})")
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {MOST_BUSY_IDS})"))
+    return (
         transactions.select(week_start("txn_timestamp").alias("week_start"), F.explode(ids).alias("key_kind", "id"))
         .where(F.col("id").isNotNull())
-        .groupBy("week_start", "key_kind", (F.spark_partition_id() % MERGE_LANES).alias("lane"))
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {TRACKED_IDS})").alias("sketch"))
+        .groupBy("week_start", "key_kind", merge_lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("week_start", "key_kind")
-        .agg(F.sum("rows").alias("week_txn_count"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS})").alias("sketch"))
-    )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {MOST_BUSY_IDS})")).alias("key_value", "estimated_count")
-    busy = F.col("estimated_count") >= F.col("week_txn_count") * BUSY_SHARE
-    return weekly.select("week_start", "key_kind", "week_txn_count", frequent).where(busy).select(
-        "week_start", "key_kind", "key_value", "week_txn_count", "estimated_count"
+        .agg(F.sum("rows").alias("week_txn_count"), merged.alias("sketch"))
+        .select("*", frequent.alias("key_value", "estimated_count"))
+        .where(F.col("estimated_count") >= F.col("week_txn_count") * BUSY_SHARE)
+        .select("week_start", "key_kind", "key_value", "week_txn_count", "estimated_count")
     )
 
 

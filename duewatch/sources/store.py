@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,8 @@ from pyspark.sql.types import LongType, StructType
 
 from duewatch.functions.times import utc_date, week_start
 from duewatch.operators.latest import latest_per_key
+from duewatch.operators.sizing import is_small
+from duewatch.operators.unions import union_all
 from duewatch.session import scratch_dir
 from duewatch.sources.folders import Folder
 from duewatch.sources.tables import empty_table
@@ -181,9 +182,12 @@ class Transaction(Snapshot):
             if "bytes" not in segment:
                 segment["bytes"] = Folder(self.spark, f"{self.path}/{segment['folder']}").size()
         sizes = [segment["bytes"] for segment in segments]
-        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        outweighed = [index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])]
+        start = min([*outweighed, len(segments) - 2])
         rows = self._combine(table, segments[start:], date.min, date.max)
-        segments[start:] = [self._write_segment(table, table.resolve(rows) if table.resolve and not table.key else rows)]
+        if table.resolve and not table.key:
+            rows = table.resolve(rows)
+        segments[start:] = [self._write_segment(table, rows)]
 
 
 class Store:
@@ -252,14 +256,17 @@ def _manifest_name(version: int) -> str:
 
 
 def _merge_segments(table: Table, segments: list[DataFrame]) -> DataFrame:
-    """Settle competing rows. Rows of the oldest and largest segment are only regrouped if a newer one has their key."""
+    """Settle competing rows. Rows of a large oldest segment are only regrouped if a newer one has their key."""
     key, columns = list(table.key), segments[0].columns
     oldest, *newer = [rows.withColumn("_segment", F.lit(rank)) for rank, rows in enumerate(segments)]
-    changes = reduce(DataFrame.unionByName, newer)
-    changed_keys = changes.select(*key)
-    contested = oldest.join(changed_keys, key, "left_semi").unionByName(changes)
-    if table.resolve:
-        winners = table.resolve(contested.drop("_segment"))
-    else:
-        winners = latest_per_key(contested, key, [*map(F.expr, table.newest_by), "_segment"])
-    return oldest.join(changed_keys, key, "left_anti").select(*columns).unionByName(winners.select(*columns))
+
+    def settle(rows: DataFrame) -> DataFrame:
+        if table.resolve:
+            return table.resolve(rows.drop("_segment")).select(*columns)
+        return latest_per_key(rows, key, [*map(F.expr, table.newest_by), "_segment"]).select(*columns)
+
+    if is_small(oldest):
+        return settle(union_all(oldest, *newer))
+    changed_keys = union_all(*newer).select(*key)
+    untouched = oldest.join(changed_keys, key, "left_anti").select(*columns)
+    return union_all(untouched, settle(union_all(oldest.join(changed_keys, key, "left_semi"), *newer)))

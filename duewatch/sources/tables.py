@@ -32,6 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, location: str | No
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def jdbc_options(spark: SparkSession, url: str, name: str) -> dict[str, str]:
     """Options of Spark's JDBC source for one table.
 

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.lineage import cached
+from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.savings import change_per_customer, owned_savings_reports, reports_that_matter
 from duewatch.plans.feature_store.materialization import key_value_records
 from duewatch.plans.features import rolling
+from duewatch.plans.transactions import messages
 from duewatch.plans.transactions.enrichment import with_merchant_risk
-from duewatch.plans.transactions.messages import FEATURE_FIELDS, QUARANTINE, accepted, rejected, screen_messages, without_accepted_texts
 from duewatch.sources.sinks import key_value_server, send_key_values
 from duewatch.sources.store import Table, Transaction
-from duewatch.sources.tables import read_table
-from duewatch.streaming import ledger
-from duewatch.streaming.ledger import INSTANT, WINDOW_MS, Clock
+from duewatch.streaming.ledger import INSTANT, WINDOW_MS, Ledger, of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
 LIVE_LEDGER = Table("live_contributions", time="timestamp_ms")
+LIVE_TOTALS = Table("live_totals", key=("customer_id",))
 LATEST_VECTORS = Table("latest_vectors", key=("customer_id",))
 
 FULL_LEDGER = Table("all_contributions", time="timestamp_ms", weekly=True)
@@ -34,68 +34,69 @@ SAVINGS_FEATURE = Table("savings_feature", key=("customer_id",))
 
 
 @contextmanager
-def batch_contributions(tx: Transaction, messages: DataFrame, lookup: DataFrame) -> Iterator[DataFrame]:
+def batch_contributions(tx: Transaction, batch: DataFrame, lookup: DataFrame) -> Iterator[DataFrame]:
     """Quarantine a batch's bad messages and give the rest as contributions, the last per customer and millisecond."""
-    with cached(without_accepted_texts(screen_messages(messages, FEATURE_FIELDS))) as screened:
-        tx.upsert(QUARANTINE, rejected(screened))
-        added = rolling.contributions(with_merchant_risk(accepted(screened), lookup), "log_offset")
+    screened = messages.screen_messages(batch, messages.FEATURE_FIELDS)
+    with cached(messages.without_accepted_texts(screened)) as screened:
+        tx.upsert(messages.QUARANTINE, messages.rejected(screened))
+        added = rolling.contributions(with_merchant_risk(messages.accepted(screened), lookup), "log_offset")
         with cached(latest_per_key(added, INSTANT, ["log_offset"])) as last:
             yield last
 
 
-def update_latest_vectors(tx: Transaction, added: DataFrame, clock: Clock) -> DataFrame:
+def update_latest_vectors(ledger: Ledger, added: DataFrame) -> DataFrame:
     """Upsert and return the vectors of the customers for whom a transaction arrived or expired.
 
-    A vector stands at its customer's last due moment. That moment never moves back, and its window never
-    holds an expired transaction, so the ledger needs only the last week.
+    Expiries wait for the watermark. For that minute a transaction is still in its customer's totals although
+    a newer arrival's window may have passed it, so those few are taken off here.
     """
-    time = F.col("timestamp_ms")
-    is_live = time > clock.expired_until
-    ledger.post_replacing(tx, LIVE_LEDGER, added.where(is_live), clock)
-
-    events = added.select(*INSTANT).unionByName(ledger.newly_expired(tx, LIVE_LEDGER, clock))
-    moments = events.select("customer_id", F.when(is_live, time).otherwise(time + WINDOW_MS).alias("due_ms"))
-    if tx.has(LATEST_VECTORS):
-        stored = tx.read(LATEST_VECTORS).select("customer_id", time.alias("due_ms"))
-        moments = moments.unionByName(stored.join(events.select("customer_id").distinct(), "customer_id", "left_semi"))
-    tx.forget_before(LIVE_LEDGER, ledger.day_of(clock.expired_until))
-
-    with cached(moments.groupBy("customer_id").agg(F.max("due_ms").alias("due_ms")), now=True) as due:
-        entries = tx.read(LIVE_LEDGER).where(is_live).select(*INSTANT, *rolling.SUMS)
-        vectors = (
-            spread_join(entries, due, ["customer_id"])
-            .where(time >= F.col("due_ms") - WINDOW_MS)
-            .unionByName(due, allowMissingColumns=True)
-            .groupBy("customer_id", "due_ms")
-            .agg(*rolling.summed())
-            .select("customer_id", F.col("due_ms").alias("timestamp_ms"), *rolling.feature_columns())
-        )
-        return tx.upsert(LATEST_VECTORS, vectors)
-
-
-def update_vector_history(tx: Transaction, added: DataFrame) -> DataFrame:
+    totals = _update_totals(ledger, added)
+    about_to_expire = ledger.entries(ledger.clock.expired_until + 1, ledger.clock.now - WINDOW_MS)
+    dated = spread_join(about_to_expire, totals.select("customer_id", "due_ms"), ["customer_id"])
+    passed = dated.where(F.col("timestamp_ms") < F.col("due_ms") - WINDOW_MS)
+    vectors = (
+        union_all(totals, rolling.negated(passed))
+        .groupBy("customer_id", "due_ms")
+        .agg(*rolling.summed())
+        .select("customer_id", F.col("due_ms").alias("timestamp_ms"), *rolling.feature_columns())
+    )
+    ledger.forget_expired()
+    return ledger.tx.upsert(LATEST_VECTORS, vectors)
+
+
+def _update_totals(ledger: Ledger, added: DataFrame) -> DataFrame:
+    """Add what arrived to each customer's stored totals and take off what expired; the week isn't summed again.
+
+    `due_ms` is the customer's last arrival or due expiry. A message that is over a week late only moves that.
+    """
+    tx, time = ledger.tx, F.col("timestamp_ms")
+    is_live = time > ledger.clock.expired_until
+    moves = union_all(
+        ledger.post_replacing(added.where(is_live)).withColumn("due_ms", time),
+        rolling.negated(ledger.newly_expired()).withColumn("due_ms", time + WINDOW_MS),
+        added.where(~is_live).select("customer_id", (time + WINDOW_MS).alias("due_ms")),
+    )
+    if tx.has(LIVE_TOTALS):
+        moves = union_all(moves, of_customers_in(tx.read(LIVE_TOTALS), moves))
+    return tx.upsert(LIVE_TOTALS, moves.groupBy("customer_id").agg(F.max("due_ms").alias("due_ms"), *rolling.summed()))
+
+
+def update_vector_history(ledger: Ledger, added: DataFrame) -> DataFrame:
     """Upsert each affected customer's vectors from the first moment that the batch changed or made due."""
-    clock = ledger.advance_clock(tx, FULL_LEDGER, added)
-    posted = ledger.post_replacing(tx, FULL_LEDGER, added, clock).select(*INSTANT)
-    expiries = ledger.newly_expired(tx, FULL_LEDGER, clock).withColumn("timestamp_ms", F.col("timestamp_ms") + WINDOW_MS)
-    with cached(posted.unionByName(expiries).groupBy("customer_id").agg(F.min("timestamp_ms").alias("start_ms"))) as starts:
-        sums = ledger.sums_since(tx, FULL_LEDGER, starts, clock)
-        is_due = ~F.col("is_expiry") | (F.col("timestamp_ms") <= clock.watermark)
-        return tx.upsert(VECTOR_HISTORY, sums.where(is_due).select(*rolling.timeline_columns()))
+    time = F.col("timestamp_ms")
+    arrivals = ledger.post_replacing(added).select("customer_id", time.alias("start_ms"))
+    expiries = ledger.newly_expired().select("customer_id", (time + WINDOW_MS).alias("start_ms"))
+    starts = union_all(arrivals, expiries).groupBy("customer_id").agg(F.min("start_ms").alias("start_ms"))
+    is_due = ~F.col("is_expiry") | (time <= ledger.clock.watermark)
+    with cached(starts):
+        vectors = ledger.sums_since(starts).where(is_due).select(*rolling.timeline_columns())
+        return ledger.tx.upsert(VECTOR_HISTORY, vectors)
 
 
 def update_savings(tx: Transaction, updates: DataFrame) -> DataFrame:
     """Recompute the feature of the customers who have a report in the batch."""
-    reported = tx.append(SAVINGS_REPORTS, owned_savings_reports(updates)).select("customer_id").distinct()
-    reports = spread_join(tx.read(SAVINGS_REPORTS), reported, ["customer_id"], "left_semi")
-    return tx.upsert(SAVINGS_FEATURE, change_per_customer(reports))
-
-
-def lookup_at_start(job: StreamJob, location: str | None) -> DataFrame:
-    """Copy the merchant lookup into the store, so that a change to the original can't disturb the running job."""
-    with job.store.transaction() as tx:
-        copy = tx.replace(Table(f"{job.name}_lookup"), read_table(job.spark, job.data_dir, "merchant_risk_scores", location))
-    return copy
+    reported = tx.append(SAVINGS_REPORTS, owned_savings_reports(updates))
+    return tx.upsert(SAVINGS_FEATURE, change_per_customer(of_customers_in(tx.read(SAVINGS_REPORTS), reported)))
 
 
 def stream_feature_engineering(
@@ -107,11 +108,11 @@ def stream_feature_engineering(
     to that server.
     """
     job = StreamJob(spark, data_dir, "feature_engineering", run)
-    risk = lookup_at_start(job, lookup)
+    risk = job.pinned("merchant_risk_scores", lookup)
 
-    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
-        with batch_contributions(tx, messages, risk) as added:
-            vectors = update_latest_vectors(tx, added, ledger.advance_clock(tx, LIVE_LEDGER, added))
+    def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
+        with batch_contributions(tx, batch, risk) as added:
+            vectors = update_latest_vectors(Ledger(tx, LIVE_LEDGER, added), added)
         if key_value_url:
             send_key_values(key_value_records(vectors), key_value_server(key_value_url))
         return vectors
@@ -120,14 +121,16 @@ def stream_feature_engineering(
     return job.store.read(LATEST_VECTORS)
 
 
-def stream_feature_history(spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None) -> DataFrame:
+def stream_feature_history(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None
+) -> DataFrame:
     """Keep every streamed vector, arrivals and expiries, in an offline history that late messages correct."""
     job = StreamJob(spark, data_dir, "feature_history", run)
-    risk = lookup_at_start(job, lookup)
+    risk = job.pinned("merchant_risk_scores", lookup)
 
-    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
-        with batch_contributions(tx, messages, risk) as added:
-            return update_vector_history(tx, added)
+    def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
+        with batch_contributions(tx, batch, risk) as added:
+            return update_vector_history(Ledger(tx, FULL_LEDGER, added), added)
 
     job.each_batch(job.source("txn_messages"), apply)
     return job.store.read(VECTOR_HISTORY)

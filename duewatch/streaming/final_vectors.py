@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.times import WEEK, micros, millis
-from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.lineage import cached
+from duewatch.operators.unions import union_all
 from duewatch.plans.features import rolling
 from duewatch.plans.features.backfills import WATERMARK_DELAY
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.plans.transactions.messages import FEATURE_FIELDS, accepted, screen_messages
 from duewatch.sources.store import Table, Transaction
-from duewatch.streaming.features import lookup_at_start
+from duewatch.streaming.ledger import of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
 WINDOW_TOTALS = Table("window_totals", key=("customer_id",))
@@ -56,19 +56,27 @@ def apply_edges(tx: Transaction, edges: DataFrame) -> DataFrame:
     with cached(edges, now=True):
         rows = edges.withColumn("is_new", F.lit(True))
         if tx.has(WINDOW_TOTALS):
-            totals = spread_join(tx.read(WINDOW_TOTALS), edges.select("customer_id").distinct(), ["customer_id"], "left_semi")
-            rows = rows.unionByName(totals, allowMissingColumns=True)
-        sums = tx.append(FINAL_VECTORS, rolling.with_sum_types(rolling.window_sums(rows).where("is_new").drop("is_new")))
-    tx.upsert(WINDOW_TOTALS, latest_per_key(sums, ["customer_id"], ["timestamp_ms", "is_expiry"]))
-    return FINAL_VECTORS.view(sums)
+            rows = union_all(rows, of_customers_in(tx.read(WINDOW_TOTALS), edges))
+        sums = rolling.window_sums(rows).where("is_new").drop("is_new")
+        stored = tx.append(FINAL_VECTORS, rolling.with_sum_types(sums))
+    tx.upsert(WINDOW_TOTALS, latest_per_key(stored, ["customer_id"], ["timestamp_ms", "is_expiry"]))
+    return FINAL_VECTORS.view(stored)
 
 
 def stream_final_vectors(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None, delay: timedelta = WATERMARK_DELAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    lookup: str | None = None,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> DataFrame:
-    """Append each customer's vector at every arrival and expiry that the watermark has passed."""
+    """Append each customer's vector at every arrival and expiry that the watermark has passed.
+
+    Unusable messages are skipped. Spark reports the late ones as `numRowsDroppedByWatermark`.
+    """
     job = StreamJob(spark, data_dir, "final_vectors", run)
     transactions = accepted(screen_messages(job.source("txn_messages"), FEATURE_FIELDS))
-    added = rolling.contributions(with_merchant_risk(transactions, lookup_at_start(job, lookup)), "log_offset")
-    job.each_batch(due_edges(added, delay), apply_edges)
+    enriched = with_merchant_risk(transactions, job.pinned("merchant_risk_scores", lookup))
+    job.each_batch(due_edges(rolling.contributions(enriched, "log_offset"), delay), apply_edges)
     return job.store.read(FINAL_VECTORS)

@@ -15,15 +15,23 @@ from duewatch.operators.lineage import cached
 from duewatch.plans.merchants.lookup import with_risk_in_force
 from duewatch.plans.transactions.messages import WIRE_FIELDS, accepted, first_fault, parse_messages, rejected
 from duewatch.sources.store import Table, Transaction
-from duewatch.sources.tables import read_table
+from duewatch.sources.tables import conform
 from duewatch.streaming.runner import Run, StreamJob
 
+ACCOUNT_ROW = """
+    account_id string, customer_id string, account_type string, currency string,
+    balance decimal(15,2), updated_at timestamp, log_offset bigint"""
+
 
 def merge_bookings(rows: DataFrame) -> DataFrame:
     """Per id, the fields of the last message and the `created_at` of the first. Booked rows have null offsets."""
     fields = F.max_by(F.struct(*WIRE_FIELDS[1:], "log_offset"), F.struct("log_offset"))
     origin = F.min(F.struct("first_offset", "created_at"))
-    return rows.groupBy("txn_id").agg(fields.alias("fields"), origin.alias("origin")).select("txn_id", "fields.*", "origin.*")
+    return (
+        rows.groupBy("txn_id")
+        .agg(fields.alias("fields"), origin.alias("origin"))
+        .select("txn_id", "fields.*", "origin.*")
+    )
 
 
 def merge_balances(rows: DataFrame) -> DataFrame:
@@ -31,10 +39,16 @@ def merge_balances(rows: DataFrame) -> DataFrame:
     recency = F.struct(F.col("log_offset").isNotNull(), "updated_at", "log_offset")
     identity = F.max_by(F.struct("customer_id", "account_type", "currency", "known"), F.struct("known", recency))
     state = F.max_by(F.struct("balance", "updated_at", "log_offset"), recency)
-    return rows.groupBy("account_id").agg(identity.alias("identity"), state.alias("state")).select("account_id", "identity.*", "state.*")
+    return (
+        rows.groupBy("account_id")
+        .agg(identity.alias("identity"), state.alias("state"))
+        .select("account_id", "identity.*", "state.*")
+    )
 
 
-BOOKED = Table("bank_transactions", key=("txn_id",), resolve=merge_bookings, view=lambda rows: rows.drop("first_offset"))
+BOOKED = Table(
+    "bank_transactions", key=("txn_id",), resolve=merge_bookings, view=lambda rows: rows.drop("first_offset")
+)
 INGEST_QUARANTINE = Table("ingest_quarantine")
 ENRICHED = Table("enriched_transactions")
 ACCOUNTS = Table("bank_accounts", key=("account_id",), resolve=merge_balances, view=lambda rows: rows.drop("known"))
@@ -51,27 +65,31 @@ def screen_bookings(parsed: DataFrame, customers: DataFrame, accounts: DataFrame
 
 
 def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
-    """Land the transaction topic in a copy of the booked table: validate, then merge by transaction id."""
+    """Land the transaction topic in a copy of the booked table: validate, then merge by transaction id.
+
+    The stored table has all columns; the result leaves out the descriptive ones.
+    """
     job, no_offset = StreamJob(spark, data_dir, "txn_ingest", run), F.lit(None).cast("long")
-    booked = read_table(spark, data_dir, "bank_transactions")
-    job.seed(BOOKED, booked.withColumns({"log_offset": no_offset, "first_offset": no_offset}))
+    job.seed(BOOKED, job.table("bank_transactions").withColumns({"log_offset": no_offset, "first_offset": no_offset}))
 
-    def apply(tx: Transaction, messages: DataFrame) -> DataFrame:
-        customers, accounts = read_table(spark, data_dir, "bank_customers"), read_table(spark, data_dir, "bank_accounts")
-        with cached(parse_messages(messages)) as parsed:
-            screened = screen_bookings(parsed, customers, accounts)
+    def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
+        with cached(parse_messages(batch)) as parsed:
+            screened = screen_bookings(parsed, job.table("bank_customers"), job.table("bank_accounts"))
             tx.append(INGEST_QUARANTINE, rejected(screened))
-            rows = accepted(screened).withColumnRenamed("received_at", "created_at").withColumn("first_offset", F.col("log_offset"))
-            return tx.upsert(BOOKED, merge_bookings(rows))
+            origin = {"created_at": F.col("received_at"), "first_offset": F.col("log_offset")}
+            return tx.upsert(BOOKED, merge_bookings(accepted(screened).withColumns(origin)))
 
     job.each_batch(job.source("txn_messages"), apply)
-    return job.store.read(BOOKED).select(
-        "txn_id", "customer_id", "account_id", "txn_type", "amount", "direction", "status", "txn_timestamp", "created_at", "log_offset"
-    )
+    return job.store.read(BOOKED).drop("currency", "merchant_id", CODE, "merchant_name", "channel", "description")
 
 
 def stream_enrich_live_lookup(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None, lookup_updates: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    lookup: str | None = None,
+    lookup_updates: str | None = None,
 ) -> DataFrame:
     """Enrich streamed transactions with the merchant risk in force when each happened.
 
@@ -79,20 +97,23 @@ def stream_enrich_live_lookup(
     """
     job = StreamJob(spark, data_dir, "enrich_live_lookup", run)
 
-    def apply(tx: Transaction, transactions: DataFrame) -> DataFrame:
-        risk = read_table(spark, data_dir, "merchant_risk_scores", lookup)
-        updates = read_table(spark, data_dir, "merchant_risk_updates", lookup_updates)
-        return tx.append(ENRICHED, with_risk_in_force(transactions, risk, updates))
+    def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
+        risk, updates = job.table("merchant_risk_scores", lookup), job.table("merchant_risk_updates", lookup_updates)
+        return tx.append(ENRICHED, with_risk_in_force(batch, risk, updates))
 
     job.each_batch(job.source("bank_transactions"), apply)
-    return job.store.read(ENRICHED).select("txn_id", CODE, "txn_timestamp", "merchant_risk_score", "merchant_risk_category", "update_seq")
+    added = ("merchant_risk_score", "merchant_risk_category", "update_seq")
+    return job.store.read(ENRICHED).select("txn_id", CODE, "txn_timestamp", *added)
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """Keep a copy of the accounts table current from the balance feed, ignoring stale and repeated updates."""
     job = StreamJob(spark, data_dir, "account_balances", run)
-    accounts = read_table(spark, data_dir, "bank_accounts").select("account_id", "customer_id", "account_type", "currency", "balance", "updated_at")
-    job.seed(ACCOUNTS, accounts.withColumns({"log_offset": F.lit(None).cast("long"), "known": F.lit(True)}))
-    updates = job.source("account_updates").dropna(subset=["account_id", "balance", "updated_at"]).withColumn("known", F.lit(False))
-    job.each_batch(updates, lambda tx, batch: tx.upsert(ACCOUNTS, merge_balances(batch)))
+    job.seed(ACCOUNTS, conform(job.table("bank_accounts"), ACCOUNT_ROW).withColumn("known", F.lit(True)))
+
+    def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
+        updates = batch.dropna(subset=["account_id", "balance", "updated_at"])
+        return tx.upsert(ACCOUNTS, merge_balances(updates.withColumn("known", F.lit(False))))
+
+    job.each_batch(job.source("account_updates"), apply)
     return job.store.read(ACCOUNTS)

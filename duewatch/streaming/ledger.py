@@ -9,7 +9,6 @@ partitioned by time, so a micro-batch opens only the period that it can affect.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,12 @@ from duewatch.sources.store import Table, Transaction
 
 INSTANT = ["customer_id", "timestamp_ms"]
 WINDOW_MS = millis(WEEK)
+DELAY_MS = millis(WATERMARK_DELAY)
+
+
+def of_customers_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the customers that a batch touches."""
+    return spread_join(rows, batch.select("customer_id").distinct(), ["customer_id"], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -40,74 +45,81 @@ class Clock:
     @property
     def watermark(self) -> int:
         """Expiries up to here are due."""
-        return self.now - millis(WATERMARK_DELAY)
+        return self.now - DELAY_MS
 
     @property
     def expired_until(self) -> int:
         """Transactions up to here have left the window."""
-        return self.watermark - WINDOW_MS
+        return self.now - DELAY_MS - WINDOW_MS
 
     @property
     def expired_before(self) -> int:
         """Transactions up to here had left it before this batch."""
-        return self.expired_until - (self.now - self.before)
-
-
-def advance_clock(tx: Transaction, ledger: Table, added: DataFrame) -> Clock:
-    """Move the ledger's clock past a batch of contributions. An empty batch leaves it where it is."""
-    earliest, newest = added.agg(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
-    before = tx.properties.get(f"{ledger.name}.clock")
-    now = max((time for time in (before, newest) if time is not None), default=None)
-    tx.properties[f"{ledger.name}.clock"] = now
-    now = now or 0
-    return Clock(now if before is None else before, now, now if earliest is None else earliest)
-
-
-def day_of(epoch_ms: int) -> date:
-    return from_millis(epoch_ms).date()
-
-
-def post_replacing(tx: Transaction, ledger: Table, added: DataFrame, clock: Clock) -> DataFrame:
-    """Post contributions of which only the highest `log_offset` per customer and millisecond counts.
-
-    One that supersedes a stored one is posted as the difference, and a superseded one isn't posted.
-    """
-    entries = added
-    if tx.has(ledger):
-        stored = (
-            spread_join(tx.read(ledger, day_of(clock.earliest)), added.select(*INSTANT), INSTANT, "left_semi")
-            .groupBy(*INSTANT)
-            .agg(F.struct(F.max("log_offset").alias("log_offset"), *rolling.summed()).alias("stored"))
-        )
-        was = F.col("stored")
-        entries = (
-            entries.join(stored, INSTANT, "left")
-            .where(was.isNull() | (F.col("log_offset") > was["log_offset"]))
-            .withColumns({name: F.col(name) - or_zero(was[name]) for name in rolling.SUMS})
-            .drop("stored")
+        return self.before - DELAY_MS - WINDOW_MS
+
+
+class Ledger:
+    """A ledger table during one micro-batch. Opening it moves its clock past the batch's contributions."""
+
+    def __init__(self, tx: Transaction, table: Table, added: DataFrame) -> None:
+        self.tx, self.table = tx, table
+        clock_property = f"{table.name}.clock"
+        earliest, newest = added.agg(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
+        if newest is None:
+            standing = tx.properties.get(clock_property, 0)
+            self.clock = Clock(standing, standing, standing)
+        else:
+            before = tx.properties.get(clock_property, newest)
+            self.clock = Clock(before, max(before, newest), earliest)
+            tx.properties[clock_property] = self.clock.now
+
+    def entries(self, first_ms: int, last_ms: int) -> DataFrame:
+        """The entries of a time range, both ends included. Other partitions and row groups are skipped."""
+        rows = self.tx.read(self.table, from_millis(first_ms).date(), from_millis(last_ms).date())
+        return rows.where(F.col("timestamp_ms").between(first_ms, last_ms))
+
+    def newly_expired(self) -> DataFrame:
+        """The entries that this batch pushed out of the window."""
+        return self.entries(self.clock.expired_before + 1, self.clock.expired_until)
+
+    def forget_expired(self) -> None:
+        self.tx.forget_before(self.table, from_millis(self.clock.expired_until).date())
+
+    def post_replacing(self, added: DataFrame) -> DataFrame:
+        """Post contributions of which only the highest `log_offset` per customer and millisecond counts.
+
+        One that supersedes a stored one is posted as the difference, and a superseded one isn't posted.
+        """
+        if self.tx.has(self.table):
+            nearby = self.entries(self.clock.earliest, self.clock.now)
+            stored = (
+                spread_join(nearby, added.select(*INSTANT), INSTANT, "left_semi")
+                .groupBy(*INSTANT)
+                .agg(F.struct(F.max("log_offset").alias("log_offset"), *rolling.summed()).alias("stored"))
+            )
+            was = F.col("stored")
+            added = (
+                added.join(stored, INSTANT, "left")
+                .where(was.isNull() | (F.col("log_offset") > was["log_offset"]))
+                .withColumns({name: F.col(name) - or_zero(was[name]) for name in rolling.SUMS})
+                .drop("stored")
+            )
+        return self.tx.append(self.table, rolling.with_sum_types(added))
+
+    def sums_since(self, starts: DataFrame) -> DataFrame:
+        """The window sums at every edge of each customer in `starts`, from their `start_ms` up to the clock.
+
+        Everything earlier that is still in the window is first summed into one opening edge, so the rows to
+        be ordered grow with what changed. The other columns of `starts` are on every row.
+        """
+        time, start = F.col("timestamp_ms"), F.col("start_ms")
+        first_start = starts.agg(F.coalesce(F.min(start), F.lit(self.clock.now))).first()[0]
+        entries = self.entries(first_start - WINDOW_MS, self.clock.now).select(*INSTANT, *rolling.SUMS)
+        in_reach = spread_join(entries, starts, ["customer_id"]).where(time >= start - WINDOW_MS)
+        edges = (
+            rolling.window_edges(in_reach)
+            .where(time <= self.clock.now)
+            .withColumn("timestamp_ms", F.greatest(time, start - 1))
         )
-    return tx.append(ledger, rolling.with_sum_types(entries))
-
-
-def newly_expired(tx: Transaction, ledger: Table, clock: Clock) -> DataFrame:
-    """The customers and times of the transactions that this batch pushed out of the window."""
-    rows = tx.read(ledger, day_of(clock.expired_before), day_of(clock.expired_until)).select(*INSTANT)
-    return rows.where(F.col("timestamp_ms").between(clock.expired_before + 1, clock.expired_until))
-
-
-def sums_since(tx: Transaction, ledger: Table, starts: DataFrame, clock: Clock) -> DataFrame:
-    """The window sums at every edge of each customer in `starts`, from their `start_ms` up to the clock.
-
-    Everything earlier that is still in the window is first summed into one opening edge, so the rows to be
-    ordered grow with what changed. The other columns of `starts` are on every row.
-    """
-    earliest = starts.agg(F.min("start_ms")).first()[0]
-    time, start = F.col("timestamp_ms"), F.col("start_ms")
-    entries = tx.read(ledger, day_of((clock.now if earliest is None else earliest) - WINDOW_MS)).select(*INSTANT, *rolling.SUMS)
-    edges = (
-        rolling.window_edges(spread_join(entries, starts, ["customer_id"]).where(time >= start - WINDOW_MS))
-        .where(time <= clock.now)
-        .withColumn("timestamp_ms", F.greatest(time, start - 1))
-    )
-    merged = edges.groupBy(*starts.columns, "timestamp_ms", "is_expiry").agg(*rolling.summed())
-    return rolling.window_sums(merged, guide=edges).where(time >= start)
+        merged = edges.groupBy(*starts.columns, "timestamp_ms", "is_expiry").agg(*rolling.summed())
+        return rolling.window_sums(merged, guide=edges).where(time >= start)

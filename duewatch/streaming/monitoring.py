@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 from duewatch.functions.scoring import DEFAULT_RULE, STABLE, Scorer, tier_rose
 from duewatch.functions.times import DAY, WEEK, from_millis, instant, midnight
 from duewatch.operators.latest import latest_per_key
+from duewatch.operators.unions import union_all
 from duewatch.plans.feature_store.materialization import materialize, online_rows
 from duewatch.plans.feature_store.retrieval import online_features
 from duewatch.plans.feature_store.views import NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.nightly import nightly_features
-from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS, intervention_records
+from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS, contacts_made, intervention_records
 from duewatch.plans.scoring.scores import score_log_rows, service_for
 from duewatch.plans.scoring.tiers import tiered
 from duewatch.sources.store import Snapshot, Table, Transaction
-from duewatch.sources.tables import conform, empty_table, read_table
+from duewatch.sources.tables import conform, empty_table
 from duewatch.streaming import ledger
-from duewatch.streaming.features import LIVE_LEDGER, batch_contributions, lookup_at_start, update_latest_vectors
+from duewatch.streaming.features import LIVE_LEDGER, batch_contributions, update_latest_vectors
+from duewatch.streaming.ledger import Ledger, of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
 LAST_NIGHT = "risk_monitoring.last_night"
@@ -44,37 +46,36 @@ class RiskMonitor:
     def __init__(self, job: StreamJob, lookup: DataFrame, scorer: Scorer, cooldown: timedelta) -> None:
         self.job, self.lookup, self.scorer, self.cooldown = job, lookup, scorer, cooldown
 
-    def __call__(self, tx: Transaction, messages: DataFrame) -> DataFrame:
-        with batch_contributions(tx, messages, self.lookup) as added:
-            clock = ledger.advance_clock(tx, LIVE_LEDGER, added)
-            vectors = update_latest_vectors(tx, added, clock)
+    def __call__(self, tx: Transaction, batch: DataFrame) -> DataFrame:
+        with batch_contributions(tx, batch, self.lookup) as added:
+            ledger = Ledger(tx, LIVE_LEDGER, added)
+            vectors = update_latest_vectors(ledger, added)
         if vectors.isEmpty():
             return vectors
-        now = from_millis(clock.now)
+        now = from_millis(ledger.clock.now)
         if not tx.has(STANDINGS):
-            self._take_over(tx, from_millis(clock.earliest), now)
-        changed = _publish(tx, TRANSACTION_VIEW, vectors.withColumn("feature_timestamp", F.timestamp_millis("timestamp_ms")), now)
+            self._take_over(tx, from_millis(ledger.clock.earliest), now)
+
+        timed_vectors = vectors.withColumn("feature_timestamp", F.timestamp_millis("timestamp_ms"))
+        changed = _publish(tx, TRANSACTION_VIEW, timed_vectors, now)
         if (nights := self._due_nights(tx, now)) is not None:
-            changed = changed.unionByName(_publish(tx, NIGHTLY_VIEW, nights, now)).distinct()
+            changed = union_all(changed, _publish(tx, NIGHTLY_VIEW, nights, now)).distinct()
         return self._raise_interventions(tx, self._rescore(tx, changed, now), now)
 
-    def _read(self, table: str) -> DataFrame:
-        return read_table(self.job.spark, self.job.data_dir, table)
-
     def _take_over(self, tx: Transaction, stream_start: datetime, now: datetime) -> None:
-        """Start from what the earlier system left: its features up to the stream's start, its tiers and its contacts."""
-        history = self._read("customer_features_offline")
+        """Start from what the earlier system left: features up to the stream's start, tiers and contacts."""
+        history = self.job.table("customer_features_offline")
         for view in VIEWS:
             materialize(tx, view, history.where(view.has_values()), midnight(stream_start) - timedelta.resolution)
-        scores = tiered(self._read("risk_scores")).where(F.col("score_timestamp") <= instant(now))
+        scores = tiered(self.job.table("risk_scores")).where(F.col("score_timestamp") <= instant(now))
         tiers = latest_per_key(scores, ["customer_id"], ["score_timestamp"]).select("customer_id", "risk_tier")
-        contacts = (
-            self._read("interventions")
-            .where(F.col("customer_id").isNotNull() & (F.col("triggered_at") <= instant(now)) & ~F.col("status").eqNullSafe("failed"))
+        last_contacts = (
+            contacts_made(self.job.table("interventions"))
+            .where(F.col("triggered_at") <= instant(now))
             .groupBy("customer_id")
             .agg(F.max("triggered_at").alias("last_contact_at"))
         )
-        tx.replace(STANDINGS, tiers.join(contacts, "customer_id", "full"))
+        tx.replace(STANDINGS, tiers.join(last_contacts, "customer_id", "full"))
 
     def _due_nights(self, tx: Transaction, now: datetime) -> DataFrame | None:
         """The nightly features of every midnight that the clock has passed since the last refresh."""
@@ -83,13 +84,14 @@ class RiskMonitor:
         if first > last:
             return None
         tx.properties[LAST_NIGHT] = last.isoformat()
-        return nightly_features(self._read("bank_customers"), self._read("bank_transactions"), first, last)
+        return nightly_features(self.job.table("bank_customers"), self.job.table("bank_transactions"), first, last)
 
     def _rescore(self, tx: Transaction, customers: DataFrame, now: datetime) -> DataFrame:
+        """Log a score from the online tables for each customer, with the tier and last contact before it."""
         features = online_features(customers.withColumn("score_timestamp", instant(now)), tx, service_for(self.scorer))
-        before = tx.read(STANDINGS).withColumnRenamed("risk_tier", "previous_tier")
-        scores = score_log_rows(features, self.scorer).join(before, "customer_id", "left").fillna({"previous_tier": STABLE})
-        return tx.upsert(SCORE_LOG, scores)
+        before = of_customers_in(tx.read(STANDINGS), customers).withColumnRenamed("risk_tier", "previous_tier")
+        scores = score_log_rows(features, self.scorer).join(before, "customer_id", "left")
+        return tx.upsert(SCORE_LOG, scores.fillna({"previous_tier": STABLE}))
 
     def _raise_interventions(self, tx: Transaction, scores: DataFrame, now: datetime) -> DataFrame:
         """Contact the customers whose tier rose, unless they were contacted within the cooldown."""
@@ -97,7 +99,8 @@ class RiskMonitor:
         is_due = tier_rose() & (last_contact.isNull() | (last_contact < instant(now - self.cooldown)))
         contacted = F.when(is_due, instant(now)).otherwise(last_contact).alias("last_contact_at")
         tx.upsert(STANDINGS, scores.select("customer_id", "risk_tier", contacted))
-        return tx.upsert(RAISED_INTERVENTIONS, intervention_records(scores.where(is_due), self._read("bank_customers")))
+        customers = of_customers_in(self.job.table("bank_customers"), scores)
+        return tx.upsert(RAISED_INTERVENTIONS, intervention_records(scores.where(is_due), customers))
 
 
 def _publish(tx: Transaction, view: FeatureView, rows: DataFrame, now: datetime) -> DataFrame:
@@ -125,6 +128,7 @@ def risk_monitoring_end_to_end(
 ) -> DataFrame:
     """Feed one store from the stream and the nightly refresh, rescore changed customers, log and intervene."""
     job = StreamJob(spark, data_dir, "risk_monitoring", run)
-    job.each_batch(job.source("txn_messages"), RiskMonitor(job, lookup_at_start(job, lookup), scorer, cooldown))
+    monitor = RiskMonitor(job, job.pinned("merchant_risk_scores", lookup), scorer, cooldown)
+    job.each_batch(job.source("txn_messages"), monitor)
     store = job.store.snapshot()
     return conform(current_risk(store), RESULT) if store.has(SCORE_LOG) else empty_table(spark, RESULT)

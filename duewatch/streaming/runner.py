@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from duewatch.functions.times import millis
 from duewatch.sources.store import Store, Table, Transaction
 from duewatch.sources.streams import read_stream
-from duewatch.sources.tables import empty_table, table_location
+from duewatch.sources.tables import empty_table, read_table, table_location
+
+log = logging.getLogger(__name__)
 
 ECHOED_ROWS = 100
 
@@ -46,9 +50,20 @@ class StreamJob:
     def __init__(self, spark: SparkSession, data_dir: str, name: str, run: Run) -> None:
         self.spark, self.data_dir, self.name, self.run = spark, data_dir, name, run
         self.store = Store(spark, run.store_dir)
+        self._progress = f"{name}.progress"
 
     def source(self, table: str) -> DataFrame:
-        return read_stream(self.spark, self.run.source or table_location(self.data_dir, table), table, self.run.batch_limit)
+        location = self.run.source or table_location(self.data_dir, table)
+        return read_stream(self.spark, location, table, self.run.batch_limit)
+
+    def table(self, name: str, location: str | None = None) -> DataFrame:
+        """An input table as it is now. Call this in every micro-batch to follow its changes."""
+        return read_table(self.spark, self.data_dir, name, location)
+
+    def pinned(self, name: str, location: str | None = None) -> DataFrame:
+        """An input table as it is at the start: a copy in the store, which later changes can't disturb."""
+        with self.store.transaction() as tx:
+            return tx.replace(Table(f"{self.name}_{name}"), self.table(name, location))
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its starting rows, unless an earlier run has."""
@@ -57,39 +72,42 @@ class StreamJob:
                 tx.replace(table, rows)
 
     def each_batch(self, stream: DataFrame, apply: BatchStep, mode: str = "append") -> None:
-        """Call `apply` on every micro-batch and commit its writes together with the batch's number.
-
-        Spark repeats a batch if it stopped before recording its own progress. The number shows whether the
-        store already has it. A source that is still empty gives no batch; the job's tables are then created empty.
-        """
-        progress = f"{self.name}.progress"
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with self.store.transaction() as tx:
-                done = tx.properties.get(progress, {"query": query, "batch": -1})
-                if done["query"] != query:
-                    raise ValueError(f"{self.name} fed {self.store.path} from another checkpoint; rows would count twice")
-                if number > done["batch"]:
-                    output = apply(tx, batch)
-                    tx.properties[progress] = {"query": query, "batch": number}
-                    if self.run.echo:
-                        output.show(ECHOED_ROWS, truncate=False)
-                else:
-                    # A stateful stream saves its state only while its output is read.
-                    batch.write.format("noop").mode("append").save()
-
-        self.finish(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        """Call `apply` on every micro-batch. If the source has never had one, its tables are created empty."""
+        self.finish(stream.writeStream.outputMode(mode).foreachBatch(partial(self._commit_batch, apply)))
         with self.store.transaction() as tx:
-            if progress not in tx.properties:
+            if self._progress not in tx.properties:
                 apply(tx, empty_table(self.spark, stream.schema))
 
     def finish(self, writer: DataStreamWriter) -> None:
         """Start the stream and wait for its end."""
-        pace = {"processingTime": f"{millis(self.run.every)} milliseconds"} if self.run.every else {"availableNow": True}
+        if self.run.every:
+            writer = writer.trigger(processingTime=f"{millis(self.run.every)} milliseconds")
+        else:
+            writer = writer.trigger(availableNow=True)
         checkpoint = self.run.checkpoint_dir or f"{self.store.path}/_checkpoints/{self.name}"
-        query = writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
+        query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _commit_batch(self, apply: BatchStep, batch: DataFrame, number: int) -> None:
+        """Commit a batch's writes together with its number.
+
+        Spark repeats a batch if it stopped before recording its own progress. The number shows whether the
+        store already has it.
+        """
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with self.store.transaction() as tx:
+            done = tx.properties.get(self._progress, {"query": query, "batch": -1})
+            if done["query"] != query:
+                raise ValueError(f"{self.name} fed {self.store.path} from another checkpoint; rows would count twice")
+            if number <= done["batch"]:
+                # A stateful stream saves its state only while its output is read.
+                batch.write.format("noop").mode("append").save()
+                return
+            output = apply(tx, batch)
+            tx.properties[self._progress] = {"query": query, "batch": number}
+        log.info("%s committed micro-batch %d to %s", self.name, number, self.store.path)
+        if self.run.echo:
+            output.show(ECHOED_ROWS, truncate=False)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from duewatch.defaults import MONTH_START
 from duewatch.functions.scoring import DEFAULT_RULE, SCORE_COLUMNS, STABLE, Scorer, tier_rose, with_scores
-from duewatch.functions.times import as_utc, instant
+from duewatch.functions.times import as_utc, from_millis, instant
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.lineage import cached
+from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, with_missed_payment
 from duewatch.plans.feature_store.views import HISTORY_KEY, TRANSACTION_VIEW
 from duewatch.plans.features import rolling
@@ -22,94 +23,108 @@ from duewatch.plans.models.missed_payments import fit_vector_model
 from duewatch.plans.models.registry import has_scorer, load_scorer, save_scorer
 from duewatch.plans.scoring.tiers import with_previous_tier
 from duewatch.plans.transactions.enrichment import with_merchant_risk
+from duewatch.plans.transactions.messages import FEATURE_FIELDS, TYPED_FIELDS
 from duewatch.sources.store import Table, Transaction
-from duewatch.sources.tables import read_table
 from duewatch.streaming import ledger
-from duewatch.streaming.features import lookup_at_start
-from duewatch.streaming.ledger import INSTANT
+from duewatch.streaming.ledger import INSTANT, Ledger, of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
 ALERT_LEDGER = Table("alert_contributions", time="timestamp_ms", weekly=True)
 CURRENT_TIERS = Table("current_tiers", key=("customer_id",))
 
 # Falls are stored too, because the tier before a correction is read from them. Alerts are the rises.
-TIER_CHANGES = Table("tier_changes", key=tuple(INSTANT), view=lambda rows: rows.where("NOT withdrawn"), time="timestamp_ms", weekly=True)
+TIER_CHANGES = Table(
+    "tier_changes",
+    key=("customer_id", "timestamp_ms"),
+    view=lambda rows: rows.where(~F.col("withdrawn")),
+    time="timestamp_ms",
+    weekly=True,
+)
 ALERTS = replace(TIER_CHANGES, view=lambda rows: rows.where(~F.col("withdrawn") & tier_rose()).drop("withdrawn"))
 
 MODEL_SCORES = Table("model_score_history", time="feature_timestamp", weekly=True)
 
 
-def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, scorer: Scorer = DEFAULT_RULE) -> DataFrame:
-    """Rescore each customer from their earliest transaction in the batch, and withdraw tier changes that no longer hold."""
+def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, scorer: Scorer) -> DataFrame:
+    """Rescore each customer from their first transaction in the batch; withdraw tier changes that no longer hold."""
     posted = tx.append(ALERT_LEDGER, rolling.contributions(enriched))
-    clock = ledger.advance_clock(tx, ALERT_LEDGER, posted)
+    ledger = Ledger(tx, ALERT_LEDGER, posted)
     touched = posted.groupBy("customer_id").agg(F.min("timestamp_ms").alias("start_ms"))
-    starts = touched.join(_rows_of(customers.select("customer_id", "expected_salary_day"), touched), "customer_id", "left")
-    outdated = None
-    if tx.has(TIER_CHANGES):
-        stored = tx.read(TIER_CHANGES, ledger.day_of(clock.earliest))
-        outdated = spread_join(stored, touched, ["customer_id"]).where("timestamp_ms >= start_ms").drop("start_ms")
-        starts = _with_opening_tier(starts, outdated, _rows_of(tx.read(CURRENT_TIERS), touched))
-    else:
+    salary_days = of_customers_in(customers.select("customer_id", "expected_salary_day"), posted)
+    starts = touched.join(salary_days, "customer_id", "left")
+
+    is_first_batch = not tx.has(TIER_CHANGES)
+    if is_first_batch:
         starts = starts.withColumn("opening_tier", F.lit(STABLE))
+    else:
+        stored = tx.read(TIER_CHANGES, from_millis(ledger.clock.earliest).date())
+        outdated = spread_join(stored, touched, ["customer_id"]).where("timestamp_ms >= start_ms").drop("start_ms")
+        starts = _with_opening_tier(starts, outdated, of_customers_in(tx.read(CURRENT_TIERS), posted))
 
-    with cached(starts), cached(_scores(ledger.sums_since(tx, ALERT_LEDGER, starts, clock), scorer)) as scores:
-        changes = (
-            with_previous_tier(scores, "timestamp_ms", F.col("opening_tier"))
-            .where(F.col("risk_tier") != F.col("previous_tier"))
-            .select(*INSTANT, "risk_probability", "risk_tier", "previous_tier", F.lit(False).alias("withdrawn"))
-        )
-        if outdated is not None:
-            changes = earliest_per_key(changes.unionByName(outdated.withColumn("withdrawn", F.lit(True))), INSTANT, ["withdrawn"])
+    with cached(starts), cached(_scores(ledger.sums_since(starts), scorer), now=True) as scores:
+        changes = _tier_changes(scores)
+        if not is_first_batch:
+            withdrawals = outdated.withColumn("withdrawn", F.lit(True))
+            changes = earliest_per_key(union_all(changes, withdrawals), INSTANT, ["withdrawn"])
         written = tx.upsert(TIER_CHANGES, changes)
-        standing = written.where("NOT withdrawn").select(*INSTANT, "risk_tier")
-        openings = starts.select("customer_id", F.col("opening_tier").alias("risk_tier"))
-        current = latest_per_key(standing.unionByName(openings, allowMissingColumns=True), ["customer_id"], ["timestamp_ms"])
-        tx.upsert(CURRENT_TIERS, current.drop("timestamp_ms"))
+        tx.upsert(CURRENT_TIERS, _closing_tiers(starts, TIER_CHANGES.view(written)))
     return ALERTS.view(written)
 
 
-def _rows_of(per_customer: DataFrame, touched: DataFrame) -> DataFrame:
-    return spread_join(per_customer, touched.select("customer_id"), ["customer_id"], "left_semi")
-
-
 def _with_opening_tier(starts: DataFrame, outdated: DataFrame, current: DataFrame) -> DataFrame:
     """The tier just before `start_ms`: what the next stored change started from, else the current one."""
     before = outdated.groupBy("customer_id").agg(F.min_by("previous_tier", "timestamp_ms").alias("previous_tier"))
-    opening = F.coalesce("previous_tier", "risk_tier", F.lit(STABLE)).alias("opening_tier")
-    return starts.join(before, "customer_id", "left").join(current, "customer_id", "left").select(*starts.columns, opening)
+    known = starts.join(before, "customer_id", "left").join(current, "customer_id", "left")
+    return known.select(*starts.columns, F.coalesce("previous_tier", "risk_tier", F.lit(STABLE)).alias("opening_tier"))
 
 
 def _scores(sums: DataFrame, scorer: Scorer) -> DataFrame:
+    arrivals = sums.where(~F.col("is_expiry"))
     salary_delay = salary_delay_days(F.timestamp_millis("timestamp_ms")).alias("salary_delay_days")
-    features = sums.where(~F.col("is_expiry")).select(*INSTANT, "opening_tier", *rolling.feature_columns(), salary_delay)
+    features = arrivals.select(*INSTANT, "opening_tier", *rolling.feature_columns(), salary_delay)
     return with_scores(features, scorer).select(*INSTANT, "opening_tier", "risk_probability", "risk_tier")
 
 
+def _tier_changes(scores: DataFrame) -> DataFrame:
+    return (
+        with_previous_tier(scores, "timestamp_ms", F.col("opening_tier"))
+        .where(F.col("risk_tier") != F.col("previous_tier"))
+        .select(*INSTANT, "risk_probability", "risk_tier", "previous_tier", F.lit(False).alias("withdrawn"))
+    )
+
+
+def _closing_tiers(starts: DataFrame, changes: DataFrame) -> DataFrame:
+    openings = starts.select("customer_id", F.col("opening_tier").alias("risk_tier"))
+    tiers = union_all(openings, changes.select(*INSTANT, "risk_tier"))
+    return latest_per_key(tiers, ["customer_id"], ["timestamp_ms"]).drop("timestamp_ms")
+
+
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None, scorer: Scorer = DEFAULT_RULE
 ) -> DataFrame:
     """Score customers as their transactions stream in and alert whenever a tier rises; late rows correct the alerts."""
     job = StreamJob(spark, data_dir, "risk_alerts", run)
-    risk = lookup_at_start(job, lookup)
+    risk = job.pinned("merchant_risk_scores", lookup)
 
-    def apply(tx: Transaction, transactions: DataFrame) -> DataFrame:
-        return update_alerts(tx, with_merchant_risk(transactions, risk), read_table(spark, data_dir, "bank_customers"), scorer)
+    def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
+        return update_alerts(tx, with_merchant_risk(batch, risk), job.table("bank_customers"), scorer)
 
-    job.each_batch(job.source("bank_transactions"), apply)
+    job.each_batch(job.source("bank_transactions").select(*FEATURE_FIELDS, *TYPED_FIELDS), apply)
     return job.store.read(ALERTS)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, *, run: Run = Run(), serve_from: datetime = MONTH_START) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), serve_from: datetime = MONTH_START
+) -> DataFrame:
     """Serve a trained missed-payment model on the stream of feature vectors, with the same answers as in batch.
 
     The first run trains on the vectors whose labels were known by `serve_from`; a restart reloads that model.
     The result pairs the logged scores with what happened afterwards.
     """
     job = StreamJob(spark, data_dir, "model_scoring", run)
-    transactions = read_table(spark, data_dir, "bank_transactions")
+    transactions = job.table("bank_transactions")
     if not has_scorer(job.store, job.name):
-        history = read_table(spark, data_dir, "customer_features_offline")
+        history = job.table("customer_features_offline")
         save_scorer(job.store, job.name, fit_vector_model(history, transactions, as_utc(serve_from) - LABEL_PERIOD))
     model = load_scorer(job.store, job.name)
 

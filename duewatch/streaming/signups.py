@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,22 @@ from pyspark.sql import functions as F
 from duewatch.functions.times import micros
 from duewatch.operators.lineage import cached
 from duewatch.operators.scan import highest, scan
+from duewatch.operators.unions import union_all
 from duewatch.plans.signups.changes import SIGNUPS, RowFormat, envelopes, read_changes, replica_changes, replica_table
 from duewatch.plans.signups.history import CREATION_WINDOW, creation_windows
 from duewatch.plans.signups.outbox import route
 from duewatch.sources.sinks import kafka_records
-from duewatch.sources.store import Snapshot, Table, Transaction
+from duewatch.sources.store import Table, Transaction
 from duewatch.sources.streams import KAFKA_SCHEME
 from duewatch.sources.tables import empty_table
 from duewatch.streaming.runner import Run, StreamJob
 
 CHANGE_DELAY = timedelta(seconds=5)
 
-CLOSED_WINDOWS = Table("signup_window_counts")
+# Zero counts are stored but hidden: one may have to supersede a count that wasn't final.
+WINDOW_COUNTS = Table(
+    "signup_window_counts", key=("window_start",), view=lambda rows: rows.where(F.col("customers_created") != 0)
+)
 OPEN_IMAGES = Table("signup_open_images")
 MINUTE_COUNTS = Table("signups_per_minute", key=("window_start",))
 
@@ -33,33 +38,39 @@ def update_window_counts(tx: Transaction, messages: DataFrame, width: timedelta,
     one moves with every change in log order. The state is the images of the open windows: a redelivered
     change either meets its first copy there or is late.
     """
-    clock_property = f"{CLOSED_WINDOWS.name}.clock"
-    created, closes_at = F.unix_micros("created_at"), F.unix_micros("window_start") + micros(width + delay)
+    clock_property = f"{WINDOW_COUNTS.name}.clock"
+    closes_at = F.unix_micros("window_start") + micros(width + delay)
     with cached(creation_windows(read_changes(messages), width)) as images:
         before = F.lit(tx.properties.get(clock_property)).cast("long")
-        tx.properties[clock_property] = images.agg(F.greatest(F.max(created), before)).first()[0]
+        now = images.agg(F.greatest(F.max(F.unix_micros("created_at")), before)).first()[0]
+        tx.properties[clock_property] = now
 
-        # An image moves the clock from the next offset on, so the two images of an update don't judge each other.
-        ticks = images.select((F.col("log_offset") + 1).alias("log_offset"), created.alias("clock"))
-        timed = scan(images.unionByName(ticks, allowMissingColumns=True), [], ["log_offset"], {"clock": highest(F.col("clock"))})
         is_late = F.coalesce(closes_at <= F.greatest("clock", before), F.lit(False))
-        pending = timed.where(F.col("weight").isNotNull() & ~is_late).select("window_start", "digest", "weight")
+        pending = _with_clock(images).where(~is_late).select("window_start", "digest", "weight")
         if tx.has(OPEN_IMAGES):
-            pending = pending.unionByName(tx.read(OPEN_IMAGES)).distinct()
-
-        is_closed = closes_at <= F.lit(tx.properties[clock_property])
+            pending = union_all(pending, tx.read(OPEN_IMAGES)).distinct()
+        is_closed = closes_at <= F.lit(now)
         with cached(pending):
             tx.replace(OPEN_IMAGES, pending.where(~is_closed))
-            return tx.append(CLOSED_WINDOWS, _net_counts(pending.where(is_closed)))
+            return tx.upsert(WINDOW_COUNTS, _net_counts(pending.where(is_closed), is_final=True))
+
+
+def close_open_windows(tx: Transaction) -> None:
+    """At the end of the input, write the open windows too. If the stream continues, they are written again."""
+    tx.upsert(WINDOW_COUNTS, _net_counts(tx.read(OPEN_IMAGES), is_final=False))
 
 
-def window_counts_at_end(store: Snapshot) -> DataFrame:
-    """The counts if the input ended now, which closes the open windows too. The stream can still continue."""
-    return store.read(CLOSED_WINDOWS).unionByName(_net_counts(store.read(OPEN_IMAGES)))
+def _with_clock(images: DataFrame) -> DataFrame:
+    """Add the greatest creation time among the batch's earlier changes, in epoch microseconds."""
+    # An image moves the clock from the next offset on, so the two images of an update don't judge each other.
+    ticks = images.select((F.col("log_offset") + 1).alias("log_offset"), F.unix_micros("created_at").alias("clock"))
+    timed = scan(union_all(images, ticks), [], ["log_offset"], {"clock": highest(F.col("clock"))})
+    return timed.dropna(subset="weight")
 
 
-def _net_counts(images: DataFrame) -> DataFrame:
-    return images.groupBy("window_start").agg(F.sum("weight").alias("customers_created")).where("customers_created != 0")
+def _net_counts(images: DataFrame, is_final: bool) -> DataFrame:
+    counts = images.groupBy("window_start").agg(F.sum("weight").alias("customers_created"))
+    return counts.withColumn("is_final", F.lit(is_final))
 
 
 def signups_per_minute(messages: DataFrame, live_clock: bool = False) -> DataFrame:
@@ -76,18 +87,27 @@ def signups_per_minute(messages: DataFrame, live_clock: bool = False) -> DataFra
 
 
 def stream_cdc_window_counts(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), width: timedelta = CREATION_WINDOW, delay: timedelta = CHANGE_DELAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    width: timedelta = CREATION_WINDOW,
+    delay: timedelta = CHANGE_DELAY,
 ) -> DataFrame:
     """Count customers per 30-second window of creation time, with retractions and a 5-second watermark.
 
     Micro-batches must arrive in log order; within one, the order of rows doesn't matter.
     """
     job = StreamJob(spark, data_dir, "cdc_window_counts", run)
-    job.each_batch(job.source("customer_cdc_messages"), lambda tx, batch: update_window_counts(tx, batch, width, delay))
-    return window_counts_at_end(job.store.snapshot())
+    job.each_batch(job.source("customer_cdc_messages"), partial(update_window_counts, width=width, delay=delay))
+    with job.store.transaction() as tx:
+        close_open_windows(tx)
+    return job.store.read(WINDOW_COUNTS).drop("is_final")
 
 
-def stream_customers_per_minute(spark: SparkSession, data_dir: str, *, run: Run = Run(), live_clock: bool = False) -> DataFrame:
+def stream_customers_per_minute(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), live_clock: bool = False
+) -> DataFrame:
     """Count arriving new-customer records per minute of processing time."""
     job = StreamJob(spark, data_dir, "customers_per_minute", run)
     counts = signups_per_minute(job.source("customer_cdc_messages"), live_clock)
@@ -95,7 +115,9 @@ def stream_customers_per_minute(spark: SparkSession, data_dir: str, *, run: Run
     return job.store.read(MINUTE_COUNTS)
 
 
-def stream_cdc_customer_table(spark: SparkSession, data_dir: str, *, run: Run = Run(), row: RowFormat = SIGNUPS) -> DataFrame:
+def stream_cdc_customer_table(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), row: RowFormat = SIGNUPS
+) -> DataFrame:
     """Keep a current copy of the sign-up service's customer table from its change stream."""
     job, replica = StreamJob(spark, data_dir, "cdc_customer_table", run), replica_table("signup_customers", row)
 
@@ -106,17 +128,20 @@ def stream_cdc_customer_table(spark: SparkSession, data_dir: str, *, run: Run =
     return job.store.read(replica)
 
 
-def stream_outbox_routing(spark: SparkSession, data_dir: str, *, run: Run = Run(), destination: str | None = None) -> DataFrame:
+def stream_outbox_routing(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), destination: str | None = None
+) -> DataFrame:
     """Relay outbox rows to one topic per aggregate type, keyed by aggregate id, with the payload expanded.
 
     `destination` is a folder, which gets a subfolder per topic and each row exactly once. It can also be
     `kafka://<brokers>`; delivery is then at least once, and the result is empty.
     """
     job = StreamJob(spark, data_dir, "outbox_routing", run)
-    routed, destination = route(job.source("outbox")), destination or f"{job.store.path}/_topics"
+    routed, destination = route(job.source("outbox")), destination or f"{job.store.path}/topics"
     if destination.startswith(KAFKA_SCHEME):
+        brokers = destination.removeprefix(KAFKA_SCHEME)
         records = kafka_records(routed.withColumnRenamed("payload", "msg_value"))
-        job.finish(records.writeStream.format("kafka").option("kafka.bootstrap.servers", destination.removeprefix(KAFKA_SCHEME)))
+        job.finish(records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers))
         return empty_table(spark, routed.schema)
     job.finish(routed.writeStream.format("parquet").partitionBy("topic").option("path", destination))
     return spark.read.schema(routed.schema).parquet(destination).select(*routed.columns)

@@ -14,5 +14,6 @@ WORD_TOTALS = Table("word_totals", key=("word",))
 def stream_word_count(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """Keep a running total per word as documents arrive."""
     job = StreamJob(spark, data_dir, "word_count", run)
-    job.each_batch(count_words(job.source("documents")), lambda tx, changed: tx.upsert(WORD_TOTALS, changed), mode="update")
+    totals = count_words(job.source("documents"))
+    job.each_batch(totals, lambda tx, changed: tx.upsert(WORD_TOTALS, changed), mode="update")
     return job.store.read(WORD_TOTALS)

@@ -127,7 +127,9 @@ class Bank:
     def feature_history(self) -> list[dict]:
         rows = []
         for customer, time in self.instants(300):
-            views = self.pick([TRANSACTION_VIEW], [TRANSACTION_VIEW], [NIGHTLY_VIEW], [TRANSACTION_VIEW, NIGHTLY_VIEW], [])
+            views = self.pick(
+                [TRANSACTION_VIEW], [TRANSACTION_VIEW], [NIGHTLY_VIEW], [TRANSACTION_VIEW, NIGHTLY_VIEW], []
+            )
             values = {name: self.pick(None, 0, 0, 1, 3, 4, 10, -1) for view in views for name in view.features}
             rows.append({"customer_id": customer, "feature_timestamp": time, **values})
         return rows
@@ -136,7 +138,9 @@ class Bank:
         return self.maybe(Decimal(self.pick(0, 4999, 5000, 7000, 10_000, self.random.randint(0, 9999))) / 10_000)
 
     def factors(self) -> str | None:
-        items = [{"feature": self.maybe(self.pick(*FEATURES)), "value": self.pick(0, 0.25, -0.25, 2, "1")} for _ in "abc"]
+        items = [
+            {"feature": self.maybe(self.pick(*FEATURES)), "value": self.pick(0, 0.25, -0.25, 2, "1")} for _ in "abc"
+        ]
         return self.pick(json.dumps(items), json.dumps([7, *items]), json.dumps(items[0]), json.dumps(items)[:-1], None)
 
     def scores(self) -> list[dict]:

@@ -53,5 +53,7 @@ def test_feature_quantiles(spark, data_dir):
     for found, (feature, month, values) in zip(estimates, rows_of(query(data_dir, exact)), strict=True):
         assert found[:5] == (feature, month, len(values), values[0], values[-1])
         for share, value in zip((0.5, 0.9, 0.99), found[5:], strict=True):
-            first_rank, last_rank, slack = bisect_left(values, value) + 1, bisect_right(values, value), len(values) / 1000 + 1
+            first_rank, last_rank, slack = bisect_left(
+                values, value
+            ) + 1, bisect_right(values, value), len(values) / 1000 + 1
             assert first_rank <= last_rank and first_rank - slack <= share * len(values) <= last_rank + slack

@@ -48,9 +48,15 @@ def test_kafka_records_become_messages_and_back(spark):
         "maxOffsetsPerTrigger": "500",
     }
     records = [(b"c1", b"first", 3, 7, day(0)), (None, None, 4, 7, day(0)), (b"c1", b"second", 3, 8, day(0))]
-    log = from_kafka(from_rows(spark, records, "key binary, value binary, partition int, offset long, timestamp timestamp"))
-    assert [value for _, value in rows_of(log.dropDuplicates(["log_offset"]), "log_offset", "msg_value")] == ["first", None, "second"]
-    assert rows_of(kafka_records(log.selectExpr("*", "'replay' AS topic")), "topic", "key", "value")[1] == ("replay", "c1", "first")
+    log = from_kafka(
+        from_rows(spark, records, "key binary, value binary, partition int, offset long, timestamp timestamp")
+    )
+    assert [
+        value for _, value in rows_of(log.dropDuplicates(["log_offset"]), "log_offset", "msg_value")
+    ] == ["first", None, "second"]
+    assert rows_of(
+        kafka_records(log.selectExpr("*", "'replay' AS topic")), "topic", "key", "value"
+    )[1] == ("replay", "c1", "first")
 
 
 def test_database_options_come_from_session_settings(spark):
@@ -76,5 +82,7 @@ def test_key_value_records_reach_the_client(spark, awkward_dir, tmp_path):
 
     fields = JOBS["feature_key_value_export"](spark, awkward_dir, store_dir=f"{tmp_path}/store")
     send_key_values(Store(spark, f"{tmp_path}/store").read(KEY_VALUE_RECORDS), FolderClient)
-    received = [(file.stem, *field) for file in tmp_path.glob("*.json") for field in json.loads(file.read_text()).items()]
+    received = [
+        (file.stem, *field) for file in tmp_path.glob("*.json") for field in json.loads(file.read_text()).items()
+    ]
     assert sorted(received) == rows_of(fields)

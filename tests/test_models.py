@@ -51,7 +51,9 @@ def test_the_missed_payment_model_never_sees_the_future(spark, awkward_dir, tmp_
     tables = awkward_tables()
     for name, time in (("bank_transactions", "txn_timestamp"), ("customer_features_offline", "feature_timestamp")):
         tables[name] = [row for row in reversed(tables[name]) if row[time] <= AS_OF]
-    with_future, without = [JOBS["missed_payment_model"](spark, path) for path in (awkward_dir, write_tables(tmp_path, **tables))]
+    with_future, without = [
+        JOBS["missed_payment_model"](spark, path) for path in (awkward_dir, write_tables(tmp_path, **tables))
+    ]
     assert rows_of(with_future.drop("missed_payment")) == rows_of(without.drop("missed_payment"))
     assert len(set(rows_of(without, "risk_probability"))) > 5
 
@@ -88,7 +90,9 @@ def test_refitted_weights_are_the_ridge_solution_and_can_score(spark, awkward_di
     inputs = np.c_[np.ones(len(examples)), examples[list(DEFAULT_RULE.features)].astype(float).fillna(0)]
     expected = np.linalg.lstsq(np.r_[inputs, np.eye(5)[1:]], np.r_[examples.missed_payment, np.zeros(4)])[0]
     fitted = JOBS["refit_score_weights"](spark, awkward_dir, store_dir=str(tmp_path))
-    assert dict(rows_of(fitted, "term", "weight")) == pytest.approx(dict(zip(("intercept", *DEFAULT_RULE.features), expected, strict=True)))
+    assert dict(rows_of(fitted, "term", "weight")) == pytest.approx(
+        dict(zip(("intercept", *DEFAULT_RULE.features), expected, strict=True))
+    )
     assert set(rows_of(fitted, "example_count")) == {(len(examples),)}
 
     scores = JOBS["score_customers"](spark, awkward_dir, scorer=load_scorer(Store(spark, str(tmp_path)), "refit-rule"))
@@ -141,11 +145,15 @@ def test_uplift_finds_the_better_action_although_it_went_to_the_harder_cases(spa
     assert raw_rate["pause"] < raw_rate["reminder"]
 
     risks = {"at risk": Decimal("0.6"), "safe": Decimal("0.2")}
-    scores = [{"customer_id": name, "score_timestamp": day(3), "risk_probability": risk} for name, risk in risks.items()]
+    scores = [
+        {"customer_id": name, "score_timestamp": day(3), "risk_probability": risk} for name, risk in risks.items()
+    ]
     data_dir = write_tables(tmp_path, interventions=past, risk_scores=scores, bank_customers=scores)
     (advice,) = JOBS["intervention_uplift"](spark, data_dir).collect()
     assert (advice.customer_id, advice.intervention_type) == ("at risk", "pause")
-    assert advice.recovery_probability == pytest.approx(0.60, abs=0.05) and advice.uplift == pytest.approx(0.12, abs=0.04)
+    assert advice.recovery_probability == pytest.approx(
+        0.60, abs=0.05
+    ) and advice.uplift == pytest.approx(0.12, abs=0.04)
 
 
 def test_segments_are_tight_and_all_used(spark, large_sample_dir):

@@ -103,7 +103,9 @@ def test_scratch_on_a_cluster_needs_a_shared_folder():
     def cluster(**conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert scratch_dir(cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/duewatch/")
+    assert scratch_dir(cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith(
+        "hdfs:///shared/duewatch/"
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_dir(cluster(), "x")
 
@@ -133,7 +135,9 @@ def test_redoing_one_snapshot_rewrites_only_that_day(spark, awkward_dir, store):
     JOBS["daily_feature_snapshots"](spark, awkward_dir, night=day(74), store_dir=store.path)
     after = store.read(DAILY_SNAPSHOTS)
     assert_same_rows(after, before)
-    assert {Path(file).parent.name for file in set(after.inputFiles()) ^ set(before.inputFiles())} == {"date=2024-03-15"}
+    assert {
+        Path(file).parent.name for file in set(after.inputFiles()) ^ set(before.inputFiles())
+    } == {"date=2024-03-15"}
 
 
 def test_the_nightly_refresh_resumes_after_a_stop_between_its_steps(spark, awkward_dir, store, monkeypatch):
@@ -153,4 +157,6 @@ def test_the_nightly_refresh_resumes_after_a_stop_between_its_steps(spark, awkwa
     assert_same_rows(job(spark, awkward_dir, store_dir=store.path), query(awkward_dir, sql_of(job)))
     assert_same_rows(store.read(SHARED_HISTORY), history)
     rolling = ("customer_id", "feature_timestamp", *TRANSACTION_VIEW.features)
-    assert set(rows_of(query(awkward_dir, "FROM customer_features_offline"), *rolling)) <= set(rows_of(history, *rolling))
+    assert set(rows_of(query(awkward_dir, "FROM customer_features_offline"), *rolling)) <= set(
+        rows_of(history, *rolling)
+    )

@@ -41,7 +41,9 @@ SOURCES = {
 
 
 def payments(*offsets_and_times: tuple[int, datetime]) -> pa.Table:
-    texts = [(n, {"customer_id": "c1", "amount": n, "txn_timestamp": time.isoformat()}) for n, time in offsets_and_times]
+    texts = [
+        (n, {"customer_id": "c1", "amount": n, "txn_timestamp": time.isoformat()}) for n, time in offsets_and_times
+    ]
     return arrow_table("txn_messages", [message(offset, json.dumps(fields)) for offset, fields in texts])
 
 
@@ -81,7 +83,9 @@ def test_a_stop_around_the_commit_loses_and_repeats_nothing(spark, awkward_dir,
 def test_a_store_refuses_a_second_checkpoint(spark, awkward_dir, tmp_path):
     JOBS["stream_word_count"](spark, awkward_dir, run=Run(store_dir=str(tmp_path)))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        JOBS["stream_word_count"](spark, awkward_dir, run=Run(store_dir=str(tmp_path), checkpoint_dir=f"{tmp_path}/new"))
+        JOBS["stream_word_count"](
+            spark, awkward_dir, run=Run(store_dir=str(tmp_path), checkpoint_dir=f"{tmp_path}/new")
+        )
 
 
 def test_latest_vector_keeps_the_window_edge_until_the_watermark_passes(spark, feed, tmp_path, capsys):
@@ -145,13 +149,12 @@ def test_window_counts_are_written_when_the_window_closes(spark, feed, tmp_path)
     data_dir, store = write_tables(tmp_path / "data"), Store(spark, feed.run.store_dir)
     feed.deliver(arrow_table("customer_cdc_messages", [creation(1, 1, 0), creation(2, 2, 34)]))
     signups.stream_cdc_window_counts(spark, data_dir, run=feed.run)
-    assert store.read(signups.CLOSED_WINDOWS).isEmpty()
+    assert rows_of(store.read(signups.WINDOW_COUNTS), "is_final") == [(False,), (False,)]
 
     redelivered, in_time, closing, late = creation(3, 1, 0), creation(4, 3, 29), creation(5, 4, 35), creation(6, 5, 29)
     feed.deliver(arrow_table("customer_cdc_messages", [redelivered, in_time, closing, late]))
-    counts = signups.stream_cdc_window_counts(spark, data_dir, run=feed.run)
-    assert rows_of(store.read(signups.CLOSED_WINDOWS)) == [(day(0), 2)]
-    assert rows_of(counts) == [(day(0), 2), (day(0, seconds=30), 2)]
+    signups.stream_cdc_window_counts(spark, data_dir, run=feed.run)
+    assert rows_of(store.read(signups.WINDOW_COUNTS)) == [(day(0), 2, True), (day(0, seconds=30), 2, False)]
 
 
 def test_the_live_clock_counts_records_in_the_current_minute(spark, awkward_dir):
@@ -177,7 +180,9 @@ def test_monitoring_scores_from_its_own_store_and_contacts_each_rise_once(spark,
     assert len(nights) == (nights[-1] - nights[0]).days + 1 > 1
 
     level = {"stable": 0, "watch": 1, "critical": 2}
-    log = rows_of(store.read(SCORE_LOG), "customer_id", "score_timestamp", "previous_tier", "risk_tier", "last_contact_at")
+    log = rows_of(
+        store.read(SCORE_LOG), "customer_id", "score_timestamp", "previous_tier", "risk_tier", "last_contact_at"
+    )
     due = [
         (customer, time)
         for customer, time, before, tier, contacted in log

@@ -39,7 +39,8 @@ def as_text(rows):
 
 def test_a_window_holds_exactly_seven_days(spark, tmp_path):
     data_dir = write_tables(tmp_path, bank_transactions=WEEK_OF_PAYMENTS, merchant_risk_scores=LOOKUP)
-    assert as_text(rows_of(JOBS["rolling_features_backfill"](spark, data_dir), "txn_id", *rolling.ROLLING_FEATURES)) == [
+    vectors = JOBS["rolling_features_backfill"](spark, data_dir)
+    assert as_text(rows_of(vectors, "txn_id", *rolling.ROLLING_FEATURES)) == [
         "t1 100.00 0 0 0.00 0 1 100.00",
         "t2 100.00 1 0 0.00 0 2 1050.00",
         "t3 100.00 1 1 0.90 0 3 866.67",
@@ -113,7 +114,9 @@ def test_a_stored_row_is_valid_from_its_time_through_its_time_to_live(spark, tmp
 
 def test_a_saved_calibration_map_applies_as_steps(spark):
     steps = [("v", Decimal("0.2"), 0.1), ("v", Decimal("0.6"), 0.3)]
-    saved = from_rows(spark, steps, "model_version string, risk_probability decimal(5,4), calibrated_probability double")
+    saved = from_rows(
+        spark, steps, "model_version string, risk_probability decimal(5,4), calibrated_probability double"
+    )
     scores = [("v", 0.1), ("v", 0.5), ("v", 0.6), ("v", 0.9), ("w", 0.5)]
     calibrated = with_calibration(from_rows(spark, scores, "model_version string, risk_probability double"), saved)
     assert [row[-1] for row in rows_of(calibrated)] == [0.1, 0.1, 0.3, 0.3, None]
