@@ -26,6 +26,7 @@ DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def duration(text: str) -> timedelta:
+    """Read a length of time such as `30s` or `7d`."""
     match = re.fullmatch(r"(\d+)([smhd])", text)
     if not match:
         raise ValueError(text)
@@ -33,6 +34,7 @@ def duration(text: str) -> timedelta:
 
 
 def time(text: str) -> datetime:
+    """Read an ISO-8601 date or time; without a zone it is UTC."""
     return as_utc(datetime.fromisoformat(text))
 
 
@@ -46,6 +48,7 @@ READERS: dict[Any, tuple[Callable[[str], Any], str]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. A dataclass argument, such as a stream's `Run`, gives one option per field."""
     parser = argparse.ArgumentParser(prog="duewatch", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -78,6 +81,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named on the command line, then show or write its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duewatch").setLevel(logging.INFO)

@@ -33,10 +33,12 @@ def is_settled() -> Column:
 
 
 def is_discretionary(codes: Codes = CODES) -> Column:
+    """Spending that a customer under stress could cut: dining, shopping, travel and entertainment."""
     return is_settled() & _among(CODE, *codes.discretionary)
 
 
 def is_atm(codes: Codes = CODES) -> Column:
+    """A cash withdrawal, by its type or by its code."""
     return is_settled() & (_among("txn_type", "ATM") | _among(CODE, *codes.atm))
 
 

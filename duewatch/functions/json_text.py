@@ -14,21 +14,38 @@ END_MARK = "_end_of_text"
 END_MARK_TEXT = f'{{"{END_MARK}":true}}'
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
+def parse_object(text: Column | str, fields: str, verbatim: Sequence[str] = ()) -> Column:
     """Read the DDL `fields` of a JSON object into a struct. Anything but one whole object gives null.
 
+    The further fields named in `verbatim` are given as JSON text: strings in quotes, numbers with every digit.
+
     Spark stops reading after the first value and keeps the fields that precede an error. Here the text is
     read as the first element of an array whose second is a mark, which the parser only reaches through a
     well-formed value with nothing after it.
     """
-    parsed = F.from_json(_marked(text), f"array<struct<{fields}, {END_MARK} boolean>>", STRICT)
-    return _unmarked(parsed, lambda mark: mark[END_MARK])
+    schema = ", ".join([fields, *[f"{name} variant" for name in verbatim], f"{END_MARK} boolean"])
+
+    def unmarked(pair: Column) -> Column:
+        value = F.get(pair, 0)
+        for name in verbatim:
+            value = value.withField(name, F.to_json(F.get(pair, 0)[name]))
+        return F.when((F.size(pair) == 2) & F.get(pair, 1)[END_MARK], value)
+
+    return _bound(F.from_json(_marked(text), f"array<struct<{schema}>>", STRICT), unmarked)
 
 
 def parse_value(text: Column | str, data_type: str) -> Column:
     """Read one whole JSON value as an array or map type. Malformed text or another shape gives null."""
-    parsed = F.try_parse_json(_marked(text)).try_cast("array<variant>")
-    return _unmarked(parsed, lambda mark: F.to_json(mark) == END_MARK_TEXT).try_cast(data_type)
+
+    def unmarked(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.to_json(F.get(pair, 1)) == END_MARK_TEXT), F.get(pair, 0))
+
+    return _bound(F.try_parse_json(_marked(text)).try_cast("array<variant>"), unmarked).try_cast(data_type)
+
+
+def unquoted(json: Column) -> Column:
+    """JSON text without the quotes that it has if it is a string."""
+    return F.btrim(json, F.lit('"'))
 
 
 def evaluated_once(value: Column) -> Column:
@@ -56,10 +73,6 @@ def _marked(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{END_MARK_TEXT}]"))
 
 
-def _unmarked(parsed: Column, is_mark: Callable[[Column], Column]) -> Column:
-    """The first element, if only the mark follows. `transform` binds the array, so that it is parsed once."""
-
-    def first_of(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & is_mark(F.get(pair, 1)), F.get(pair, 0))
-
-    return F.get(F.transform(F.array(parsed), first_of), 0)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply `use` to a value that is computed a single time, however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)

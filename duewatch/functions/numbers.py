@@ -12,6 +12,7 @@ DECIMAL_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down, also for negative values, without passing through doubles."""
     return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
 
 

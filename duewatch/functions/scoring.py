@@ -88,10 +88,12 @@ def with_scores(features: DataFrame, scorer: Scorer = DEFAULT_RULE) -> DataFrame
 
 
 def credit_score(probability: Column) -> Column:
+    """850 at no risk down to 300 at certainty, truncated."""
     return F.floor(BEST_CREDIT_SCORE - probability * CREDIT_SCORE_RANGE).cast("int")
 
 
 def risk_tier(probability: Column) -> Column:
+    """The tier of an unrounded probability."""
     return F.when(probability >= CRITICAL_FROM, CRITICAL).when(probability >= WATCH_FROM, WATCH).otherwise(STABLE)
 
 
@@ -101,6 +103,7 @@ def tier_level(name: str) -> Column:
 
 
 def tier_rose() -> Column:
+    """`risk_tier` is higher than `previous_tier`."""
     return tier_level("risk_tier") > tier_level("previous_tier")
 
 

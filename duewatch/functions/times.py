@@ -123,9 +123,6 @@ class Grid:
         """The last instant on the grid, which is `last` unless that falls between two steps."""
         return as_utc(self.first) + (self.size - 1) * self.step
 
-    def instants(self) -> list[datetime]:
-        return [as_utc(self.first) + slot * self.step for slot in range(self.size)]
-
     def slot_from(self, time: Column | str) -> Column:
         """The first slot at or after `time`. Slots continue beyond both ends of the grid."""
         return ceil_div(F.unix_micros(time) - micros(self.first), micros(self.step))

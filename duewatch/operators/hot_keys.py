@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from duewatch.operators.sizing import is_small
 
 SLICE_ROWS_SETTING = "spark.duewatch.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 MERGE_LANES = 64
 
 KEY_HASH = "_key_hash"
 SLICE = "_slice"
-IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -35,9 +34,14 @@ class Cuts:
     position: Column
     table: DataFrame
     most_per_key: int
+    key_hashes: Sequence[int]
+
+    def is_hot(self) -> Column:
+        """A filter for the rows of hot keys that the optimizer can move down to the scan."""
+        return key_hash(self.keys).isin(*self.key_hashes)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `IS_HOT` and `SLICE`, which rises with the position and is 0 for ordinary keys.
+        """Add `SLICE`, which rises with the position and is 0 for ordinary keys.
 
         Rows between two cuts get an even number. Rows exactly on a cut get an odd one, so a position that
         very many rows share becomes a slice of its own in which order doesn't matter.
@@ -51,7 +55,7 @@ class Cuts:
             passed = F.get(cuts, further - 1) < self.position
             found = found.withColumn("_cuts_below", F.when(passed, further).otherwise(below))
         on_cut = F.when(F.get(cuts, below) == self.position, 1).otherwise(0)
-        return found.select(*columns, cuts.isNotNull().alias(IS_HOT), (below * 2 + on_cut).alias(SLICE))
+        return found.select(*columns, (below * 2 + on_cut).alias(SLICE))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts | None:
@@ -65,7 +69,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts |
     if not cuts.num_rows:
         return None
     most_per_key = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    return Cuts(keys, position, rows.sparkSession.createDataFrame(cuts), most_per_key)
+    return Cuts(keys, position, rows.sparkSession.createDataFrame(cuts), most_per_key, cuts[KEY_HASH].to_pylist())
 
 
 def find_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -79,6 +83,7 @@ def find_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def key_hash(keys: Sequence[str]) -> Column:
+    """One number per key. Keys that collide are merely split alike; they are never mixed up."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duewatch.operators.hot_keys import IS_HOT, MAX_SLICES, SLICE, Cuts, find_cuts, key_hash, lane_of
+from duewatch.operators.hot_keys import MAX_SLICES, SLICE, Cuts, find_cuts, key_hash, lane_of
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def scan(
     rows, window = _grouped(cuts.assign(rows).withColumn("_lane", lane), [*keys, SLICE, "_lane"], order)
     for folds in steps:
         rows = _fold_slices(rows, cuts, window, folds)
-    return rows.drop("_group", IS_HOT, SLICE, "_lane")
+    return rows.drop("_group", SLICE, "_lane")
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
@@ -132,7 +132,7 @@ def _fold_slices(rows: DataFrame, cuts: Cuts, window: WindowSpec, folds: Mapping
 def _carried(rows: DataFrame, cuts: Cuts, folds: Mapping[str, Fold]) -> DataFrame:
     """What each slice receives from the other slices of its key: at most three rows per cut."""
     summaries = (
-        rows.where(IS_HOT)
+        rows.where(cuts.is_hot())
         .groupBy(*cuts.keys, SLICE)
         .agg(*[f.summarize(f.value, cuts.position).alias(name) for name, f in folds.items()])
     )

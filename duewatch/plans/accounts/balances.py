@@ -21,6 +21,7 @@ BALANCE_MESSAGES = Table("account_update_messages", view=lambda rows: rows.selec
 
 
 def accounts_with_owners(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts whose owner is a known customer, with the owner's name."""
     held = accounts.select("account_id", "customer_id", "account_type", "balance", "currency")
     return spread_join(held, customers.select("customer_id", "name"), ["customer_id"]).select(
         "account_id", "customer_id", "name", "account_type", "balance", "currency"

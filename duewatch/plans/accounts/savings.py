@@ -26,6 +26,7 @@ def savings_reports(updates: DataFrame) -> DataFrame:
 
 
 def owned_savings_reports(updates: DataFrame) -> DataFrame:
+    """Those `savings_reports` that name a customer."""
     return savings_reports(updates).where(F.col("customer_id").isNotNull())
 
 

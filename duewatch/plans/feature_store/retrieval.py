@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.defaults import AS_OF, FIRST_EXAMPLE, LAST_EXAMPLE
 from duewatch.functions.times import WEEK, Grid, as_utc, instant, shifted
 from duewatch.operators.joins import asof_join
+from duewatch.operators.scan import latest, scan
 from duewatch.operators.sizing import is_small
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, missed_payments
@@ -62,6 +63,14 @@ def features_at_times(probes: DataFrame, time: str, history: DataFrame, service:
     return _fresh_only(joined, service, F.col(time), probes.columns)
 
 
+def features_along_history(history: DataFrame, time: str, service: FeatureService) -> DataFrame:
+    """`features_at_times` for the history's own instants, named `time`. Each row is its own probe."""
+    packed = [service.packed(view).alias(view.name) for view in service.views]
+    rows = history.select("customer_id", F.col("feature_timestamp").alias(time), *packed)
+    filled = scan(rows, ["customer_id"], [time], {view.name: latest(F.col(view.name)) for view in service.views})
+    return _fresh_only(filled, service, F.col(time), ["customer_id", time])
+
+
 def labelled_examples(
     customers: DataFrame,
     history: DataFrame,
@@ -103,7 +112,7 @@ def _slots_before_misses(transactions: DataFrame, grid: Grid, period: timedelta)
     first, last = grid.slot_from(shifted("txn_timestamp", -period)), grid.slot_from("txn_timestamp") - 1
     return (
         missed_payments(transactions)
-        .where(first <= last)
+        .where(F.col("txn_timestamp").between(instant(grid.first), instant(grid.end + period)) & (first <= last))
         .select("customer_id", F.lit(True).alias("missed"), F.explode(F.sequence(first, last)).alias("slot"))
     )
 

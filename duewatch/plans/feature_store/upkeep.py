@@ -23,6 +23,7 @@ from duewatch.sources.tables import read_table
 
 
 def thinned_table(view: FeatureView) -> Table:
+    """Where compaction puts the view's history."""
     return replace(view.history_table, name=f"{view.name}_thinned_history")
 
 
@@ -44,10 +45,13 @@ def thinned_history(history: DataFrame, view: FeatureView, as_of: datetime) -> D
 def rebuilt_history(customers: DataFrame, enriched: DataFrame, balances: DataFrame, nights: Grid) -> DataFrame:
     """All eleven features for every customer at every midnight of `nights`."""
     key = list(HISTORY_KEY)
+    # The optimizer doesn't count the rows that each night adds, and would broadcast sides that are far too large.
+    vectors = midnight_snapshots(contributions(enriched)).hint("merge")
+    savings = change_per_night(customers, owned_savings_reports(balances), nights).hint("merge")
     return (
         nightly_features(customers, enriched, nights.first, nights.last)
-        .join(midnight_snapshots(contributions(enriched)), key, "left")
-        .join(change_per_night(customers, owned_savings_reports(balances), nights), key, "left")
+        .join(vectors, key, "left")
+        .join(savings, key, "left")
         .withColumns({name: or_zero(name) for name in ROLLING_FEATURES})
         .select(*key, *[column for view in VIEWS for column in view.stored_columns()])
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.defaults import AS_OF
@@ -28,17 +28,24 @@ REPAIRED_VECTORS = Table("repaired_feature_history", key=("customer_id", "timest
 def midnight_snapshots(added: DataFrame) -> DataFrame:
     """The vector at each midnight whose window holds a transaction of the customer.
 
-    Transactions are summed per day first, so only daily sums are repeated for the midnights that see them.
+    Edges are first summed per midnight from which they count, which leaves any customer one row per day.
     """
     time, day_ms = F.col("timestamp_ms"), millis(DAY)
-    first, last = ceil_div(time, day_ms), floor_div(time + millis(WEEK), day_ms)
+    # A transaction that is exactly a week old still counts, so an expiry at midnight waits for the next one.
+    first_day = F.when(F.col("is_expiry"), floor_div(time, day_ms) + 1).otherwise(ceil_div(time, day_ms))
+    by_day = Window.partitionBy("customer_id").orderBy("first_day")
+    days = F.sequence("first_day", F.col("next_day") - 1).alias("days")
+    night = F.timestamp_millis(F.col("day") * day_ms).alias("feature_timestamp")
     return (
-        added.groupBy("customer_id", first.alias("first_day"), last.alias("last_day"))
+        rolling.window_edges(added)
+        .groupBy("customer_id", first_day.alias("first_day"))
         .agg(*rolling.summed())
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .groupBy("customer_id", F.timestamp_millis(F.col("day") * day_ms).alias("feature_timestamp"))
-        .agg(*rolling.summed())
-        .select("customer_id", "feature_timestamp", *rolling.feature_columns())
+        .withColumns({name: F.sum(name).over(by_day) for name in rolling.SUMS})
+        .withColumn("next_day", F.lead("first_day").over(by_day))
+        .where(F.col("txn_count") > 0)
+        .select("customer_id", days, *rolling.feature_columns())
+        .withColumn("day", F.explode("days"))
+        .select("customer_id", night, *rolling.ROLLING_FEATURES)
     )
 
 

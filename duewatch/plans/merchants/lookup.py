@@ -35,10 +35,12 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
+    """Each code's usable update with the highest `update_seq`."""
     return latest_per_key(usable_updates(updates).select(*LOOKUP_COLUMNS, "update_seq"), ["mcc"], ["update_seq"])
 
 
 def never_updated(lookup: DataFrame) -> DataFrame:
+    """Lookup rows with a null `update_seq`, which any update outranks."""
     return lookup.select(*LOOKUP_COLUMNS, F.lit(None).cast("long").alias("update_seq"))
 
 

@@ -52,6 +52,8 @@ class Input:
 
 @dataclass(frozen=True)
 class Term:
+    """An input with its mean in the training examples and its fitted weight."""
+
     input: Input
     mean: float
     weight: float
@@ -63,6 +65,8 @@ class Term:
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """A fitted `Scorer`. `intercept` is the log-odds of the average example."""
+
     name: str
     intercept: float
     terms: tuple[Term, ...]

@@ -167,7 +167,7 @@ def missed_payment_model(
     weeks = Grid(training.first, as_of, WEEK)
     habits = payment_habits(read_table(spark, data_dir, "bank_customers"), read_enriched(spark, data_dir), weeks)
     labelled = read_examples(spark, data_dir, STORED_INPUTS, weeks)
-    examples = written(labelled.join(habits, ["customer_id", "observed_at"]), "examples")
+    examples = written(labelled.join(habits.hint("merge"), ["customer_id", "observed_at"]), "examples")
 
     inputs = [*log_inputs(*HABITS, *STORED_INPUTS.features), Input("failure_share"), Input("bureau_score")]
     past = examples.where(F.col("observed_at") <= instant(training.last))

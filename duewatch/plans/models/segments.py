@@ -17,6 +17,7 @@ SHARES = ("discretionary_share", "atm_share", "lending_share", "failed_share")
 
 
 def payment_shares(enriched: DataFrame) -> DataFrame:
+    """`SHARES` as parts of all of a customer's transactions."""
     flags = (is_discretionary(), is_atm(), is_lending(), is_failed_autodebit())
     shares = [(F.count_if(flag) / F.count("*")).alias(name) for name, flag in zip(SHARES, flags, strict=True)]
     return enriched.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*shares)

@@ -60,6 +60,7 @@ def open_cases(interventions: DataFrame, as_of: datetime) -> DataFrame:
 def worklist(
     customers: DataFrame, scores: DataFrame, interventions: DataFrame, as_of: datetime, size: int
 ) -> DataFrame:
+    """Each region's `size` riskiest customers without an open case; of equal risks the newer score goes first."""
     candidates = (
         at_risk(customers, scores, as_of)
         .join(open_cases(interventions, as_of), "customer_id", "left_anti")

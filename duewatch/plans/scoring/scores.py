@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.defaults import AS_OF
 from duewatch.functions.scoring import DEFAULT_RULE, SCORE_COLUMNS, Scorer, top_factors, with_scores
 from duewatch.functions.times import instant
-from duewatch.plans.feature_store.retrieval import features_at_times, served_features
+from duewatch.plans.feature_store.retrieval import features_along_history, served_features
 from duewatch.plans.feature_store.views import SCORING_SERVICE, FeatureService
 from duewatch.plans.features.nightly import salary_delay_days
 from duewatch.plans.features.rolling import vectors_as_of
@@ -68,8 +68,7 @@ def score_history_with_factors(
 ) -> DataFrame:
     """Rescore the whole feature history and log each score with its top factors and model version."""
     history = read_table(spark, data_dir, "customer_features_offline")
-    moments = history.select("customer_id", F.col("feature_timestamp").alias("score_timestamp"))
-    features = features_at_times(moments, "score_timestamp", history, service_for(scorer))
+    features = features_along_history(history, "score_timestamp", service_for(scorer))
     with Store(spark, store_dir).transaction() as tx:
         scores = tx.upsert(SCORE_HISTORY, score_log_rows(features, scorer))
     return scores.drop("factor_contributions")

@@ -113,6 +113,7 @@ def replica_table(name: str, row: RowFormat = SIGNUPS) -> Table:
 
 
 def replica_changes(changes: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
+    """A batch of changes as the rows to upsert into a `replica_table`."""
     return _newest_commit(_row_states(changes, row), row)
 
 

@@ -73,6 +73,7 @@ def creation_windows(changes: DataFrame, width: timedelta = CREATION_WINDOW) ->
 
 
 def net_window_counts(changes: DataFrame, width: timedelta = CREATION_WINDOW) -> DataFrame:
+    """Images added and retracted per creation window, for the windows where they differ."""
     weight = F.col("weight")
     return (
         creation_windows(changes, width)

@@ -35,6 +35,7 @@ def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify(enriched: DataFrame, codes: Codes = CODES) -> DataFrame:
+    """Enriched transactions with their five behaviour flags, which may overlap."""
     return enriched.select(
         "txn_id",
         "customer_id",

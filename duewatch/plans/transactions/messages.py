@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.json_text import evaluated_once, json_number, parse_object, wire_object
+from duewatch.functions.json_text import evaluated_once, parse_object, unquoted, wire_object
 from duewatch.functions.numbers import MONEY, parse_decimal
 from duewatch.functions.times import from_epoch_seconds, parse_zoned_iso
 from duewatch.operators.sizing import use_all_cores
@@ -46,21 +46,23 @@ OUTGOING = Table("txn_messages")
 
 
 def parse_messages(messages: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """Add `well_formed`, the amount, the time and the `text_fields` to every message. An unreadable field is null."""
-    # A variant keeps every digit of a number and remembers whether it was quoted.
-    schema = ", ".join([*[f"{name} string" for name in text_fields], *[f"{name} variant" for name in TYPED_FIELDS]])
+    """Add `well_formed`, the amount, the time and the `text_fields` to every message. An unreadable field is null.
+
+    An amount is a number or numeric text. A time is a number of epoch seconds or ISO-8601 text with a zone.
+    """
+    parsed = parse_object("msg_value", ", ".join(f"{name} string" for name in text_fields), verbatim=TYPED_FIELDS)
     document = F.col("_document")
-    amount, time = document["amount"], document["txn_timestamp"]
-    from_number = from_epoch_seconds(json_number(time, "decimal(38,18)"))
+    time = document["txn_timestamp"]
+    from_text, from_number = parse_zoned_iso(unquoted(time)), from_epoch_seconds(time.try_cast("decimal(38,18)"))
     typed = F.struct(
         document.isNotNull().alias("well_formed"),
-        parse_decimal(amount.try_cast("string"), MONEY).alias("amount"),
-        F.coalesce(parse_zoned_iso(time.try_cast("string")), from_number).alias("txn_timestamp"),
+        parse_decimal(unquoted(document["amount"]), MONEY).alias("amount"),
+        F.when(time.startswith('"'), from_text).otherwise(from_number).alias("txn_timestamp"),
     )
     texts = [document[name].alias(name) for name in text_fields]
     return (
         use_all_cores(messages)
-        .select(*MESSAGE_COLUMNS, evaluated_once(parse_object("msg_value", schema)).alias("_document"))
+        .select(*MESSAGE_COLUMNS, evaluated_once(parsed).alias("_document"))
         .select(*MESSAGE_COLUMNS, *texts, evaluated_once(typed).alias("_typed"))
         .select(*MESSAGE_COLUMNS, *text_fields, "_typed.*")
     )
@@ -90,11 +92,13 @@ def without_accepted_texts(screened: DataFrame) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The parsed fields of the messages that have no `reason` against them."""
     parsed = [name for name in WIRE_FIELDS if name in screened.columns]
     return screened.where(F.col("reason").isNull()).select("log_offset", *parsed, "received_at")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The other messages, unchanged, each with its `reason`."""
     return screened.dropna(subset="reason").select("log_offset", "reason", "msg_key", "msg_value", "received_at")
 
 
@@ -104,6 +108,7 @@ def quarantined_messages(store: Store, table: Table = QUARANTINE) -> DataFrame:
 
 
 def encode_messages(transactions: DataFrame) -> DataFrame:
+    """Each transaction as a message keyed by customer. Decoding it gives back the exact values."""
     return transactions.select(
         "txn_id",
         F.lit(TOPIC).alias("topic"),

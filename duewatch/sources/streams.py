@@ -33,6 +33,7 @@ def read_stream(spark: SparkSession, location: str, table: str, batch_limit: int
 
 
 def kafka_options(location: str, batch_limit: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source for reading a topic from its earliest offset."""
     brokers, _, topic = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not brokers or not topic:
         raise ValueError(f"Expected {KAFKA_SCHEME}<brokers>/<topic>, got {location}")

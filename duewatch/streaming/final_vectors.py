@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.times import WEEK, micros, millis
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.lineage import cached
 from duewatch.operators.unions import union_all
 from duewatch.plans.features import rolling
 from duewatch.plans.features.backfills import WATERMARK_DELAY
@@ -23,6 +22,7 @@ from duewatch.sources.store import Table, Transaction
 from duewatch.streaming.ledger import of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
+DUE_EDGES = Table("due_edges")
 WINDOW_TOTALS = Table("window_totals", key=("customer_id",))
 FINAL_VECTORS = Table(
     "final_vectors", view=lambda sums: sums.select(*rolling.timeline_columns()), time="timestamp_ms", weekly=True
@@ -51,14 +51,14 @@ def due_edges(added: DataFrame, delay: timedelta = WATERMARK_DELAY, window: time
     )
 
 
-def apply_edges(tx: Transaction, edges: DataFrame) -> DataFrame:
+def apply_edges(tx: Transaction, batch: DataFrame) -> DataFrame:
     """Continue each customer's running totals through a batch of due edges, and return the vectors."""
-    with cached(edges, now=True):
-        rows = edges.withColumn("is_new", F.lit(True))
-        if tx.has(WINDOW_TOTALS):
-            rows = union_all(rows, of_customers_in(tx.read(WINDOW_TOTALS), edges))
-        sums = rolling.window_sums(rows).where("is_new").drop("is_new")
-        stored = tx.append(FINAL_VECTORS, rolling.with_sum_types(sums))
+    # The batch is read just once, because reading it runs the stateful operators.
+    rows = tx.replace(DUE_EDGES, batch).withColumn("is_new", F.lit(True))
+    if tx.has(WINDOW_TOTALS):
+        rows = union_all(rows, of_customers_in(tx.read(WINDOW_TOTALS), rows))
+    sums = rolling.window_sums(rows).where("is_new").drop("is_new")
+    stored = tx.append(FINAL_VECTORS, rolling.with_sum_types(sums))
     tx.upsert(WINDOW_TOTALS, latest_per_key(stored, ["customer_id"], ["timestamp_ms", "is_expiry"]))
     return FINAL_VECTORS.view(stored)
 

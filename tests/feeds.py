@@ -20,8 +20,10 @@ class Feed:
     def deliver(self, *parts: pa.Table) -> None:
         for part in parts:
             number = len(list(self.folder.iterdir()))
-            pq.write_table(part, self.folder / f"{number}.parquet")
-            os.utime(self.folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
+            draft = self.folder / f"_{number}.parquet"
+            pq.write_table(part, draft)
+            os.utime(draft, (1e9 + number, 1e9 + number))
+            draft.rename(self.folder / f"{number}.parquet")
 
 
 def cut(data_dir: str, table: str, order: str, count: int) -> list[pa.Table]:

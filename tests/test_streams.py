@@ -1,9 +1,11 @@
 """Streams must end in the batch answer, however their input is cut and wherever they are stopped."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from time import monotonic, sleep
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,6 +22,7 @@ from duewatch.sources.store import Store
 from duewatch.streaming import signups
 from duewatch.streaming.monitoring import SCORE_LOG
 from duewatch.streaming.runner import Run
+from duewatch.streaming.text import WORD_TOTALS
 from tests.feeds import Feed, cut
 from tests.support import arrow_table, assert_same_rows, day, message, query, rows_of, sql_of, txn, write_tables
 
@@ -80,6 +83,28 @@ def test_a_stop_around_the_commit_loses_and_repeats_nothing(spark, awkward_dir,
     assert_same_rows(JOBS[name](spark, awkward_dir, run=feed.run), query(awkward_dir, sql_of(JOBS[name])))
 
 
+def test_a_continuous_run_publishes_each_batch_while_it_keeps_running(spark, feed, tmp_path):
+    store, run = Store(spark, feed.run.store_dir), replace(feed.run, every=timedelta(milliseconds=100))
+
+    def wait_for(totals):
+        deadline = monotonic() + 120
+        while not (store.snapshot().has(WORD_TOTALS) and rows_of(store.read(WORD_TOTALS)) == totals):
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_word_count"], spark, str(tmp_path), run=run)
+        try:
+            feed.deliver(pa.table({"text": ["to be"]}))
+            wait_for([("be", 1), ("to", 1)])
+            feed.deliver(pa.table({"text": ["To do"]}))
+            wait_for([("be", 1), ("do", 1), ("to", 2)])
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert running.result().count() == 3
+
+
 def test_a_store_refuses_a_second_checkpoint(spark, awkward_dir, tmp_path):
     JOBS["stream_word_count"](spark, awkward_dir, run=Run(store_dir=str(tmp_path)))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
