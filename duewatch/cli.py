@@ -53,15 +53,18 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("--data", required=True, help="folder of the input tables, or a JDBC URL")
         command.add_argument("--output", help="new Parquet folder or JDBC URL for the result; by default it is shown")
         for option, (kind, default) in _options(job).items():
             if is_dataclass(kind):
+                group = command.add_argument_group(option, inspect.getdoc(kind))
                 for field, field_kind in get_type_hints(kind).items():
-                    _add_option(command, field, field_kind, getattr(default, field))
+                    _add_option(group.add_argument, field, field_kind, getattr(default, field))
             else:
-                _add_option(command, option, kind, default)
+                _add_option(command.add_argument, option, kind, default)
     return parser
 
 
@@ -99,10 +102,10 @@ def _options(job: Callable) -> dict[str, tuple[Any, Any]]:
     return {name: (kinds[name], default) for name, default in (job.__kwdefaults__ or {}).items()}
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+def _add_option(add_argument: Callable, name: str, kind: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     if kind is bool:
-        command.add_argument(flag, action="store_true", default=None)
+        add_argument(flag, action="store_true", default=None)
         return
     if get_origin(kind) is UnionType:
         kind = next(choice for choice in get_args(kind) if choice is not NoneType)
@@ -110,4 +113,4 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     read, metavar = READERS[get_args(kind)[0] if takes_many else kind]
     shown = " ".join(map(str, default)) if takes_many else getattr(default, "version", default)
     note = None if default is None else f"default: {shown}"
-    command.add_argument(flag, type=read, metavar=metavar, nargs="+" if takes_many else None, help=note)
+    add_argument(flag, type=read, metavar=metavar, nargs="+" if takes_many else None, help=note)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duewatch.functions.evaluation import with_value
 from duewatch.functions.times import epoch_seconds_text
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -31,7 +32,7 @@ def parse_object(text: Column | str, fields: str, verbatim: Sequence[str] = ())
             value = value.withField(name, F.to_json(F.get(pair, 0)[name]))
         return F.when((F.size(pair) == 2) & F.get(pair, 1)[END_MARK], value)
 
-    return _bound(F.from_json(_marked(text), f"array<struct<{schema}>>", STRICT), unmarked)
+    return with_value(F.from_json(_marked(text), f"array<struct<{schema}>>", STRICT), unmarked)
 
 
 def parse_value(text: Column | str, data_type: str) -> Column:
@@ -40,7 +41,7 @@ def parse_value(text: Column | str, data_type: str) -> Column:
     def unmarked(pair: Column) -> Column:
         return F.when((F.size(pair) == 2) & (F.to_json(F.get(pair, 1)) == END_MARK_TEXT), F.get(pair, 0))
 
-    return _bound(F.try_parse_json(_marked(text)).try_cast("array<variant>"), unmarked).try_cast(data_type)
+    return with_value(F.try_parse_json(_marked(text)).try_cast("array<variant>"), unmarked).try_cast(data_type)
 
 
 def unquoted(json: Column) -> Column:
@@ -48,15 +49,6 @@ def unquoted(json: Column) -> Column:
     return F.btrim(json, F.lit('"'))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly value through a one-row generator.
-
-    The optimizer would otherwise copy the expression into every filter on its result and parse each
-    text several times.
-    """
-    return F.explode(F.array(value))
-
-
 def json_number(value: Column, number_type: str) -> Column:
     """The number in a variant, or null if it holds anything else, numeric text included."""
     return F.to_json(value).try_cast(number_type)
@@ -71,8 +63,3 @@ def wire_object(columns: Sequence[str], time_column: str) -> Column:
 
 def _marked(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{END_MARK_TEXT}]"))
-
-
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Apply `use` to a value that is computed a single time, however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duewatch.functions.evaluation import evaluated_once
 from duewatch.operators.sizing import is_small
 
 SLICE_ROWS_SETTING = "spark.duewatch.sliceRows"
@@ -50,10 +51,11 @@ class Cuts:
         cuts, below = F.col("_cuts"), F.col("_cuts_below")
         found = rows.join(F.broadcast(self.table), key_hash(self.keys) == F.col(KEY_HASH), "left")
         found = found.withColumn("_cuts_below", F.lit(0))
+        # A binary search. Each step uses the last one three times, so the optimizer must not merge them.
         for bit in reversed(range(self.most_per_key.bit_length())):
             further = below + (1 << bit)
             passed = F.get(cuts, further - 1) < self.position
-            found = found.withColumn("_cuts_below", F.when(passed, further).otherwise(below))
+            found = found.withColumn("_cuts_below", evaluated_once(F.when(passed, further).otherwise(below)))
         on_cut = F.when(F.get(cuts, below) == self.position, 1).otherwise(0)
         return found.select(*columns, (below * 2 + on_cut).alias(SLICE))
 

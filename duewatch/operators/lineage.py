@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from duewatch.operators.sizing import is_small
-from duewatch.session import scratch_dir
+from duewatch.session import scratch_dir, settings
+
+MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,12 +30,14 @@ def written_if_large(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, now: bool = False, keep_partitions: bool = False) -> Iterator[DataFrame]:
     """Keep rows cached inside the block. They keep their lineage, so lost blocks are recomputed.
 
-    With `now` they are computed at once, so that joins are planned with their true size.
+    With `now` they are computed at once, so that joins are planned with their true size. Small partitions are
+    merged, or a few rows would cost a task per shuffle partition at every use; `keep_partitions` prevents that.
     """
-    rows.persist()
+    with settings(rows.sparkSession, {MERGE_CACHED_PARTITIONS: str(not keep_partitions).lower()}):
+        rows.persist()
     try:
         if now:
             rows.write.format("noop").mode("append").save()

@@ -32,3 +32,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or not MEBIBYTE < source_bytes(rows) < ROW_GROUP_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def grouped_for_writing(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange rows so that a quiet partition gets one file and a busy one is split over many tasks.
+
+    Rebalancing would leave a small input to one task, which then creates every folder in turn.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
+    return rows.hint("rebalance", partition)

@@ -12,6 +12,7 @@ from duewatch.functions.behaviour import is_failed_autodebit, is_paid_autodebit,
 from duewatch.functions.numbers import at_least_zero
 from duewatch.functions.times import first_of_month, micros, shifted, utc_date
 from duewatch.operators.joins import asof_join
+from duewatch.operators.lineage import written_if_large
 from duewatch.operators.scan import latest, scan, total
 from duewatch.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def autodebit_recoveries(transactions: DataFrame, period: timedelta = RECOVERY_P
     time, those beyond the period.
     """
     scanned = scan(
-        _mandate_edges(transactions, period),
+        written_if_large(_mandate_edges(transactions, period), "mandates"),
         ["customer_id", "merchant_id"],
         ["countdown"],
         {"failures_ahead": total(F.col("failures_ahead")), "failures_beyond": total(F.col("failures_beyond"))},
@@ -108,7 +109,7 @@ def with_missed_payment(
     """Add `missed_payment`: whether the row's customer missed one in (time, time + period]."""
     joined = asof_join(
         rows,
-        missed_payments(transactions),
+        written_if_large(missed_payments(transactions), "missed-payments"),
         ["customer_id"],
         probe_time=shifted(time, period),
         history_time=F.col("txn_timestamp"),

@@ -64,7 +64,7 @@ def propagate_risk(enriched: DataFrame, iterations: int = ITERATIONS) -> DataFra
 
 def _broadcast_step(links: DataFrame, caches: ExitStack) -> CustomerStep:
     """For few merchants. A customer has at most one link to each, so no customer is too large for a window."""
-    by_customer = _placed(links, ["customer_id"], caches)
+    by_customer = caches.enter_context(cached(_placed(links, "customer_id")))
     mean = F.avg("risk").over(Window.partitionBy("customer_id"))
     return lambda merchants: by_customer.join(F.broadcast(merchants), "merchant_id").withColumn("risk", mean)
 
@@ -83,14 +83,14 @@ def _node_join(links: DataFrame, key: str, caches: ExitStack) -> Callable[[DataF
     """A function that joins nodes to their links. The links of a hub are spread over lanes."""
     lanes = find_lanes(links, [key])
     if lanes is None:
-        placed = _placed(links, [key], caches)
+        placed = caches.enter_context(cached(_placed(links, key), keep_partitions=True))
         return lambda nodes: placed.join(nodes, key)
-    placed = _placed(in_one_lane(links, [key], lanes), [key, LANE], caches)
+    placed = caches.enter_context(cached(_placed(in_one_lane(links, [key], lanes), key, LANE), keep_partitions=True))
     return lambda nodes: placed.join(in_every_lane(nodes, [key], lanes), [key, LANE])
 
 
-def _placed(links: DataFrame, keys: list[str], caches: ExitStack) -> DataFrame:
-    return caches.enter_context(cached(links.repartition(*keys).sortWithinPartitions(*keys)))
+def _placed(links: DataFrame, *keys: str) -> DataFrame:
+    return links.repartition(*keys).sortWithinPartitions(*keys)
 
 
 def merchant_risk_propagation(spark: SparkSession, data_dir: str, *, iterations: int = ITERATIONS) -> DataFrame:

@@ -32,21 +32,23 @@ DIGITS = 7
 class Input:
     """A number that a model derives from one column.
 
-    log: take the signed logarithm, with null as 0, so that a very busy customer doesn't dominate the fit.
+    log: take the signed logarithm, so that a very busy customer doesn't dominate the fit.
     level: give 1 where the column equals this text, else 0.
     times: multiply by this other column.
+    null_is_zero: read null as 0. Otherwise a null counts as an average value.
     """
 
     column: str
     log: bool = False
     level: str | None = None
     times: str | None = None
+    null_is_zero: bool = False
 
     def value(self) -> Column:
-        source = F.col(self.column)
+        source = or_zero(self.column) if self.null_is_zero else F.col(self.column)
         value = (source if self.level is None else source.eqNullSafe(self.level)).cast("double")
         if self.log:
-            value = or_zero(F.signum(value) * F.log1p(F.abs(value)))
+            value = F.signum(value) * F.log1p(F.abs(value))
         return value * F.col(self.times).cast("double") if self.times else value
 
 
@@ -93,8 +95,8 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(self.contributions().values(), F.lit(self.intercept))))
 
 
-def log_inputs(*columns: str) -> list[Input]:
-    return [Input(column, log=True) for column in columns]
+def log_inputs(*columns: str, null_is_zero: bool = False) -> list[Input]:
+    return [Input(column, log=True, null_is_zero=null_is_zero) for column in columns]
 
 
 def level_inputs(examples: DataFrame, column: str) -> list[Input]:

@@ -106,7 +106,8 @@ def fit_vector_model(history: DataFrame, transactions: DataFrame, before: dateti
     usable = TRANSACTION_VIEW.has_values() & (F.col("feature_timestamp") < instant(before))
     vectors = history.where(usable).select(*HISTORY_KEY, *TRANSACTION_VIEW.features)
     examples = with_missed_payment(vectors, "feature_timestamp", transactions)
-    return fit_logistic("rolling-vector", examples, log_inputs(*TRANSACTION_VIEW.features), "missed_payment")
+    inputs = log_inputs(*TRANSACTION_VIEW.features, null_is_zero=True)
+    return fit_logistic("rolling-vector", examples, inputs, "missed_payment")
 
 
 def explained_scores(features: DataFrame, model: LogisticModel, as_of: datetime) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.behaviour import is_failed_autodebit
-from duewatch.functions.json_text import evaluated_once, json_number, parse_value
+from duewatch.functions.evaluation import evaluated_once
+from duewatch.functions.json_text import json_number, parse_value
 from duewatch.functions.numbers import or_zero
 from duewatch.functions.scoring import CRITICAL_FROM
 from duewatch.functions.text import or_unknown

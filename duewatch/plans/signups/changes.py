@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from duewatch.functions.json_text import evaluated_once, parse_object
+from duewatch.functions.evaluation import evaluated_once
+from duewatch.functions.json_text import parse_object
 from duewatch.functions.times import from_epoch_seconds, parse_zoned_iso
 from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.sources.store import Table

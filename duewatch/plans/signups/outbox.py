@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.json_text import evaluated_once, parse_object
+from duewatch.functions.evaluation import evaluated_once
+from duewatch.functions.json_text import parse_object
 from duewatch.functions.text import stable_id
 from duewatch.functions.times import utc_text
 from duewatch.operators.lineage import cached

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.json_text import evaluated_once, parse_object, unquoted, wire_object
+from duewatch.functions.evaluation import evaluated_once
+from duewatch.functions.json_text import parse_object, unquoted, wire_object
 from duewatch.functions.numbers import MONEY, parse_decimal
 from duewatch.functions.times import from_epoch_seconds, parse_zoned_iso
 from duewatch.operators.sizing import use_all_cores

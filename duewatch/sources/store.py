@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructType
 
 from duewatch.functions.times import utc_date, week_start
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.sizing import is_small
+from duewatch.operators.sizing import grouped_for_writing, is_small
 from duewatch.operators.unions import union_all
 from duewatch.session import scratch_dir
 from duewatch.sources.folders import Folder
@@ -170,8 +170,7 @@ class Transaction(Snapshot):
         if not table.time:
             rows.write.parquet(folder.path)
             return {"folder": name}
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        dated = rows.withColumn(PARTITION, table.partition_column(rows)).hint("rebalance", PARTITION)
+        dated = grouped_for_writing(rows.withColumn(PARTITION, table.partition_column(rows)), PARTITION)
         dated.write.partitionBy(PARTITION).parquet(folder.path)
         return {"folder": name, "days": [entry.partition("=")[2] for entry in folder.names(f"{PARTITION}=*")]}
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch.functions.times import millis
+from duewatch.session import is_local, settings
 from duewatch.sources.store import Store, Table, Transaction
 from duewatch.sources.streams import read_stream
 from duewatch.sources.tables import empty_table, read_table, table_location
@@ -19,6 +20,8 @@ from duewatch.sources.tables import empty_table, read_table, table_location
 log = logging.getLogger(__name__)
 
 ECHOED_ROWS = 100
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LOCAL_PARTITIONS_PER_CORE = 4
 
 # Writes what a micro-batch changes and returns the main rows that it wrote.
 BatchStep = Callable[[Transaction, DataFrame], DataFrame]
@@ -85,12 +88,20 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         checkpoint = self.run.checkpoint_dir or f"{self.store.path}/_checkpoints/{self.name}"
-        query = writer.option("checkpointLocation", checkpoint).start()
+        with settings(self.spark, {SHUFFLE_PARTITIONS: str(self._partitions())}):
+            query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _partitions(self) -> int:
+        """Spark's state costs a file per partition and batch, so a single machine gets only a few per core."""
+        partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        if is_local(self.spark):
+            return min(partitions, LOCAL_PARTITIONS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        return partitions
+
     def _commit_batch(self, apply: BatchStep, batch: DataFrame, number: int) -> None:
         """Commit a batch's writes together with its number.
 

@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 
 from duewatch.operators.hot_keys import SLICE_ROWS_SETTING
 from duewatch.operators.sizing import SMALL_BYTES_SETTING
-from duewatch.session import build_session
+from duewatch.session import build_session, settings
 from tests.awkward_bank import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -10,12 +10,13 @@ from duewatch.catalog import JOBS
 from duewatch.functions.scoring import LinearRule
 from duewatch.plans.feature_store.materialization import KEY_VALUE_RECORDS
 from duewatch.plans.models.registry import save_scorer
+from duewatch.session import settings
 from duewatch.sources.sinks import kafka_records, send_key_values
 from duewatch.sources.store import Store
 from duewatch.sources.streams import from_kafka, kafka_options
 from duewatch.sources.tables import from_rows, jdbc_options
 from duewatch.streaming.signups import MINUTE_COUNTS
-from tests.support import day, rows_of, settings
+from tests.support import day, rows_of
 
 
 def test_a_batch_job_from_the_command_line(spark, awkward_dir, tmp_path):

@@ -13,8 +13,9 @@ from duewatch.operators.hot_keys import SLICE, SLICE_ROWS_SETTING, find_cuts, fi
 from duewatch.operators.joins import LANE, asof_join, in_one_lane, spread_join
 from duewatch.operators.ranks import value_at_rank, with_ranks
 from duewatch.operators.scan import following, highest, latest, previous, scan, total
+from duewatch.session import settings
 from duewatch.sources.tables import from_rows
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -68,6 +69,14 @@ def test_a_hot_key_is_cut_evenly_into_a_bounded_number_of_slices(spark, monkeypa
     assert cuts.assign(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < largest_slice
 
 
+def test_scan_with_over_ten_thousand_slices_of_one_key(spark):
+    rows = spark.range(0, 300_000, numPartitions=4).selectExpr("id % 10 = 0 AS key", "id")
+    assert find_cuts(rows, ["key"], F.col("id")).most_per_key > 10_000
+    scanned = scan(rows, ["key"], ["id"], {"rank": total(F.lit(1))}, {"before": previous("rank")})
+    expected = F.expr("if(key, id div 10, id - id div 10 - 1)")
+    assert scanned.where(F.coalesce("before.rank", F.lit(0)) == expected).count() == 300_000
+
+
 def test_exact_copies_are_spread_over_tasks(spark):
     copies = spark.range(0, 8000, numPartitions=16).selectExpr("'hot' AS key", "5 AS at", "least(id + 1, 1) AS one")
     with settings(spark, {SLICE_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -8,7 +8,7 @@ from duewatch.catalog import JOBS
 from duewatch.operators.sizing import SMALL_BYTES_SETTING
 from duewatch.plans.features import rolling
 from duewatch.plans.transactions.enrichment import read_enriched
-from tests.support import settings
+from duewatch.session import settings
 
 
 @pytest.fixture
