@@ -32,6 +32,10 @@ class FeatureView:
     def features(self) -> tuple[str, ...]:
         return tuple(name for name, _ in self.fields)
 
+    @property
+    def history_schema(self) -> str:
+        return ", ".join(["customer_id string", "feature_timestamp timestamp", *map(" ".join, self.fields)])
+
     @property
     def history_table(self) -> Table:
         return Table(f"{self.name}_history", key=HISTORY_KEY, time="feature_timestamp", weekly=True)

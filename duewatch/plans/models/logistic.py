@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duewatch.functions.numbers import or_zero
@@ -21,9 +21,11 @@ from duewatch.operators.lineage import cached
 
 # The ridge penalty on standardized inputs. It steadies small samples and vanishes on large ones.
 RIDGE = 10.0
-MAX_LEVELS = 16
 LEAST_SPREAD = 1e-9
 
+# A rarer value of a text column has too few examples for a weight of its own.
+LEAST_LEVEL_SHARE = 0.02
+
 # Sums over partitions differ in their last digits between runs; rounding makes reruns give the same model.
 DIGITS = 7
 
@@ -100,9 +102,14 @@ def log_inputs(*columns: str, null_is_zero: bool = False) -> list[Input]:
 
 
 def level_inputs(examples: DataFrame, column: str) -> list[Input]:
-    """An indicator for each of the column's most frequent values. Rarer and unseen ones share the baseline."""
-    frequent = examples.dropna(subset=column).groupBy(column).count().orderBy(F.desc("count"), column).take(MAX_LEVELS)
-    return [Input(column, level=row[column]) for row in frequent]
+    """An indicator for each of the column's common values. Rare and unseen ones share the baseline."""
+    return [Input(column, level=row[column]) for row in common_values(examples, [column], LEAST_LEVEL_SHARE)]
+
+
+def common_values(rows: DataFrame, columns: Sequence[str], least_share: float) -> list[Row]:
+    """The non-null values that hold at least that share of the rows, with their `count`. At most 1 / share can."""
+    counts = rows.dropna(subset=list(columns)).groupBy(*columns).count()
+    return sorted(counts.where(F.col("count") >= counts.agg(F.sum("count")).scalar() * least_share).collect())
 
 
 def fit_logistic(name: str, examples: DataFrame, inputs: Sequence[Input], label: str) -> LogisticModel:

@@ -188,10 +188,12 @@ def model_top_factors(
 ) -> DataFrame:
     """Explain each customer's learned risk score by its three largest feature contributions.
 
-    The model reads only stored features and is saved as `stored-features`, so the scoring jobs can use it too.
+    Like the rule, the model reads only stored features and takes a missing one as 0. It is saved as
+    `stored-features`, so the scoring jobs can use it in the rule's place.
     """
     examples = read_examples(spark, data_dir, RISK_MODEL_SERVICE, training_weeks(as_of))
-    model = fit_logistic("stored-features", examples, log_inputs(*RISK_MODEL_SERVICE.features), "missed_payment")
+    inputs = log_inputs(*RISK_MODEL_SERVICE.features, null_is_zero=True)
+    model = fit_logistic("stored-features", examples, inputs, "missed_payment")
     save_scorer(Store(spark, store_dir), model.name, model)
     return explained_scores(feature_service_vectors(spark, data_dir, as_of=as_of), model, as_of)
 

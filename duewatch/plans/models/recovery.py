@@ -16,7 +16,7 @@ from duewatch.operators.joins import spread_join
 from duewatch.operators.lineage import cached
 from duewatch.plans.feature_store.retrieval import features_at_instant, features_at_times
 from duewatch.plans.feature_store.views import FeatureService
-from duewatch.plans.models.logistic import Input, LogisticModel, fit_logistic, level_inputs, log_inputs
+from duewatch.plans.models.logistic import Input, LogisticModel, common_values, fit_logistic, level_inputs, log_inputs
 from duewatch.plans.models.missed_payments import bureau_score
 from duewatch.plans.models.registry import save_scorer
 from duewatch.plans.outreach.planning import at_risk
@@ -27,9 +27,8 @@ ACTION = ("intervention_type", "channel")
 CASE_INPUTS = (Input("excess_risk"), Input("bureau_score"), Input("on_preferred_channel"))
 STRESS_SIGNS = FeatureService(("weighted_lending_risk_7d", "failed_autodebits_count_7d", "salary_delay_days"))
 
-# Only the most used actions are candidates, and of those only the ones with a fair share of past cases.
-MAX_ACTIONS = 50
-MIN_ACTION_SHARE = 0.01
+# An action that was hardly ever tried has no record on which to recommend it.
+LEAST_ACTION_SHARE = 0.01
 
 
 def describe_cases(interventions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -78,12 +77,9 @@ def best_actions(candidates: DataFrame, past_cases: DataFrame, model: LogisticMo
 
 
 def _action_menu(past_cases: DataFrame) -> Column:
-    """The well-tried actions, at most `MAX_ACTIONS`, as an array literal."""
-    counts = past_cases.dropna(subset=list(ACTION)).groupBy(*ACTION).count()
-    most_used = counts.orderBy(F.desc("count"), *ACTION).take(MAX_ACTIONS)
-    enough = MIN_ACTION_SHARE * sum(row["count"] for row in most_used)
-    actions = F.array(*[F.struct(*map(F.lit, row)) for row in most_used if row["count"] >= enough])
-    return actions.cast("array<struct<intervention_type string, channel string, past_cases bigint>>")
+    """The well-tried actions as an array literal."""
+    actions = [F.struct(*map(F.lit, row)) for row in common_values(past_cases, ACTION, LEAST_ACTION_SHARE)]
+    return F.array(*actions).cast("array<struct<intervention_type string, channel string, past_cases bigint>>")
 
 
 def _traits(customers: DataFrame) -> DataFrame:

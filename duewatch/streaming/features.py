@@ -14,11 +14,13 @@ from duewatch.operators.lineage import cached
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.savings import change_per_customer, owned_savings_reports, reports_that_matter
 from duewatch.plans.feature_store.materialization import key_value_records
+from duewatch.plans.feature_store.views import HISTORY_KEY, TRANSACTION_VIEW
 from duewatch.plans.features import rolling
 from duewatch.plans.transactions import messages
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.sources.sinks import key_value_server, send_key_values
 from duewatch.sources.store import Table, Transaction
+from duewatch.sources.tables import conform
 from duewatch.streaming.ledger import INSTANT, WINDOW_MS, Ledger, of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
@@ -93,6 +95,16 @@ def update_vector_history(ledger: Ledger, added: DataFrame) -> DataFrame:
         return ledger.tx.upsert(VECTOR_HISTORY, vectors)
 
 
+def as_offline_history(vectors: DataFrame) -> DataFrame:
+    """Arrivals and expiries as rows of the rolling view, ready for point-in-time lookups.
+
+    A transaction still counts in the millisecond of its expiry, so an expiry holds from the next one on.
+    """
+    valid_from = F.timestamp_millis(F.col("timestamp_ms") + (F.col("kind") == rolling.EXPIRY).cast("long"))
+    rows = latest_per_key(vectors.withColumn("feature_timestamp", valid_from), HISTORY_KEY, ["timestamp_ms"])
+    return conform(rows, TRANSACTION_VIEW.history_schema)
+
+
 def update_savings(tx: Transaction, updates: DataFrame) -> DataFrame:
     """Recompute the feature of the customers who have a report in the batch."""
     reported = tx.append(SAVINGS_REPORTS, owned_savings_reports(updates))

@@ -105,8 +105,7 @@ class RiskMonitor:
 
 def _publish(tx: Transaction, view: FeatureView, rows: DataFrame, now: datetime) -> DataFrame:
     """Add rows to a view's history and online table, and return their customers."""
-    schema = ", ".join(["customer_id string, feature_timestamp timestamp", *map(" ".join, view.fields)])
-    stored = tx.upsert(view.history_table, conform(rows, schema))
+    stored = tx.upsert(view.history_table, conform(rows, view.history_schema))
     return tx.upsert(view.online_table, online_rows(view, stored, now)).select("customer_id")
 
 

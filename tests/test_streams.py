@@ -1,4 +1,7 @@
-"""Streams must end in the batch answer, however their input is cut and wherever they are stopped."""
+"""Streams must end in the batch answer, however their input is cut and wherever they are stopped.
+
+All messages here are made up, and some are deliberately corrupt.
+"""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -14,12 +17,15 @@ from pyspark.errors import StreamingQueryException
 
 from duewatch.catalog import JOBS
 from duewatch.functions.times import millis
-from duewatch.plans.feature_store.views import NIGHTLY_VIEW
+from duewatch.plans.feature_store.retrieval import features_at_times
+from duewatch.plans.feature_store.views import NIGHTLY_VIEW, FeatureService
 from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS
 from duewatch.plans.transactions.messages import QUARANTINE
 from duewatch.sources import store as store_module
 from duewatch.sources.store import Store
+from duewatch.sources.tables import read_table
 from duewatch.streaming import signups
+from duewatch.streaming.features import as_offline_history
 from duewatch.streaming.monitoring import SCORE_LOG
 from duewatch.streaming.runner import Run
 from duewatch.streaming.text import WORD_TOTALS
@@ -132,6 +138,16 @@ def test_latest_vector_keeps_the_window_edge_until_the_watermark_passes(spark, f
     assert "total_txn_count_7d" in capsys.readouterr().out
 
 
+def test_point_in_time_lookups_in_the_streamed_history_equal_recomputed_windows(spark, feed, tmp_path):
+    feed.deliver(payments((1, day(0)), (2, day(3)), (3, day(10, milliseconds=1)), (4, day(20))))
+    times = [day(7), day(7, milliseconds=1), day(10), day(10, milliseconds=1), day(18)]
+    data_dir = write_tables(tmp_path / "data", bank_transactions=[txn("probe", time) for time in times])
+    history = as_offline_history(JOBS["stream_feature_history"](spark, data_dir, run=feed.run))
+    probes = read_table(spark, data_dir, "bank_transactions")
+    found = features_at_times(probes, "txn_timestamp", history, FeatureService(("avg_txn_amount_7d",)))
+    assert rows_of(found, "txn_timestamp", "avg_txn_amount_7d") == list(zip(times, [1.5, 2, 2, 3, 0], strict=True))
+
+
 def test_final_vectors_allow_disorder_and_drop_rows_behind_the_watermark(spark, feed, tmp_path):
     data_dir, job = write_tables(tmp_path / "data"), JOBS["stream_final_vectors"]
     feed.deliver(payments((1, day(0)), (2, day(1, seconds=30))))
