@@ -33,11 +33,10 @@ def online_features(keys: DataFrame, store: Snapshot, service: FeatureService) -
     """
     rows = keys
     for view in service.views:
+        table = view.online_table
+        stored = store.lookup(table, keys.select("customer_id")) if is_small(keys) else store.read(table)
         packed = F.struct("feature_timestamp", *service.features_of(view)).alias(view.name)
-        stored = store.read(view.online_table).select("customer_id", packed)
-        if is_small(keys):
-            stored = stored.join(F.broadcast(keys.select("customer_id")), "customer_id", "left_semi")
-        rows = rows.join(stored, "customer_id", "left")
+        rows = rows.join(stored.select("customer_id", packed), "customer_id", "left")
     return rows.select(*keys.columns, *service.unpacked())
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from duewatch.functions.times import utc_date, week_start
+from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.sizing import grouped_for_writing, is_small
 from duewatch.operators.unions import union_all
@@ -33,6 +34,10 @@ MAX_SEGMENTS = 12
 PARTITION = "date"
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Table:
     """How one result table is laid out.
@@ -50,7 +55,7 @@ class Table:
     key: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
     resolve: Callable[[DataFrame], DataFrame] | None = None
-    view: Callable[[DataFrame], DataFrame] | None = None
+    view: Callable[[DataFrame], DataFrame] = _as_stored
     time: str | None = None
     weekly: bool = False
 
@@ -85,29 +90,48 @@ class Snapshot:
 
     def read(self, table: Table, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """Read a table. For a partitioned one, only the partitions that touch the given days are opened."""
-        if not self.has(table):
-            raise LookupError(f"The store at {self.path} has no table {table.name}")
-        rows = self._combine(table, self._segments(table), first_day, last_day)
-        return table.view(rows) if table.view else rows
+        return table.view(self._combine(table, self._segments(table), first_day, last_day))
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table that match a row of `wanted` on its columns, which are part of the key.
+
+        Segments are filtered before competing rows are settled, so only the wanted rows are regrouped.
+        """
+        segments = [self._scan(table, paths) for paths in self._folders(table, self._segments(table)) or [[]]]
+        found = spread_join(union_all(*_ranked(segments)), wanted.distinct(), wanted.columns, "left_semi")
+        return table.view(_settle(table, found).select(*segments[0].columns))
 
     def _segments(self, table: Table) -> list[dict[str, Any]]:
         return self.manifest["tables"].get(table.name, {}).get("segments", [])
 
-    def _combine(self, table: Table, segments: list[dict], first_day: date, last_day: date) -> DataFrame:
-        schema = StructType.fromJson(self.manifest["tables"][table.name]["schema"])
-        groups = [paths for segment in segments if (paths := self._paths(table, segment, first_day, last_day))]
-        if not groups:
-            return empty_table(self.spark, schema)
-        if not table.key or len(groups) == 1:
-            return self.spark.read.schema(schema).parquet(*[path for paths in groups for path in paths])
-        return _merge_segments(table, [self.spark.read.schema(schema).parquet(*paths) for paths in groups])
-
-    def _paths(self, table: Table, segment: dict, first_day: date, last_day: date) -> list[str]:
-        folder = f"{self.path}/{segment['folder']}"
+    def _schema(self, table: Table) -> StructType:
+        if not self.has(table):
+            raise LookupError(f"The store at {self.path} has no table {table.name}")
+        return StructType.fromJson(self.manifest["tables"][table.name]["schema"])
+
+    def _folders(
+        self, table: Table, segments: list[dict], first_day: date = date.min, last_day: date = date.max
+    ) -> list[list[str]]:
+        """The folders to read, for each segment that has any."""
         if not table.time:
-            return [folder]
+            return [[f"{self.path}/{segment['folder']}"] for segment in segments]
         first, last = table.partition_of(first_day), table.partition_of(last_day)
-        return [f"{folder}/{PARTITION}={day}" for day in segment["days"] if first <= day <= last]
+        return [
+            [f"{self.path}/{segment['folder']}/{PARTITION}={day}" for day in segment["days"]]
+            for segment in _with_days(segments, lambda day: first <= day <= last)
+        ]
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        schema = self._schema(table)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _combine(
+        self, table: Table, segments: list[dict], first_day: date = date.min, last_day: date = date.max
+    ) -> DataFrame:
+        folders = self._folders(table, segments, first_day, last_day)
+        if not table.key or len(folders) < 2:
+            return self._scan(table, [path for paths in folders for path in paths])
+        return _merge_segments(table, [self._scan(table, paths) for paths in folders])
 
 
 class Transaction(Snapshot):
@@ -140,21 +164,17 @@ class Transaction(Snapshot):
         if not table.time or table.weekly:
             raise ValueError(f"Table {table.name} isn't partitioned by day")
         first, last = table.partition_of(first_day), table.partition_of(last_day)
-        return self._add(table, rows, kept=self._keep_days(table, lambda day: not first <= day <= last))
+        return self._add(table, rows, kept=_with_days(self._segments(table), lambda day: not first <= day <= last))
 
     def forget_before(self, table: Table, first_day: date) -> None:
         """Take the partitions that end before `first_day` out of the table."""
         first = table.partition_of(first_day)
-        self.manifest["tables"][table.name]["segments"] = self._keep_days(table, lambda day: day >= first)
-
-    def _keep_days(self, table: Table, keep: Callable[[str], bool]) -> list[dict]:
-        trimmed = [{**segment, "days": list(filter(keep, segment["days"]))} for segment in self._segments(table)]
-        return [segment for segment in trimmed if segment["days"]]
+        self.manifest["tables"][table.name]["segments"] = _with_days(self._segments(table), lambda day: day >= first)
 
     def _add(self, table: Table, rows: DataFrame, kept: list[dict]) -> DataFrame:
         schema = rows.schema.toNullable()
         if kept:
-            stored = StructType.fromJson(self.manifest["tables"][table.name]["schema"])
+            stored = self._schema(table)
             if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in schema}:
                 raise ValueError(f"Table {table.name} holds {stored.simpleString()}, not {schema.simpleString()}")
             schema = stored
@@ -162,7 +182,7 @@ class Transaction(Snapshot):
         self.manifest["tables"][table.name] = {"schema": schema.jsonValue(), "segments": [*kept, segment]}
         if len(kept) >= MAX_SEGMENTS:
             self._compact(table)
-        return self._combine(table, [segment], date.min, date.max)
+        return self._combine(table, [segment])
 
     def _write_segment(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         name = f"{table.name}/{uuid.uuid4().hex}"
@@ -183,7 +203,7 @@ class Transaction(Snapshot):
         sizes = [segment["bytes"] for segment in segments]
         outweighed = [index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])]
         start = min([*outweighed, len(segments) - 2])
-        rows = self._combine(table, segments[start:], date.min, date.max)
+        rows = self._combine(table, segments[start:])
         if table.resolve and not table.key:
             rows = table.resolve(rows)
         segments[start:] = [self._write_segment(table, rows)]
@@ -257,15 +277,25 @@ def _manifest_name(version: int) -> str:
 def _merge_segments(table: Table, segments: list[DataFrame]) -> DataFrame:
     """Settle competing rows. Rows of a large oldest segment are only regrouped if a newer one has their key."""
     key, columns = list(table.key), segments[0].columns
-    oldest, *newer = [rows.withColumn("_segment", F.lit(rank)) for rank, rows in enumerate(segments)]
-
-    def settle(rows: DataFrame) -> DataFrame:
-        if table.resolve:
-            return table.resolve(rows.drop("_segment")).select(*columns)
-        return latest_per_key(rows, key, [*map(F.expr, table.newest_by), "_segment"]).select(*columns)
-
+    oldest, *newer = _ranked(segments)
     if is_small(oldest):
-        return settle(union_all(oldest, *newer))
+        return _settle(table, union_all(oldest, *newer)).select(*columns)
     changed_keys = union_all(*newer).select(*key)
-    untouched = oldest.join(changed_keys, key, "left_anti").select(*columns)
-    return union_all(untouched, settle(union_all(oldest.join(changed_keys, key, "left_semi"), *newer)))
+    contested = union_all(oldest.join(changed_keys, key, "left_semi"), *newer)
+    return union_all(oldest.join(changed_keys, key, "left_anti"), _settle(table, contested)).select(*columns)
+
+
+def _ranked(segments: list[DataFrame]) -> list[DataFrame]:
+    return [rows.withColumn("_segment", F.lit(rank)) for rank, rows in enumerate(segments)]
+
+
+def _settle(table: Table, rows: DataFrame) -> DataFrame:
+    if table.resolve:
+        return table.resolve(rows.drop("_segment"))
+    return latest_per_key(rows, table.key, [*map(F.expr, table.newest_by), "_segment"])
+
+
+def _with_days(segments: list[dict], keep: Callable[[str], bool]) -> list[dict]:
+    """The segments with just the days to keep, without those that have none left."""
+    trimmed = [{**segment, "days": list(filter(keep, segment["days"]))} for segment in segments]
+    return [segment for segment in trimmed if segment["days"]]

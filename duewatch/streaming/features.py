@@ -79,7 +79,7 @@ def _update_totals(ledger: Ledger, added: DataFrame) -> DataFrame:
         added.where(~is_live).select("customer_id", (time + WINDOW_MS).alias("due_ms")),
     )
     if tx.has(LIVE_TOTALS):
-        moves = union_all(moves, of_customers_in(tx.read(LIVE_TOTALS), moves))
+        moves = union_all(moves, tx.lookup(LIVE_TOTALS, moves.select("customer_id")))
     return tx.upsert(LIVE_TOTALS, moves.groupBy("customer_id").agg(F.max("due_ms").alias("due_ms"), *rolling.summed()))
 
 

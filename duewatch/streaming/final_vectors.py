@@ -19,7 +19,6 @@ from duewatch.plans.features.backfills import WATERMARK_DELAY
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.plans.transactions.messages import FEATURE_FIELDS, accepted, screen_messages
 from duewatch.sources.store import Table, Transaction
-from duewatch.streaming.ledger import of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
 DUE_EDGES = Table("due_edges")
@@ -56,7 +55,7 @@ def apply_edges(tx: Transaction, batch: DataFrame) -> DataFrame:
     # The batch is read just once, because reading it runs the stateful operators.
     rows = tx.replace(DUE_EDGES, batch).withColumn("is_new", F.lit(True))
     if tx.has(WINDOW_TOTALS):
-        rows = union_all(rows, of_customers_in(tx.read(WINDOW_TOTALS), rows))
+        rows = union_all(rows, tx.lookup(WINDOW_TOTALS, rows.select("customer_id")))
     sums = rolling.window_sums(rows).where("is_new").drop("is_new")
     stored = tx.append(FINAL_VECTORS, rolling.with_sum_types(sums))
     tx.upsert(WINDOW_TOTALS, latest_per_key(stored, ["customer_id"], ["timestamp_ms", "is_expiry"]))

@@ -24,7 +24,6 @@ from duewatch.plans.scoring.scores import score_log_rows, service_for
 from duewatch.plans.scoring.tiers import tiered
 from duewatch.sources.store import Snapshot, Table, Transaction
 from duewatch.sources.tables import conform, empty_table
-from duewatch.streaming import ledger
 from duewatch.streaming.features import LIVE_LEDGER, batch_contributions, update_latest_vectors
 from duewatch.streaming.ledger import Ledger, of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
@@ -89,7 +88,7 @@ class RiskMonitor:
     def _rescore(self, tx: Transaction, customers: DataFrame, now: datetime) -> DataFrame:
         """Log a score from the online tables for each customer, with the tier and last contact before it."""
         features = online_features(customers.withColumn("score_timestamp", instant(now)), tx, service_for(self.scorer))
-        before = of_customers_in(tx.read(STANDINGS), customers).withColumnRenamed("risk_tier", "previous_tier")
+        before = tx.lookup(STANDINGS, customers).withColumnRenamed("risk_tier", "previous_tier")
         scores = score_log_rows(features, self.scorer).join(before, "customer_id", "left")
         return tx.upsert(SCORE_LOG, scores.fillna({"previous_tier": STABLE}))
 

@@ -25,7 +25,6 @@ from duewatch.plans.scoring.tiers import with_previous_tier
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.plans.transactions.messages import FEATURE_FIELDS, TYPED_FIELDS
 from duewatch.sources.store import Table, Transaction
-from duewatch.streaming import ledger
 from duewatch.streaming.ledger import INSTANT, Ledger, of_customers_in
 from duewatch.streaming.runner import Run, StreamJob
 
@@ -59,7 +58,7 @@ def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, sc
     else:
         stored = tx.read(TIER_CHANGES, from_millis(ledger.clock.earliest).date())
         outdated = spread_join(stored, touched, ["customer_id"]).where("timestamp_ms >= start_ms").drop("start_ms")
-        starts = _with_opening_tier(starts, outdated, of_customers_in(tx.read(CURRENT_TIERS), posted))
+        starts = _with_opening_tier(starts, outdated, tx.lookup(CURRENT_TIERS, posted.select("customer_id")))
 
     with cached(starts), cached(_scores(ledger.sums_since(starts), scorer), now=True) as scores:
         changes = _tier_changes(scores)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.times import micros
@@ -21,6 +22,8 @@ from duewatch.sources.streams import KAFKA_SCHEME
 from duewatch.sources.tables import empty_table
 from duewatch.streaming.runner import Run, StreamJob
 
+log = logging.getLogger(__name__)
+
 CHANGE_DELAY = timedelta(seconds=5)
 
 # Zero counts are stored but hidden: one may have to supersede a count that wasn't final.
@@ -38,21 +41,16 @@ def update_window_counts(tx: Transaction, messages: DataFrame, width: timedelta,
     one moves with every change in log order. The state is the images of the open windows: a redelivered
     change either meets its first copy there or is late.
     """
-    clock_property = f"{WINDOW_COUNTS.name}.clock"
     closes_at = F.unix_micros("window_start") + micros(width + delay)
     with cached(creation_windows(read_changes(messages), width)) as images:
-        before = F.lit(tx.properties.get(clock_property)).cast("long")
-        now = images.agg(F.greatest(F.max(F.unix_micros("created_at")), before)).first()[0]
-        tx.properties[clock_property] = now
-
+        before, now = _advance_clock(tx, images)
         is_late = F.coalesce(closes_at <= F.greatest("clock", before), F.lit(False))
         pending = _with_clock(images).where(~is_late).select("window_start", "digest", "weight")
         if tx.has(OPEN_IMAGES):
             pending = union_all(pending, tx.read(OPEN_IMAGES)).distinct()
-        is_closed = closes_at <= F.lit(now)
         with cached(pending):
-            tx.replace(OPEN_IMAGES, pending.where(~is_closed))
-            return tx.upsert(WINDOW_COUNTS, _net_counts(pending.where(is_closed), is_final=True))
+            tx.replace(OPEN_IMAGES, pending.where(closes_at > now))
+            return tx.upsert(WINDOW_COUNTS, _net_counts(pending.where(closes_at <= now), is_final=True))
 
 
 def close_open_windows(tx: Transaction) -> None:
@@ -60,9 +58,24 @@ def close_open_windows(tx: Transaction) -> None:
     tx.upsert(WINDOW_COUNTS, _net_counts(tx.read(OPEN_IMAGES), is_final=False))
 
 
+def _advance_clock(tx: Transaction, images: DataFrame) -> tuple[Column, Column]:
+    """The log's greatest creation time before and after this batch, in epoch microseconds."""
+    position = f"{WINDOW_COUNTS.name}.position"
+    before, last_offset = (F.lit(value).cast("long") for value in tx.properties.get(position, [None, None]))
+    now, offset, out_of_order = images.agg(
+        F.greatest(F.max(F.unix_micros("created_at")), before),
+        F.greatest(F.max("log_offset"), last_offset),
+        F.min("log_offset") < last_offset,
+    ).first()
+    if out_of_order:
+        log.warning("A micro-batch came out of log order; its changes may be dropped as late")
+    tx.properties[position] = [now, offset]
+    return before, F.lit(now).cast("long")
+
+
 def _with_clock(images: DataFrame) -> DataFrame:
     """Add the greatest creation time among the batch's earlier changes, in epoch microseconds."""
-    # An image moves the clock from the next offset on, so the two images of an update don't judge each other.
+    # An image moves the clock from the next offset on, so one image of an update can't make the other late.
     ticks = images.select((F.col("log_offset") + 1).alias("log_offset"), F.unix_micros("created_at").alias("clock"))
     timed = scan(union_all(images, ticks), [], ["log_offset"], {"clock": highest(F.col("clock"))})
     return timed.dropna(subset="weight")

@@ -52,12 +52,10 @@ def test_kafka_records_become_messages_and_back(spark):
     log = from_kafka(
         from_rows(spark, records, "key binary, value binary, partition int, offset long, timestamp timestamp")
     )
-    assert [
-        value for _, value in rows_of(log.dropDuplicates(["log_offset"]), "log_offset", "msg_value")
-    ] == ["first", None, "second"]
-    assert rows_of(
-        kafka_records(log.selectExpr("*", "'replay' AS topic")), "topic", "key", "value"
-    )[1] == ("replay", "c1", "first")
+    by_offset = dict(rows_of(log, "log_offset", "msg_value"))
+    assert list(by_offset.values()) == ["first", None, "second"]
+    outgoing = kafka_records(log.selectExpr("*", "'replay' AS topic"))
+    assert rows_of(outgoing, "topic", "key", "value")[1] == ("replay", "c1", "first")
 
 
 def test_database_options_come_from_session_settings(spark):

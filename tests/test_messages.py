@@ -113,9 +113,8 @@ def test_quarantined_messages_can_be_repaired_and_replayed(spark, tmp_path):
     store = Store(spark, f"{tmp_path}/store")
     messages.txn_rejects(spark, data_dir, store_dir=store.path)
     repaired = messages.quarantined_messages(store).withColumn("msg_value", F.regexp_replace("msg_value", "1,5", "1.5"))
-    assert rows_of(
-        messages.accepted(messages.screen_messages(repaired)), "log_offset", "amount"
-    ) == [(1, Decimal("1.5"))]
+    decoded = messages.accepted(messages.screen_messages(repaired))
+    assert rows_of(decoded, "log_offset", "amount") == [(1, Decimal("1.5"))]
 
 
 def test_balances_are_published_keyed_by_the_accounts_owner(spark, tmp_path):

@@ -151,9 +151,8 @@ def test_uplift_finds_the_better_action_although_it_went_to_the_harder_cases(spa
     data_dir = write_tables(tmp_path, interventions=past, risk_scores=scores, bank_customers=scores)
     (advice,) = JOBS["intervention_uplift"](spark, data_dir).collect()
     assert (advice.customer_id, advice.intervention_type) == ("at risk", "pause")
-    assert advice.recovery_probability == pytest.approx(
-        0.60, abs=0.05
-    ) and advice.uplift == pytest.approx(0.12, abs=0.04)
+    assert advice.recovery_probability == pytest.approx(0.60, abs=0.05)
+    assert advice.uplift == pytest.approx(0.12, abs=0.04)
 
 
 def test_segments_are_tight_and_all_used(spark, large_sample_dir):

@@ -67,6 +67,8 @@ def test_upserts_are_merged_without_rewriting_a_large_old_segment(spark, store,
     assert rows_of(table.where("value > 0")) == [(-5, 5), (-4, 4), (-3, 3), (-2, 2), (-1, 1), (0, 5)]
     assert table.count() == 5005 and base.inputFiles()[0] in table.inputFiles()
     assert len({Path(file).parent for file in table.inputFiles()}) <= 3
+    wanted = pairs((0, 0), (0, 0), (7, 0), (9999, 0)).select("id")
+    assert rows_of(store.snapshot().lookup(KEYED, wanted)) == [(0, 5), (7, 0)]
 
 
 def test_replacing_days_leaves_other_days_and_reading_opens_only_its_own(spark, store):
@@ -135,9 +137,8 @@ def test_redoing_one_snapshot_rewrites_only_that_day(spark, awkward_dir, store):
     JOBS["daily_feature_snapshots"](spark, awkward_dir, night=day(74), store_dir=store.path)
     after = store.read(DAILY_SNAPSHOTS)
     assert_same_rows(after, before)
-    assert {
-        Path(file).parent.name for file in set(after.inputFiles()) ^ set(before.inputFiles())
-    } == {"date=2024-03-15"}
+    changed_files = set(after.inputFiles()) ^ set(before.inputFiles())
+    assert {Path(file).parent.name for file in changed_files} == {"date=2024-03-15"}
 
 
 def test_the_nightly_refresh_resumes_after_a_stop_between_its_steps(spark, awkward_dir, store, monkeypatch):
