@@ -14,6 +14,7 @@ from duewatch.functions.numbers import or_zero
 from duewatch.functions.scoring import CRITICAL_FROM
 from duewatch.functions.text import or_unknown
 from duewatch.operators.latest import latest_per_key
+from duewatch.operators.sizing import use_all_cores
 from duewatch.sources.tables import read_table, read_tables
 
 ALL_PRODUCTS = "all"
@@ -55,7 +56,8 @@ def factor_summary(scores: DataFrame) -> DataFrame:
     factors = F.filter(elements, lambda factor: factor["feature"].isNotNull() & factor["value"].isNotNull())
     sizes = F.transform("factors.value", lambda value: F.abs(value))
     return (
-        scores.select(or_unknown("model_version"), evaluated_once(factors).alias("factors"))
+        use_all_cores(scores)
+        .select(or_unknown("model_version"), evaluated_once(factors).alias("factors"))
         .withColumn("lead", F.array_position(sizes, F.array_max(sizes)) - 1)
         .select("model_version", "lead", F.posexplode("factors").alias("position", "factor"))
         .groupBy("model_version", "factor.feature")

@@ -10,6 +10,7 @@ from duewatch.functions.json_text import parse_object
 from duewatch.functions.text import stable_id
 from duewatch.functions.times import utc_text
 from duewatch.operators.lineage import cached
+from duewatch.operators.sizing import use_all_cores
 from duewatch.operators.unions import union_all
 from duewatch.plans.signups.changes import SIGNUPS, read_signup_changes, replica_changes, replica_table
 from duewatch.sources.store import Store, Table
@@ -107,7 +108,7 @@ def unmatched_events(changes: DataFrame, outbox: DataFrame) -> DataFrame:
 
 def _customer_events(outbox: DataFrame) -> DataFrame:
     about_customers = (F.col("aggregatetype") == CUSTOMER) & F.col("type").isin(CREATED, UPDATED)
-    return with_payload_fields(outbox.where(about_customers))
+    return with_payload_fields(use_all_cores(outbox.where(about_customers)))
 
 
 def outbox_events_from_changes(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

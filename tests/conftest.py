@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,16 @@ from duewatch.session import build_session, settings
 from tests.awkward_bank import awkward_tables
 from tests.support import write_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -41,3 +48,27 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     large = {SMALL_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "16", "spark.sql.session.timeZone": "America/St_Johns"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def together(request: pytest.FixtureRequest, finished_cases: dict) -> Callable[[Callable[[str], None], str], None]:
+    """For a test that is parametrized by a job's `name`: run `check` for all selected jobs at once.
+
+    Jobs on tiny tables spend their time planning on one thread, so several at a time finish much sooner.
+    Each case still passes or fails on its own.
+    """
+
+    def outcome(check: Callable[[str], None], name: str) -> None:
+        test = request.function
+        if test not in finished_cases:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                finished_cases[test] = {job: pool.submit(check, job) for job in names}
+        finished_cases[test][name].result()
+
+    return outcome

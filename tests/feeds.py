@@ -14,7 +14,7 @@ class Feed:
 
     def __init__(self, folder: Path) -> None:
         self.folder = folder / "feed"
-        self.folder.mkdir()
+        self.folder.mkdir(parents=True)
         self.run = Run(source=str(self.folder), store_dir=str(folder / "store"), batch_limit=1)
 
     def deliver(self, *parts: pa.Table) -> None:

@@ -13,12 +13,15 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result, sql = JOBS[name](spark, empty_dir), sql_of(JOBS[name])
-    if sql:
-        assert_same_rows(result, query(empty_dir, sql))
-    else:
-        assert len(result.collect()) == (5 if name == "refit_score_weights" else 0)
+def test_empty_tables(spark, empty_dir, together, name):
+    def check(job):
+        result, sql = JOBS[job](spark, empty_dir), sql_of(JOBS[job])
+        if sql:
+            assert_same_rows(result, query(empty_dir, sql))
+        else:
+            assert len(result.collect()) == (5 if job == "refit_score_weights" else 0)
+
+    together(check, name)
 
 
 @pytest.mark.parametrize("name", ["stream_feature_history", "stream_cdc_window_counts", "stream_outbox_routing"])

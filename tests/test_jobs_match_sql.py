@@ -6,17 +6,25 @@ from duewatch.catalog import JOBS, JOBS_BY_SUBJECT
 from tests.support import assert_same_rows, query, sql_of
 
 STATED = [name for name, job in JOBS.items() if sql_of(job)]
+
+# Streams that correct their output get the awkward tables in parts, in the stream tests.
 STATED_BATCH = [name for name in STATED if JOBS[name] not in JOBS_BY_SUBJECT["Streams"]]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), query(sample_dir, sql_of(JOBS[name])))
+def test_sample_tables(spark, sample_dir, together, name):
+    def check(job):
+        assert_same_rows(JOBS[job](spark, sample_dir), query(sample_dir, sql_of(JOBS[job])))
+
+    together(check, name)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", STATED_BATCH)
-def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, name):
-    expected = query(awkward_dir, sql_of(JOBS[name]))
-    assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("name", [*STATED_BATCH, "stream_final_vectors"])
+def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, together, name):
+    def check(job):
+        expected = query(awkward_dir, sql_of(JOBS[job]))
+        assert expected.num_rows
+        assert_same_rows(JOBS[job](spark, awkward_dir), expected)
+
+    together(check, name)

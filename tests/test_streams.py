@@ -63,13 +63,17 @@ def feed(tmp_path):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", SOURCES)
-def test_batches_and_a_restart_give_the_batch_answer(spark, awkward_dir, feed, monkeypatch, name):
+def test_batches_and_a_restart_give_the_batch_answer(spark, awkward_dir, tmp_path, monkeypatch, together, name):
+    def check(job):
+        feed = Feed(tmp_path / job)
+        first, *rest = cut(awkward_dir, *SOURCES[job], count=4)
+        feed.deliver(first)
+        JOBS[job](spark, awkward_dir, run=feed.run)
+        feed.deliver(*rest)
+        assert_same_rows(JOBS[job](spark, awkward_dir, run=feed.run), query(awkward_dir, sql_of(JOBS[job])))
+
     monkeypatch.setattr(store_module, "MAX_SEGMENTS", 2)
-    first, *rest = cut(awkward_dir, *SOURCES[name], count=3)
-    feed.deliver(first)
-    JOBS[name](spark, awkward_dir, run=feed.run)
-    feed.deliver(*rest)
-    assert_same_rows(JOBS[name](spark, awkward_dir, run=feed.run), query(awkward_dir, sql_of(JOBS[name])))
+    together(check, name)
 
 
 @pytest.mark.parametrize("name", ["stream_enrich_live_lookup", "stream_word_count"])
