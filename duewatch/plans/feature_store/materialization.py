@@ -26,6 +26,7 @@ DEFAULT_ENDS = (AS_OF - 2 * WEEK, AS_OF - WEEK, AS_OF)
 
 # `from_nightly_run` marks rows that belong to the nightly view even if all three of their features are null.
 SHARED_HISTORY = Table("customer_features_offline", key=HISTORY_KEY, time="feature_timestamp", weekly=True)
+HISTORY_COMPLETE_UNTIL = f"{SHARED_HISTORY.name}.complete_until"
 KEY_VALUE_RECORDS = Table("customer_feature_records", key=("store_key",))
 
 
@@ -77,11 +78,19 @@ def _end_property(view: FeatureView) -> str:
     return f"{view.name}.materialized_until"
 
 
-def _merge_night(tx: Transaction, offline: DataFrame, night: DataFrame, as_of: datetime) -> None:
+def _copy_offline_rows(tx: Transaction, offline: DataFrame, as_of: datetime) -> None:
+    """Bring the stored copy of the history up to date: all rows at first, then those after the last night."""
+    copied_until = as_of
+    if HISTORY_COMPLETE_UNTIL in tx.properties:
+        copied_until = datetime.fromisoformat(tx.properties[HISTORY_COMPLETE_UNTIL])
+        offline = offline.where(F.col("feature_timestamp") > instant(copied_until))
+    features = [column for view in VIEWS for column in view.stored_columns()]
+    tx.upsert(SHARED_HISTORY, offline.select(*HISTORY_KEY, *features, F.lit(False).alias("from_nightly_run")))
+    tx.properties[HISTORY_COMPLETE_UNTIL] = max(copied_until, as_of).isoformat()
+
+
+def _merge_night(tx: Transaction, night: DataFrame, as_of: datetime) -> None:
     """Put one night's features into the stored history. Rolling features stored at that instant stay."""
-    if not tx.has(SHARED_HISTORY):
-        features = [column for view in VIEWS for column in view.stored_columns()]
-        tx.replace(SHARED_HISTORY, offline.select(*HISTORY_KEY, *features, F.lit(False).alias("from_nightly_run")))
     stored = tx.read(SHARED_HISTORY, as_of.date(), as_of.date()).where(F.col("feature_timestamp") == instant(as_of))
     merged = night.join(stored.select("customer_id", *TRANSACTION_VIEW.features), "customer_id", "left")
     tx.upsert(SHARED_HISTORY, merged.withColumn("from_nightly_run", F.lit(True)))
@@ -115,7 +124,8 @@ def nightly_refresh(
     customers = read_table(spark, data_dir, "bank_customers")
     night = nightly_features(customers, read_table(spark, data_dir, "bank_transactions"), as_of, as_of)
     with store.transaction() as tx:
-        _merge_night(tx, read_table(spark, data_dir, "customer_features_offline"), night, as_of)
+        _copy_offline_rows(tx, read_table(spark, data_dir, "customer_features_offline"), as_of)
+        _merge_night(tx, night, as_of)
     members = {
         TRANSACTION_VIEW: TRANSACTION_VIEW.has_values(),
         NIGHTLY_VIEW: NIGHTLY_VIEW.has_values() | F.col("from_nightly_run"),

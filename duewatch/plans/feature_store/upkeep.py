@@ -12,7 +12,12 @@ from duewatch.defaults import AS_OF
 from duewatch.functions.numbers import or_zero
 from duewatch.functions.times import DAY, Grid, as_utc, from_millis, instant, midnight, week_start
 from duewatch.plans.accounts.savings import change_per_night, owned_savings_reports
-from duewatch.plans.feature_store.materialization import SHARED_HISTORY, materialize, side_by_side
+from duewatch.plans.feature_store.materialization import (
+    HISTORY_COMPLETE_UNTIL,
+    SHARED_HISTORY,
+    materialize,
+    side_by_side,
+)
 from duewatch.plans.feature_store.views import HISTORY_KEY, VIEWS, FeatureView
 from duewatch.plans.features.backfills import midnight_snapshots
 from duewatch.plans.features.nightly import nightly_features
@@ -98,6 +103,7 @@ def feature_store_rebuild(
     )
     with Store(spark, store_dir).transaction() as tx:
         history = tx.replace(SHARED_HISTORY, rebuilt.withColumn("from_nightly_run", F.lit(True)))
+        tx.properties[HISTORY_COMPLETE_UNTIL] = nights.end.isoformat()
         newest = tx.read(SHARED_HISTORY, nights.end.date(), nights.end.date())
         for view in VIEWS:
             materialize(tx, view, newest, nights.end, afresh=True)

@@ -18,7 +18,7 @@ from duewatch.session import scratch_dir
 from duewatch.sources import store as store_module
 from duewatch.sources.store import ConcurrentWriteError, Store, Table, Transaction
 from duewatch.sources.tables import from_rows
-from tests.support import assert_same_rows, day, query, rows_of, sql_of
+from tests.support import assert_same_rows, day, query, rows_of, sql_of, txn, write_tables
 
 LOG = Table("log")
 KEYED = Table("keyed", key=("id",))
@@ -161,3 +161,23 @@ def test_the_nightly_refresh_resumes_after_a_stop_between_its_steps(spark, awkwa
     assert set(rows_of(query(awkward_dir, "FROM customer_features_offline"), *rolling)) <= set(
         rows_of(history, *rolling)
     )
+
+
+def test_later_nights_pick_up_new_offline_rows_and_a_rebuild_replaces_all(spark, store, tmp_path):
+    def data(folder, *days):
+        history = [{"customer_id": "c1", "feature_timestamp": day(n), "total_txn_count_7d": int(n)} for n in days]
+        tables = {"bank_customers": [{"customer_id": "c1", "expected_salary_day": 1}], "bank_transactions": payments}
+        return write_tables(tmp_path / folder, customer_features_offline=history, **tables)
+
+    def online():
+        rolling, nightly = store.read(TRANSACTION_VIEW.online_table), store.read(NIGHTLY_VIEW.online_table)
+        return rows_of(rolling, "total_txn_count_7d") + rows_of(nightly, "salary_delay_days")
+
+    payments = [txn("t1", day(2.5))]
+    JOBS["nightly_refresh"](spark, data("first", 9.5), as_of=day(10), store_dir=store.path)
+    assert online() == [(9,), (10,)]
+    JOBS["nightly_refresh"](spark, data("second", 9.5, 10.5), as_of=day(11), store_dir=store.path)
+    assert online() == [(10,), (11,)] and store.read(SHARED_HISTORY).count() == 4
+    JOBS["feature_store_rebuild"](spark, data("third"), store_dir=store.path)
+    assert online() == [(1,), (3,)]
+    assert rows_of(store.read(SHARED_HISTORY), "feature_timestamp") == [(day(2),), (day(3),)]
