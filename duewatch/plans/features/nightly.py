@@ -103,7 +103,10 @@ def _nightly_inputs(transactions: DataFrame, nights: Grid, due_day: int, trend_d
 def nightly_batch_features(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
-    """Compute salary delay, utility payment delay and spending trend for every customer and add them to the store."""
+    """Compute salary delay, utility payment delay and spending trend for every customer and add them to the store.
+
+    A rerun for the same day replaces that day's rows. The customer count and five rows are logged.
+    """
     stored = nightly_features_backfill(spark, data_dir, first_night=as_of, last_night=as_of, store_dir=store_dir)
     log.info("Computed the nightly features of %d customers as of %s", stored.count(), as_of)
     for row in stored.orderBy("customer_id").take(PREVIEW_ROWS):

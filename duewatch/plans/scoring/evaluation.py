@@ -98,7 +98,10 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Learn and save, per model version, a rising map from logged probability to the rate of missed payments."""
+    """Learn and save, per model version, a rising map from logged probability to the rate of missed payments.
+
+    `with_calibration` applies the saved map to scores.
+    """
     with Store(spark, store_dir).transaction() as tx:
         saved = tx.replace(CALIBRATION, calibration_map(_logged_histogram(spark, data_dir)))
     return saved

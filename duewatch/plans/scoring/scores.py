@@ -47,7 +47,11 @@ def score_customers(
     store_dir: str | None = None,
     scorer: Scorer = DEFAULT_RULE,
 ) -> DataFrame:
-    """Score all customers from their newest stored features: probability, credit score, tier and features used."""
+    """Score all customers from their newest stored features: probability, credit score, tier and features used.
+
+    `customers` overrides where the customer table is. Features come from the online tables at `store_dir`, or
+    without one straight from the offline history.
+    """
     keys = read_table(spark, data_dir, "bank_customers", customers).select("customer_id")
     features = served_features(spark, data_dir, keys, service_for(scorer, *SCORING_SERVICE.features), store_dir)
     return with_scores(features, scorer).select("customer_id", *SCORE_COLUMNS, *SCORING_SERVICE.features)
@@ -56,7 +60,10 @@ def score_customers(
 def risk_scores_from_transactions(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, scorer: Scorer = DEFAULT_RULE
 ) -> DataFrame:
-    """Answer who is at risk on a given date straight from transactions and customers, without the feature store."""
+    """Answer who is at risk on a given date straight from transactions and customers, without the feature store.
+
+    The `scorer` may read the seven rolling features and `salary_delay_days`.
+    """
     customers = read_table(spark, data_dir, "bank_customers")
     delays = customers.select("customer_id", salary_delay_days(instant(as_of)).alias("salary_delay_days"))
     features = vectors_as_of(delays, read_enriched(spark, data_dir), as_of)

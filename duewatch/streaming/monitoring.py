@@ -53,7 +53,7 @@ class RiskMonitor:
             return vectors
         now = from_millis(ledger.clock.now)
         if not tx.has(STANDINGS):
-            self._take_over(tx, from_millis(ledger.clock.earliest), now)
+            self._take_over(tx, now)
 
         timed_vectors = vectors.withColumn("feature_timestamp", F.timestamp_millis("timestamp_ms"))
         changed = _publish(tx, TRANSACTION_VIEW, timed_vectors, now)
@@ -61,11 +61,11 @@ class RiskMonitor:
             changed = union_all(changed, _publish(tx, NIGHTLY_VIEW, nights, now)).distinct()
         return self._raise_interventions(tx, self._rescore(tx, changed, now), now)
 
-    def _take_over(self, tx: Transaction, stream_start: datetime, now: datetime) -> None:
-        """Start from what the earlier system left: features up to the stream's start, tiers and contacts."""
+    def _take_over(self, tx: Transaction, now: datetime) -> None:
+        """Start from what the earlier system left: features that are still valid, tiers and contacts."""
         history = self.job.table("customer_features_offline")
         for view in VIEWS:
-            materialize(tx, view, history.where(view.has_values()), midnight(stream_start) - timedelta.resolution)
+            materialize(tx, view, history.where(view.has_values()), now)
         scores = tiered(self.job.table("risk_scores")).where(F.col("score_timestamp") <= instant(now))
         tiers = latest_per_key(scores, ["customer_id"], ["score_timestamp"]).select("customer_id", "risk_tier")
         last_contacts = (
@@ -124,7 +124,11 @@ def risk_monitoring_end_to_end(
     scorer: Scorer = DEFAULT_RULE,
     cooldown: timedelta = WEEK,
 ) -> DataFrame:
-    """Feed one store from the stream and the nightly refresh, rescore changed customers, log and intervene."""
+    """Feed one store from the stream and the nightly refresh, rescore changed customers, log and intervene.
+
+    Customers are scored once per micro-batch, on their present state. A job that catches up on a backlog
+    therefore doesn't contact anyone about a rise that has already passed.
+    """
     job = StreamJob(spark, data_dir, "risk_monitoring", run)
     monitor = RiskMonitor(job, job.pinned("merchant_risk_scores", lookup), scorer, cooldown)
     job.each_batch(job.source("txn_messages"), monitor)

@@ -101,7 +101,10 @@ def _closing_tiers(starts: DataFrame, changes: DataFrame) -> DataFrame:
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None, scorer: Scorer = DEFAULT_RULE
 ) -> DataFrame:
-    """Score customers as their transactions stream in and alert whenever a tier rises; late rows correct the alerts."""
+    """Score customers as their transactions stream in and alert whenever a tier rises; late rows correct the alerts.
+
+    The `scorer` may read the seven rolling features and `salary_delay_days`.
+    """
     job = StreamJob(spark, data_dir, "risk_alerts", run)
     risk = job.pinned("merchant_risk_scores", lookup)
 
