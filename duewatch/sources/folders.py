@@ -53,6 +53,10 @@ class Folder:
             stream.close()
         return not self._fs.exists(target) and self._fs.rename(draft, target)
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Can't rename {name} to {new_name} in {self.path}")
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
