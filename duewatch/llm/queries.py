@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.contamination import flag_contamination
 from duewatch.llm.corpus import read_corpus, staged
+from duewatch.llm.licenses import built_in_licenses, scan_licenses
 from duewatch.llm.mixing import mix_sources, tempered_weights
 from duewatch.llm.quality import score_quality
+from duewatch.llm.style_tree import extract_main_text, site_style_trees
+from duewatch.llm.surrogates import replace_personal_data, session_key
 from duewatch.llm.warc import page_records, read_archives, resolve_revisits, write_archives
 from duewatch.operators.sizing import use_all_cores
 from duewatch.session import scratch_dir
@@ -21,6 +24,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(use_all_cores(read_corpus(spark, data_dir, "documents")))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, leaving out its site's template and other furniture."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, site_style_trees(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document states."""
+    return scan_licenses(read_corpus(spark, data_dir, "documents"), built_in_licenses(spark))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every document that holds a passage of the benchmark, exactly or with a few edits."""
     return flag_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
@@ -37,6 +51,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document with made-up values in place of its personal data."""
+    return replace_personal_data(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), session_key(spark))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule all documents so that each source's share follows the square root of its size."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
