@@ -31,7 +31,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, spread an input that may be a single row group. Larger ones aren't shuffled."""
     if rows.isStreaming or not MEBIBYTE < source_bytes(rows) < ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def grouped_for_writing(rows: DataFrame, partition: str) -> DataFrame:
