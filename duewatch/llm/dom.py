@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 # Kinds of HTML elements. All others flow within a line of text.
 CONTAINERS = set("address article aside center details dialog div dl fieldset figure footer form header".split())
 CONTAINERS |= set("main menu nav ol section table td ul".split())
-TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li pre summary th tr".split())
+TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th tr".split())
 LINE_BREAKS = {"br", "hr"}
 IGNORED = set("area base body col embed head html img input link meta param source track wbr".split())
 FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg".split())
