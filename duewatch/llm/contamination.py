@@ -17,12 +17,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.batches import ranges, runs, text_chunks
-from duewatch.llm.corpus import identified_texts, staged, without_ids
+from duewatch.llm.corpus import broadcast, identified_texts, staged, without_ids
 from duewatch.operators.joins import spread_join
 from duewatch.operators.sizing import use_all_cores
 from duewatch.operators.unions import union_all
@@ -241,14 +240,12 @@ def _passages(benchmark: DataFrame, rules: MatchRules, folding: np.ndarray) -> I
 
 
 def _search(texts: DataFrame, index: PassageIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+    shared = broadcast(texts.sparkSession, index)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = cloudpickle.loads(shared.value)
+        block = shared()
         for chunk in text_chunks(batches, CHUNK_BYTES):
             yield from block.search(chunk)
 
     matches = texts.mapInArrow(search, MATCH).groupBy("doc_id", "item_id", "passage", "passage_chars")
-    best = staged(matches.agg(F.min("edits").alias("edits")), "benchmark-matches")
-    shared.destroy()
-    return best
+    return staged(matches.agg(F.min("edits").alias("edits")), "benchmark-matches")

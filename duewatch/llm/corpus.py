@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +43,6 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).dropna(subset="doc_id")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is not in `unwanted`, with their columns in place."""
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
@@ -58,3 +53,9 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that only served to compute them."""
     with settings(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
         return written(rows, purpose)
+
+
+def broadcast[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Send a value of bounded size to each executor once, together with its class. Tasks call the result to get it."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(pickled.value)

@@ -7,15 +7,16 @@ without a shuffle.
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.evaluation import evaluated_once
-from duewatch.llm.corpus import WORD, or_empty, staged, unused_name, words_of
+from duewatch.functions.evaluation import evaluated_once, with_value
+from duewatch.llm.corpus import WORD, or_empty, staged, words_of
 from duewatch.llm.languages import CHARACTER_CLASSES, CLASS_NAMES, PROFILES, LanguageProfile
 from duewatch.operators.ranks import first_per_key
 
@@ -48,19 +49,20 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     fails, and has no language or distances. Rows are judged alone and whole, so null ids, repeated rows, extra
     columns and text length change nothing, and an empty table gives an empty result.
     """
-    return _judged(docs.select("doc_id", "text"), rules, "verdict").select("doc_id", "verdict.*")
+    return _judged(docs, F.struct("doc_id"), rules).select("doc.*", "verdict.*")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `score_quality` keeps, with all their columns."""
-    verdict = unused_name(docs, "verdict")
-    return _judged(docs, rules, verdict).where(F.col(verdict)["kept"]).drop(verdict)
+    judged = _judged(docs, F.struct("*"), rules).select("doc", evaluated_once(F.col("verdict.kept")).alias("kept"))
+    return judged.where("kept").select("doc.*")
 
 
 def fit_profiles(trusted: DataFrame, languages: Sequence[str], common_words: int = 20) -> list[LanguageProfile]:
     """Learn profiles from all `trusted` documents whose `lang` is listed. A language without words gets none."""
     texts = trusted.where(F.col("lang").isin(*languages)).select("lang", or_empty("text").alias("text"))
-    per_text = texts.select("lang", F.posexplode(_class_counts(F.col("text"), _without_small_letters(F.col("text")))))
+    stripped = texts.withColumn("rest", _without_small_letters(F.col("text")))
+    per_text = stripped.select("lang", F.posexplode(_class_counts(F.length("text"), F.col("rest"))))
     classes = per_text.groupBy("lang", "pos").agg(F.sum("col").alias("count")).collect()
     counts = staged(
         texts.select("lang", F.explode(words_of(F.lower("text"))).alias("word")).groupBy("lang", "word").count(),
@@ -79,7 +81,7 @@ def fit_profiles(trusted: DataFrame, languages: Sequence[str], common_words: int
     return [profile(*row) for row in counts.groupBy("lang").sum("count").orderBy("lang").collect()]
 
 
-def js_distance(counts: Column, shares: Sequence[float], total: Column) -> Column:
+def js_distance(counts: Column, shares: Column, total: Column) -> Column:
     """The Jensen-Shannon distance, in bits, between a histogram of `total` items and expected shares."""
 
     def term(count: Column, expected: Column) -> Column:
@@ -87,29 +89,47 @@ def js_distance(counts: Column, shares: Sequence[float], total: Column) -> Colum
         parts = [F.when(p > 0, p * F.log2(2 * p / (seen + expected))).otherwise(0.0) for p in (seen, expected)]
         return (parts[0] + parts[1]) / 2
 
-    terms = F.zip_with(counts, F.lit([float(share) for share in shares]), term)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda so_far, value: so_far + value), F.lit(0.0)))
+    return F.sqrt(F.greatest(_sum(F.zip_with(counts, shares, term)), F.lit(0.0)))
 
 
-def _judged(docs: DataFrame, rules: QualityRules, name: str) -> DataFrame:
-    """Add the verdict as a struct. Each step's values are computed once, however often the next one uses them."""
+def _judged(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """The structs `doc` and `verdict`. Each step's columns are computed once, however often the next one uses them."""
     vocabulary = sorted({word for profile in rules.profiles for word in profile.word_shares})
-    text, previous = or_empty("text"), F.col(name)
-    steps = (
-        F.struct(words_of(text).alias("words"), _without_small_letters(text).alias("rest")),
-        F.struct(
-            F.size(previous["words"]).alias("n_words"),
-            previous["rest"].alias("rest"),
-            _sorted_windows(previous["words"]).alias("windows"),
-            _common_word_codes(previous["words"], vocabulary).alias("codes"),
-            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        ),
-        _measures(text, previous),
-        previous.withField("fit", _closest_profile(previous, rules, vocabulary)),
+    codes = {word: chr(ord("!") + number) for number, word in enumerate(vocabulary)}
+    text, words, rest, lines = map(F.col, ("text", "words", "rest", "lines"))
+    split = docs.select(carried.alias("doc"), or_empty("text").alias("text"), words_of("text").alias("words"))
+    parts = split.select(
+        "doc",
+        F.length(text).alias("n_chars"),
+        F.size(words).cast("long").alias("n_words"),
+        _without_small_letters(text).alias("rest"),
+        _sorted_windows(words).alias("windows"),
+        _common_word_codes(words, codes).alias("common"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+    )
+    counts = {
+        "n_words": F.col("n_words"),
+        "word_chars": F.col("n_chars") - _count_matching(rest, r"\x20\x09-\x0D"),
+        "n_symbols": _count_matching(rest, SYMBOLS),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeat_words(F.col("windows")),
+    }
+    classes = _class_counts(F.col("n_chars"), rest)
+    measured = parts.select(
+        "doc",
+        *[count.cast("long").alias(name) for name, count in counts.items()],
+        with_value(classes, lambda histogram: _closest_profile(histogram, rules, codes)).alias("fit"),
     )
-    for step in steps:
-        docs = docs.withColumn(name, step)
-    return docs.withColumn(name, evaluated_once(_verdict(previous, rules)))
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    kept = ~base_failed & ~F.coalesce("fit.rejected", F.lit(True))
+    distances = [f"fit.{name}" for name in ("language", "class_distance", "word_distance")]
+    verdict = F.struct(*counts, base_failed.alias("base_failed"), kept.alias("kept"), *distances)
+    return measured.select("doc", verdict.alias("verdict"))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def _without_small_letters(text: Column) -> Column:
@@ -121,10 +141,10 @@ def _count_matching(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _class_counts(text: Column, rest: Column) -> Column:
+def _class_counts(n_chars: Column, rest: Column) -> Column:
     _, *classes = CHARACTER_CLASSES.values()
     symbols = F.length(F.regexp_replace(rest, f"[{''.join(classes)}]+", ""))
-    return F.array(F.length(text) - F.length(rest), *[_count_matching(rest, members) for members in classes], symbols)
+    return F.array(n_chars - F.length(rest), *[_count_matching(rest, members) for members in classes], symbols)
 
 
 def _sorted_windows(words: Column) -> Column:
@@ -146,78 +166,48 @@ def _repeat_words(windows: Column) -> Column:
     return F.coalesce(F.array_size(F.array_distinct(F.flatten(F.transform(repeats, covered)))), F.lit(0))
 
 
-def _code(word: str, vocabulary: Sequence[str]) -> str:
-    return chr(ord("!") + vocabulary.index(word))
-
-
-def _common_word_codes(words: Column, vocabulary: Sequence[str]) -> Column:
+def _common_word_codes(words: Column, codes: Mapping[str, str]) -> Column:
     """A string with one character for each common word of the text, so that counting a word is a byte search."""
-    spellings = {
-        form + mark for word in vocabulary for form in (word, word.title(), word.upper()) for mark in TRAILING_MARKS
-    }
-    codes = F.map_from_arrays(F.lit(list(vocabulary)), F.lit([_code(word, vocabulary) for word in vocabulary]))
+    spellings = {form + mark for word in codes for form in (word, word.title()) for mark in TRAILING_MARKS}
     common = F.filter(words, lambda word: word.isin(*sorted(spellings)))
-    marks = F.lit("".join(TRAILING_MARKS))
-    return F.array_join(F.transform(common, lambda word: F.try_element_at(codes, F.lower(F.rtrim(word, marks)))), "")
+    code_of, marks = F.from_json(F.lit(json.dumps(codes)), "map<string, string>"), F.lit("".join(TRAILING_MARKS))
+    return F.array_join(F.transform(common, lambda word: code_of[F.lower(F.rtrim(word, marks))]), "")
 
 
-def _measures(text: Column, parts: Column) -> Column:
-    rest, lines = parts["rest"], parts["lines"]
-    counts = {
-        "n_words": parts["n_words"],
-        "word_chars": F.length(text) - _count_matching(rest, r"\x20\x09-\x0D"),
-        "n_symbols": _count_matching(rest, SYMBOLS),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(parts["windows"]),
-    }
-    return F.struct(
-        F.struct(*[count.cast("long").alias(name) for name, count in counts.items()]).alias("counts"),
-        F.length(text).alias("n_chars"),
-        _class_counts(text, rest).alias("classes"),
-        parts["codes"].alias("codes"),
-    )
-
-
-def _closest_profile(measures: Column, rules: QualityRules, vocabulary: Sequence[str]) -> Column:
+def _closest_profile(classes: Column, rules: QualityRules, codes: Mapping[str, str]) -> Column:
     """The profile with the closest words, among those that accept the document if any does. Null without words."""
-    n_words, n_chars, codes = measures["counts"]["n_words"], measures["n_chars"], measures["codes"]
-
-    def occurrences(words: Sequence[str]) -> Column:
-        remaining = codes
-        for word in words:
-            remaining = F.replace(remaining, F.lit(_code(word, vocabulary)))
-        return F.length(codes) - F.length(remaining)
-
-    def distances(profile: LanguageProfile) -> Column:
-        words, shares = list(profile.word_shares), list(profile.word_shares.values())
-        word_counts = F.array(*[occurrences([word]) for word in words], n_words - occurrences(words))
-        class_shares = [profile.class_shares[name] for name in CLASS_NAMES]
+    n_words, common = F.col("n_words"), F.col("common")
+    described = [
+        {
+            "language": profile.language,
+            "codes": [codes[word] for word in profile.word_shares],
+            "words": [*profile.word_shares.values(), 1 - sum(profile.word_shares.values())],
+            "classes": [profile.class_shares[name] for name in CLASS_NAMES],
+        }
+        for profile in rules.profiles
+    ]
+    layout = "array<struct<language string, codes array<string>, words array<double>, classes array<double>>>"
+
+    def distances(profile: Column) -> Column:
+        each = F.transform(profile["codes"], lambda code: F.length(common) - F.length(F.replace(common, code)))
+        words = with_value(each, lambda counts: F.concat(counts, F.array(n_words - _sum(counts))))
         return F.struct(
-            F.lit(profile.language).alias("language"),
-            js_distance(measures["classes"], class_shares, n_chars).alias("class_distance"),
-            js_distance(word_counts, [*shares, 1 - sum(shares)], n_words).alias("word_distance"),
-            _allowed(rules.max_word_distance, len(words) + 1, n_words).alias("word_limit"),
+            js_distance(words, profile["words"], n_words).alias("word_distance"),
+            profile["language"].alias("language"),
+            js_distance(classes, profile["classes"], F.col("n_chars")).alias("class_distance"),
+            _allowed(rules.max_word_distance, F.size(profile["words"]), n_words).alias("word_limit"),
         )
 
     def ranked(fit: Column) -> Column:
-        class_limit = _allowed(rules.max_class_distance, len(CLASS_NAMES), n_words)
+        class_limit = _allowed(rules.max_class_distance, F.size(classes), n_words)
         rejected = (fit["class_distance"] > class_limit) | (fit["word_distance"] > fit["word_limit"])
-        return F.struct(rejected.alias("rejected"), fit["word_distance"].alias("rank"), fit.alias("profile"))
+        closeness = [fit[name].alias(name) for name in ("word_distance", "language", "class_distance")]
+        return F.struct(rejected.alias("rejected"), *closeness)
 
-    return F.when(n_words > 0, F.array_min(F.transform(F.array(*map(distances, rules.profiles)), ranked)))
+    fits = F.transform(F.transform(F.from_json(F.lit(json.dumps(described)), layout), distances), ranked)
+    return F.when(n_words > 0, F.array_min(fits))
 
 
-def _allowed(distance: float, bins: int, n_words: Column) -> Column:
+def _allowed(distance: float, bins: Column, n_words: Column) -> Column:
     """Widen a limit by the divergence expected of so many draws from the profile. A word's letters are one draw."""
     return F.sqrt(distance**2 + (bins - 1) / (8 * math.log(2)) / n_words)
-
-
-def _verdict(measures: Column, rules: QualityRules) -> Column:
-    counts, fit = measures["counts"], measures["fit"]
-    too_repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-    base_failed = (counts["n_words"] < rules.min_words) | too_repetitive
-    verdict = counts.withField("base_failed", base_failed)
-    verdict = verdict.withField("kept", ~base_failed & ~F.coalesce(fit["rejected"], F.lit(True)))
-    for name in ("language", "class_distance", "word_distance"):
-        verdict = verdict.withField(name, fit["profile"][name])
-    return verdict

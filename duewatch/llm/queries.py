@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.contamination import flag_contamination
 from duewatch.llm.corpus import read_corpus, staged
+from duewatch.llm.jaccard import jaccard_components
 from duewatch.llm.licenses import built_in_licenses, scan_licenses
 from duewatch.llm.mixing import mix_sources, tempered_weights
 from duewatch.llm.quality import score_quality
+from duewatch.llm.repeats import remove_repeats
 from duewatch.llm.style_tree import extract_main_text, site_style_trees
 from duewatch.llm.surrogates import replace_personal_data, session_key
 from duewatch.llm.warc import page_records, read_archives, resolve_revisits, write_archives
@@ -24,6 +26,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(use_all_cores(read_corpus(spark, data_dir, "documents")))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 4-word shingles overlap by 85% or more, directly or through others."""
+    return jaccard_components(read_corpus(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 100 bytes or more that came before, and report what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return remove_repeats(read_corpus(spark, data_dir, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, leaving out its site's template and other furniture."""
     pages = read_corpus(spark, data_dir, "pages")
