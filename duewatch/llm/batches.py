@@ -74,3 +74,11 @@ def runs(key: np.ndarray) -> Iterator[tuple[int, int]]:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All of `range(start, start + length)` in a row."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def positions_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The index of each wanted value in a sorted array, or -1."""
+    if not len(ascending):
+        return np.full(len(wanted), -1)
+    positions = np.searchsorted(ascending, wanted)
+    return np.where(ascending.take(positions, mode="clip") == wanted, positions, -1)

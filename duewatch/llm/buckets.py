@@ -115,7 +115,7 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 
 
 def _blocks(produce: Callable[[Batches], Batches], span: int, batches: Batches) -> Batches:
-    for records in _buffered(produce(batches)):
+    for records in buffered(produce(batches)):
         targets = records["bucket"].to_numpy() // span
         order = pc.sort_indices(pa.array(targets)).to_numpy()
         sent = records if span > 1 else records.drop_columns("bucket")
@@ -124,7 +124,8 @@ def _blocks(produce: Callable[[Batches], Batches], span: int, batches: Batches)
         yield pa.record_batch({"bucket": targets[[group[0] for group in groups]], "block": blocks})
 
 
-def _buffered(batches: Batches) -> Batches:
+def buffered(batches: Batches) -> Batches:
+    """Join small batches into ones of about `BUFFER_BYTES`."""
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import spread_join
-from duewatch.operators.lineage import written
-from duewatch.session import settings
+from duewatch.session import scratch_dir, settings
 from duewatch.sources.tables import table_location
 
 SCHEMAS = {
@@ -49,10 +48,16 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return spread_join(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("doc.*")
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder, and free the shuffle files that only served to compute them."""
+def saved(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder, free the shuffle files that only served to compute them, and read them from there."""
     with settings(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
-        return written(rows, purpose)
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows saved in the shared scratch area: computed once, of a known size, and safe from lost executors."""
+    return saved(rows, scratch_dir(rows.sparkSession, purpose))
 
 
 def broadcast[T](spark: SparkSession, value: T) -> Callable[[], T]:

@@ -31,6 +31,7 @@ from duewatch.llm.corpus import broadcast, identified_texts, staged, without_ids
 from duewatch.llm.shingles import bitmap, possible_pairs, shingle_sets, verified_links
 from duewatch.operators.components import connected_components
 from duewatch.operators.joins import spread_join
+from duewatch.operators.latest import earliest_per_key
 from duewatch.operators.sizing import use_all_cores
 
 SIGNATURE = "doc_id long, text_hash long, size long, digest binary, bitmap binary, prefix array<long>"
@@ -77,9 +78,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, tile_
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Of each component of `jaccard_components`, only the document with the least id. Rows without an id stay."""
+    """Of each component of `jaccard_components`, one row of the document with the least id. Rows without an id stay."""
     later = jaccard_components(docs, width, percent).where(F.col("doc_id") != F.col("component_id"))
-    return without_ids(docs, staged(later.select("doc_id"), "near-duplicates"))
+    kept = without_ids(docs, staged(later.select("doc_id"), "near-duplicates"))
+    repeated = staged(docs.groupBy("doc_id").count().where(F.col("count") > 1).dropna(), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    rows = spread_join(kept.select("doc_id", F.struct("*").alias("doc")), repeated, ["doc_id"], "left_semi")
+    return without_ids(kept, repeated).union(earliest_per_key(rows, ["doc_id"], [F.to_json("doc")]).select("doc.*"))
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:

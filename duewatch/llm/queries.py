@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from duewatch.llm.contamination import flag_contamination
 from duewatch.llm.corpus import read_corpus, staged
 from duewatch.llm.jaccard import jaccard_components
+from duewatch.llm.katz import fit_katz, katz_scores
 from duewatch.llm.licenses import built_in_licenses, scan_licenses
 from duewatch.llm.mixing import mix_sources, tempered_weights
 from duewatch.llm.quality import score_quality
 from duewatch.llm.repeats import remove_repeats
 from duewatch.llm.style_tree import extract_main_text, site_style_trees
 from duewatch.llm.surrogates import replace_personal_data, session_key
+from duewatch.llm.vocabulary import unigram_scores
 from duewatch.llm.warc import page_records, read_archives, resolve_revisits, write_archives
 from duewatch.operators.sizing import use_all_cores
 from duewatch.session import scratch_dir
@@ -75,6 +77,25 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), session_key(spark))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a trigram model from nine tenths of the documents, and score all of them with it and with a baseline."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = fit_katz(docs.where(~held_out), scratch_dir(spark, "katz"))
+    head = model.layout.head
+    scores = unigram_scores(docs, model.table("tokens"), head).join(katz_scores(docs, model), "doc_id")
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(head.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule all documents so that each source's share follows the square root of its size."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
