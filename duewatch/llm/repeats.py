@@ -168,7 +168,7 @@ def _sort_bucket(length: int, _: int, blocks: Batches) -> Batches:
     _, offsets, data = suffixes["text"].buffers()
     offsets, data = np.frombuffer(offsets, np.int32, len(start) + 1).astype(np.int64), data.to_pybytes()
     words, heads, tails = words_at(data), offsets[:-1], offsets[1:]
-    arrival = _arrival_order(doc_id, start)
+    arrival = _arrival_order(doc_id, start + anchor)
 
     def findings(run: np.ndarray, first: np.ndarray, stop: np.ndarray, windows: list | None = None) -> pa.RecordBatch:
         shift = start[run] - heads[run]

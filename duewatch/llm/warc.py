@@ -137,7 +137,7 @@ def _read_header(stream: BinaryIO) -> dict[str, str] | None:
     header, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t":
-            header[name] += " " + line.strip()
+            header[name] = f"{header[name]} {line.strip()}".strip()
         else:
             field, _, value = line.partition(":")
             header[name := field.lower()] = value.strip()
