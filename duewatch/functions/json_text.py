@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,28 +12,51 @@ from duewatch.functions.evaluation import with_value
 from duewatch.functions.times import epoch_seconds_text
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "_end_of_text"
+
+# The marks are drawn anew in every process, so no text can hold them. They never show in a result.
+END_MARK = f"_{uuid.uuid4().hex[:12]}"
 END_MARK_TEXT = f'{{"{END_MARK}":true}}'
+NUMBER_MARK = uuid.uuid4().hex[:12]
 
+# From the end of the last match: everything up to the next number outside a string, and that number.
+NEXT_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)'
+)
 
-def parse_object(text: Column | str, fields: str, verbatim: Sequence[str] = ()) -> Column:
-    """Read the DDL `fields` of a JSON object into a struct. Anything but one whole object gives null.
 
-    The further fields named in `verbatim` are given as JSON text: strings in quotes, numbers with every digit.
+def parse_object(text: Column | str, fields: str) -> Column:
+    """Read the DDL `fields` of a JSON object into a struct. Anything but one whole object gives null.
 
     Spark stops reading after the first value and keeps the fields that precede an error. Here the text is
     read as the first element of an array whose second is a mark, which the parser only reaches through a
     well-formed value with nothing after it.
     """
-    schema = ", ".join([fields, *[f"{name} variant" for name in verbatim], f"{END_MARK} boolean"])
 
     def unmarked(pair: Column) -> Column:
-        value = F.get(pair, 0)
-        for name in verbatim:
-            value = value.withField(name, F.to_json(F.get(pair, 0)[name]))
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)[END_MARK], value)
+        return F.when((F.size(pair) == 2) & F.get(pair, 1)[END_MARK], F.get(pair, 0))
+
+    return with_value(F.from_json(_marked(text), f"array<struct<{fields}, {END_MARK} boolean>>", STRICT), unmarked)
 
-    return with_value(F.from_json(_marked(text), f"array<struct<{schema}>>", STRICT), unmarked)
+
+def with_exact_numbers(text: Column | str) -> Column:
+    """JSON text whose numbers are marked strings, because Spark's parser would round them to doubles.
+
+    Parse its fields as strings, and read them with `is_number` and `as_written`. Malformed text stays malformed.
+    """
+    return F.regexp_replace(text, NEXT_NUMBER, f'$1"\\{NUMBER_MARK}$2"')
+
+
+def is_number(field: Column) -> Column:
+    return field.startswith(NUMBER_MARK)
+
+
+def as_written(field: Column) -> Column:
+    """A string's content, a number with exactly its digits, or a nested value as JSON text."""
+    return (
+        F.when(is_number(field), F.substr(field, F.lit(len(NUMBER_MARK) + 1)))
+        .when(field.contains(NUMBER_MARK), F.regexp_replace(field, f'"{NUMBER_MARK}([^"]*)"', "$1"))
+        .otherwise(field)
+    )
 
 
 def parse_value(text: Column | str, data_type: str) -> Column:
@@ -44,11 +68,6 @@ def parse_value(text: Column | str, data_type: str) -> Column:
     return with_value(F.try_parse_json(_marked(text)).try_cast("array<variant>"), unmarked).try_cast(data_type)
 
 
-def unquoted(json: Column) -> Column:
-    """JSON text without the quotes that it has if it is a string."""
-    return F.btrim(json, F.lit('"'))
-
-
 def json_number(value: Column, number_type: str) -> Column:
     """The number in a variant, or null if it holds anything else, numeric text included."""
     return F.to_json(value).try_cast(number_type)

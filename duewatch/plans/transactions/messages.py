@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.evaluation import evaluated_once
-from duewatch.functions.json_text import parse_object, unquoted, wire_object
+from duewatch.functions.json_text import as_written, is_number, parse_object, wire_object, with_exact_numbers
 from duewatch.functions.numbers import MONEY, parse_decimal
 from duewatch.functions.times import from_epoch_seconds, parse_zoned_iso
 from duewatch.operators.sizing import use_all_cores
@@ -51,16 +51,16 @@ def parse_messages(messages: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS
 
     An amount is a number or numeric text. A time is a number of epoch seconds or ISO-8601 text with a zone.
     """
-    parsed = parse_object("msg_value", ", ".join(f"{name} string" for name in text_fields), verbatim=TYPED_FIELDS)
-    document = F.col("_document")
+    fields = ", ".join(f"{name} string" for name in (*text_fields, *TYPED_FIELDS))
+    parsed, document = parse_object(with_exact_numbers("msg_value"), fields), F.col("_document")
     time = document["txn_timestamp"]
-    from_text, from_number = parse_zoned_iso(unquoted(time)), from_epoch_seconds(time.try_cast("decimal(38,18)"))
+    from_number = from_epoch_seconds(parse_decimal(as_written(time), "decimal(38,26)"))
     typed = F.struct(
         document.isNotNull().alias("well_formed"),
-        parse_decimal(unquoted(document["amount"]), MONEY).alias("amount"),
-        F.when(time.startswith('"'), from_text).otherwise(from_number).alias("txn_timestamp"),
+        parse_decimal(as_written(document["amount"]), MONEY).alias("amount"),
+        F.when(is_number(time), from_number).otherwise(parse_zoned_iso(time)).alias("txn_timestamp"),
     )
-    texts = [document[name].alias(name) for name in text_fields]
+    texts = [as_written(document[name]).alias(name) for name in text_fields]
     return (
         use_all_cores(messages)
         .select(*MESSAGE_COLUMNS, evaluated_once(parsed).alias("_document"))

@@ -50,6 +50,7 @@ def test_times(spark, tmp_path):
         "1704067200.000000999": day(0),
         "1704067200.999999999": day(0, microseconds=999_999),
         "1.7040672e9": day(0),
+        "1.704067200999999999e9": day(0, microseconds=999_999),
         '"2024-01-01T05:30:00.1234569+05:30"': day(0, microseconds=123_456),
         '"2023-12-31T19:00:00-0500"': day(0),
         '"2024-01-01T01:00+01"': day(0),
@@ -62,6 +63,13 @@ def test_times(spark, tmp_path):
     assert screened(spark, tmp_path, [text(time=time) for time in expected], "txn_timestamp") == list(expected.values())
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark, tmp_path):
+    numbers = ["12345678901234567890.10", "5411.50", "-0", "1E+400", '{"n":[1.50]}']
+    strings = [r'"7 \" 8: 9 \\"', '"1.50"']
+    found = screened(spark, tmp_path, [text(customer=value) for value in numbers + strings], "customer_id")
+    assert found == [*numbers, *map(json.loads, strings)]
+
+
 def test_reject_reasons(spark, tmp_path):
     expected = {
         None: "empty",
@@ -72,6 +80,8 @@ def test_reject_reasons(spark, tmp_path):
         text() + text(): "malformed",
         text() + "," + text(): "malformed",
         text() + "]": "malformed",
+        text() + ',{"_end_of_text":true}] junk': "malformed",
+        **{text(amount=number): "malformed" for number in ("01", "1.", "-", "1e", "1 2", '1,2:"x"')},
         f"[{text()}]": "malformed",
         text().replace('"', "'"): "malformed",
         text(amount="NaN"): "malformed",
