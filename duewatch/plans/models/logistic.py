@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.numbers import or_zero
@@ -23,8 +23,12 @@ from duewatch.operators.lineage import cached
 RIDGE = 10.0
 LEAST_SPREAD = 1e-9
 
-# A rarer value of a text column has too few examples for a weight of its own.
-LEAST_LEVEL_SHARE = 0.02
+# Indicators all get this spread in place of their own, so that the penalty shrinks a level the more the rarer it is.
+LEVEL_SPREAD = 0.5
+
+# The commonest values of a text column get a weight each. If there are more, they are hashed to shared weights.
+OWN_LEVELS = 128
+SHARED_LEVELS = 32
 
 # Sums over partitions differ in their last digits between runs; rounding makes reruns give the same model.
 DIGITS = 7
@@ -36,6 +40,7 @@ class Input:
 
     log: take the signed logarithm, so that a very busy customer doesn't dominate the fit.
     level: give 1 where the column equals this text, else 0.
+    hashed: give 1 where the column's text hashes to this number, else 0.
     times: multiply by this other column.
     null_is_zero: read null as 0. Otherwise a null counts as an average value.
     """
@@ -45,10 +50,17 @@ class Input:
     level: str | None = None
     times: str | None = None
     null_is_zero: bool = False
+    hashed: int | None = None
+
+    @property
+    def is_indicator(self) -> bool:
+        return self.level is not None or self.hashed is not None
 
     def value(self) -> Column:
         source = or_zero(self.column) if self.null_is_zero else F.col(self.column)
-        value = (source if self.level is None else source.eqNullSafe(self.level)).cast("double")
+        if self.is_indicator:
+            source = source.eqNullSafe(self.level) if self.hashed is None else level_hash(source).eqNullSafe(self.hashed)
+        value = source.cast("double")
         if self.log:
             value = F.signum(value) * F.log1p(F.abs(value))
         return value * F.col(self.times).cast("double") if self.times else value
@@ -87,11 +99,10 @@ class LogisticModel:
 
     def contributions(self) -> dict[str, Column]:
         """Log-odds per feature. With the intercept they add up to the row's log-odds."""
-        parts: dict[str, Column] = {}
+        parts: dict[str, list[Column]] = {}
         for term in self.terms:
-            name = term.input.column
-            parts[name] = parts[name] + term.contribution() if name in parts else term.contribution()
-        return parts
+            parts.setdefault(term.input.column, []).append(term.contribution())
+        return {name: _added(values) for name, values in parts.items()}
 
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-sum(self.contributions().values(), F.lit(self.intercept))))
@@ -102,14 +113,15 @@ def log_inputs(*columns: str, null_is_zero: bool = False) -> list[Input]:
 
 
 def level_inputs(examples: DataFrame, column: str) -> list[Input]:
-    """An indicator for each of the column's common values. Rare and unseen ones share the baseline."""
-    return [Input(column, level=row[column]) for row in common_values(examples, [column], LEAST_LEVEL_SHARE)]
+    """Indicators that cover every value of a text column, however rare."""
+    counts = examples.dropna(subset=column).groupBy(column).count()
+    commonest = [row[column] for row in counts.orderBy(F.desc("count"), column).take(OWN_LEVELS + 1)]
+    shared = [Input(column, hashed=number) for number in range(SHARED_LEVELS) if len(commonest) > OWN_LEVELS]
+    return [*[Input(column, level=value) for value in sorted(commonest[:OWN_LEVELS])], *shared]
 
 
-def common_values(rows: DataFrame, columns: Sequence[str], least_share: float) -> list[Row]:
-    """The non-null values that hold at least that share of the rows, with their `count`. At most 1 / share can."""
-    counts = rows.dropna(subset=list(columns)).groupBy(*columns).count()
-    return sorted(counts.where(F.col("count") >= counts.agg(F.sum("count")).scalar() * least_share).collect())
+def level_hash(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.pmod(F.xxhash64(text), SHARED_LEVELS))
 
 
 def fit_logistic(name: str, examples: DataFrame, inputs: Sequence[Input], label: str) -> LogisticModel:
@@ -126,16 +138,23 @@ def fit_logistic(name: str, examples: DataFrame, inputs: Sequence[Input], label:
             F.struct(*[or_zero(F.avg(x)).alias(x) for x in named]),
             F.struct(*[or_zero(F.stddev_pop(x)).alias(x) for x in named]),
         ).first()
-        standardized = {x: or_zero((F.col(x) - means[x]) / spreads[x]) for x in named if spreads[x] > LEAST_SPREAD}
+        scales = {x: LEVEL_SPREAD if named[x].is_indicator else spreads[x] for x in named if spreads[x] > LEAST_SPREAD}
+        standardized = {x: or_zero((F.col(x) - means[x]) / scale) for x, scale in scales.items()}
         if standardized and 0 < positives < count:
             intercept, slopes = _solve(table.withColumns(standardized), list(standardized), RIDGE / count)
         else:
             intercept, slopes = math.log((positives + 0.5) / (count - positives + 0.5)), {}
-    weights = {x: slope / spreads[x] for x, slope in slopes.items()}
+    weights = {x: slope / scales[x] for x, slope in slopes.items()}
     terms = [Term(item, round(means[x], DIGITS), round(weights.get(x, 0.0), DIGITS)) for x, item in named.items()]
     return LogisticModel(name, round(intercept, DIGITS), tuple(terms))
 
 
+def _added(values: Sequence[Column]) -> Column:
+    """A sum as a balanced tree, which stays shallow however many levels a column has."""
+    middle = len(values) // 2
+    return _added(values[:middle]) + _added(values[middle:]) if middle else values[0]
+
+
 def _solve(table: DataFrame, columns: list[str], penalty: float) -> tuple[float, dict[str, float]]:
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(table)
     fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(vectors)

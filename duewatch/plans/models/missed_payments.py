@@ -55,7 +55,9 @@ def bureau_score() -> Column:
     return F.when(score >= LOWEST_BUREAU_SCORE, score / 100).alias("bureau_score")
 
 
-def payment_habits(customers: DataFrame, enriched: DataFrame, weeks: Grid) -> DataFrame:
+def payment_habits(
+    customers: DataFrame, enriched: DataFrame, weeks: Grid, track_record_weeks: int = TRACK_RECORD_WEEKS
+) -> DataFrame:
     """Per customer and `observed_at`, counts of the weeks up to then and the long-run share of failed auto-debits.
 
     Most mandates are monthly, so `autodebits_due`, those of the third and fourth week back, are about the
@@ -68,7 +70,7 @@ def payment_habits(customers: DataFrame, enriched: DataFrame, weeks: Grid) -> Da
         "atm": is_atm(),
         "transactions": F.lit(True),
     }
-    oldest = weeks.first - TRACK_RECORD_WEEKS * WEEK
+    oldest = weeks.first - max(track_record_weeks, HABIT_WEEKS) * WEEK
     weekly = (
         enriched.where(F.col("txn_timestamp").between(instant(oldest), instant(weeks.end)))
         .groupBy("customer_id", weeks.slot_from("txn_timestamp").alias("slot"))
@@ -84,7 +86,7 @@ def payment_habits(customers: DataFrame, enriched: DataFrame, weeks: Grid) -> Da
         "failed_last_week": count("failed", 1),
         "autodebits_due": count("autodebits", HABIT_WEEKS, skipping=2),
         # Two imagined successes keep a single failure from reading as a certainty.
-        "failure_share": count("failed", TRACK_RECORD_WEEKS) / (count("autodebits", TRACK_RECORD_WEEKS) + 2),
+        "failure_share": count("failed", track_record_weeks) / (count("autodebits", track_record_weeks) + 2),
     }
     asked = customers.select("customer_id", bureau_score(), F.lit(True).alias("asked"), weeks.each_slot().alias("slot"))
     return (
@@ -95,10 +97,10 @@ def payment_habits(customers: DataFrame, enriched: DataFrame, weeks: Grid) -> Da
     )
 
 
-def training_weeks(as_of: datetime) -> Grid:
-    """The newest weekly instants whose labels are fully known at `as_of`."""
+def training_instants(as_of: datetime, count: int) -> Grid:
+    """The newest `count` weekly instants whose labels are fully known at `as_of`."""
     last = as_utc(as_of) - LABEL_PERIOD
-    return Grid(last - (TRAINING_WEEKS - 1) * WEEK, last, WEEK)
+    return Grid(last - (count - 1) * WEEK, last, WEEK)
 
 
 def fit_vector_model(history: DataFrame, transactions: DataFrame, before: datetime) -> LogisticModel:
@@ -157,16 +159,24 @@ def refit_rule(examples: DataFrame, rule: LinearRule = DEFAULT_RULE, ridge: floa
 
 
 def missed_payment_model(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    training_weeks: int = TRAINING_WEEKS,
+    track_record_weeks: int = TRACK_RECORD_WEEKS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Learn who will miss a payment in the next 14 days, save the model and score every customer with it.
 
-    Training examples are observed early enough for their labels to be known at `as_of`. The two weeks after
-    it are held out; the model's quality on them is logged and stored.
+    Every customer is an example at each of the newest `training_weeks` weekly instants whose labels are known at
+    `as_of`; older behaviour is left out because habits drift. A customer's share of failed auto-debits looks back
+    `track_record_weeks`. The two weeks after `as_of` are held out; the model's quality on them is logged and stored.
     """
-    store, training = Store(spark, store_dir), training_weeks(as_of)
+    store, training = Store(spark, store_dir), training_instants(as_of, training_weeks)
     weeks = Grid(training.first, as_of, WEEK)
-    habits = payment_habits(read_table(spark, data_dir, "bank_customers"), read_enriched(spark, data_dir), weeks)
+    customers = read_table(spark, data_dir, "bank_customers")
+    habits = payment_habits(customers, read_enriched(spark, data_dir), weeks, track_record_weeks)
     labelled = read_examples(spark, data_dir, STORED_INPUTS, weeks)
     examples = written(labelled.join(habits.hint("merge"), ["customer_id", "observed_at"]), "examples")
 
@@ -184,14 +194,20 @@ def missed_payment_model(
 
 
 def model_top_factors(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    training_weeks: int = TRAINING_WEEKS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Explain each customer's learned risk score by its three largest feature contributions.
 
     Like the rule, the model reads only stored features and takes a missing one as 0. It is saved as
-    `stored-features`, so the scoring jobs can use it in the rule's place.
+    `stored-features`, so the scoring jobs can use it in the rule's place. It learns from every customer at each of
+    the newest `training_weeks` weekly instants whose labels are known.
     """
-    examples = read_examples(spark, data_dir, RISK_MODEL_SERVICE, training_weeks(as_of))
+    examples = read_examples(spark, data_dir, RISK_MODEL_SERVICE, training_instants(as_of, training_weeks))
     inputs = log_inputs(*RISK_MODEL_SERVICE.features, null_is_zero=True)
     model = fit_logistic("stored-features", examples, inputs, "missed_payment")
     save_scorer(Store(spark, store_dir), model.name, model)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from duewatch.defaults import AS_OF, MONTH_START
 from duewatch.functions.scoring import WATCH_FROM
@@ -16,7 +18,7 @@ from duewatch.operators.joins import spread_join
 from duewatch.operators.lineage import cached
 from duewatch.plans.feature_store.retrieval import features_at_instant, features_at_times
 from duewatch.plans.feature_store.views import FeatureService
-from duewatch.plans.models.logistic import Input, LogisticModel, common_values, fit_logistic, level_inputs, log_inputs
+from duewatch.plans.models.logistic import Input, LogisticModel, fit_logistic, level_hash, level_inputs, log_inputs
 from duewatch.plans.models.missed_payments import bureau_score
 from duewatch.plans.models.registry import save_scorer
 from duewatch.plans.outreach.planning import at_risk
@@ -27,9 +29,6 @@ ACTION = ("intervention_type", "channel")
 CASE_INPUTS = (Input("excess_risk"), Input("bureau_score"), Input("on_preferred_channel"))
 STRESS_SIGNS = FeatureService(("weighted_lending_risk_7d", "failed_autodebits_count_7d", "salary_delay_days"))
 
-# An action that was hardly ever tried has no record on which to recommend it.
-LEAST_ACTION_SHARE = 0.01
-
 
 def describe_cases(interventions: DataFrame, customers: DataFrame) -> DataFrame:
     """Interventions with their customer's traits and the label `recovered`, null unless they recovered or defaulted."""
@@ -51,10 +50,13 @@ def closed_before(cases: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def best_actions(candidates: DataFrame, past_cases: DataFrame, model: LogisticModel) -> DataFrame:
-    """Each candidate's action with the highest predicted recovery, and its lead over the usual mix of actions."""
+    """Each candidate's action with the highest predicted recovery, and its lead over the usual mix of actions.
+
+    Every action that was ever tried competes. Without any, a candidate still has a row, with a null action.
+    """
     chance = F.col("recovery_probability")
     return (
-        candidates.select("*", F.inline(_action_menu(past_cases)))
+        candidates.select("*", F.inline_outer(_action_menu(past_cases, model)))
         .withColumn("on_preferred_channel", _on_preferred_channel())
         .withColumn("recovery_probability", model.probability())
         .groupBy("customer_id", "risk_probability")
@@ -76,10 +78,20 @@ def best_actions(candidates: DataFrame, past_cases: DataFrame, model: LogisticMo
     )
 
 
-def _action_menu(past_cases: DataFrame) -> Column:
-    """The well-tried actions as an array literal."""
-    actions = [F.struct(*map(F.lit, row)) for row in common_values(past_cases, ACTION, LEAST_ACTION_SHARE)]
-    return F.array(*actions).cast("array<struct<intervention_type string, channel string, past_cases bigint>>")
+def _action_menu(past_cases: DataFrame, model: LogisticModel) -> Column:
+    """The tried actions as an array literal. Of those with the same weights the most tried stands for all.
+
+    So the menu is bounded by the model's levels, even if the actions are free text.
+    """
+
+    def level(column: str) -> Column:
+        own = [term.input.level for term in model.terms if term.input.column == column and term.input.level is not None]
+        return F.struct(F.when(F.col(column).isin(own), F.col(column)), level_hash(F.col(column)))
+
+    tried = past_cases.dropna(subset=list(ACTION)).groupBy(*ACTION).count()
+    alike = tried.groupBy(*map(level, ACTION)).agg(F.max(F.struct("count", *ACTION)).alias("top"), F.sum("count").alias("n"))
+    menu = alike.select(*[f"top.{name}" for name in ACTION], F.col("n").alias("past_cases")).orderBy(*ACTION)
+    return F.from_json(F.lit(json.dumps([row.asDict() for row in menu.collect()])), ArrayType(menu.schema))
 
 
 def _traits(customers: DataFrame) -> DataFrame:

@@ -162,3 +162,31 @@ def test_segments_are_tight_and_all_used(spark, large_sample_dir):
     assert sorted(set(rows.segment)) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == rows.segment).mean() > 0.98
     assert distances[np.arange(len(rows)), rows.segment].sum() < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def past_cases(kind, count, recovery_rate):
+    dates = {"triggered_at": day(1), "resolved_at": day(2), "channel": "sms", "risk_score_at_trigger": Decimal("0.6")}
+    outcomes = ["recovered" if number < count * recovery_rate else "defaulted" for number in range(count)]
+    return [{"intervention_id": f"{kind}-{n}", "intervention_type": kind, "outcome": o, **dates} for n, o in enumerate(outcomes)]
+
+
+@pytest.mark.parametrize(
+    "record, best",
+    [
+        ({"usual": (59_519, 0.3), "rare": (480, 0.95), "tried once": (1, 1)}, "rare"),
+        ({f"action {n:03}": (20, 0.9 if n == 77 else 0.3) for n in range(120)}, "action 077"),
+        ({**{f"action {n}": (40, 0.3) for n in range(130)}, "hashed": (30, 1)}, "hashed"),
+        ({}, None),
+    ],
+    ids=["a rare action", "many equal actions", "more actions than levels", "no record"],
+)
+def test_uplift_considers_every_action(spark, tmp_path, record, best):
+    past = [case for kind, figures in record.items() for case in past_cases(kind, *figures)]
+    scores = [{"customer_id": name, "score_timestamp": day(3), "risk_probability": Decimal("0.6")} for name in "ab"]
+    data_dir = write_tables(tmp_path, interventions=past, risk_scores=scores, bank_customers=scores)
+    assert rows_of(JOBS["intervention_uplift"](spark, data_dir), "intervention_type") == [(best,), (best,)]
+
+
+def test_the_training_span_is_an_option(spark, awkward_dir):
+    short, long = (JOBS["model_top_factors"](spark, awkward_dir, training_weeks=weeks).first() for weeks in (2, 9))
+    assert short.model_version != long.model_version
