@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from duewatch.functions.evaluation import evaluated_once
 from duewatch.operators.sizing import is_small
@@ -36,10 +37,12 @@ class Cuts:
     table: DataFrame
     most_per_key: int
     key_hashes: Sequence[int]
+    leading_values: Sequence[str | None]
 
     def is_hot(self) -> Column:
-        """A filter for the rows of hot keys that the optimizer can move down to the scan."""
-        return key_hash(self.keys).isin(*self.key_hashes)
+        """A filter for the rows of hot keys. It names the values of a leading text key, so Parquet can apply it."""
+        by_hash = key_hash(self.keys).isin(*self.key_hashes)
+        return by_hash if None in self.leading_values else F.col(self.keys[0]).isin(*self.leading_values) & by_hash
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises with the position and is 0 for ordinary keys.
@@ -49,7 +52,7 @@ class Cuts:
         """
         columns = rows.columns
         cuts, below = F.col("_cuts"), F.col("_cuts_below")
-        found = rows.join(F.broadcast(self.table), key_hash(self.keys) == F.col(KEY_HASH), "left")
+        found = rows.join(F.broadcast(self.table), (key_hash(self.keys) == F.col(KEY_HASH)) & self.is_hot(), "left")
         found = found.withColumn("_cuts_below", F.lit(0))
         # A binary search. Each step uses the last one three times, so the optimizer must not merge them.
         for bit in reversed(range(self.most_per_key.bit_length())):
@@ -62,16 +65,19 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts | None:
     """Cut each hot key's rows into slices of about equal size along `position`. None if no key is hot."""
-    sample = _sample(rows.select(key_hash(keys).alias(KEY_HASH), position.alias("_position")))
+    leading = F.col(keys[0]) if keys and rows.schema[keys[0]].dataType == StringType() else F.lit(None).cast("string")
+    sample = _sample(rows.select(key_hash(keys).alias(KEY_HASH), leading.alias("_leading"), position.alias("_position")))
     if sample is None:
         return None
     rank = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy("_position"))
     chosen = sample.withColumn("_rank", rank).where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-    cuts = chosen.groupBy(KEY_HASH).agg(F.sort_array(F.collect_set("_position")).alias("_cuts")).toArrow()
+    ascending = F.sort_array(F.collect_set("_position"))
+    cuts = chosen.groupBy(KEY_HASH).agg(F.min("_leading").alias("_leading"), ascending.alias("_cuts")).toArrow()
     if not cuts.num_rows:
         return None
     most_per_key = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    return Cuts(keys, position, rows.sparkSession.createDataFrame(cuts), most_per_key, cuts[KEY_HASH].to_pylist())
+    table = rows.sparkSession.createDataFrame(cuts.drop_columns("_leading"))
+    return Cuts(keys, position, table, most_per_key, cuts[KEY_HASH].to_pylist(), cuts["_leading"].to_pylist())
 
 
 def find_lanes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -11,9 +11,10 @@ from duewatch.functions.behaviour import is_failed_autodebit, is_lending
 from duewatch.functions.numbers import floor_div, or_zero
 from duewatch.functions.text import or_unknown
 from duewatch.functions.times import WEEK, micros
+from duewatch.operators.joins import spread_join
+from duewatch.operators.lineage import written_if_large
 from duewatch.operators.ranks import value_at_rank, with_ranks
 from duewatch.operators.scan import scan, total
-from duewatch.operators.sizing import is_small
 from duewatch.operators.unions import union_all
 from duewatch.plans.transactions.enrichment import read_enriched
 from duewatch.sources.tables import read_table
@@ -46,7 +47,7 @@ def signals_around(interventions: DataFrame, enriched: DataFrame, period: timede
     """Each intervention's transaction, failure and lending counts in the `period` before and after it.
 
     They are differences of the customer's running counts at three marks, so overlapping interventions
-    don't multiply the transactions.
+    don't multiply the transactions. Only the customer's periods that hold a mark are sorted.
     """
     contacts = interventions.dropna(subset=["customer_id", "triggered_at"])
     marks = contacts.withColumn("mark", F.explode(F.lit([-1, 0, 1]))).select(
@@ -57,8 +58,9 @@ def signals_around(interventions: DataFrame, enriched: DataFrame, period: timede
     )
     signals = {"txn_count": F.lit(1), "failed": is_failed_autodebit().cast("int"), "lending": is_lending().cast("int")}
     events = enriched.withColumns(signals).select("customer_id", F.unix_micros("txn_timestamp").alias("time"), *signals)
-    if is_small(contacts):
-        events = events.join(F.broadcast(contacts.select("customer_id").distinct()), "customer_id", "left_semi")
+    number = floor_div(F.col("time"), micros(period))
+    needed = written_if_large(marks.select("customer_id", number.alias("period")).distinct(), "contact-periods")
+    events = spread_join(events.withColumn("period", number), needed, ["customer_id", "period"], "left_semi")
     counted = scan(union_all(marks, events), ["customer_id"], ["time"], {name: total(F.col(name)) for name in signals})
 
     def until(name: str, mark: int) -> Column:

@@ -17,6 +17,7 @@ from duewatch.functions.evaluation import evaluated_once
 from duewatch.functions.json_text import parse_object
 from duewatch.functions.times import from_epoch_seconds, parse_zoned_iso
 from duewatch.operators.latest import earliest_per_key, latest_per_key
+from duewatch.operators.sizing import use_all_cores
 from duewatch.sources.store import Table
 from duewatch.sources.tables import read_table
 
@@ -65,27 +66,27 @@ def envelopes(messages: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
 def read_changes(messages: DataFrame, row: RowFormat = SIGNUPS) -> DataFrame:
     """The complete changes in a log, with just the images that their op needs. Everything else is skipped.
 
-    A text that was delivered more than once counts once, at its first offset; `digest` identifies it.
+    A text that was delivered more than once counts once, at its first offset; `digest` identifies it. Texts are
+    parsed before that shuffle, so only the parts that the caller reads travel.
     """
-    texts = messages.dropna(subset="msg_value").groupBy("msg_value").agg(F.min("log_offset").alias("log_offset"))
     op, before, after = F.col("op"), F.col("before"), F.col("after")
     is_complete = (
         F.when(op.isin("r", "c"), row.has_key(after))
         .when(op == "u", row.has_key(before) & row.has_key(after))
         .when(op == "d", row.has_key(before))
     )
+    parts = {
+        "lsn": F.col("lsn"),
+        "op": op,
+        "changed_at": F.col("changed_at"),
+        "before": F.when(op.isin("u", "d"), before),
+        "after": F.when(op != "d", after),
+    }
     return (
-        envelopes(texts, row)
+        envelopes(use_all_cores(messages.select("log_offset", "msg_value")), row)
         .where(F.col("lsn").isNotNull() & is_complete)
-        .select(
-            "log_offset",
-            F.unhex(F.sha2("msg_value", 256)).alias("digest"),
-            "lsn",
-            "op",
-            "changed_at",
-            F.when(op.isin("u", "d"), before).alias("before"),
-            F.when(op != "d", after).alias("after"),
-        )
+        .groupBy(F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+        .agg(F.min("log_offset").alias("log_offset"), *[F.first(part).alias(name) for name, part in parts.items()])
     )
 
 

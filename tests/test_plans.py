@@ -58,3 +58,19 @@ def test_the_worklist_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
 def test_the_lookup_is_broadcast_only_while_it_is_small(spark, sample_dir, plan_of, small_bytes, join):
     with settings(spark, {SMALL_BYTES_SETTING: small_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert count_nodes(plan_of(read_enriched(spark, sample_dir)), join) == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_rows_of_hot_keys_are_picked_by_the_scan(spark, sample_dir, plan_of):
+    assert re.search(r"PushedFilters: .*In\(customer_id", plan_of(JOBS["point_in_time_features"](spark, sample_dir)))
+
+
+def test_changes_are_shuffled_by_digest_and_without_their_text(spark, sample_dir, plan_of):
+    (exchange,) = re.findall(r"\) Exchange\n(.*\n.*)", plan_of(JOBS["cdc_changelog_rows"](spark, sample_dir)))
+    assert "msg_value" not in exchange
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_transactions_far_from_any_contact_are_dropped_before_the_sort(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["intervention_before_after"](spark, sample_dir))
+    assert re.search(r"Left keys.*customer_id.*period.*\n.*\nJoin type: LeftSemi", plan)
