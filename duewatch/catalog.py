@@ -2,15 +2,16 @@
 
 from duewatch.plans.accounts import balances, payments, savings
 from duewatch.plans.feature_store import health, materialization, retrieval, upkeep
+from duewatch.plans.feature_store.history import import_offline_history
 from duewatch.plans.features import backfills, nightly
 from duewatch.plans.merchants import exposure, lookup, propagation
 from duewatch.plans.models import missed_payments, recovery, segments
-from duewatch.plans.outreach import cooldown, planning, results
+from duewatch.plans.outreach import cooldown, effects, planning, results
 from duewatch.plans.scoring import evaluation, portfolio, scores, tiers
 from duewatch.plans.signups import changes, history, outbox
 from duewatch.plans.text import words
 from duewatch.plans.transactions import audits, enrichment, messages, traffic
-from duewatch.streaming import features, final_vectors, ingest, monitoring, scoring, signups, text
+from duewatch.streaming import features, final_vectors, ingest, monitoring, scoring, signups, text, workflows
 
 JOBS_BY_SUBJECT = {
     "Transactions": (
@@ -51,6 +52,7 @@ JOBS_BY_SUBJECT = {
         payments.failed_autodebit_recovery,
     ),
     "Feature store": (
+        import_offline_history,
         materialization.materialize_incremental,
         materialization.nightly_refresh,
         materialization.feature_key_value_export,
@@ -77,6 +79,7 @@ JOBS_BY_SUBJECT = {
         portfolio.customer_risk_profile,
         evaluation.score_backtest,
         evaluation.score_calibration,
+        evaluation.calibrated_scores,
     ),
     "Outreach": (
         planning.intervention_triggers,
@@ -85,6 +88,8 @@ JOBS_BY_SUBJECT = {
         cooldown.intervention_cooldown,
         results.intervention_outcomes,
         results.intervention_before_after,
+        effects.early_warning_lead_time,
+        effects.outreach_vs_uncontacted,
     ),
     "Models": (
         missed_payments.missed_payment_model,
@@ -125,6 +130,10 @@ JOBS_BY_SUBJECT = {
         signups.stream_outbox_routing,
         text.stream_word_count,
     ),
+    "Workflows": (
+        workflows.live_store_serving,
+        workflows.shared_feature_history,
+    ),
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}

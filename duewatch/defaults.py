@@ -15,3 +15,6 @@ MONTH_LAST_NIGHT = datetime(2024, 3, 31, tzinfo=UTC)
 # The first and last Monday on which model examples are observed.
 FIRST_EXAMPLE = datetime(2024, 1, 8, tzinfo=UTC)
 LAST_EXAMPLE = datetime(2024, 3, 11, tzinfo=UTC)
+
+# The last midnight that the live feeds have passed.
+LIVE_AS_OF = datetime(2024, 4, 22, tzinfo=UTC)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -123,6 +124,10 @@ class Grid:
         """The last instant on the grid, which is `last` unless that falls between two steps."""
         return as_utc(self.first) + (self.size - 1) * self.step
 
+    @property
+    def epoch_days(self) -> range:
+        return range((as_utc(self.first) - EPOCH).days, (self.end - EPOCH).days + 1)
+
     def slot_from(self, time: Column | str) -> Column:
         """The first slot at or after `time`. Slots continue beyond both ends of the grid."""
         return ceil_div(F.unix_micros(time) - micros(self.first), micros(self.step))
@@ -137,3 +142,12 @@ class Grid:
     def each_slot(self) -> Column:
         """A generator that repeats a row once per slot."""
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.size - 1).cast("long")))
+
+
+def day_grids(epoch_days: Iterable[int], gap: timedelta = DAY) -> list[Grid]:
+    """The midnights of these days as ascending daily grids. Days at most `gap` apart share one."""
+    grids: list[Grid] = []
+    for night in (EPOCH + day * DAY for day in sorted(epoch_days)):
+        first = grids.pop().first if grids and night - grids[-1].last <= gap else night
+        grids.append(Grid(first, night))
+    return grids

@@ -14,6 +14,10 @@ from duewatch.operators.unions import union_all
 
 LANE = "_join_lane"
 
+# So many keys may be named in a filter. Parquet tests each value of a list only if the list is short.
+MAX_NAMED_KEYS = 500
+KEYS_PER_LIST = 10
+
 
 def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join many facts to a lookup that has few rows per key.
@@ -32,6 +36,26 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return in_one_lane(facts, keys, lanes).join(in_every_lane(lookup, keys, lanes), [*keys, LANE], how).drop(LANE)
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among those in the one column of `wanted`.
+
+    A few keys are named to the scan of a large table, which then skips whatever parts of its files can't hold them.
+    """
+    (key,) = wanted.columns
+    wanted = wanted.dropna().distinct()
+    if not is_small(rows) and len(few := wanted.take(MAX_NAMED_KEYS + 1)) <= MAX_NAMED_KEYS:
+        return rows.where(is_one_of(key, [value for (value,) in few]))
+    return spread_join(rows, wanted, [key], "left_semi")
+
+
+def is_one_of(name: str, values: Sequence) -> Column:
+    """Like `isin`, in a form that lets Parquet skip row groups and pages by their least and greatest value."""
+    middle = len(values) // 2
+    if len(values) <= KEYS_PER_LIST:
+        return F.col(name).isin(*values)
+    return is_one_of(name, values[:middle]) | is_one_of(name, values[middle:])
+
+
 def in_one_lane(facts: DataFrame, keys: Sequence[str], lanes: DataFrame) -> DataFrame:
     """Add `LANE` to the large side of a join."""
     columns = facts.columns

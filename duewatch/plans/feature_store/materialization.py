@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,55 +12,73 @@ from pyspark.sql.types import StructType
 
 from duewatch.defaults import AS_OF
 from duewatch.functions.numbers import or_zero
-from duewatch.functions.times import WEEK, as_utc, instant
+from duewatch.functions.times import EPOCH, WEEK, as_utc, instant, micros
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.unions import union_all
+from duewatch.plans.feature_store.history import NIGHTLY, STORED, Coverage, copy_offline_rows, history_rows, write_history
+from duewatch.plans.feature_store.retrieval import read_online
 from duewatch.plans.feature_store.views import HISTORY_KEY, NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.nightly import nightly_features
 from duewatch.plans.features.rolling import ROLLING_FEATURES
+from duewatch.sources.schemas import SCHEMAS
 from duewatch.sources.sinks import key_value_server, send_key_values
-from duewatch.sources.store import Snapshot, Store, Table, Transaction
-from duewatch.sources.tables import read_table
+from duewatch.sources.store import Store, Table, Transaction
+from duewatch.sources.tables import conform, read_table, read_tables
 
 KEY_PREFIX = "customer_features:"
 DEFAULT_ENDS = (AS_OF - 2 * WEEK, AS_OF - WEEK, AS_OF)
 
-# `from_nightly_run` marks rows that belong to the nightly view even if all three of their features are null.
-SHARED_HISTORY = Table("customer_features_offline", key=HISTORY_KEY, time="feature_timestamp", weekly=True)
-HISTORY_COMPLETE_UNTIL = f"{SHARED_HISTORY.name}.complete_until"
 KEY_VALUE_RECORDS = Table("customer_feature_records", key=("store_key",))
 
 
-def run_start(store: Snapshot, view: FeatureView, end: datetime) -> datetime:
-    """Where a run up to `end` starts: at the view's previous end, or one time to live back on the first run."""
-    previous_end = store.properties.get(_end_property(view))
-    return datetime.fromisoformat(previous_end) if previous_end else as_utc(end) - view.ttl
-
-
 def online_rows(view: FeatureView, rows: DataFrame, run_end: datetime) -> DataFrame:
-    """Each customer's newest of the view's `rows`, in the layout of its online table."""
-    newest = latest_per_key(rows.select(*HISTORY_KEY, *view.features), ["customer_id"], ["feature_timestamp"])
-    return newest.select(*HISTORY_KEY, instant(run_end).alias("run_end"), *view.stored_columns())
+    """Each customer's newest of the view's history `rows`, in the layout of its online table.
+
+    Of two rows with one time, that of an earlier system gives way.
+    """
+    newest = latest_per_key(rows, ["customer_id"], ["feature_timestamp", F.col("writer") != STORED])
+    return conform(newest.withColumn("run_end", instant(run_end)), view.online_schema)
 
 
-def materialize(tx: Transaction, view: FeatureView, rows: DataFrame, end: datetime, afresh: bool = False) -> None:
-    """Bring the view's online table up to `end` from its history `rows`, and remember that end in the same commit.
+def materialize(
+    tx: Transaction, view: FeatureView, end: datetime, offline: DataFrame | None = None, afresh: bool = False
+) -> None:
+    """Bring the view's online table up to `end` from the store's history and, if given, an earlier system's table.
 
-    With `afresh`, earlier runs are forgotten and the table is replaced.
+    The first run looks back one time to live. A later one starts at the previous end, or at the earliest row that
+    was written late. With `afresh`, earlier runs are forgotten and the table is replaced.
     """
-    end = as_utc(end)
-    start = end - view.ttl if afresh else run_start(tx, view, end)
-    if start <= end:
-        in_range = rows.where(F.col("feature_timestamp").between(instant(start), instant(end)))
-        write = tx.replace if afresh else tx.upsert
-        write(view.online_table, online_rows(view, in_range, end))
-        tx.properties[_end_property(view)] = end.isoformat()
+    first = micros(end) - micros(view.ttl)
+    covered = (not afresh and Coverage.of(tx, view)) or Coverage(first, first, first)
+    start, end = EPOCH + timedelta(microseconds=covered.resume_at), as_utc(end)
+    sources = [tx.read(view.history_table, start.date(), end.date())] if tx.has(view.history_table) else []
+    if offline is not None:
+        sources.append(history_rows(view, offline.where(view.has_values()), STORED))
+    if not sources or covered.end > micros(end):
+        return
+    in_range = union_all(*sources).where(F.col("feature_timestamp").between(instant(start), instant(end)))
+    rows = online_rows(view, in_range, end)
+    if afresh or not tx.has(view.online_table):
+        tx.replace(view.online_table, rows)
+    else:
+        # A row that is stored already keeps the `run_end` of the run that stored it.
+        content = F.struct(*HISTORY_KEY, *view.features)
+        stored = tx.read(replace(view.online_table, view=lambda online: online.select(content.alias("stored"))))
+        tx.upsert(view.online_table, rows.join(stored, content == F.col("stored"), "left_anti"))
+    Coverage(covered.start, micros(end), micros(end)).save(tx, view)
+
+
+def materialize_history(store: Store, end: datetime, offline: DataFrame | None = None) -> None:
+    """One run of `materialize` for all views, as one commit."""
+    with store.transaction() as tx:
+        for view in VIEWS:
+            materialize(tx, view, end, offline)
 
 
 def side_by_side(per_view: Mapping[FeatureView, DataFrame], types: StructType, *extra: str) -> DataFrame:
     """Rows of several views in one table with a `feature_view` column, their features typed as in `types`."""
     named = [rows.withColumn("feature_view", F.lit(view.name)) for view, rows in per_view.items()]
-    features = [F.col(name).cast(types[name].dataType) for view in per_view for name in view.features]
+    features = [F.col(name).try_cast(types[name].dataType) for view in per_view for name in view.features]
     return union_all(*named).select("feature_view", *HISTORY_KEY, *extra, *features)
 
 
@@ -74,42 +93,26 @@ def key_value_records(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.concat(F.lit(KEY_PREFIX), "customer_id").alias("store_key"), fields.alias("fields"))
 
 
-def _end_property(view: FeatureView) -> str:
-    return f"{view.name}.materialized_until"
-
-
-def _copy_offline_rows(tx: Transaction, offline: DataFrame, as_of: datetime) -> None:
-    """Bring the stored copy of the history up to date: all rows at first, then those after the last night."""
-    copied_until = as_of
-    if HISTORY_COMPLETE_UNTIL in tx.properties:
-        copied_until = datetime.fromisoformat(tx.properties[HISTORY_COMPLETE_UNTIL])
-        offline = offline.where(F.col("feature_timestamp") > instant(copied_until))
-    features = [column for view in VIEWS for column in view.stored_columns()]
-    tx.upsert(SHARED_HISTORY, offline.select(*HISTORY_KEY, *features, F.lit(False).alias("from_nightly_run")))
-    tx.properties[HISTORY_COMPLETE_UNTIL] = max(copied_until, as_of).isoformat()
-
-
-def _merge_night(tx: Transaction, night: DataFrame, as_of: datetime) -> None:
-    """Put one night's features into the stored history. Rolling features stored at that instant stay."""
-    stored = tx.read(SHARED_HISTORY, as_of.date(), as_of.date()).where(F.col("feature_timestamp") == instant(as_of))
-    merged = night.join(stored.select("customer_id", *TRANSACTION_VIEW.features), "customer_id", "left")
-    tx.upsert(SHARED_HISTORY, merged.withColumn("from_nightly_run", F.lit(True)))
-
-
 def materialize_incremental(
-    spark: SparkSession, data_dir: str, *, ends: Sequence[datetime] = DEFAULT_ENDS, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ends: Sequence[datetime] = DEFAULT_ENDS,
+    store_dir: str | None = None,
+    store_only: bool = False,
 ) -> DataFrame:
     """Copy each customer's newest features to the online tables, reading only the time since the last run.
 
-    Each of `ends` is one run and one commit. The result is the online store.
+    They come from the history that other jobs wrote to the store and, unless `store_only`, from the offline input
+    table. Each of `ends` is one run and one commit. The result is the online store, in that table's types; a value
+    that is too large for them shows as null here, but is stored and served in full.
     """
-    history, store = read_table(spark, data_dir, "customer_features_offline"), Store(spark, store_dir)
+    store, types = Store(spark, store_dir), StructType.fromDDL(SCHEMAS["customer_features_offline"])
+    offline = None if store_only else read_table(spark, data_dir, "customer_features_offline")
     for end in ends:
-        with store.transaction() as tx:
-            for view in VIEWS:
-                materialize(tx, view, history.where(view.has_values()), end)
+        materialize_history(store, end, offline)
     online = store.snapshot()
-    return side_by_side({view: online.read(view.online_table) for view in VIEWS}, history.schema, "run_end")
+    return side_by_side({view: read_online(online, view) for view in VIEWS}, types, "run_end")
 
 
 def nightly_refresh(
@@ -117,23 +120,15 @@ def nightly_refresh(
 ) -> DataFrame:
     """Run the daily workflow: compute the nightly features, merge them into the history, then materialize.
 
-    The two commits are each repeatable, so after a stop the whole job is simply run again. The result is
-    the nightly view's online table.
+    Offline rows that the history lacks are copied every night, however late they came. The two commits are each
+    repeatable, so after a stop the whole job is simply run again. The result is the nightly view's online table.
     """
-    as_of, store = as_utc(as_of), Store(spark, store_dir)
-    customers = read_table(spark, data_dir, "bank_customers")
-    night = nightly_features(customers, read_table(spark, data_dir, "bank_transactions"), as_of, as_of)
-    with store.transaction() as tx:
-        _copy_offline_rows(tx, read_table(spark, data_dir, "customer_features_offline"), as_of)
-        _merge_night(tx, night, as_of)
-    members = {
-        TRANSACTION_VIEW: TRANSACTION_VIEW.has_values(),
-        NIGHTLY_VIEW: NIGHTLY_VIEW.has_values() | F.col("from_nightly_run"),
-    }
+    store = Store(spark, store_dir)
+    night = nightly_features(*read_tables(spark, data_dir, "bank_customers", "bank_transactions"), as_of, as_of)
     with store.transaction() as tx:
-        for view, belongs in members.items():
-            history = tx.read(SHARED_HISTORY, run_start(tx, view, as_of).date(), as_of.date())
-            materialize(tx, view, history.where(belongs), as_of)
+        copy_offline_rows(tx, read_table(spark, data_dir, "customer_features_offline"))
+        write_history(tx, NIGHTLY_VIEW, night, NIGHTLY)
+    materialize_history(store, as_of)
     return store.read(NIGHTLY_VIEW.online_table).drop("run_end")
 
 

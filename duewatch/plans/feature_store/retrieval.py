@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,9 +15,9 @@ from duewatch.operators.scan import latest, scan
 from duewatch.operators.sizing import is_small
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, missed_payments
-from duewatch.plans.feature_store.views import RISK_MODEL_SERVICE, SCORING_SERVICE, FeatureService
+from duewatch.plans.feature_store.views import HISTORY_KEY, RISK_MODEL_SERVICE, SCORING_SERVICE, FeatureService, FeatureView
 from duewatch.sources.store import Snapshot, Store, Table
-from duewatch.sources.tables import read_table, read_tables
+from duewatch.sources.tables import empty_table, from_rows, read_table, read_tables
 
 EXAMPLES = Table("labelled_examples")
 
@@ -26,20 +27,38 @@ def newest_features(keys: DataFrame, history: DataFrame, service: FeatureService
     return _join_newest(keys, history, service).select(*keys.columns, *service.unpacked())
 
 
-def online_features(keys: DataFrame, store: Snapshot, service: FeatureService) -> DataFrame:
-    """The same as `newest_features`, read from materialized online tables instead of the history.
+def read_online(store: Snapshot, view: FeatureView, keys: DataFrame | None = None) -> DataFrame:
+    """A view's online table, which is empty until a job writes it.
 
-    For a short list of keys the tables are filtered as they are scanned, so that they aren't shuffled whole.
+    For a short list of `keys` it is filtered as it is scanned, so that it isn't shuffled whole.
     """
+    table = view.online_table
+    if not store.has(table):
+        return table.view(empty_table(store.spark, view.online_schema))
+    return store.lookup(table, keys.select("customer_id")) if keys is not None and is_small(keys) else store.read(table)
+
+
+def online_features(keys: DataFrame, store: Snapshot, service: FeatureService) -> DataFrame:
+    """The same as `newest_features`, read from the online tables instead of the history."""
     rows = keys
     for view in service.views:
-        table = view.online_table
-        stored = store.lookup(table, keys.select("customer_id")) if is_small(keys) else store.read(table)
-        packed = F.struct("feature_timestamp", *service.features_of(view)).alias(view.name)
-        rows = rows.join(stored.select("customer_id", packed), "customer_id", "left")
+        stored = read_online(store, view, keys).select("customer_id", service.row_of(view).alias(view.name))
+        rows = rows.join(stored, "customer_id", "left")
     return rows.select(*keys.columns, *service.unpacked())
 
 
+def as_keys(spark: SparkSession, keys: DataFrame | Sequence[str]) -> DataFrame:
+    """The distinct `customer_id` values of a table or a list."""
+    if not isinstance(keys, DataFrame):
+        keys = from_rows(spark, [(key,) for key in keys], "customer_id string")
+    return keys.select("customer_id").dropna().distinct()
+
+
+def topic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer keys on the transaction topic."""
+    return as_keys(spark, read_table(spark, data_dir, "txn_messages").withColumnRenamed("msg_key", "customer_id"))
+
+
 def served_features(
     spark: SparkSession, data_dir: str, keys: DataFrame, service: FeatureService, store_dir: str | None
 ) -> DataFrame:
@@ -62,12 +81,31 @@ def features_at_times(probes: DataFrame, time: str, history: DataFrame, service:
     return _fresh_only(joined, service, F.col(time), probes.columns)
 
 
+def stored_features_at_times(probes: DataFrame, time: str, store: Snapshot, service: FeatureService) -> DataFrame:
+    """`features_at_times` from a store's history, with `<view>_writer`: the job that wrote each row."""
+
+    def packed(view: FeatureView) -> DataFrame:
+        table, schema = view.history_table, f"{view.history_schema}, writer string"
+        rows = store.read(table) if store.has(table) else empty_table(store.spark, schema)
+        return rows.select(*HISTORY_KEY, service.row_of(view, "writer").alias(view.name))
+
+    history, rows = union_all(*map(packed, service.views)), {view.name: F.col(view.name) for view in service.views}
+    joined = asof_join(probes, history, ["customer_id"], F.col(time), F.col("feature_timestamp"), rows)
+    writers = [row["writer"].alias(f"{name}_writer") for name, row in rows.items()]
+    return _fresh_only(joined, service, F.col(time), [*probes.columns, *writers])
+
+
 def features_along_history(history: DataFrame, time: str, service: FeatureService) -> DataFrame:
     """`features_at_times` for the history's own instants, named `time`. Each row is its own probe."""
     packed = [service.packed(view).alias(view.name) for view in service.views]
-    rows = history.select("customer_id", F.col("feature_timestamp").alias(time), *packed)
-    filled = scan(rows, ["customer_id"], [time], {view.name: latest(F.col(view.name)) for view in service.views})
-    return _fresh_only(filled, service, F.col(time), ["customer_id", time])
+    return carried_forward(history.select("customer_id", F.col("feature_timestamp").alias(time), *packed), time, service)
+
+
+def carried_forward(rows: DataFrame, time: str, service: FeatureService) -> DataFrame:
+    """Replace each view's packed column by the features of the customer's newest such row that is still valid."""
+    folds = {view.name: latest(F.col(view.name)) for view in service.views}
+    kept = [name for name in rows.columns if name not in folds]
+    return _fresh_only(scan(rows, ["customer_id"], [time], folds), service, F.col(time), kept)
 
 
 def labelled_examples(
@@ -126,16 +164,17 @@ def _join_newest(keys: DataFrame, history: DataFrame, service: FeatureService) -
     return keys.join(history.groupBy("customer_id").agg(*newest), "customer_id", "left")
 
 
-def _fresh_only(rows: DataFrame, service: FeatureService, at: Column, kept: list[str]) -> DataFrame:
+def _fresh_only(rows: DataFrame, service: FeatureService, at: Column, kept: Sequence[Column | str]) -> DataFrame:
     fresh = {v.name: F.when(v.is_fresh(F.col(v.name)["feature_timestamp"], at), F.col(v.name)) for v in service.views}
     return rows.withColumns(fresh).select(*kept, *service.unpacked())
 
 
-def online_feature_lookup(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Serve the seven scoring features for every customer key on the transaction topic at once."""
-    messages = read_table(spark, data_dir, "txn_messages")
-    keys = messages.select(F.col("msg_key").alias("customer_id")).dropna().distinct()
-    features = served_features(spark, data_dir, keys, SCORING_SERVICE, store_dir)
+def online_feature_lookup(
+    spark: SparkSession, data_dir: str, *, keys: Sequence[str] = (), store_dir: str | None = None
+) -> DataFrame:
+    """Serve the seven scoring features for many customer `keys` at once, by default all on the transaction topic."""
+    wanted = as_keys(spark, keys) if keys else topic_keys(spark, data_dir)
+    features = served_features(spark, data_dir, wanted, SCORING_SERVICE, store_dir)
     return features.select("customer_id", *SCORING_SERVICE.features)
 
 
@@ -145,9 +184,16 @@ def feature_service_vectors(spark: SparkSession, data_dir: str, *, as_of: dateti
     return features_at_instant(customers.select("customer_id"), history, RISK_MODEL_SERVICE, as_of)
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every transaction the stored features that were valid when it happened."""
+def point_in_time_features(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Attach to every transaction the stored features that were valid when it happened.
+
+    They come from the history at `store_dir`, or without one from the offline input table.
+    """
     transactions = read_table(spark, data_dir, "bank_transactions").select("txn_id", "customer_id", "txn_timestamp")
+    if store_dir:
+        store = Store(spark, store_dir).snapshot()
+        found = stored_features_at_times(transactions, "txn_timestamp", store, RISK_MODEL_SERVICE)
+        return found.drop(*[f"{view.name}_writer" for view in RISK_MODEL_SERVICE.views])
     history = read_table(spark, data_dir, "customer_features_offline")
     return features_at_times(transactions, "txn_timestamp", history, RISK_MODEL_SERVICE)
 

@@ -174,3 +174,6 @@ SELECT feature, m.month_start, m.value_count, m.bin_count, sum((m.share - b.shar
 FROM shares m JOIN shares b USING (feature, bin)
 WHERE b.month_start = '2024-01-01' AND m.month_start <> b.month_start
 GROUP BY 1, 2, 3, 4"""
+
+IMPORT_OFFLINE_HISTORY = f"""
+WITH {VIEWS} SELECT feature_view, 'stored' AS writer, count(*) AS row_count FROM both_views GROUP BY 1"""

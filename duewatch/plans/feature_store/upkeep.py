@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,16 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.defaults import AS_OF
-from duewatch.functions.numbers import or_zero
-from duewatch.functions.times import DAY, Grid, as_utc, from_millis, instant, midnight, week_start
+from duewatch.functions.numbers import floor_div, or_zero
+from duewatch.functions.times import DAY, Grid, as_utc, day_grids, instant, micros, midnight, week_start
+from duewatch.operators.lineage import written
 from duewatch.plans.accounts.savings import change_per_night, owned_savings_reports
-from duewatch.plans.feature_store.materialization import (
-    HISTORY_COMPLETE_UNTIL,
-    SHARED_HISTORY,
-    materialize,
-    side_by_side,
-)
-from duewatch.plans.feature_store.views import HISTORY_KEY, VIEWS, FeatureView
+from duewatch.plans.feature_store.history import REBUILD, history_rows
+from duewatch.plans.feature_store.materialization import materialize, side_by_side
+from duewatch.plans.feature_store.views import HISTORY_KEY, NIGHTLY_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.backfills import midnight_snapshots
 from duewatch.plans.features.nightly import nightly_features
 from duewatch.plans.features.rolling import ROLLING_FEATURES, contributions
@@ -26,6 +24,8 @@ from duewatch.plans.transactions.enrichment import read_enriched
 from duewatch.sources.store import Store, Table
 from duewatch.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def thinned_table(view: FeatureView) -> Table:
     """Where compaction puts the view's history."""
@@ -63,12 +63,21 @@ def rebuilt_history(customers: DataFrame, enriched: DataFrame, balances: DataFra
 
 
 def _nights_of(transactions: DataFrame, first: datetime | None, last: datetime | None) -> Grid:
-    """The given midnights; by default those that enclose all transactions."""
+    """The given midnights; by default those that enclose the bank's period of business.
+
+    A silence that outlasts all features ends a period, and the one with the most transactions is taken. So a wrongly
+    dated row neither adds years of nights nor moves the online tables to a time when all windows are empty.
+    """
     if first is None or last is None:
-        time = F.unix_millis("txn_timestamp")
-        span = transactions.agg(F.min(time), F.max(time)).first()
-        earliest, newest = (AS_OF if value is None else from_millis(value) for value in span)
-        first, last = first or earliest, last or newest + DAY
+        per_day = dict(transactions.groupBy(floor_div(F.unix_micros("txn_timestamp"), micros(DAY))).count().collect())
+        periods = day_grids(per_day, NIGHTLY_VIEW.ttl) or [Grid(AS_OF, AS_OF)]
+        sizes = {period: sum(per_day.get(day, 0) for day in period.epoch_days) for period in periods}
+        busiest = max(reversed(periods), key=sizes.get)
+        first, last = first or busiest.first, last or busiest.last + DAY
+        for period in periods:
+            if period.last < midnight(first) or period.first > midnight(last):
+                message = "%d transactions from %s to %s lie outside the rebuilt nights; give a range to include them"
+                log.warning(message, sizes[period], period.first.date(), period.last.date())
     return Grid(midnight(first), midnight(last))
 
 
@@ -92,7 +101,8 @@ def feature_store_rebuild(
 ) -> DataFrame:
     """Rebuild the offline history from transactions, balances and customers, and refresh the online tables.
 
-    Readers keep the old history and online tables until one commit swaps in all three. The result is the new history.
+    Readers keep the old history and online tables until one commit swaps in all four. The result is the new history.
+    Without `first_night` and `last_night`, transactions dated far from all others are reported and left out.
     """
     nights = _nights_of(read_table(spark, data_dir, "bank_transactions"), first_night, last_night)
     rebuilt = rebuilt_history(
@@ -101,10 +111,9 @@ def feature_store_rebuild(
         read_table(spark, data_dir, "account_updates"),
         nights,
     )
+    rebuilt = written(rebuilt, "rebuilt-history")
     with Store(spark, store_dir).transaction() as tx:
-        history = tx.replace(SHARED_HISTORY, rebuilt.withColumn("from_nightly_run", F.lit(True)))
-        tx.properties[HISTORY_COMPLETE_UNTIL] = nights.end.isoformat()
-        newest = tx.read(SHARED_HISTORY, nights.end.date(), nights.end.date())
         for view in VIEWS:
-            materialize(tx, view, newest, nights.end, afresh=True)
-    return history.drop("from_nightly_run")
+            tx.replace(view.history_table, history_rows(view, rebuilt, REBUILD))
+            materialize(tx, view, nights.end, afresh=True)
+    return rebuilt

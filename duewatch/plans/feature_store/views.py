@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.times import micros
-from duewatch.sources.store import Table
+from duewatch.sources.store import WRITE_ORDER, Table
 
 HISTORY_KEY = ("customer_id", "feature_timestamp")
+LIVE_VALUE = "live_value"
 
 
 @dataclass(frozen=True)
@@ -22,11 +23,14 @@ class FeatureView:
 
     `fields` pairs each feature with the type that the store keeps it in. These are wide enough for any
     computed value. A view's row is always taken whole: a null in it is never filled from an older row.
+
+    `streamed_apart` names a feature that a stream of its own keeps current online, as the struct `LIVE_VALUE`.
     """
 
     name: str
     fields: tuple[tuple[str, str], ...]
     ttl: timedelta
+    streamed_apart: str | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -38,13 +42,34 @@ class FeatureView:
 
     @property
     def history_table(self) -> Table:
-        return Table(f"{self.name}_history", key=HISTORY_KEY, time="feature_timestamp", weekly=True)
+        name = f"{self.name}_history"
+        return Table(name, key=HISTORY_KEY, time="feature_timestamp", weekly=True, sorted_by="customer_id")
+
+    @property
+    def online_schema(self) -> str:
+        live_type = dict(self.fields).get(self.streamed_apart)
+        live = [f"{LIVE_VALUE} struct<time timestamp, value {live_type}>"] if live_type else []
+        times = "feature_timestamp timestamp, run_end timestamp"
+        return ", ".join(["customer_id string", times, *map(" ".join, self.fields), *live])
 
     @property
     def online_table(self) -> Table:
-        """A row gives way to a newer one. Of two runs that offer the same row, the earlier gets the credit."""
-        newest_by = ("feature_timestamp", "-unix_micros(run_end)")
-        return Table(f"{self.name}_online", key=("customer_id",), newest_by=newest_by)
+        """A row gives way to a newer one, and to a correction: one of the same time that is written later."""
+        table = Table(f"{self.name}_online", key=("customer_id",), sorted_by="customer_id")
+        return replace(table, resolve=self._newest_parts, view=self._with_live_value) if self.streamed_apart else table
+
+    def _newest_parts(self, rows: DataFrame) -> DataFrame:
+        """Settle the row and the live value separately, so that neither's writer erases the other's."""
+        row = F.max_by(F.struct("feature_timestamp", "run_end", *self.features), F.struct("feature_timestamp", WRITE_ORDER))
+        live = F.max_by(LIVE_VALUE, F.struct(F.col(LIVE_VALUE)["time"], WRITE_ORDER))
+        newest = rows.groupBy("customer_id").agg(row.alias("row"), live.alias(LIVE_VALUE))
+        return newest.select("customer_id", "row.*", LIVE_VALUE)
+
+    def _with_live_value(self, rows: DataFrame) -> DataFrame:
+        """The live value is served unless the row has a newer one."""
+        own, live = F.col(self.streamed_apart), F.col(LIVE_VALUE)
+        served = F.when(own.isNull() | (live["time"] >= F.col("feature_timestamp")), live["value"]).otherwise(own)
+        return rows.withColumn(self.streamed_apart, served).drop(LIVE_VALUE)
 
     def stored_columns(self) -> list[Column]:
         return [F.col(name).cast(stored_type).alias(name) for name, stored_type in self.fields]
@@ -70,6 +95,7 @@ TRANSACTION_VIEW = FeatureView(
         ("avg_txn_amount_7d", "decimal(15,2)"),
     ),
     ttl=timedelta(days=7),
+    streamed_apart="savings_balance_pct_change_7d",
 )
 NIGHTLY_VIEW = FeatureView(
     "batch_features",
@@ -105,9 +131,13 @@ class FeatureService:
     def features_of(self, view: FeatureView) -> list[str]:
         return [name for name in view.features if name in self.features]
 
+    def row_of(self, view: FeatureView, *extra: str) -> Column:
+        """A row's time and requested features as one struct."""
+        return F.struct("feature_timestamp", *self.features_of(view), *extra)
+
     def packed(self, view: FeatureView) -> Column:
-        """A history row's time and requested features as one struct; null if it doesn't belong to the view."""
-        return F.when(view.has_values(), F.struct("feature_timestamp", *self.features_of(view)))
+        """`row_of` for a table that holds all views; null if the row doesn't belong to this one."""
+        return F.when(view.has_values(), self.row_of(view))
 
     def unpacked(self) -> list[Column]:
         """`<view>_at` and the features, from one packed column per view that bears the view's name."""

@@ -12,6 +12,7 @@ from duewatch.functions.numbers import ceil_div, floor_div
 from duewatch.functions.times import DAY, WEEK, instant, micros, midnight, millis
 from duewatch.operators.joins import spread_join
 from duewatch.operators.lineage import written_if_large
+from duewatch.plans.feature_store.history import REPAIR, SNAPSHOT, timed, write_history
 from duewatch.plans.feature_store.views import TRANSACTION_VIEW
 from duewatch.plans.features import rolling
 from duewatch.plans.transactions.enrichment import collapse_same_millisecond, read_enriched
@@ -118,11 +119,14 @@ def daily_feature_snapshots(
     enriched = read_enriched(spark, data_dir)
     with Store(spark, store_dir).transaction() as tx:
         if night is None:
-            return tx.replace(DAILY_SNAPSHOTS, midnight_snapshots(rolling.contributions(enriched)))
-        night = midnight(night)
-        snapshots = midnight_snapshots(rolling.contributions(enriched.where(rolling.in_window(night))))
-        redone = snapshots.where(F.col("feature_timestamp") == instant(night))
-        return tx.replace_days(DAILY_SNAPSHOTS, redone, night.date(), night.date())
+            snapshots = tx.replace(DAILY_SNAPSHOTS, midnight_snapshots(rolling.contributions(enriched)))
+        else:
+            night = midnight(night)
+            nearby = midnight_snapshots(rolling.contributions(enriched.where(rolling.in_window(night))))
+            redone = nearby.where(F.col("feature_timestamp") == instant(night))
+            snapshots = tx.replace_days(DAILY_SNAPSHOTS, redone, night.date(), night.date())
+        write_history(tx, TRANSACTION_VIEW, snapshots, SNAPSHOT)
+    return snapshots
 
 
 def stored_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +141,5 @@ def late_txn_feature_repair(
     """Recompute just the vectors that transactions stored after the watermark belong to, and upsert them."""
     with Store(spark, store_dir).transaction() as tx:
         repaired = tx.upsert(REPAIRED_VECTORS, vectors_with_late_rows(read_enriched(spark, data_dir), delay))
+        write_history(tx, TRANSACTION_VIEW, timed(repaired), REPAIR)
     return repaired

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from duewatch.defaults import AS_OF, MONTH_LAST_NIGHT, MONTH_START
 from duewatch.functions.behaviour import CODES, Codes, is_discretionary, is_utility_payment
 from duewatch.functions.numbers import at_least_zero, money_ratio, or_zero
-from duewatch.functions.times import Grid, as_utc, instant, month_start, utc_date
+from duewatch.functions.times import Grid, instant, month_start, utc_date
 from duewatch.operators.unions import union_all
-from duewatch.sources.store import Store, Table
+from duewatch.plans.feature_store.history import NIGHTLY, write_history
+from duewatch.plans.feature_store.views import NIGHTLY_VIEW
+from duewatch.sources.store import Store
 from duewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -22,8 +24,6 @@ UTILITY_DUE_DAY = 5
 TREND_DAYS = 7
 PREVIEW_ROWS = 5
 
-NIGHTLY_FEATURES = Table("nightly_features", time="feature_timestamp")
-
 
 def salary_delay_days(time: Column) -> Column:
     """Days past the customer's `expected_salary_day` in the month of `time`.
@@ -105,7 +105,7 @@ def nightly_batch_features(
 ) -> DataFrame:
     """Compute salary delay, utility payment delay and spending trend for every customer and add them to the store.
 
-    A rerun for the same day replaces that day's rows. The customer count and five rows are logged.
+    They go to the history, where a rerun replaces them. The customer count and five rows are logged.
     """
     stored = nightly_features_backfill(spark, data_dir, first_night=as_of, last_night=as_of, store_dir=store_dir)
     log.info("Computed the nightly features of %d customers as of %s", stored.count(), as_of)
@@ -122,10 +122,9 @@ def nightly_features_backfill(
     last_night: datetime = MONTH_LAST_NIGHT,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Recompute a range of nights in one pass and replace just those nights in the store."""
+    """Recompute a range of nights in one pass and replace just those nights in the store's history."""
     customers = read_table(spark, data_dir, "bank_customers")
     features = nightly_features(customers, read_table(spark, data_dir, "bank_transactions"), first_night, last_night)
-    last_day = Grid(first_night, last_night).end.date()
     with Store(spark, store_dir).transaction() as tx:
-        stored = tx.replace_days(NIGHTLY_FEATURES, features, as_utc(first_night).date(), last_day)
-    return stored
+        stored = write_history(tx, NIGHTLY_VIEW, features, NIGHTLY)
+    return stored.drop("writer")

@@ -12,7 +12,7 @@ from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.scan import following, highest, scan
 from duewatch.operators.sizing import is_small
 from duewatch.plans.transactions.enrichment import with_merchant_risk
-from duewatch.sources.store import Store, Table
+from duewatch.sources.store import Store, Table, Transaction
 from duewatch.sources.tables import read_table
 
 LOOKUP_COLUMNS = ("mcc", "category_name", "risk_score", "risk_category")
@@ -20,8 +20,8 @@ LOOKUP_COLUMNS = ("mcc", "category_name", "risk_score", "risk_category")
 # Up to this many versions of one code, testing a transaction against each is cheaper than a shuffle.
 MAX_BROADCAST_VERSIONS = 128
 
+# Seeding and updating maintain this one table. `inserted` marks the rows that seeding added.
 LOOKUP = Table("merchant_risk_scores", key=("mcc",), newest_by=("update_seq",))
-SEEDED_LOOKUP = Table("merchant_risk_scores_seeded", key=("mcc",))
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -83,24 +83,36 @@ def with_risk_in_force(transactions: DataFrame, lookup: DataFrame, updates: Data
     )
 
 
+def read_lookup(spark: SparkSession, data_dir: str, location: str | None, store: Store) -> DataFrame:
+    """The lookup at `location`, which may be a store. By default the one that `store` maintains, else the input's."""
+    if not (location or "").startswith("jdbc:"):
+        maintained = (Store(spark, location) if location else store).snapshot()
+        if maintained.has(LOOKUP):
+            return maintained.read(LOOKUP).select(*LOOKUP_COLUMNS)
+    return read_table(spark, data_dir, "merchant_risk_scores", location)
+
+
+def _start_lookup(tx: Transaction, data_dir: str) -> None:
+    if not tx.has(LOOKUP):
+        lookup = never_updated(read_table(tx.spark, data_dir, "merchant_risk_scores"))
+        tx.replace(LOOKUP, lookup.withColumn("inserted", F.lit(False)))
+
+
 def merchant_lookup_seed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Load merchant codes into the risk lookup without touching the codes it has; a code's first record counts."""
     updates = usable_updates(read_table(spark, data_dir, "merchant_risk_updates"))
-    offered = earliest_per_key(updates, ["mcc"], ["update_seq"]).select(*LOOKUP_COLUMNS, F.lit(True).alias("inserted"))
+    offered = never_updated(earliest_per_key(updates, ["mcc"], ["update_seq"]))
     store = Store(spark, store_dir)
     with store.transaction() as tx:
-        if not tx.has(SEEDED_LOOKUP):
-            lookup = read_table(spark, data_dir, "merchant_risk_scores")
-            tx.replace(SEEDED_LOOKUP, lookup.withColumn("inserted", F.lit(False)))
-        tx.insert_missing(SEEDED_LOOKUP, offered)
-    return store.read(SEEDED_LOOKUP)
+        _start_lookup(tx, data_dir)
+        tx.insert_missing(LOOKUP, offered.withColumn("inserted", F.lit(True)))
+    return store.read(LOOKUP).drop("update_seq")
 
 
 def merchant_lookup_upsert(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Apply untyped risk updates to a stored copy of the lookup; the last usable one per code wins."""
-    store = Store(spark, store_dir)
+    updates, store = newest_updates(read_table(spark, data_dir, "merchant_risk_updates")), Store(spark, store_dir)
     with store.transaction() as tx:
-        if not tx.has(LOOKUP):
-            tx.replace(LOOKUP, never_updated(read_table(spark, data_dir, "merchant_risk_scores")))
-        tx.upsert(LOOKUP, newest_updates(read_table(spark, data_dir, "merchant_risk_updates")))
-    return store.read(LOOKUP)
+        _start_lookup(tx, data_dir)
+        tx.upsert(LOOKUP, updates.withColumn("inserted", F.lit(False)))
+    return store.read(LOOKUP).drop("inserted")

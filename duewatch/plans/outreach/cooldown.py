@@ -33,7 +33,7 @@ def plan_contacts(scores: DataFrame, wait: timedelta = WEEK, stretch_size: int =
     critical = scores.where(F.col("risk_tier") == CRITICAL).select(
         "customer_id", F.unix_micros("score_timestamp").alias("time"), "risk_probability"
     )
-    contacts = _contact_times(critical.drop("risk_probability"), micros(wait), stretch_size)
+    contacts = spaced_times(critical.drop("risk_probability"), micros(wait), stretch_size)
     owned = asof_join(critical, contacts, ["customer_id"], F.col("time"), F.col("time"), {"contact": F.col("time")})
     return (
         owned.groupBy("customer_id", "contact")
@@ -48,8 +48,11 @@ def plan_contacts(scores: DataFrame, wait: timedelta = WEEK, stretch_size: int =
     )
 
 
-def _contact_times(times: DataFrame, wait: int, stretch_size: int) -> DataFrame:
-    """Every pass finds at least one more contact for each customer that isn't finished."""
+def spaced_times(times: DataFrame, wait: int, stretch_size: int = SCORES_PER_STRETCH) -> DataFrame:
+    """Each customer's first `time`, and from there always the first that is at least `wait` later.
+
+    Every pass finds at least one more for each customer that isn't finished.
+    """
     passes = []
     pending = times.withColumn("stretch_end", F.lit(FOREVER))
     while True:

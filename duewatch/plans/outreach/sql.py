@@ -81,3 +81,52 @@ SELECT intervention_id, customer_id,
        count(*) FILTER (is_lending AND NOT is_after) AS lending_before,
        count(*) FILTER (is_lending AND is_after) AS lending_after
 FROM nearby GROUP BY 1, 2"""
+
+MISSES = """
+misses AS (
+    SELECT DISTINCT customer_id, txn_timestamp::TIMESTAMP AS missed_at FROM bank_transactions
+    WHERE customer_id IS NOT NULL AND txn_type = 'auto_debit' AND status = 'failed'
+)"""
+
+EARLY_WARNING_LEAD_TIME = f"""
+WITH {TIERED}, {MISSES},
+onsets AS (
+    SELECT * FROM misses m WHERE NOT EXISTS (
+        FROM misses e
+        WHERE e.customer_id = m.customer_id AND e.missed_at >= m.missed_at - INTERVAL 30 DAY AND e.missed_at < m.missed_at)
+),
+before AS (
+    SELECT o.customer_id, missed_at, time, risk_tier,
+           max(time) FILTER (risk_tier = 'stable') OVER (PARTITION BY o.customer_id, missed_at) AS calm_at
+    FROM onsets o LEFT JOIN tiered t ON t.customer_id = o.customer_id AND time < missed_at
+),
+warned AS (
+    SELECT customer_id, missed_at, arg_max(risk_tier, time) AS tier_before,
+           min(time) FILTER (calm_at IS NULL OR time > calm_at) AS warned_at
+    FROM before GROUP BY 1, 2
+)
+SELECT *, (epoch_us(missed_at) - epoch_us(warned_at)) / 3.6e9 AS lead_hours,
+       (SELECT min(triggered_at)::TIMESTAMP FROM interventions i WHERE i.customer_id = w.customer_id
+        AND triggered_at::TIMESTAMP >= warned_at AND triggered_at::TIMESTAMP < missed_at) AS contacted_at
+FROM warned w"""
+
+OUTREACH_VS_UNCONTACTED = f"""
+WITH {MISSES},
+banded AS (
+    SELECT customer_id, date_trunc('week', score_timestamp::TIMESTAMP) + INTERVAL 7 DAY AS monday,
+           floor(10 * arg_max(risk_probability, score_timestamp)) AS band
+    FROM risk_scores WHERE risk_probability IS NOT NULL GROUP BY 1, 2
+),
+cases AS (
+    SELECT *,
+        (SELECT coalesce(intervention_type, 'unknown') FROM interventions i WHERE i.customer_id = b.customer_id
+         AND date_trunc('week', triggered_at::TIMESTAMP) = monday ORDER BY triggered_at, intervention_id LIMIT 1) AS kind,
+        EXISTS (FROM misses m WHERE m.customer_id = b.customer_id
+                AND missed_at >= monday + INTERVAL 7 DAY AND missed_at < monday + INTERVAL 21 DAY)::INT AS missed
+    FROM banded b WHERE monday + INTERVAL 21 DAY <= (SELECT max(txn_timestamp)::TIMESTAMP FROM bank_transactions)
+),
+controls AS (SELECT monday, band, avg(missed) AS rate FROM cases WHERE kind IS NULL GROUP BY 1, 2)
+SELECT kind AS intervention_type, count(*) AS case_count, count(rate) AS matched_count,
+       avg(missed) FILTER (rate IS NOT NULL) AS missed_rate, avg(rate) AS control_rate,
+       missed_rate / nullif(control_rate, 0) AS risk_ratio
+FROM cases LEFT JOIN controls USING (monday, band) WHERE kind IS NOT NULL GROUP BY 1"""

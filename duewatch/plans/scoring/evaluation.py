@@ -17,7 +17,7 @@ from duewatch.functions.times import shifted
 from duewatch.operators.joins import asof_join
 from duewatch.plans.accounts.payments import LABEL_PERIOD, with_missed_payment
 from duewatch.sources.store import Store, Table
-from duewatch.sources.tables import read_tables
+from duewatch.sources.tables import read_table, read_tables
 
 CALIBRATION = Table("score_calibration")
 
@@ -78,13 +78,15 @@ def calibration_map(histogram: DataFrame) -> DataFrame:
 def with_calibration(scores: DataFrame, calibration: DataFrame) -> DataFrame:
     """Add `calibrated_probability` from a saved map: that of the nearest mapped probability at or below the score's.
 
-    Below the map's range its lowest value applies. A version without a map gets null.
+    Below the map's range its lowest value applies. A null version uses the map `unknown`, and a version without a map
+    gets null.
     """
     probability = F.col("risk_probability").cast("double")
     is_lowest = F.row_number().over(Window.partitionBy("model_version").orderBy("risk_probability")) == 1
     steps = calibration.withColumn("starts_at", F.when(is_lowest, float("-inf")).otherwise(probability))
     values = {"calibrated_probability": F.col("calibrated_probability")}
-    return asof_join(scores, steps, ["model_version"], probability, F.col("starts_at"), values)
+    scores, steps = (rows.withColumn("_version", or_unknown("model_version")) for rows in (scores, steps))
+    return asof_join(scores, steps, ["_version"], probability, F.col("starts_at"), values).drop("_version")
 
 
 def _logged_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,23 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_calibration(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Learn and save, per model version, a rising map from logged probability to the rate of missed payments.
 
-    `with_calibration` applies the saved map to scores.
+    `calibrated_scores` applies the saved map to scores.
     """
     with Store(spark, store_dir).transaction() as tx:
         saved = tx.replace(CALIBRATION, calibration_map(_logged_histogram(spark, data_dir)))
     return saved
+
+
+def calibrated_scores(
+    spark: SparkSession, data_dir: str, *, scores: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Give every logged score the rate of missed payments that it stands for, so that model versions compare.
+
+    The map is the one that `score_calibration` saved at `store_dir`; without one it is learned first. `scores`
+    overrides where the scores to calibrate are.
+    """
+    store = Store(spark, store_dir)
+    if not store.snapshot().has(CALIBRATION):
+        score_calibration(spark, data_dir, store_dir=store.path)
+    columns = ("customer_id", "score_timestamp", "model_version", "risk_probability")
+    return with_calibration(read_table(spark, data_dir, "risk_scores", scores).select(*columns), store.read(CALIBRATION))

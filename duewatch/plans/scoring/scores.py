@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from duewatch.defaults import AS_OF
 from duewatch.functions.scoring import DEFAULT_RULE, SCORE_COLUMNS, Scorer, top_factors, with_scores
 from duewatch.functions.times import instant
-from duewatch.plans.feature_store.retrieval import features_along_history, served_features
-from duewatch.plans.feature_store.views import SCORING_SERVICE, FeatureService
+from duewatch.plans.feature_store.retrieval import as_keys, features_along_history, online_features, served_features
+from duewatch.plans.feature_store.views import RISK_MODEL_SERVICE, SCORING_SERVICE, FeatureService
 from duewatch.plans.features.nightly import salary_delay_days
 from duewatch.plans.features.rolling import vectors_as_of
 from duewatch.plans.transactions.enrichment import read_enriched
-from duewatch.sources.store import Store, Table
+from duewatch.sources.store import Snapshot, Store, Table
 from duewatch.sources.tables import read_table
 
 SCORE_HISTORY = Table("score_history", key=("customer_id", "score_timestamp"))
@@ -39,21 +40,29 @@ def score_log_rows(features: DataFrame, scorer: Scorer = DEFAULT_RULE) -> DataFr
     )
 
 
+def score_keys(keys: DataFrame | Sequence[str], store: Snapshot, scorer: Scorer = DEFAULT_RULE) -> DataFrame:
+    """Score a list or table of customer keys from the online tables alone, and show all their features."""
+    features = online_features(as_keys(store.spark, keys), store, RISK_MODEL_SERVICE)
+    return with_scores(features, scorer).select("customer_id", *SCORE_COLUMNS, *RISK_MODEL_SERVICE.features)
+
+
 def score_customers(
     spark: SparkSession,
     data_dir: str,
     *,
     customers: str | None = None,
+    keys: Sequence[str] = (),
     store_dir: str | None = None,
     scorer: Scorer = DEFAULT_RULE,
 ) -> DataFrame:
     """Score all customers from their newest stored features: probability, credit score, tier and features used.
 
-    `customers` overrides where the customer table is. Features come from the online tables at `store_dir`, or
-    without one straight from the offline history.
+    `customers` overrides where the customer table is, and `keys` names customers directly. Features come from the
+    online tables at `store_dir`, or without one straight from the offline history.
     """
-    keys = read_table(spark, data_dir, "bank_customers", customers).select("customer_id")
-    features = served_features(spark, data_dir, keys, service_for(scorer, *SCORING_SERVICE.features), store_dir)
+    wanted = as_keys(spark, keys) if keys else read_table(spark, data_dir, "bank_customers", customers)
+    service = service_for(scorer, *SCORING_SERVICE.features)
+    features = served_features(spark, data_dir, wanted.select("customer_id"), service, store_dir)
     return with_scores(features, scorer).select("customer_id", *SCORE_COLUMNS, *SCORING_SERVICE.features)
 
 

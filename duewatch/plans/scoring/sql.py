@@ -202,3 +202,12 @@ least_means AS (
 )
 SELECT model_version, risk_probability, score_count, missed_count, max(mean) AS calibrated_probability
 FROM least_means GROUP BY 1, 2, 3, 4"""
+
+CALIBRATED_SCORES = f"""
+WITH steps AS MATERIALIZED ({SCORE_CALIBRATION})
+SELECT customer_id, score_timestamp::TIMESTAMP AS score_timestamp, model_version, risk_probability,
+       (SELECT coalesce(max(calibrated_probability) FILTER (m.risk_probability <= s.risk_probability),
+                        min(calibrated_probability))
+        FROM steps m WHERE m.model_version = coalesce(s.model_version, 'unknown') AND s.risk_probability IS NOT NULL)
+           AS calibrated_probability
+FROM risk_scores s"""

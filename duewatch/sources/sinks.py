@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from duewatch.sources.streams import kafka_client_options
 from duewatch.sources.tables import jdbc_options
 
 RECORDS_PER_REQUEST = 1000
@@ -22,7 +23,7 @@ def kafka_records(messages: DataFrame) -> DataFrame:
 
 def send_to_kafka(messages: DataFrame, brokers: str) -> None:
     """Publish messages at least once. Needs Spark's Kafka connector on the class path."""
-    kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+    kafka_records(messages).write.format("kafka").options(**kafka_client_options(messages.sparkSession, brokers)).save()
 
 
 def append_to_database(rows: DataFrame, url: str, table: str) -> None:

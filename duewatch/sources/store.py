@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from duewatch.functions.times import utc_date, week_start
-from duewatch.operators.joins import spread_join
+from duewatch.operators.joins import matching
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.sizing import grouped_for_writing, is_small
 from duewatch.operators.unions import union_all
@@ -32,6 +32,7 @@ from duewatch.sources.tables import empty_table
 
 MAX_SEGMENTS = 12
 PARTITION = "date"
+WRITE_ORDER = "_segment"
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
@@ -45,10 +46,12 @@ class Table:
     key: the never-null columns that identify a row. Without a key the table is a plain list of rows.
     newest_by: SQL expressions that rank the rows of one key. The greatest wins, then the one written last.
     resolve: replaces that rule. It reduces rows that share a key to those that stay, and must give the same
-        result however the rows are batched. A table without a key applies it only when segments are merged.
+        result however the rows are batched. It may read `WRITE_ORDER`, except in a table without a key, which
+        applies it only when segments are merged.
     view: turns stored rows into what readers see, for instance by hiding deletion marks.
     time: a timestamp or epoch-millisecond column whose UTC date partitions the files.
     weekly: partition by the week's Monday instead of by day.
+    sorted_by: a column in whose order large segments are written, so that reading a few of its values skips the rest.
     """
 
     name: str
@@ -58,13 +61,16 @@ class Table:
     view: Callable[[DataFrame], DataFrame] = _as_stored
     time: str | None = None
     weekly: bool = False
+    sorted_by: str | None = None
 
     def partition_of(self, day: date) -> str:
         return (day - timedelta(days=day.weekday()) if self.weekly else day).isoformat()
 
+    def epoch_millis(self, rows: DataFrame) -> Column:
+        return F.col(self.time) if rows.schema[self.time].dataType == LongType() else F.unix_millis(self.time)
+
     def partition_column(self, rows: DataFrame) -> Column:
-        in_millis = rows.schema[self.time].dataType == LongType()
-        time = F.timestamp_millis(self.time) if in_millis else F.col(self.time)
+        time = F.timestamp_millis(self.epoch_millis(rows))
         return week_start(time) if self.weekly else utc_date(time)
 
 
@@ -93,13 +99,13 @@ class Snapshot:
         return table.view(self._combine(table, self._segments(table), first_day, last_day))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows of a keyed table that match a row of `wanted` on its columns, which are part of the key.
+        """The rows that match the one column of `wanted`, which is part of the key if the table has one.
 
         Segments are filtered before competing rows are settled, so only the wanted rows are regrouped.
         """
         segments = [self._scan(table, paths) for paths in self._folders(table, self._segments(table)) or [[]]]
-        found = spread_join(union_all(*_ranked(segments)), wanted.distinct(), wanted.columns, "left_semi")
-        return table.view(_settle(table, found).select(*segments[0].columns))
+        found = matching(union_all(*_ranked(segments)), wanted)
+        return table.view((_settle(table, found) if table.key else found).select(*segments[0].columns))
 
     def _segments(self, table: Table) -> list[dict[str, Any]]:
         return self.manifest["tables"].get(table.name, {}).get("segments", [])
@@ -187,11 +193,18 @@ class Transaction(Snapshot):
     def _write_segment(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self.path}/{name}")
-        if not table.time:
-            rows.write.parquet(folder.path)
+        partition = [PARTITION] if table.time else []
+        if partition:
+            rows = rows.withColumn(PARTITION, table.partition_column(rows))
+        if table.sorted_by and not is_small(rows):
+            # The hash lets one value's rows spread over several tasks.
+            order = [*partition, table.sorted_by]
+            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+        elif partition:
+            rows = grouped_for_writing(rows, PARTITION)
+        rows.write.partitionBy(*partition).parquet(folder.path)
+        if not partition:
             return {"folder": name}
-        dated = grouped_for_writing(rows.withColumn(PARTITION, table.partition_column(rows)), PARTITION)
-        dated.write.partitionBy(PARTITION).parquet(folder.path)
         return {"folder": name, "days": [entry.partition("=")[2] for entry in folder.names(f"{PARTITION}=*")]}
 
     def _compact(self, table: Table) -> None:
@@ -286,13 +299,13 @@ def _merge_segments(table: Table, segments: list[DataFrame]) -> DataFrame:
 
 
 def _ranked(segments: list[DataFrame]) -> list[DataFrame]:
-    return [rows.withColumn("_segment", F.lit(rank)) for rank, rows in enumerate(segments)]
+    return [rows.withColumn(WRITE_ORDER, F.lit(rank)) for rank, rows in enumerate(segments)]
 
 
 def _settle(table: Table, rows: DataFrame) -> DataFrame:
     if table.resolve:
-        return table.resolve(rows.drop("_segment"))
-    return latest_per_key(rows, table.key, [*map(F.expr, table.newest_by), "_segment"])
+        return table.resolve(rows)
+    return latest_per_key(rows, table.key, [*map(F.expr, table.newest_by), WRITE_ORDER])
 
 
 def _with_days(segments: list[dict], keep: Callable[[str], bool]) -> list[dict]:

@@ -9,6 +9,7 @@ from duewatch.sources.folders import Folder
 from duewatch.sources.schemas import MESSAGE, SCHEMAS
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_SETTING_PREFIX = "spark.duewatch.kafka."
 MAX_KAFKA_PARTITIONS = 1 << 16
 
 
@@ -21,7 +22,8 @@ def read_stream(spark: SparkSession, location: str, table: str, batch_limit: int
     if location.startswith(KAFKA_SCHEME):
         if SCHEMAS[table] != MESSAGE:
             raise ValueError(f"{table} has typed columns and can't be read from a topic of raw messages")
-        return from_kafka(spark.readStream.format("kafka").options(**kafka_options(location, batch_limit)).load())
+        options = kafka_options(spark, location, batch_limit)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.schema(SCHEMAS[table])
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
@@ -32,12 +34,22 @@ def read_stream(spark: SparkSession, location: str, table: str, batch_limit: int
     return reader.parquet(location)
 
 
-def kafka_options(location: str, batch_limit: int | None = None) -> dict[str, str]:
+def kafka_client_options(spark: SparkSession, brokers: str) -> dict[str, str]:
+    """Options of Spark's Kafka source and sink.
+
+    A session setting `spark.duewatch.kafka.<property>` reaches the client, such as `group.id` or `security.protocol`.
+    """
+    given = {key: value for key, value in spark.conf.getAll.items() if key.startswith(KAFKA_SETTING_PREFIX)}
+    options = {f"kafka.{key.removeprefix(KAFKA_SETTING_PREFIX)}": value for key, value in given.items()}
+    return {**options, "kafka.bootstrap.servers": brokers}
+
+
+def kafka_options(spark: SparkSession, location: str, batch_limit: int | None = None) -> dict[str, str]:
     """Options of Spark's Kafka source for reading a topic from its earliest offset."""
     brokers, _, topic = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not brokers or not topic:
         raise ValueError(f"Expected {KAFKA_SCHEME}<brokers>/<topic>, got {location}")
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {**kafka_client_options(spark, brokers), "subscribe": topic, "startingOffsets": "earliest"}
     return {**options, "maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else options
 
 

@@ -8,33 +8,40 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.functions.times import from_millis, instant
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.lineage import cached
 from duewatch.operators.unions import union_all
-from duewatch.plans.accounts.savings import change_per_customer, owned_savings_reports, reports_that_matter
+from duewatch.plans.accounts.savings import CHANGE, change_per_customer, owned_savings_reports, reports_that_matter
+from duewatch.plans.feature_store.history import STREAM, timed, write_history
 from duewatch.plans.feature_store.materialization import key_value_records
-from duewatch.plans.feature_store.views import HISTORY_KEY, TRANSACTION_VIEW
+from duewatch.plans.feature_store.views import LIVE_VALUE, TRANSACTION_VIEW
 from duewatch.plans.features import rolling
+from duewatch.plans.merchants.lookup import read_lookup
 from duewatch.plans.transactions import messages
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.sources.sinks import key_value_server, send_key_values
 from duewatch.sources.store import Table, Transaction
 from duewatch.sources.tables import conform
-from duewatch.streaming.ledger import INSTANT, WINDOW_MS, Ledger, of_customers_in
+from duewatch.streaming.ledger import INSTANT, WINDOW_MS, Ledger, first_times
 from duewatch.streaming.runner import Run, StreamJob
 
-LIVE_LEDGER = Table("live_contributions", time="timestamp_ms")
-LIVE_TOTALS = Table("live_totals", key=("customer_id",))
-LATEST_VECTORS = Table("latest_vectors", key=("customer_id",))
+LIVE_LEDGER = Table("live_contributions", time="timestamp_ms", sorted_by="customer_id")
+LIVE_TOTALS = Table("live_totals", key=("customer_id",), sorted_by="customer_id")
 
-FULL_LEDGER = Table("all_contributions", time="timestamp_ms", weekly=True)
+FULL_LEDGER = Table("all_contributions", time="timestamp_ms", sorted_by="customer_id")
 VECTOR_HISTORY = Table("vector_history", key=(*INSTANT, "kind"), time="timestamp_ms", weekly=True)
 
-SAVINGS_REPORTS = Table("savings_reports", resolve=reports_that_matter)
+SAVINGS_REPORTS = Table("savings_reports", resolve=reports_that_matter, sorted_by="customer_id")
 SAVINGS_FEATURE = Table("savings_feature", key=("customer_id",))
 
 
+def pinned_lookup(job: StreamJob, location: str | None) -> DataFrame:
+    """The merchant lookup as it is at the job's start."""
+    return job.pinned("merchant_risk_scores", read_lookup(job.spark, job.data_dir, location, job.store))
+
+
 @contextmanager
 def batch_contributions(tx: Transaction, batch: DataFrame, lookup: DataFrame) -> Iterator[DataFrame]:
     """Quarantine a batch's bad messages and give the rest as contributions, the last per customer and millisecond."""
@@ -63,7 +70,17 @@ def update_latest_vectors(ledger: Ledger, added: DataFrame) -> DataFrame:
         .select("customer_id", F.col("due_ms").alias("timestamp_ms"), *rolling.feature_columns())
     )
     ledger.forget_expired()
-    return ledger.tx.upsert(LATEST_VECTORS, vectors)
+    rows = timed(vectors).withColumn("run_end", instant(from_millis(ledger.clock.now)))
+    return _as_vectors(_upsert_online(ledger.tx, rows))
+
+
+def _upsert_online(tx: Transaction, rows: DataFrame) -> DataFrame:
+    return tx.upsert(TRANSACTION_VIEW.online_table, conform(rows, TRANSACTION_VIEW.online_schema))
+
+
+def _as_vectors(online: DataFrame) -> DataFrame:
+    time = F.unix_millis("feature_timestamp").alias("timestamp_ms")
+    return online.dropna(subset="feature_timestamp").select("customer_id", time, *rolling.ROLLING_FEATURES)
 
 
 def _update_totals(ledger: Ledger, added: DataFrame) -> DataFrame:
@@ -83,32 +100,24 @@ def _update_totals(ledger: Ledger, added: DataFrame) -> DataFrame:
     return tx.upsert(LIVE_TOTALS, moves.groupBy("customer_id").agg(F.max("due_ms").alias("due_ms"), *rolling.summed()))
 
 
-def update_vector_history(ledger: Ledger, added: DataFrame) -> DataFrame:
-    """Upsert each affected customer's vectors from the first moment that the batch changed or made due."""
+@contextmanager
+def changed_vectors(ledger: Ledger, added: DataFrame) -> Iterator[DataFrame]:
+    """Post a batch, and give each affected customer's vectors from the first moment that it changed or made due."""
     time = F.col("timestamp_ms")
-    arrivals = ledger.post_replacing(added).select("customer_id", time.alias("start_ms"))
-    expiries = ledger.newly_expired().select("customer_id", (time + WINDOW_MS).alias("start_ms"))
-    starts = union_all(arrivals, expiries).groupBy("customer_id").agg(F.min("start_ms").alias("start_ms"))
+    arrivals = ledger.post_replacing(added).select(*INSTANT)
+    expiries = ledger.newly_expired().select("customer_id", time + WINDOW_MS)
     is_due = ~F.col("is_expiry") | (time <= ledger.clock.watermark)
-    with cached(starts):
-        vectors = ledger.sums_since(starts).where(is_due).select(*rolling.timeline_columns())
-        return ledger.tx.upsert(VECTOR_HISTORY, vectors)
-
-
-def as_offline_history(vectors: DataFrame) -> DataFrame:
-    """Arrivals and expiries as rows of the rolling view, ready for point-in-time lookups.
-
-    A transaction still counts in the millisecond of its expiry, so an expiry holds from the next one on.
-    """
-    valid_from = F.timestamp_millis(F.col("timestamp_ms") + (F.col("kind") == rolling.EXPIRY).cast("long"))
-    rows = latest_per_key(vectors.withColumn("feature_timestamp", valid_from), HISTORY_KEY, ["timestamp_ms"])
-    return conform(rows, TRANSACTION_VIEW.history_schema)
+    with cached(first_times(arrivals.union(expiries))) as starts:
+        yield ledger.sums_since(starts).where(is_due).select(*rolling.timeline_columns())
 
 
 def update_savings(tx: Transaction, updates: DataFrame) -> DataFrame:
-    """Recompute the feature of the customers who have a report in the batch."""
-    reported = tx.append(SAVINGS_REPORTS, owned_savings_reports(updates))
-    return tx.upsert(SAVINGS_FEATURE, change_per_customer(of_customers_in(tx.read(SAVINGS_REPORTS), reported)))
+    """Recompute the feature of the customers who have a report in the batch, and serve it online."""
+    reported = tx.append(SAVINGS_REPORTS, owned_savings_reports(updates)).select("customer_id")
+    changes = tx.upsert(SAVINGS_FEATURE, change_per_customer(tx.lookup(SAVINGS_REPORTS, reported)))
+    live = F.struct(F.timestamp_millis("timestamp_ms"), CHANGE)
+    _upsert_online(tx, changes.select("customer_id", live.alias(LIVE_VALUE)))
+    return changes
 
 
 def stream_feature_engineering(
@@ -116,11 +125,12 @@ def stream_feature_engineering(
 ) -> DataFrame:
     """Decode the transaction topic, add merchant risk and keep each customer's latest seven rolling features.
 
-    Late messages count, and idle customers decay to zero. With `key_value_url`, changed vectors are also sent
-    to that server.
+    They go to the online table that the scorer reads. Late messages count, and idle customers decay to zero.
+    `lookup` is a table or a store; by default it is the one maintained in the job's own store, else the input table.
+    With `key_value_url`, changed vectors are also sent to that server.
     """
     job = StreamJob(spark, data_dir, "feature_engineering", run)
-    risk = job.pinned("merchant_risk_scores", lookup)
+    risk = pinned_lookup(job, lookup)
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
         with batch_contributions(tx, batch, risk) as added:
@@ -130,7 +140,7 @@ def stream_feature_engineering(
         return vectors
 
     job.each_batch(job.source("txn_messages"), apply)
-    return job.store.read(LATEST_VECTORS)
+    return _as_vectors(job.store.read(TRANSACTION_VIEW.online_table))
 
 
 def stream_feature_history(
@@ -138,11 +148,13 @@ def stream_feature_history(
 ) -> DataFrame:
     """Keep every streamed vector, arrivals and expiries, in an offline history that late messages correct."""
     job = StreamJob(spark, data_dir, "feature_history", run)
-    risk = job.pinned("merchant_risk_scores", lookup)
+    risk = pinned_lookup(job, lookup)
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
-        with batch_contributions(tx, batch, risk) as added:
-            return update_vector_history(Ledger(tx, FULL_LEDGER, added), added)
+        with batch_contributions(tx, batch, risk) as added, changed_vectors(Ledger(tx, FULL_LEDGER, added), added) as new:
+            vectors = tx.upsert(VECTOR_HISTORY, new)
+        write_history(tx, TRANSACTION_VIEW, timed(vectors), STREAM)
+        return vectors
 
     job.each_batch(job.source("txn_messages"), apply)
     return job.store.read(VECTOR_HISTORY)

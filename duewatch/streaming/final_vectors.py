@@ -1,7 +1,7 @@
 """Rolling vectors behind a watermark: emitted once, in time order, and never corrected.
 
-This suits consumers that can't take corrections. Messages that fall behind the watermark are dropped, and
-`late_txn_feature_repair` later recomputes what they would have changed.
+This suits consumers that can't take corrections. Messages that fall behind the watermark are dropped for good;
+`stream_feature_history` is the form in which they count.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from duewatch.operators.unions import union_all
 from duewatch.plans.features import rolling
 from duewatch.plans.features.backfills import WATERMARK_DELAY
 from duewatch.plans.transactions.enrichment import with_merchant_risk
-from duewatch.plans.transactions.messages import FEATURE_FIELDS, accepted, screen_messages
+from duewatch.plans.transactions.messages import FEATURE_FIELDS, QUARANTINE, accepted, rejected, screen_messages
 from duewatch.sources.store import Table, Transaction
+from duewatch.streaming.features import pinned_lookup
 from duewatch.streaming.runner import Run, StreamJob
 
 DUE_EDGES = Table("due_edges")
-WINDOW_TOTALS = Table("window_totals", key=("customer_id",))
+WINDOW_TOTALS = Table("window_totals", key=("customer_id",), sorted_by="customer_id")
 FINAL_VECTORS = Table(
     "final_vectors", view=lambda sums: sums.select(*rolling.timeline_columns()), time="timestamp_ms", weekly=True
 )
@@ -51,9 +52,12 @@ def due_edges(added: DataFrame, delay: timedelta = WATERMARK_DELAY, window: time
 
 
 def apply_edges(tx: Transaction, batch: DataFrame) -> DataFrame:
-    """Continue each customer's running totals through a batch of due edges, and return the vectors."""
+    """Quarantine a batch's rejects, continue each customer's totals through its due edges, and return the vectors."""
     # The batch is read just once, because reading it runs the stateful operators.
-    rows = tx.replace(DUE_EDGES, batch).withColumn("is_new", F.lit(True))
+    batch = tx.replace(DUE_EDGES, batch)
+    tx.upsert(QUARANTINE, rejected(batch))
+    edges = batch.where(F.isnull("reason")).select("customer_id", "timestamp_ms", "is_expiry", *rolling.SUMS)
+    rows = edges.withColumn("is_new", F.lit(True))
     if tx.has(WINDOW_TOTALS):
         rows = union_all(rows, tx.lookup(WINDOW_TOTALS, rows.select("customer_id")))
     sums = rolling.window_sums(rows).where("is_new").drop("is_new")
@@ -72,10 +76,10 @@ def stream_final_vectors(
 ) -> DataFrame:
     """Append each customer's vector at every arrival and expiry that the watermark has passed.
 
-    Unusable messages are skipped. Spark reports the late ones as `numRowsDroppedByWatermark`.
+    Unusable messages are quarantined. Spark reports the late ones as `numRowsDroppedByWatermark`.
     """
     job = StreamJob(spark, data_dir, "final_vectors", run)
-    transactions = accepted(screen_messages(job.source("txn_messages"), FEATURE_FIELDS))
-    enriched = with_merchant_risk(transactions, job.pinned("merchant_risk_scores", lookup))
-    job.each_batch(due_edges(rolling.contributions(enriched, "log_offset"), delay), apply_edges)
+    screened = screen_messages(job.source("txn_messages"), FEATURE_FIELDS)
+    added = rolling.contributions(with_merchant_risk(accepted(screened), pinned_lookup(job, lookup)), "log_offset")
+    job.each_batch(union_all(due_edges(added, delay), rejected(screened)), apply_edges)
     return job.store.read(FINAL_VECTORS)

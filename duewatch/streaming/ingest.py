@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.behaviour import CODE
-from duewatch.operators.joins import spread_join
+from duewatch.operators.joins import matching, spread_join
 from duewatch.operators.lineage import cached
-from duewatch.plans.merchants.lookup import with_risk_in_force
+from duewatch.plans.merchants.lookup import read_lookup, with_risk_in_force
 from duewatch.plans.transactions.messages import WIRE_FIELDS, accepted, first_fault, parse_messages, rejected
 from duewatch.sources.store import Table, Transaction
 from duewatch.sources.tables import conform
@@ -57,11 +57,13 @@ ACCOUNTS = Table("bank_accounts", key=("account_id",), resolve=merge_balances, v
 def screen_bookings(parsed: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the `reason` why a parsed message breaks the booked table's constraints, null if it doesn't."""
     faults = {f"no_{name}": F.col(name).isNull() for name in ("txn_id", "txn_type", "direction")}
+    checked = parsed
     for kind, known in (("customer", customers), ("account", accounts)):
         key, flag = f"{kind}_id", f"known_{kind}"
-        parsed = spread_join(parsed, known.select(key, F.lit(True).alias(flag)), [key], "left")
+        found = matching(known.select(key), parsed.select(key)).withColumn(flag, F.lit(True))
+        checked = spread_join(checked, found, [key], "left")
         faults[f"unknown_{kind}"] = F.col(key).isNotNull() & F.col(flag).isNull()
-    return parsed.withColumn("reason", first_fault(faults))
+    return checked.withColumn("reason", first_fault(faults))
 
 
 def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
@@ -73,8 +75,8 @@ def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -
     job.seed(BOOKED, job.table("bank_transactions").withColumns({"log_offset": no_offset, "first_offset": no_offset}))
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
-        with cached(parse_messages(batch)) as parsed:
-            screened = screen_bookings(parsed, job.table("bank_customers"), job.table("bank_accounts"))
+        known = job.table("bank_customers"), job.table("bank_accounts")
+        with cached(parse_messages(batch)) as parsed, cached(screen_bookings(parsed, *known)) as screened:
             tx.append(INGEST_QUARANTINE, rejected(screened))
             origin = {"created_at": F.col("received_at"), "first_offset": F.col("log_offset")}
             return tx.upsert(BOOKED, merge_bookings(accepted(screened).withColumns(origin)))
@@ -98,7 +100,8 @@ def stream_enrich_live_lookup(
     job = StreamJob(spark, data_dir, "enrich_live_lookup", run)
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
-        risk, updates = job.table("merchant_risk_scores", lookup), job.table("merchant_risk_updates", lookup_updates)
+        risk = read_lookup(spark, data_dir, lookup, job.store)
+        updates = job.table("merchant_risk_updates", lookup_updates)
         return tx.append(ENRICHED, with_risk_in_force(batch, risk, updates))
 
     job.each_batch(job.source("bank_transactions"), apply)

@@ -3,31 +3,54 @@
 Spark's keyed state would drop messages behind the watermark and give each customer to one task. Here late
 messages count, and one customer may send a third of all traffic. So the state is a table that ordinary
 DataFrame operators update. Its rows only ever add up, which lets every task pre-aggregate them, and it is
-partitioned by time, so a micro-batch opens only the period that it can affect.
+partitioned by time and sorted by customer, so a micro-batch reads only the periods and customers that it can affect.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.numbers import or_zero
 from duewatch.functions.times import WEEK, from_millis, millis
-from duewatch.operators.joins import spread_join
+from duewatch.operators.joins import MAX_NAMED_KEYS, is_one_of, spread_join
+from duewatch.operators.sizing import is_small
 from duewatch.plans.features import rolling
 from duewatch.plans.features.backfills import WATERMARK_DELAY
-from duewatch.sources.store import Table, Transaction
+from duewatch.sources.store import Snapshot, Table, Transaction
 
 INSTANT = ["customer_id", "timestamp_ms"]
 WINDOW_MS = millis(WEEK)
 DELAY_MS = millis(WATERMARK_DELAY)
 
 
-def of_customers_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the customers that a batch touches."""
-    return spread_join(rows, batch.select("customer_id").distinct(), ["customer_id"], "left_semi")
+def rows_since(store: Snapshot, table: Table, starts: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Each customer's rows of a partitioned table from `margin` before their `start_ms`, with the columns of `starts`.
+
+    The customers who reach furthest back are named to the scan, so a few late messages don't open their whole period
+    for everybody.
+    """
+    earliest = starts.select("customer_id", "start_ms").orderBy("start_ms").take(MAX_NAMED_KEYS + 1)
+    days = [from_millis(row.start_ms - millis(margin)).date() for row in earliest] or [date.max]
+    rows = store.read(table, days[0])
+    time = table.epoch_millis(rows) + millis(margin)
+    if not is_small(rows):
+        is_named = is_one_of("customer_id", [row.customer_id for row in earliest])
+        if len(earliest) <= MAX_NAMED_KEYS:
+            rows = rows.where(is_named)
+        else:
+            is_recent = time >= earliest[-1].start_ms
+            older = store.read(table, days[0], days[-1]).where(is_named & ~is_recent)
+            rows = older.union(store.read(table, days[-1]).where(is_recent))
+    return spread_join(rows, starts, ["customer_id"]).where(time >= F.col("start_ms"))
+
+
+def first_times(rows: DataFrame) -> DataFrame:
+    """Each customer's least `timestamp_ms`, as `start_ms`."""
+    return rows.groupBy("customer_id").agg(F.min("timestamp_ms").alias("start_ms"))
 
 
 @dataclass(frozen=True)
@@ -35,42 +58,42 @@ class Clock:
     """Event time around one micro-batch, in epoch milliseconds.
 
     before, now: the greatest transaction time of the whole stream without and with the batch.
-    earliest: the smallest transaction time in the batch.
+    delay: how long expiries wait for late transactions.
     """
 
     before: int
     now: int
-    earliest: int
+    delay: int
 
     @property
     def watermark(self) -> int:
         """Expiries up to here are due."""
-        return self.now - DELAY_MS
+        return self.now - self.delay
 
     @property
     def expired_until(self) -> int:
         """Transactions up to here have left the window."""
-        return self.now - DELAY_MS - WINDOW_MS
+        return self.now - self.delay - WINDOW_MS
 
     @property
     def expired_before(self) -> int:
         """Transactions up to here had left it before this batch."""
-        return self.before - DELAY_MS - WINDOW_MS
+        return self.before - self.delay - WINDOW_MS
 
 
 class Ledger:
     """A ledger table during one micro-batch. Opening it moves its clock past the batch's contributions."""
 
-    def __init__(self, tx: Transaction, table: Table, added: DataFrame) -> None:
+    def __init__(self, tx: Transaction, table: Table, added: DataFrame, delay_ms: int = DELAY_MS) -> None:
         self.tx, self.table = tx, table
         clock_property = f"{table.name}.clock"
-        earliest, newest = added.agg(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
+        (newest,) = added.agg(F.max("timestamp_ms")).first()
         if newest is None:
             standing = tx.properties.get(clock_property, 0)
-            self.clock = Clock(standing, standing, standing)
+            self.clock = Clock(standing, standing, delay_ms)
         else:
             before = tx.properties.get(clock_property, newest)
-            self.clock = Clock(before, max(before, newest), earliest)
+            self.clock = Clock(before, max(before, newest), delay_ms)
             tx.properties[clock_property] = self.clock.now
 
     def entries(self, first_ms: int, last_ms: int) -> DataFrame:
@@ -91,7 +114,8 @@ class Ledger:
         One that supersedes a stored one is posted as the difference, and a superseded one isn't posted.
         """
         if self.tx.has(self.table):
-            nearby = self.entries(self.clock.earliest, self.clock.now)
+            behind = added.where(F.col("timestamp_ms") <= self.clock.before)
+            nearby = rows_since(self.tx, self.table, first_times(behind))
             stored = (
                 spread_join(nearby, added.select(*INSTANT), INSTANT, "left_semi")
                 .groupBy(*INSTANT)
@@ -113,9 +137,7 @@ class Ledger:
         be ordered grow with what changed. The other columns of `starts` are on every row.
         """
         time, start = F.col("timestamp_ms"), F.col("start_ms")
-        first_start = starts.agg(F.coalesce(F.min(start), F.lit(self.clock.now))).first()[0]
-        entries = self.entries(first_start - WINDOW_MS, self.clock.now).select(*INSTANT, *rolling.SUMS)
-        in_reach = spread_join(entries, starts, ["customer_id"]).where(time >= start - WINDOW_MS)
+        in_reach = rows_since(self.tx, self.table, starts, WEEK).select(*starts.columns, time, *rolling.SUMS)
         edges = (
             rolling.window_edges(in_reach)
             .where(time <= self.clock.now)

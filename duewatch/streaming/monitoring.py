@@ -1,5 +1,9 @@
 """The whole system as one stream: features, nightly refresh, scores and interventions in one store.
 
+A customer is scored at every instant at which their features change: a transaction, its expiry, or a midnight. Those
+are event times, so the same log gives the same scores and interventions however it is cut into micro-batches. A late
+transaction corrects the scores after it; an intervention that was raised is never taken back.
+
 Everything that a micro-batch causes is one commit. After a restart there is therefore no score without its
 features, no tier rise without its intervention, and nothing twice.
 """
@@ -11,101 +15,141 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.scoring import DEFAULT_RULE, STABLE, Scorer, tier_rose
-from duewatch.functions.times import DAY, WEEK, from_millis, instant, midnight
+from duewatch.functions.numbers import floor_div
+from duewatch.functions.scoring import DEFAULT_RULE, Scorer, tier_rose
+from duewatch.functions.times import DAY, WEEK, day_grids, from_millis, instant, micros, millis
+from duewatch.operators.joins import matching, spread_join
 from duewatch.operators.latest import latest_per_key
+from duewatch.operators.lineage import cached
 from duewatch.operators.unions import union_all
+from duewatch.plans.feature_store.history import NIGHTLY, STORED, STREAM, copy_offline_rows, timed, write_history
 from duewatch.plans.feature_store.materialization import materialize, online_rows
-from duewatch.plans.feature_store.retrieval import online_features
+from duewatch.plans.feature_store.retrieval import carried_forward
 from duewatch.plans.feature_store.views import NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.nightly import nightly_features
+from duewatch.plans.outreach.cooldown import spaced_times
 from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS, contacts_made, intervention_records
 from duewatch.plans.scoring.scores import score_log_rows, service_for
-from duewatch.plans.scoring.tiers import tiered
+from duewatch.plans.scoring.tiers import tiered, with_previous_tier
 from duewatch.sources.store import Snapshot, Table, Transaction
 from duewatch.sources.tables import conform, empty_table
-from duewatch.streaming.features import LIVE_LEDGER, batch_contributions, update_latest_vectors
-from duewatch.streaming.ledger import Ledger, of_customers_in
+from duewatch.streaming.features import batch_contributions, changed_vectors, pinned_lookup
+from duewatch.streaming.ledger import Ledger, rows_since
 from duewatch.streaming.runner import Run, StreamJob
+from duewatch.streaming.scoring import with_opening_tier
 
-LAST_NIGHT = "risk_monitoring.last_night"
+NIGHTS_DONE = "risk_monitoring.nights"
 
 RESULT = """
     customer_id string, score_timestamp timestamp, risk_probability double, credit_score int, risk_tier string,
     previous_tier string, top_factors string, model_version string,
     intervention_id string, triggered_at timestamp, channel string"""
 
-SCORE_LOG = Table("monitoring_scores", key=("customer_id", "score_timestamp"), time="score_timestamp")
-STANDINGS = Table("monitoring_standings", key=("customer_id",))
+SCORE_KEY = ("customer_id", "score_timestamp")
+LEDGER = Table("monitoring_contributions", time="timestamp_ms", sorted_by="customer_id")
+SCORE_LOG = Table("monitoring_scores", key=SCORE_KEY, time="score_timestamp", weekly=True, sorted_by="customer_id")
+STANDINGS = Table("monitoring_standings", key=("customer_id",), sorted_by="customer_id")
 
 
 class RiskMonitor:
-    """What happens to one micro-batch of transaction messages. Time is the stream's own clock."""
+    """What happens to one micro-batch of transaction messages."""
 
     def __init__(self, job: StreamJob, lookup: DataFrame, scorer: Scorer, cooldown: timedelta) -> None:
         self.job, self.lookup, self.scorer, self.cooldown = job, lookup, scorer, cooldown
 
     def __call__(self, tx: Transaction, batch: DataFrame) -> DataFrame:
         with batch_contributions(tx, batch, self.lookup) as added:
-            ledger = Ledger(tx, LIVE_LEDGER, added)
-            vectors = update_latest_vectors(ledger, added)
-        if vectors.isEmpty():
-            return vectors
-        now = from_millis(ledger.clock.now)
-        if not tx.has(STANDINGS):
-            self._take_over(tx, now)
-
-        timed_vectors = vectors.withColumn("feature_timestamp", F.timestamp_millis("timestamp_ms"))
-        changed = _publish(tx, TRANSACTION_VIEW, timed_vectors, now)
-        if (nights := self._due_nights(tx, now)) is not None:
-            changed = union_all(changed, _publish(tx, NIGHTLY_VIEW, nights, now)).distinct()
-        return self._raise_interventions(tx, self._rescore(tx, changed, now), now)
-
-    def _take_over(self, tx: Transaction, now: datetime) -> None:
-        """Start from what the earlier system left: features that are still valid, tiers and contacts."""
-        history = self.job.table("customer_features_offline")
+            day = floor_div(F.col("timestamp_ms"), millis(DAY))
+            first_ms, days = added.agg(F.min_by("timestamp_ms", "log_offset"), F.collect_set(day)).first()
+            if not days:
+                return added
+            # Late transactions are corrected anyway, so expiries need not wait for them.
+            ledger = Ledger(tx, LEDGER, added, delay_ms=0)
+            now = from_millis(ledger.clock.now)
+            if not tx.has(STANDINGS):
+                self._take_over(tx, from_millis(first_ms), now)
+            with changed_vectors(ledger, added) as vectors:
+                changed = [_publish(tx, TRANSACTION_VIEW, timed(vectors), STREAM, now)]
+        if nights := self._due_nights(tx, days):
+            changed.append(_publish(tx, NIGHTLY_VIEW, union_all(*nights), NIGHTLY, now))
+
+        start = F.min(F.unix_millis("feature_timestamp")).alias("start_ms")
+        with cached(union_all(*changed).groupBy("customer_id").agg(start), now=True) as starts:
+            standings = tx.lookup(STANDINGS, starts.select("customer_id"))
+            return self._raise_interventions(tx, self._rescore(tx, starts, standings), standings)
+
+    def _take_over(self, tx: Transaction, since: datetime, now: datetime) -> None:
+        """Start from the features, tiers and contacts that the earlier system had at the log's first transaction."""
+
+        def known(rows: DataFrame, time: str) -> DataFrame:
+            return rows.where(F.col(time) <= instant(since))
+
+        copy_offline_rows(tx, known(self.job.table("customer_features_offline"), "feature_timestamp"))
         for view in VIEWS:
-            materialize(tx, view, history.where(view.has_values()), now)
-        scores = tiered(self.job.table("risk_scores")).where(F.col("score_timestamp") <= instant(now))
+            materialize(tx, view, now)
+        scores = known(tiered(self.job.table("risk_scores")), "score_timestamp")
         tiers = latest_per_key(scores, ["customer_id"], ["score_timestamp"]).select("customer_id", "risk_tier")
-        last_contacts = (
-            contacts_made(self.job.table("interventions"))
-            .where(F.col("triggered_at") <= instant(now))
-            .groupBy("customer_id")
-            .agg(F.max("triggered_at").alias("last_contact_at"))
-        )
+        contacts = known(contacts_made(self.job.table("interventions")), "triggered_at")
+        last_contacts = contacts.groupBy("customer_id").agg(F.max("triggered_at").alias("last_contact_at"))
         tx.replace(STANDINGS, tiers.join(last_contacts, "customer_id", "full"))
 
-    def _due_nights(self, tx: Transaction, now: datetime) -> DataFrame | None:
-        """The nightly features of every midnight that the clock has passed since the last refresh."""
-        last, done = midnight(now), tx.properties.get(LAST_NIGHT)
-        first = max(datetime.fromisoformat(done) + DAY, last - NIGHTLY_VIEW.ttl) if done else last
-        if first > last:
-            return None
-        tx.properties[LAST_NIGHT] = last.isoformat()
-        return nightly_features(self.job.table("bank_customers"), self.job.table("bank_transactions"), first, last)
-
-    def _rescore(self, tx: Transaction, customers: DataFrame, now: datetime) -> DataFrame:
-        """Log a score from the online tables for each customer, with the tier and last contact before it."""
-        features = online_features(customers.withColumn("score_timestamp", instant(now)), tx, service_for(self.scorer))
-        before = tx.lookup(STANDINGS, customers).withColumnRenamed("risk_tier", "previous_tier")
-        scores = score_log_rows(features, self.scorer).join(before, "customer_id", "left")
-        return tx.upsert(SCORE_LOG, scores.fillna({"previous_tier": STABLE}))
-
-    def _raise_interventions(self, tx: Transaction, scores: DataFrame, now: datetime) -> DataFrame:
-        """Contact the customers whose tier rose, unless they were contacted within the cooldown."""
-        last_contact = F.col("last_contact_at")
-        is_due = tier_rose() & (last_contact.isNull() | (last_contact < instant(now - self.cooldown)))
-        contacted = F.when(is_due, instant(now)).otherwise(last_contact).alias("last_contact_at")
-        tx.upsert(STANDINGS, scores.select("customer_id", "risk_tier", contacted))
-        customers = of_customers_in(self.job.table("bank_customers"), scores)
-        return tx.upsert(RAISED_INTERVENTIONS, intervention_records(scores.where(is_due), customers))
-
-
-def _publish(tx: Transaction, view: FeatureView, rows: DataFrame, now: datetime) -> DataFrame:
-    """Add rows to a view's history and online table, and return their customers."""
-    stored = tx.upsert(view.history_table, conform(rows, view.history_schema))
-    return tx.upsert(view.online_table, online_rows(view, stored, now)).select("customer_id")
+    def _due_nights(self, tx: Transaction, days: list[int]) -> list[DataFrame]:
+        """The nightly features of the midnights that these epoch `days` with transactions add.
+
+        The days in between count too, except across a silence that outlasts the features. So one wrongly dated
+        message adds one night, not years of them.
+        """
+        done = {day for first, last in tx.properties.get(NIGHTS_DONE, []) for day in range(first, last + 1)}
+        periods = [grid.epoch_days for grid in day_grids([*done, *days], NIGHTLY_VIEW.ttl)]
+        tx.properties[NIGHTS_DONE] = [[period[0], period[-1]] for period in periods]
+        tables = self.job.table("bank_customers"), self.job.table("bank_transactions")
+        due = day_grids({day for period in periods for day in period} - done)
+        return [nightly_features(*tables, nights.first, nights.last) for nights in due]
+
+    def _rescore(self, tx: Transaction, starts: DataFrame, standings: DataFrame) -> DataFrame:
+        """Log each customer's scores from their `start_ms` on, from the stored history, each with the tier before."""
+        service, time = service_for(self.scorer), F.col("feature_timestamp").alias("score_timestamp")
+        logged = rows_since(tx, SCORE_LOG, starts) if tx.has(SCORE_LOG) else empty_table(tx.spark, RESULT)
+        openings = with_opening_tier(starts, logged.withColumnRenamed("score_timestamp", "timestamp_ms"), standings)
+        is_due = (F.unix_millis("feature_timestamp") >= F.col("start_ms")) & (F.col("writer") != STORED)
+        history = [
+            rows_since(tx, view.history_table, starts, view.ttl).select(
+                "customer_id", time, is_due.alias("is_due"), service.row_of(view).alias(view.name)
+            )
+            for view in service.views
+        ]
+        newest = [F.max(name).alias(name) for name in ("is_due", *[view.name for view in service.views])]
+        instants = union_all(*history).groupBy(*SCORE_KEY).agg(*newest)
+        features = carried_forward(instants, "score_timestamp", service).where("is_due")
+        scores = spread_join(score_log_rows(features, self.scorer), openings.drop("start_ms"), ["customer_id"])
+        with cached(scores, now=True):
+            in_order = with_previous_tier(scores, "score_timestamp", F.col("opening_tier"))
+            return tx.upsert(SCORE_LOG, in_order.drop("opening_tier"))
+
+    def _raise_interventions(self, tx: Transaction, scores: DataFrame, standings: DataFrame) -> DataFrame:
+        """Contact a customer at each rise of their tier that comes more than the cooldown after their last contact."""
+        last_contact, wait = F.col("last_contact_at"), micros(self.cooldown) + 1
+        rises = scores.where(tier_rose()).withColumn("time", F.unix_micros("score_timestamp"))
+        allowed = spread_join(rises, standings.drop("risk_tier"), ["customer_id"], "left").where(
+            last_contact.isNull() | (F.col("time") >= F.unix_micros(last_contact) + wait)
+        )
+        due = rises.join(spaced_times(allowed.select("customer_id", "time"), wait), ["customer_id", "time"])
+        customers = matching(self.job.table("bank_customers"), due.select("customer_id"))
+        raised = tx.upsert(RAISED_INTERVENTIONS, intervention_records(due, customers))
+
+        contacts = raised.select("customer_id", F.col("triggered_at").alias("last_contact_at"))
+        events = union_all(scores.select(*SCORE_KEY, "risk_tier"), standings.drop("risk_tier"), contacts)
+        tier = F.max_by("risk_tier", "score_timestamp").alias("risk_tier")
+        closing = events.groupBy("customer_id").agg(tier, F.max(last_contact).alias("last_contact_at"))
+        tx.upsert(STANDINGS, closing.dropna(subset="risk_tier"))
+        return raised
+
+
+def _publish(tx: Transaction, view: FeatureView, rows: DataFrame, writer: str, now: datetime) -> DataFrame:
+    """Add rows to a view's history and online table, and return their keys."""
+    stored = write_history(tx, view, rows, writer)
+    tx.upsert(view.online_table, online_rows(view, stored, now))
+    return stored.select("customer_id", "feature_timestamp")
 
 
 def current_risk(store: Snapshot) -> DataFrame:
@@ -126,11 +170,9 @@ def risk_monitoring_end_to_end(
 ) -> DataFrame:
     """Feed one store from the stream and the nightly refresh, rescore changed customers, log and intervene.
 
-    Customers are scored once per micro-batch, on their present state. A job that catches up on a backlog
-    therefore doesn't contact anyone about a rise that has already passed.
+    An intervention bears the time of the rise that caused it, so a consumer can skip those of an old backlog.
     """
     job = StreamJob(spark, data_dir, "risk_monitoring", run)
-    monitor = RiskMonitor(job, job.pinned("merchant_risk_scores", lookup), scorer, cooldown)
-    job.each_batch(job.source("txn_messages"), monitor)
+    job.each_batch(job.source("txn_messages"), RiskMonitor(job, pinned_lookup(job, lookup), scorer, cooldown))
     store = job.store.snapshot()
     return conform(current_risk(store), RESULT) if store.has(SCORE_LOG) else empty_table(spark, RESULT)

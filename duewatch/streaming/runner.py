@@ -9,19 +9,17 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duewatch.functions.times import millis
-from duewatch.session import is_local, settings
-from duewatch.sources.store import Store, Table, Transaction
+from duewatch.sources.store import ConcurrentWriteError, Store, Table, Transaction
 from duewatch.sources.streams import read_stream
 from duewatch.sources.tables import empty_table, read_table, table_location
 
 log = logging.getLogger(__name__)
 
 ECHOED_ROWS = 100
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-LOCAL_PARTITIONS_PER_CORE = 4
+RETRIES_ON_CONFLICT = 20
 
 # Writes what a micro-batch changes and returns the main rows that it wrote.
 BatchStep = Callable[[Transaction, DataFrame], DataFrame]
@@ -63,10 +61,10 @@ class StreamJob:
         """An input table as it is now. Call this in every micro-batch to follow its changes."""
         return read_table(self.spark, self.data_dir, name, location)
 
-    def pinned(self, name: str, location: str | None = None) -> DataFrame:
-        """An input table as it is at the start: a copy in the store, which later changes can't disturb."""
+    def pinned(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table as it is at the start: a copy in the store, which later changes can't disturb."""
         with self.store.transaction() as tx:
-            return tx.replace(Table(f"{self.name}_{name}"), self.table(name, location))
+            return tx.replace(Table(f"{self.name}_{name}"), rows)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its starting rows, unless an earlier run has."""
@@ -76,31 +74,40 @@ class StreamJob:
 
     def each_batch(self, stream: DataFrame, apply: BatchStep, mode: str = "append") -> None:
         """Call `apply` on every micro-batch. If the source has never had one, its tables are created empty."""
-        self.finish(stream.writeStream.outputMode(mode).foreachBatch(partial(self._commit_batch, apply)))
+        self.finish(stream.writeStream.outputMode(mode).foreachBatch(partial(self._take_batch, apply)))
         with self.store.transaction() as tx:
             if self._progress not in tx.properties:
                 apply(tx, empty_table(self.spark, stream.schema))
 
-    def finish(self, writer: DataStreamWriter) -> None:
-        """Start the stream and wait for its end."""
+    def finish(self, writer: DataStreamWriter, echoed: DataFrame | None = None) -> None:
+        """Start the stream and wait for its end. On request, a second stream prints the `echoed` rows."""
+        checkpoint = self.run.checkpoint_dir or f"{self.store.path}/_checkpoints/{self.name}"
+        queries = [self._start(writer, checkpoint)]
+        try:
+            if echoed is not None and self.run.echo:
+                printer = echoed.writeStream.foreachBatch(lambda batch, _: batch.show(ECHOED_ROWS, truncate=False))
+                queries.append(self._start(printer, f"{checkpoint}/echo"))
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         if self.run.every:
             writer = writer.trigger(processingTime=f"{millis(self.run.every)} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        checkpoint = self.run.checkpoint_dir or f"{self.store.path}/_checkpoints/{self.name}"
-        with settings(self.spark, {SHUFFLE_PARTITIONS: str(self._partitions())}):
-            query = writer.option("checkpointLocation", checkpoint).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def _partitions(self) -> int:
-        """Spark's state costs a file per partition and batch, so a single machine gets only a few per core."""
-        partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
-        if is_local(self.spark):
-            return min(partitions, LOCAL_PARTITIONS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        return partitions
+        return writer.option("checkpointLocation", checkpoint).start()
+
+    def _take_batch(self, apply: BatchStep, batch: DataFrame, number: int) -> None:
+        """Several jobs may write one table. A batch that another's commit overtook is computed again."""
+        for _ in range(RETRIES_ON_CONFLICT):
+            try:
+                return self._commit_batch(apply, batch, number)
+            except ConcurrentWriteError as conflict:
+                log.info("%s repeats micro-batch %d: %s", self.name, number, conflict)
+        return self._commit_batch(apply, batch, number)
 
     def _commit_batch(self, apply: BatchStep, batch: DataFrame, number: int) -> None:
         """Commit a batch's writes together with its number.

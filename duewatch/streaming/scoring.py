@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from duewatch.defaults import MONTH_START
 from duewatch.functions.scoring import DEFAULT_RULE, SCORE_COLUMNS, STABLE, Scorer, tier_rose, with_scores
-from duewatch.functions.times import as_utc, from_millis, instant
-from duewatch.operators.joins import spread_join
+from duewatch.functions.times import as_utc, instant
+from duewatch.operators.joins import matching
 from duewatch.operators.latest import earliest_per_key, latest_per_key
 from duewatch.operators.lineage import cached
 from duewatch.operators.unions import union_all
@@ -25,11 +25,12 @@ from duewatch.plans.scoring.tiers import with_previous_tier
 from duewatch.plans.transactions.enrichment import with_merchant_risk
 from duewatch.plans.transactions.messages import FEATURE_FIELDS, TYPED_FIELDS
 from duewatch.sources.store import Table, Transaction
-from duewatch.streaming.ledger import INSTANT, Ledger, of_customers_in
+from duewatch.streaming.features import pinned_lookup
+from duewatch.streaming.ledger import INSTANT, Ledger, first_times, rows_since
 from duewatch.streaming.runner import Run, StreamJob
 
-ALERT_LEDGER = Table("alert_contributions", time="timestamp_ms", weekly=True)
-CURRENT_TIERS = Table("current_tiers", key=("customer_id",))
+ALERT_LEDGER = Table("alert_contributions", time="timestamp_ms", weekly=True, sorted_by="customer_id")
+CURRENT_TIERS = Table("current_tiers", key=("customer_id",), sorted_by="customer_id")
 
 # Falls are stored too, because the tier before a correction is read from them. Alerts are the rises.
 TIER_CHANGES = Table(
@@ -38,6 +39,7 @@ TIER_CHANGES = Table(
     view=lambda rows: rows.where(~F.col("withdrawn")),
     time="timestamp_ms",
     weekly=True,
+    sorted_by="customer_id",
 )
 ALERTS = replace(TIER_CHANGES, view=lambda rows: rows.where(~F.col("withdrawn") & tier_rose()).drop("withdrawn"))
 
@@ -48,17 +50,16 @@ def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, sc
     """Rescore each customer from their first transaction in the batch; withdraw tier changes that no longer hold."""
     posted = tx.append(ALERT_LEDGER, rolling.contributions(enriched))
     ledger = Ledger(tx, ALERT_LEDGER, posted)
-    touched = posted.groupBy("customer_id").agg(F.min("timestamp_ms").alias("start_ms"))
-    salary_days = of_customers_in(customers.select("customer_id", "expected_salary_day"), posted)
+    touched = first_times(posted)
+    salary_days = matching(customers.select("customer_id", "expected_salary_day"), posted.select("customer_id"))
     starts = touched.join(salary_days, "customer_id", "left")
 
     is_first_batch = not tx.has(TIER_CHANGES)
     if is_first_batch:
         starts = starts.withColumn("opening_tier", F.lit(STABLE))
     else:
-        stored = tx.read(TIER_CHANGES, from_millis(ledger.clock.earliest).date())
-        outdated = spread_join(stored, touched, ["customer_id"]).where("timestamp_ms >= start_ms").drop("start_ms")
-        starts = _with_opening_tier(starts, outdated, tx.lookup(CURRENT_TIERS, posted.select("customer_id")))
+        outdated = rows_since(tx, TIER_CHANGES, touched).drop("start_ms")
+        starts = with_opening_tier(starts, outdated, tx.lookup(CURRENT_TIERS, posted.select("customer_id")))
 
     with cached(starts), cached(_scores(ledger.sums_since(starts), scorer), now=True) as scores:
         changes = _tier_changes(scores)
@@ -70,7 +71,7 @@ def update_alerts(tx: Transaction, enriched: DataFrame, customers: DataFrame, sc
     return ALERTS.view(written)
 
 
-def _with_opening_tier(starts: DataFrame, outdated: DataFrame, current: DataFrame) -> DataFrame:
+def with_opening_tier(starts: DataFrame, outdated: DataFrame, current: DataFrame) -> DataFrame:
     """The tier just before `start_ms`: what the next stored change started from, else the current one."""
     before = outdated.groupBy("customer_id").agg(F.min_by("previous_tier", "timestamp_ms").alias("previous_tier"))
     known = starts.join(before, "customer_id", "left").join(current, "customer_id", "left")
@@ -106,7 +107,7 @@ def stream_risk_alerts(
     The `scorer` may read the seven rolling features and `salary_delay_days`.
     """
     job = StreamJob(spark, data_dir, "risk_alerts", run)
-    risk = job.pinned("merchant_risk_scores", lookup)
+    risk = pinned_lookup(job, lookup)
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
         return update_alerts(tx, with_merchant_risk(batch, risk), job.table("bank_customers"), scorer)

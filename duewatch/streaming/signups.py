@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -18,12 +18,10 @@ from duewatch.plans.signups.history import CREATION_WINDOW, creation_windows
 from duewatch.plans.signups.outbox import route
 from duewatch.sources.sinks import kafka_records
 from duewatch.sources.store import Table, Transaction
-from duewatch.sources.streams import KAFKA_SCHEME
+from duewatch.sources.streams import KAFKA_SCHEME, kafka_client_options
 from duewatch.sources.tables import empty_table
 from duewatch.streaming.runner import Run, StreamJob
 
-log = logging.getLogger(__name__)
-
 CHANGE_DELAY = timedelta(seconds=5)
 
 # Zero counts are stored but hidden: one may have to supersede a count that wasn't final.
@@ -68,7 +66,7 @@ def _advance_clock(tx: Transaction, images: DataFrame) -> tuple[Column, Column]:
         F.min("log_offset") < last_offset,
     ).first()
     if out_of_order:
-        log.warning("A micro-batch came out of log order; its changes may be dropped as late")
+        raise ValueError("A micro-batch came out of log order, so it can't be told which of its changes are late")
     tx.properties[position] = [now, offset]
     return before, F.lit(now).cast("long")
 
@@ -109,8 +107,12 @@ def stream_cdc_window_counts(
 ) -> DataFrame:
     """Count customers per 30-second window of creation time, with retractions and a 5-second watermark.
 
-    Micro-batches must arrive in log order; within one, the order of rows doesn't matter.
+    Rows are put in log order within a micro-batch. Files may interleave, so each batch takes all that have arrived,
+    and `batch_limit` applies only to Kafka. A change that arrives after a later one was counted stops the job before
+    its batch is committed.
     """
+    if not (run.source or "").startswith(KAFKA_SCHEME):
+        run = replace(run, batch_limit=None)
     job = StreamJob(spark, data_dir, "cdc_window_counts", run)
     job.each_batch(job.source("customer_cdc_messages"), partial(update_window_counts, width=width, delay=delay))
     with job.store.transaction() as tx:
@@ -154,7 +156,7 @@ def stream_outbox_routing(
     if destination.startswith(KAFKA_SCHEME):
         brokers = destination.removeprefix(KAFKA_SCHEME)
         records = kafka_records(routed.withColumnRenamed("payload", "msg_value"))
-        job.finish(records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers))
+        job.finish(records.writeStream.format("kafka").options(**kafka_client_options(spark, brokers)), echoed=routed)
         return empty_table(spark, routed.schema)
-    job.finish(routed.writeStream.format("parquet").partitionBy("topic").option("path", destination))
+    job.finish(routed.writeStream.format("parquet").partitionBy("topic").option("path", destination), echoed=routed)
     return spark.read.schema(routed.schema).parquet(destination).select(*routed.columns)

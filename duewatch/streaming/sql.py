@@ -1,12 +1,19 @@
 """What each stream holds once it has read its whole table, as DuckDB SQL over the input tables, in UTC."""
 
 from duewatch.plans.accounts.sql import PERCENT_CHANGE_OF, SAVINGS_REPORTS
-from duewatch.plans.features.sql import TIMELINE
-from duewatch.plans.merchants.sql import UPDATES
+from duewatch.plans.feature_store.sql import NIGHTLY, ROLLING, VIEWS
+from duewatch.plans.features.sql import (
+    DAILY_FEATURE_SNAPSHOTS,
+    LATE_TXN_FEATURE_REPAIR,
+    NIGHTLY_FEATURES_BACKFILL,
+    NIGHTLY_FEATURES_BETWEEN,
+    TIMELINE,
+)
+from duewatch.plans.merchants.sql import MERCHANT_LOOKUP_UPSERT, UPDATES
 from duewatch.plans.scoring.sql import SCORE, TIER_ROSE
 from duewatch.plans.signups.sql import CDC_CURRENT_CUSTOMERS, CHANGES
 from duewatch.plans.text.sql import WORD_COUNT
-from duewatch.plans.transactions.sql import FLAGGED, FLAGGED_FROM, MESSAGES
+from duewatch.plans.transactions.sql import FLAGGED, FLAGGED_FROM, MESSAGES, TXN_DECODE
 
 STREAM_FEATURE_HISTORY = f"""
 WITH {MESSAGES},
@@ -116,3 +123,51 @@ SELECT id, 'outbox.event.' || aggregatetype AS topic, aggregateid AS msg_key, ty
        created_at::TIMESTAMP AS created_at, TRY_CAST(doc->>'$.id' AS BIGINT) AS payload_id,
        doc->>'$.name' AS name, doc->>'$.email' AS email
 FROM (SELECT *, TRY_CAST(payload AS JSON) AS doc FROM outbox)"""
+
+LIVE_STORE_SERVING = f"""
+WITH maintained AS ({MERCHANT_LOOKUP_UPSERT}),
+vectors AS ({STREAM_FEATURE_ENGINEERING.replace("JOIN merchant_risk_scores", "JOIN maintained")}),
+savings AS ({STREAM_SAVINGS_FEATURE}),
+last_night AS ({NIGHTLY_FEATURES_BETWEEN.format(first="TIMESTAMP '2024-04-22'", last="TIMESTAMP '2024-04-22'")}),
+wanted AS (SELECT customer_id FROM bank_customers UNION SELECT msg_key FROM txn_messages WHERE msg_key IS NOT NULL)
+SELECT customer_id, {SCORE}, {ROLLING}, {NIGHTLY}
+FROM wanted LEFT JOIN vectors USING (customer_id) LEFT JOIN savings USING (customer_id)
+LEFT JOIN last_night USING (customer_id)"""
+
+SHARED_FEATURE_HISTORY = f"""
+WITH {VIEWS},
+rolling_history AS (
+    FROM (
+        SELECT *, 'stored' AS writer, 0 AS turn FROM rolling
+        UNION ALL BY NAME SELECT *, 'snapshot' AS writer, 1 AS turn FROM ({DAILY_FEATURE_SNAPSHOTS})
+        UNION ALL BY NAME SELECT *, epoch_ms(timestamp_ms) AS feature_timestamp, 'repair' AS writer, 2 AS turn
+        FROM ({LATE_TXN_FEATURE_REPAIR})
+        UNION ALL BY NAME SELECT *, epoch_ms(timestamp_ms) AS feature_timestamp, 'stream' AS writer,
+                                 3 + (kind = 'expiry')::INT AS turn
+        FROM ({STREAM_FEATURE_HISTORY})
+    ) QUALIFY turn = max(turn) OVER (PARTITION BY customer_id, feature_timestamp)
+),
+nightly_history AS (
+    FROM (
+        SELECT *, 'stored' AS writer, 0 AS turn FROM nightly
+        UNION ALL BY NAME SELECT *, 'nightly' AS writer, 1 AS turn FROM ({NIGHTLY_FEATURES_BACKFILL})
+    ) QUALIFY turn = max(turn) OVER (PARTITION BY customer_id, feature_timestamp)
+),
+probes AS (
+    SELECT customer_id, txn_timestamp::TIMESTAMP AS txn_timestamp FROM bank_transactions WHERE customer_id IS NOT NULL
+    UNION SELECT customer_id, txn_timestamp FROM ({TXN_DECODE})
+),
+r AS (
+    SELECT txn_timestamp, h.* FROM probes p
+    ASOF JOIN rolling_history h ON h.customer_id = p.customer_id AND feature_timestamp <= txn_timestamp
+    WHERE feature_timestamp >= txn_timestamp - INTERVAL 7 DAY
+),
+n AS (
+    SELECT txn_timestamp, h.* FROM probes p
+    ASOF JOIN nightly_history h ON h.customer_id = p.customer_id AND feature_timestamp <= txn_timestamp
+    WHERE feature_timestamp >= txn_timestamp - INTERVAL 30 DAY
+)
+SELECT customer_id, txn_timestamp, r.feature_timestamp AS transaction_features_at,
+       r.writer AS transaction_features_writer, n.feature_timestamp AS batch_features_at,
+       n.writer AS batch_features_writer, {ROLLING}, {NIGHTLY}
+FROM probes LEFT JOIN r USING (customer_id, txn_timestamp) LEFT JOIN n USING (customer_id, txn_timestamp)"""

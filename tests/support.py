@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -19,6 +20,8 @@ from duewatch.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
+FAILED = {"txn_type": "auto_debit", "status": "failed"}
+
 
 def day(number: float, **more: float) -> datetime:
     """An instant counted from the start of 2024."""
@@ -36,6 +39,12 @@ def message(offset: int, text: str | None) -> dict:
     return {"log_offset": offset, "msg_value": text, "received_at": day(0, seconds=offset)}
 
 
+def payment(offset: int, time: datetime, customer: str = "c1", **fields: object) -> dict:
+    """A message on the transaction topic."""
+    body = {"customer_id": customer, "amount": 10, "txn_timestamp": time.isoformat(), **fields}
+    return {**message(offset, json.dumps(body)), "msg_key": customer}
+
+
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     """Rows in the declared schema of an input table. Columns that a row leaves out are null."""
     fields = []

@@ -6,11 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from duewatch.catalog import JOBS
-from duewatch.plans.feature_store.materialization import SHARED_HISTORY
-from duewatch.plans.feature_store.views import NIGHTLY_VIEW, TRANSACTION_VIEW
+from duewatch.plans.feature_store.views import NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS
 from duewatch.plans.features.backfills import DAILY_SNAPSHOTS, REPAIRED_VECTORS
-from duewatch.plans.features.nightly import NIGHTLY_FEATURES
-from duewatch.plans.merchants.lookup import LOOKUP, SEEDED_LOOKUP
+from duewatch.plans.merchants.lookup import LOOKUP
 from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS
 from duewatch.plans.scoring.scores import SCORE_HISTORY
 from duewatch.plans.signups.outbox import OUTBOX_EVENTS
@@ -115,9 +113,10 @@ def test_scratch_on_a_cluster_needs_a_shared_folder():
 @pytest.mark.parametrize(
     "name, table",
     [
-        ("nightly_batch_features", NIGHTLY_FEATURES),
+        ("nightly_batch_features", NIGHTLY_VIEW.history_table),
+        ("shared_feature_history", TRANSACTION_VIEW.history_table),
         ("late_txn_feature_repair", REPAIRED_VECTORS),
-        ("merchant_lookup_seed", SEEDED_LOOKUP),
+        ("merchant_lookup_seed", LOOKUP),
         ("merchant_lookup_upsert", LOOKUP),
         ("score_history_with_factors", SCORE_HISTORY),
         ("intervention_triggers", RAISED_INTERVENTIONS),
@@ -152,15 +151,14 @@ def test_the_nightly_refresh_resumes_after_a_stop_between_its_steps(spark, awkwa
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(Transaction, "upsert", fail_on_last_table)
         job(spark, awkward_dir, store_dir=store.path)
-    history = store.read(SHARED_HISTORY)
+    history = store.read(TRANSACTION_VIEW.history_table)
     assert not store.snapshot().has(TRANSACTION_VIEW.online_table)
 
     assert_same_rows(job(spark, awkward_dir, store_dir=store.path), query(awkward_dir, sql_of(job)))
-    assert_same_rows(store.read(SHARED_HISTORY), history)
+    assert_same_rows(store.read(TRANSACTION_VIEW.history_table), history)
     rolling = ("customer_id", "feature_timestamp", *TRANSACTION_VIEW.features)
-    assert set(rows_of(query(awkward_dir, "FROM customer_features_offline"), *rolling)) <= set(
-        rows_of(history, *rolling)
-    )
+    stored = query(awkward_dir, "FROM customer_features_offline WHERE concat(*COLUMNS('_7d')) <> ''")
+    assert rows_of(stored, *rolling) == rows_of(history, *rolling)
 
 
 def test_later_nights_pick_up_new_offline_rows_and_a_rebuild_replaces_all(spark, store, tmp_path):
@@ -177,7 +175,8 @@ def test_later_nights_pick_up_new_offline_rows_and_a_rebuild_replaces_all(spark,
     JOBS["nightly_refresh"](spark, data("first", 9.5), as_of=day(10), store_dir=store.path)
     assert online() == [(9,), (10,)]
     JOBS["nightly_refresh"](spark, data("second", 9.5, 10.5), as_of=day(11), store_dir=store.path)
-    assert online() == [(10,), (11,)] and store.read(SHARED_HISTORY).count() == 4
+    assert online() == [(10,), (11,)] and [store.read(view.history_table).count() for view in VIEWS] == [2, 2]
     JOBS["feature_store_rebuild"](spark, data("third"), store_dir=store.path)
     assert online() == [(1,), (3,)]
-    assert rows_of(store.read(SHARED_HISTORY), "feature_timestamp") == [(day(2),), (day(3),)]
+    for view in VIEWS:
+        assert rows_of(store.read(view.history_table), "feature_timestamp") == [(day(2),), (day(3),)]

@@ -17,16 +17,10 @@ from pyspark.errors import StreamingQueryException
 
 from duewatch.catalog import JOBS
 from duewatch.functions.times import millis
-from duewatch.plans.feature_store.retrieval import features_at_times
-from duewatch.plans.feature_store.views import NIGHTLY_VIEW, FeatureService
-from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS
 from duewatch.plans.transactions.messages import QUARANTINE
 from duewatch.sources import store as store_module
 from duewatch.sources.store import Store
-from duewatch.sources.tables import read_table
 from duewatch.streaming import signups
-from duewatch.streaming.features import as_offline_history
-from duewatch.streaming.monitoring import SCORE_LOG
 from duewatch.streaming.runner import Run
 from duewatch.streaming.text import WORD_TOTALS
 from tests.feeds import Feed, cut
@@ -144,18 +138,18 @@ def test_latest_vector_keeps_the_window_edge_until_the_watermark_passes(spark, f
 
 def test_point_in_time_lookups_in_the_streamed_history_equal_recomputed_windows(spark, feed, tmp_path):
     feed.deliver(payments((1, day(0)), (2, day(3)), (3, day(10, milliseconds=1)), (4, day(20))))
-    times = [day(7), day(7, milliseconds=1), day(10), day(10, milliseconds=1), day(18)]
+    times = [day(7, milliseconds=-1), day(7), day(10, milliseconds=-1), day(10, milliseconds=1), day(18)]
     data_dir = write_tables(tmp_path / "data", bank_transactions=[txn("probe", time) for time in times])
-    history = as_offline_history(JOBS["stream_feature_history"](spark, data_dir, run=feed.run))
-    probes = read_table(spark, data_dir, "bank_transactions")
-    found = features_at_times(probes, "txn_timestamp", history, FeatureService(("avg_txn_amount_7d",)))
+    JOBS["stream_feature_history"](spark, data_dir, run=feed.run)
+    found = JOBS["point_in_time_features"](spark, data_dir, store_dir=feed.run.store_dir)
     assert rows_of(found, "txn_timestamp", "avg_txn_amount_7d") == list(zip(times, [1.5, 2, 2, 3, 0], strict=True))
 
 
 def test_final_vectors_allow_disorder_and_drop_rows_behind_the_watermark(spark, feed, tmp_path):
     data_dir, job = write_tables(tmp_path / "data"), JOBS["stream_final_vectors"]
-    feed.deliver(payments((1, day(0)), (2, day(1, seconds=30))))
+    feed.deliver(payments((1, day(0)), (2, day(1, seconds=30))), arrow_table("txn_messages", [message(0, "not JSON")]))
     assert rows_of(job(spark, data_dir, run=feed.run), "timestamp_ms") == [(millis(day(0)),)]
+    assert rows_of(Store(spark, feed.run.store_dir).read(QUARANTINE), "log_offset", "reason") == [(0, "malformed")]
 
     feed.deliver(payments((3, day(1)), (4, day(0.5)), (5, day(1, seconds=30)), (6, day(7)), (7, day(8, seconds=61))))
     assert rows_of(job(spark, data_dir, run=feed.run), "timestamp_ms", "kind", "avg_txn_amount_7d") == [
@@ -209,29 +203,19 @@ def test_the_live_clock_counts_records_in_the_current_minute(spark, awkward_dir)
     assert count == sum(query(awkward_dir, sql_of(job))["customer_count"].to_pylist())
 
 
-def test_monitoring_scores_from_its_own_store_and_contacts_each_rise_once(spark, sample_dir, feed):
-    job = JOBS["risk_monitoring_end_to_end"]
-    for part in cut(sample_dir, "txn_messages", "log_offset", count=2):
-        feed.deliver(part)
+def test_window_counts_ignore_the_file_layout_and_refuse_live_disorder(spark, sample_dir, feed):
+    job = signups.stream_cdc_window_counts
+    (log,) = cut(sample_dir, "customer_cdc_messages", "log_offset", count=1)
+    feed.deliver(*[log.take(list(range(first, log.num_rows, 3))) for first in range(3)])
+    counts = job(spark, sample_dir, run=feed.run)
+    assert_same_rows(counts, query(sample_dir, sql_of(job)))
+
+    feed.deliver(log.slice(0, log.num_rows // 2))
+    with pytest.raises(StreamingQueryException, match="out of log order"):
         job(spark, sample_dir, run=feed.run)
-    result, store = job(spark, sample_dir, run=feed.run), Store(spark, feed.run.store_dir)
-
-    served = JOBS["score_customers"](spark, sample_dir, store_dir=feed.run.store_dir)
-    assert set(rows_of(served, "customer_id", "credit_score")) <= set(rows_of(result, "customer_id", "credit_score"))
-    features = ("customer_id", "weighted_lending_risk_7d", "failed_autodebits_count_7d")
-    live = f"FROM ({sql_of(JOBS['stream_feature_engineering'])}) SEMI JOIN bank_customers USING (customer_id)"
-    assert set(rows_of(query(sample_dir, live), *features)) <= set(rows_of(served, *features))
-    nights = sorted({night for (night,) in rows_of(store.read(NIGHTLY_VIEW.history_table), "feature_timestamp")})
-    assert len(nights) == (nights[-1] - nights[0]).days + 1 > 1
-
-    level = {"stable": 0, "watch": 1, "critical": 2}
-    log = rows_of(
-        store.read(SCORE_LOG), "customer_id", "score_timestamp", "previous_tier", "risk_tier", "last_contact_at"
-    )
-    due = [
-        (customer, time)
-        for customer, time, before, tier, contacted in log
-        if level[tier] > level[before] and (contacted is None or time - contacted > timedelta(days=7))
-    ]
-    assert due and rows_of(store.read(RAISED_INTERVENTIONS), "customer_id", "triggered_at") == due
-    assert all(one[3] == other[2] for one, other in zip(log, log[1:], strict=False) if one[0] == other[0])
+    assert_same_rows(Store(spark, feed.run.store_dir).read(signups.WINDOW_COUNTS).drop("is_final"), counts)
+
+
+def test_the_outbox_relay_echoes_its_rows(spark, awkward_dir, capsys):
+    signups.stream_outbox_routing(spark, awkward_dir, run=Run(echo=True))
+    assert "outbox.event.Customer" in capsys.readouterr().out
