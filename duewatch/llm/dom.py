@@ -25,8 +25,8 @@ ENDED_BY["tr"] = {"td", "th", "tr"}
 # Words in class names, ids and roles that mark what surrounds an article.
 FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies discussion footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    contentinfo cookie cookies copyright discussion footer masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
@@ -143,13 +143,14 @@ class Page:
 
     def _describe(self, tag: str, attributes: str) -> tuple[str, bool, bool]:
         """An element's signature, and whether its markup calls it furniture or the article."""
-        values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
+        values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         names = " ".join([values.get("class", ""), values.get("id", ""), values.get("role", "")])
         # Names such as "has-sidebar" describe the page, and numbers differ from page to page.
-        words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", names)))
+        own_names = re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", names)
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", own_names)}
         in_article = self._open["article"] or self._open["main"] or words & ARTICLE_WORDS
         is_header = (tag == "header" or "header" in words) and not in_article
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_article = tag in ("article", "main") or values.get("role") == "main" or "articlebody" in values.values()
+        is_article = tag in ("article", "main") or values.get("role") == "main" or "articleBody" in values.values()
         is_furniture = tag in FURNITURE_TAGS or is_header or is_hidden or bool(words & FURNITURE_WORDS)
         return ".".join([tag, *sorted(words)]), is_furniture, is_article

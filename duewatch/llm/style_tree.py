@@ -38,7 +38,7 @@ PHRASE = re.compile(r"[^\W\d][^.!?:|·•\n0-9]*")
 def site_style_trees(pages: DataFrame, min_page_share: float = 0.05) -> DataFrame:
     """The merged tree of each host: `site`, `node`, `pages`, `styles`, mean `chars`, and importance from 0 to 1.
 
-    `presentation` and `content` are one less the mean entropy, over the node's pages, of its styles and its phrases;
+    `presentation` and `content` are one less the mean entropy, over the host's pages, of a node's styles and phrases;
     `importance` combines them. A node on one page only, or on less than `min_page_share` of the host's, is no part of
     the template and is left out. So a tree is at most `1 / min_page_share` times as large as the host's mean page.
     """
@@ -48,17 +48,18 @@ def site_style_trees(pages: DataFrame, min_page_share: float = 0.05) -> DataFram
 
     # A feature that is spread evenly over n pages has the entropy log n.
     on_pages, entropy = F.when(F.col("length") == 0, F.col("pages")), F.log("pages")
-    chars, most_entropy = F.col("length") * F.col("pages"), F.log1p(F.sum(on_pages))
+    chars = F.col("length") * F.col("pages")
     nodes = merged.groupBy("site", "node").agg(
         F.sum(on_pages).alias("pages"),
         F.count(on_pages).alias("styles"),
         (F.sum(chars) / F.sum(on_pages)).alias("chars"),
-        (1 - F.sum(on_pages * entropy) / F.sum(on_pages) / most_entropy).alias("presentation"),
-        (1 - F.zeroifnull(F.try_divide(F.sum(chars * entropy), F.sum(chars))) / most_entropy).alias("content"),
+        (F.sum(on_pages * entropy) / F.sum(on_pages)).alias("presentation"),
+        F.zeroifnull(F.try_divide(F.sum(chars * entropy), F.sum(chars))).alias("content"),
     )
     shared = staged(nodes.where(F.col("pages") > 1), "style-nodes")
     roots = shared.where(F.col("node") == F.col("site")).select("site", F.col("pages").alias("site_pages"))
     common = spread_join(shared, roots, ["site"]).where(F.col("pages") >= min_page_share * F.col("site_pages"))
+    common = common.withColumns({name: 1 - F.col(name) / F.log1p("site_pages") for name in ("presentation", "content")})
     varied = (1 - F.pow(ATTENUATION, "styles")) * F.col("presentation")
     # Rounding hides the order in which the sums were added, which would otherwise decide ties.
     importance = F.round(F.col("content") + (1 - F.col("content")) * varied, 6)
@@ -98,19 +99,16 @@ def important_nodes(nodes: Sequence[Node], tree: Mapping[int, tuple[float, float
         0.0 if is_furniture or not node.chars else value * (1 - node.link_chars / node.chars)
         for node, value, is_furniture in zip(nodes, importance, furniture, strict=True)
     ]
-    marked = [node.is_article and not is_furniture for node, is_furniture in zip(nodes, furniture, strict=True)]
-    if not any(marked):
-        marked[_likely_article(nodes, importance, usual_chars)] = True
-    in_article = _inherited(nodes, marked)
-    importance = [value if inside else value * OUTSIDE_ARTICLE for value, inside in zip(importance, in_article)]
+    usual_weights = [value * chars for value, chars in zip(importance, usual_chars, strict=True)]
+    in_article = _inherited(nodes, _article_roots(nodes, importance, usual_weights))
+    importance = [value * (1 if in_article[index] else OUTSIDE_ARTICLE) for index, value in enumerate(importance)]
 
     weights = [value * node.chars for node, value in zip(nodes, importance, strict=True)]
     main = weights.index(max(weights))
-    least = threshold * importance[main]
+    least, indexes = threshold * importance[main], range(len(nodes))
     branch_weights, branch_chars = _branch_sums(nodes, weights), _branch_sums(nodes, [node.chars for node in nodes])
-    holds_main = _branch_sums(nodes, [index == main for index in range(len(nodes))])
-    weak = [not held and weight < least * chars for held, weight, chars in zip(holds_main, branch_weights, branch_chars)]
-    removed = _inherited(nodes, weak)
+    essential = _branch_sums(nodes, [i == main or (nodes[i].has_title and importance[i] >= least) for i in indexes])
+    removed = _inherited(nodes, [not essential[i] and branch_weights[i] < least * branch_chars[i] for i in indexes])
     return {index for index, value in enumerate(importance) if value > 0 and value >= least and not removed[index]}
 
 
@@ -122,20 +120,29 @@ def _furniture(nodes: Sequence[Node]) -> list[bool]:
     return _inherited(nodes, [node.is_furniture and not wraps for node, wraps in zip(nodes, wraps_page, strict=True)])
 
 
-def _likely_article(nodes: Sequence[Node], importance: Sequence[float], usual_chars: Sequence[float]) -> int:
-    """On a page that marks no article: the smallest branch around the title with most of the important text.
+def _article_roots(nodes: Sequence[Node], importance: Sequence[float], weights: Sequence[float]) -> list[bool]:
+    """The branches that the page marks as its article, unless they are mere teasers next to the rest of its text.
 
-    Without a title the search starts at the weightiest node. One of several like siblings is only a section.
+    Otherwise the smallest branch with most of the important text, around the title or else the weightiest node.
+    One of several like siblings is only a section.
     """
-    weights = [value * chars for value, chars in zip(importance, usual_chars, strict=True)]
     branch_weights = _branch_sums(nodes, weights)
-    titled = (index for index, node in enumerate(nodes) if node.has_title and 2 * importance[index] > max(importance))
-    index = next(titled, weights.index(max(weights)))
-    while index and (
-        2 * branch_weights[index] <= branch_weights[0] or nodes[nodes[index].parent].children[nodes[index].signature] > 1
-    ):
+    marked = [node.is_article and branch_weights[index] > 0 for index, node in enumerate(nodes)]
+    titles = [index for index, node in enumerate(nodes) if node.has_title and 2 * importance[index] > max(importance)]
+    inside = _inherited(nodes, marked)
+    share = sum(weight for weight, is_inside in zip(weights, inside, strict=True) if is_inside)
+    if any(inside[title] for title in titles):
+        return marked
+    if share > OUTSIDE_ARTICLE * branch_weights[0]:
+        return [is_marked or index in titles[:1] for index, is_marked in enumerate(marked)]
+    index = titles[0] if titles else weights.index(max(weights))
+    while index and (2 * branch_weights[index] <= branch_weights[0] or _has_like_siblings(nodes, index)):
         index = nodes[index].parent
-    return index
+    return [other == index for other in range(len(nodes))]
+
+
+def _has_like_siblings(nodes: Sequence[Node], index: int) -> bool:
+    return nodes[nodes[index].parent].children[nodes[index].signature] > 1
 
 
 def _branch_sums(nodes: Sequence[Node], values: Sequence[float]) -> list[float]:

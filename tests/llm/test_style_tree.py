@@ -22,7 +22,8 @@ def unmarked_page(number):
     """Nothing but other pages of the site can tell this article from the text around it."""
     paragraphs = [prose(100 * number + part, 30) for part in range(1 + number % 4)]
     page = f"""<div>{prose(-1, 60)}</div><div>{"".join(f"<p>{text}" for text in paragraphs)}<p>The end.</div>
-        <div><div>{prose(-2, 90)}</div><div>Today {prose(-number - 9, 2)}</div></div><div>Visitor {number}, hello!</div>"""
+        <div><div>{prose(-2, 90)}</div><div>Today {prose(-number - 9, 2)}</div></div>
+        <div>Visitor {number}, hello!</div>"""
     return page, " ".join([*paragraphs, "The end."])
 
 
@@ -50,7 +51,8 @@ def test_markup_removes_what_differs_on_every_page(spark):
             <header><a href="/">{prose(n, 3)}</a></header><ul><li><a href=x>{prose(n + 1, 4)}</a><li><a>b</a></ul>
             <div class="cookie-notice">{prose(n + 2, 20)}</div><div id="c{n}" title="a > b"><h1>Title {n}</h1>
             <p>One &amp; t<b>w</b>o&#33;<br>{prose(n + 3, 80)} <span class="ad">{prose(n + 4, 5)}</span>
-            <script>if (a < b) say("</p>")</script><!-- <p>no</p> --><p hidden>no<ul><li>x{prose(n + 5, 4)}<li>3 < 4</ul>
+            <script>if (a < b) say("</p>")</script><!-- <p>no</p> --><p hidden>no
+            <ul><li>x{prose(n + 5, 4)}<li>3 < 4</ul>
             </div><aside>{prose(n + 6, 30)}</aside><section class="comments"><article>{prose(n + 7, 200)}</article>
             </section><footer>{prose(n + 8, 9)}</footer></form>"""
 
@@ -59,6 +61,19 @@ def test_markup_removes_what_differs_on_every_page(spark):
     assert extracted(spark, rows) == expected
 
 
+def test_teasers_are_no_article_and_two_copies_are_no_template(spark):
+    def page(seed, count):
+        paragraphs = [prose(100 * seed + part, 40) for part in range(count)]
+        body = "".join(f"<div class=part>{text}</div>" for text in paragraphs)
+        around = f"<article>{prose(-seed, 8)}</article><div id=userComments>{prose(-seed - 50, 90)}</div>"
+        title = prose(seed, 3)
+        return f"<div class=story><h1>{title}</h1>{body}</div>{around}", " ".join([title, *paragraphs])
+
+    pages = [*[page(seed, 2) for seed in range(1, 9)], page(9, 5), page(9, 5)]
+    rows = [(number, "http://a.example", markup) for number, (markup, _) in enumerate(pages)]
+    assert extracted(spark, rows) == [(number, text) for number, (_, text) in enumerate(pages)]
+
+
 def test_odd_rows(spark):
     url, text, long = "http://a.example/", prose(1, 40), prose(2, 100_000)
     cases = [
