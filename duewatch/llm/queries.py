@@ -100,3 +100,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule all documents so that each source's share follows the square root of its size."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source")
     return mix_sources(docs, tempered_weights(docs))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_verdicts,
+        near_duplicate_components,
+        repeated_passages,
+        page_main_texts,
+        document_licenses,
+        benchmark_contamination,
+        warc_round_trip,
+        surrogate_texts,
+        language_model_scores,
+        source_mix,
+    )
+}

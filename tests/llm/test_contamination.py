@@ -51,7 +51,9 @@ def test_the_filter_loses_no_match(spark, monkeypatch, q):
             for doc_id, text in enumerate(texts):
                 if 100 * (edits := least_edits(passage, re.sub(r"\W+", " ", text.lower()))) <= 8 * len(passage):
                     expected.append((doc_id, item_id, number, len(passage), edits))
-    found = find_passages(documents(spark, list(enumerate(texts))), items(spark, list(enumerate(benchmark))), MatchRules(q=q))
+    found = find_passages(
+        documents(spark, list(enumerate(texts))), items(spark, list(enumerate(benchmark))), MatchRules(q=q)
+    )
     assert rows_of(found) == sorted(expected) and 0 < len({row[0] for row in expected}) < len(texts)
 
 

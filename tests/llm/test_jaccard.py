@@ -40,7 +40,9 @@ def drifting_copies(seed, n_words, count):
 
 
 def test_components_match_sql(spark, sample_dir):
-    assert_same_rows(near_duplicate_components(spark, sample_dir), corpus_query(sample_dir, sql.NEAR_DUPLICATE_COMPONENTS))
+    assert_same_rows(
+        near_duplicate_components(spark, sample_dir), corpus_query(sample_dir, sql.NEAR_DUPLICATE_COMPONENTS)
+    )
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -62,7 +64,10 @@ def test_an_empty_table(spark):
 def test_bitmaps_never_rule_out_a_link(seed, shared, only_first, only_second):
     hashes = np.random.default_rng(seed).integers(0, 2**64, only_first + shared + only_second, np.uint64)
     place = {"home": True, "chunk": 0, "row": 0, "column": 0}
-    tile = [{"size": len(part), "bitmap": bitmap(part), **place} for part in (hashes[: only_first + shared], hashes[only_first:])]
+    tile = [
+        {"size": len(part), "bitmap": bitmap(part), **place}
+        for part in (hashes[: only_first + shared], hashes[only_first:])
+    ]
     assert possible_pairs(tile, 100 * shared // len(hashes))[0, 1]
 
 

@@ -71,13 +71,17 @@ def test_scores_match_brute_force_and_add_up_to_one(spark, tmp_path, order, head
     vocabulary = sorted({word for text in training for word in (text or "").replace("W", "w").split()})
     texts = [*training, *[chain(seed, 40) for seed in range(200, 230)], chain(999, 30_000), "é never seen", " \t"]
     with settings(spark, {FAN_OUT_SETTING: "8"}):
-        fit_katz(documents(spark, [*enumerate(training), (None, "no id")]), f"{tmp_path}/m", order, shard_tokens, head_words)
+        fit_katz(
+            documents(spark, [*enumerate(training), (None, "no id")]), f"{tmp_path}/m", order, shard_tokens, head_words
+        )
         model = KatzModel.load(spark, f"{tmp_path}/m")
         docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id")])
         scores = dict(rows_of(katz_scores(docs, model)))
 
     probability = by_brute_force(training, order)
-    expected = {n: sum(math.log10(probability(g[:-1], g[-1])) for g in ngrams(text, order)) for n, text in enumerate(texts)}
+    expected = {
+        n: sum(math.log10(probability(g[:-1], g[-1])) for g in ngrams(text, order)) for n, text in enumerate(texts)
+    }
     assert model.layout.given_up[:, 1].all() and scores == pytest.approx(expected | {0: 2 * expected[0]}, rel=1e-9)
     for gram in ngrams(f"{training[0][:30]} again and unseen", order):
         tokens = [word.encode() for word in (*vocabulary, "", "unseen")]
@@ -103,4 +107,6 @@ def test_the_model_beats_the_baseline_on_held_out_text(spark, tmp_path):
 def test_the_baseline_matches_sql(spark, sample_dir):
     result = language_model_scores(spark, sample_dir)
     held_out = [doc_id for (doc_id,) in rows_of(result, "doc_id") if zlib.crc32(str(doc_id).encode()) % 10 == 0]
-    assert_same_rows(result.drop("score", "perplexity"), corpus_query(sample_dir, sql.UNIGRAM_BASELINE, held_out=held_out))
+    assert_same_rows(
+        result.drop("score", "perplexity"), corpus_query(sample_dir, sql.UNIGRAM_BASELINE, held_out=held_out)
+    )

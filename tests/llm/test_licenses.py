@@ -15,13 +15,17 @@ def test_every_notice_in_the_sample_is_found_and_nothing_else(spark, sample_dir)
     marks = {"MIT": "MIT", "Apache": "Apache-2.0", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0"}
     marks["All rights"] = "LicenseRef-All-Rights-Reserved"
     texts = rows_of(read_corpus(spark, sample_dir, "documents"), "doc_id", "text")
-    notices = [(doc_id, [line for line in text.split("\n") if "icense" in line or "rights" in line]) for doc_id, text in texts]
+    notices = [
+        (doc_id, [line for line in text.split("\n") if "icense" in line or "rights" in line]) for doc_id, text in texts
+    ]
     expected = [(doc_id, sorted({marks[m] for m in marks for line in lines if m in line})) for doc_id, lines in notices]
     assert rows_of(document_licenses(spark, sample_dir), "doc_id", "licenses") == expected
 
 
 def test_variants_match_and_changed_terms_do_not(spark):
-    respelled = MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace('"', "“").replace(" and ", " & ")
+    respelled = MIT.replace(
+        "sublicense", "sub-licence"
+    ).replace("HOLDERS", "OWNERS").replace('"', "“").replace(" and ", " & ")
     commented = textwrap.indent(f"Copyright 2020 A. Nobody\n\n{TEXTS['Apache-2.0']}", " * ", lambda line: True)
     cases = [
         (f"MIT License\r\n\r\nCopyright (c) 2019 Example Ltd\r\nAll rights reserved.\r\n\r\n{MIT}", "MIT", True),
@@ -37,7 +41,9 @@ def test_variants_match_and_changed_terms_do_not(spark):
         ("", None, False),
         (None, None, False),
     ]
-    own = from_rows(spark, [("House", "restricted", "ASK US, first"), ("Void", None, None)], "a string, b string, c string")
+    own = from_rows(
+        spark, [("House", "restricted", "ASK US, first"), ("Void", None, None)], "a string, b string, c string"
+    )
     rows = [*enumerate(text for text, *_ in cases), (0, cases[0][0]), (None, MIT)]
     found = scan_licenses(documents(spark, rows), built_in_licenses(spark).union(own))
     expected = [(None, None, False), (0, "MIT", True), *[(number, *case[1:]) for number, case in enumerate(cases)]]

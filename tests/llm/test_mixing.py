@@ -19,7 +19,9 @@ def assert_fair(order, weights):
     served = Counter()
     for slots, source in enumerate(order, start=1):
         served[source] += 1
-        assert all(abs(served[s] - Fraction(weight * slots, sum(weights.values()))) < 1 for s, weight in weights.items())
+        assert all(
+            abs(served[s] - Fraction(weight * slots, sum(weights.values()))) < 1 for s, weight in weights.items()
+        )
 
 
 @pytest.mark.parametrize("shares", [[1], [2, 2], [50, *[1] * 30], [13, 7, 29, 1, 3]])

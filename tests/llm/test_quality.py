@@ -57,7 +57,9 @@ def test_the_word_distance_is_the_jensen_shannon_distance(spark):
     text, profile = prose(9, 200), PROFILES[0]
     counts = Counter(word.lower().rstrip(".") for word in text.split())
     seen = [counts[word] / 200 for word in profile.word_shares]
-    pairs = [*zip(seen, profile.word_shares.values(), strict=True), (1 - sum(seen), 1 - sum(profile.word_shares.values()))]
+    pairs = [
+        *zip(seen, profile.word_shares.values(), strict=True), (1 - sum(seen), 1 - sum(profile.word_shares.values()))
+    ]
     divergence = sum(x * math.log2(2 * x / (p + q)) for p, q in pairs for x in (p, q) if x) / 2
     verdict = score_quality(documents(spark, [(1, text)])).first()
     assert (verdict.language, verdict.word_distance) == ("en", pytest.approx(math.sqrt(divergence)))
@@ -70,7 +72,9 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir, large_sample_dir, fit
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet").where("doc_id < 2000")
     docs = read_corpus(spark, large_sample_dir, "documents").where("doc_id < 2000")
     judged = score_quality(docs, QualityRules(profiles=profiles)).join(labels, "doc_id")
-    outcomes = [kept == bool(label) for failed, kept, label in rows_of(judged, "base_failed", "kept", "quality") if not failed]
+    outcomes = [
+        kept == bool(label) for failed, kept, label in rows_of(judged, "base_failed", "kept", "quality") if not failed
+    ]
     assert len(profiles) == 4 and sum(outcomes) / len(outcomes) > 0.99
 
 

@@ -30,7 +30,10 @@ FORMATS = {
 
 
 def rewritten(spark, texts, key=KEY):
-    return [text for _, text in rows_of(replace_personal_data(documents(spark, list(enumerate(texts))), key), "doc_id", "text")]
+    return [
+        text
+        for _, text in rows_of(replace_personal_data(documents(spark, list(enumerate(texts))), key), "doc_id", "text")
+    ]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -50,9 +53,13 @@ def test_identifiers_keep_their_format_check_digits_and_identity(spark):
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Anna Keller met John Keller, and Anna told KELLER so.", "Ask Dr. Keller.", "Ольга Петрова", "Keller, Anna"]
+    texts = [
+        "Anna Keller met John Keller, and Anna told KELLER so.", "Ask Dr. Keller.", "Ольга Петрова", "Keller, Anna"
+    ]
     meeting, titled, russian, unnamed = rewritten(spark, texts)
-    first, surname, second, shouted = re.fullmatch(r"(\w+) (\w+) met (\w+) \2, and \1 told (\w+) so\.", meeting).groups()
+    first, surname, second, shouted = re.fullmatch(
+        r"(\w+) (\w+) met (\w+) \2, and \1 told (\w+) so\.", meeting
+    ).groups()
     assert first.lower() in set(GIVEN_NAMES["latin", "female"]) - {"anna"} and first.istitle()
     assert second.lower() in set(GIVEN_NAMES["latin", "male"]) - {"john"}
     assert surname != "Keller" and shouted == surname.upper() and titled == f"Ask Dr. {surname}."

@@ -42,7 +42,9 @@ def members(folder):
 @pytest.mark.parametrize("rows", [[*PAGES, (7, "http://long.example", "long " * 4_000_000)], []], ids=["odd", "empty"])
 def test_the_round_trip_matches_sql(spark, tmp_path, rows):
     for name, schema in SCHEMAS.items():
-        from_rows(spark, rows if name == "pages" else [], schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        from_rows(spark, rows if name == "pages" else [], schema).coalesce(1).write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
     assert_same_rows(warc_round_trip(spark, str(tmp_path)), corpus_query(str(tmp_path), sql.WARC_ROUND_TRIP))
 
 
@@ -74,9 +76,12 @@ def test_two_crawls_compact_into_one_without_losing_a_payload(spark, tmp_path):
 
 def test_foreign_archives(spark, tmp_path):
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    orphan = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest:\r\n sha1:GONE\r\ncontent-length: 3\r\n\r\n304\r\n\r\n"
+    orphan = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest:\r\n sha1:GONE\r\n"
+    orphan += b"content-length: 3\r\n\r\n304\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(info + orphan)
     resolved = resolve_revisits(read_archives(spark, str(tmp_path)))
-    assert rows_of(resolved, "record_type", "payload_digest", "payload", "refers_to") == [("revisit", "sha1:GONE", None, None)]
+    assert rows_of(resolved, "record_type", "payload_digest", "payload", "refers_to") == [
+        ("revisit", "sha1:GONE", None, None)
+    ]
     with pytest.raises(ValueError, match="ends inside"):
         list(parse_archive(gzip.compress(orphan[:-6])))
