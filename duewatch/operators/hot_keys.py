@@ -66,7 +66,8 @@ class Cuts:
 def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts | None:
     """Cut each hot key's rows into slices of about equal size along `position`. None if no key is hot."""
     leading = F.col(keys[0]) if keys and rows.schema[keys[0]].dataType == StringType() else F.lit(None).cast("string")
-    sample = _sample(rows.select(key_hash(keys).alias(KEY_HASH), leading.alias("_leading"), position.alias("_position")))
+    placed = rows.select(key_hash(keys).alias(KEY_HASH), leading.alias("_leading"), position.alias("_position"))
+    sample = _sample(placed)
     if sample is None:
         return None
     rank = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy("_position"))

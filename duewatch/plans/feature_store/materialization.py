@@ -15,7 +15,14 @@ from duewatch.functions.numbers import or_zero
 from duewatch.functions.times import EPOCH, WEEK, as_utc, instant, micros
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.unions import union_all
-from duewatch.plans.feature_store.history import NIGHTLY, STORED, Coverage, copy_offline_rows, history_rows, write_history
+from duewatch.plans.feature_store.history import (
+    NIGHTLY,
+    STORED,
+    Coverage,
+    copy_offline_rows,
+    history_rows,
+    write_history,
+)
 from duewatch.plans.feature_store.retrieval import read_online
 from duewatch.plans.feature_store.views import HISTORY_KEY, NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.nightly import nightly_features

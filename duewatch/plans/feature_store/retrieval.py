@@ -15,7 +15,13 @@ from duewatch.operators.scan import latest, scan
 from duewatch.operators.sizing import is_small
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, missed_payments
-from duewatch.plans.feature_store.views import HISTORY_KEY, RISK_MODEL_SERVICE, SCORING_SERVICE, FeatureService, FeatureView
+from duewatch.plans.feature_store.views import (
+    HISTORY_KEY,
+    RISK_MODEL_SERVICE,
+    SCORING_SERVICE,
+    FeatureService,
+    FeatureView,
+)
 from duewatch.sources.store import Snapshot, Store, Table
 from duewatch.sources.tables import empty_table, from_rows, read_table, read_tables
 
@@ -98,7 +104,8 @@ def stored_features_at_times(probes: DataFrame, time: str, store: Snapshot, serv
 def features_along_history(history: DataFrame, time: str, service: FeatureService) -> DataFrame:
     """`features_at_times` for the history's own instants, named `time`. Each row is its own probe."""
     packed = [service.packed(view).alias(view.name) for view in service.views]
-    return carried_forward(history.select("customer_id", F.col("feature_timestamp").alias(time), *packed), time, service)
+    rows = history.select("customer_id", F.col("feature_timestamp").alias(time), *packed)
+    return carried_forward(rows, time, service)
 
 
 def carried_forward(rows: DataFrame, time: str, service: FeatureService) -> DataFrame:

@@ -60,7 +60,8 @@ class FeatureView:
 
     def _newest_parts(self, rows: DataFrame) -> DataFrame:
         """Settle the row and the live value separately, so that neither's writer erases the other's."""
-        row = F.max_by(F.struct("feature_timestamp", "run_end", *self.features), F.struct("feature_timestamp", WRITE_ORDER))
+        content = F.struct("feature_timestamp", "run_end", *self.features)
+        row = F.max_by(content, F.struct("feature_timestamp", WRITE_ORDER))
         live = F.max_by(LIVE_VALUE, F.struct(F.col(LIVE_VALUE)["time"], WRITE_ORDER))
         newest = rows.groupBy("customer_id").agg(row.alias("row"), live.alias(LIVE_VALUE))
         return newest.select("customer_id", "row.*", LIVE_VALUE)

@@ -58,8 +58,10 @@ class Input:
 
     def value(self) -> Column:
         source = or_zero(self.column) if self.null_is_zero else F.col(self.column)
-        if self.is_indicator:
-            source = source.eqNullSafe(self.level) if self.hashed is None else level_hash(source).eqNullSafe(self.hashed)
+        if self.level is not None:
+            source = source.eqNullSafe(self.level)
+        elif self.hashed is not None:
+            source = level_hash(source).eqNullSafe(self.hashed)
         value = source.cast("double")
         if self.log:
             value = F.signum(value) * F.log1p(F.abs(value))

@@ -89,7 +89,8 @@ def _action_menu(past_cases: DataFrame, model: LogisticModel) -> Column:
         return F.struct(F.when(F.col(column).isin(own), F.col(column)), level_hash(F.col(column)))
 
     tried = past_cases.dropna(subset=list(ACTION)).groupBy(*ACTION).count()
-    alike = tried.groupBy(*map(level, ACTION)).agg(F.max(F.struct("count", *ACTION)).alias("top"), F.sum("count").alias("n"))
+    most_tried = F.max(F.struct("count", *ACTION))
+    alike = tried.groupBy(*map(level, ACTION)).agg(most_tried.alias("top"), F.sum("count").alias("n"))
     menu = alike.select(*[f"top.{name}" for name in ACTION], F.col("n").alias("past_cases")).orderBy(*ACTION)
     return F.from_json(F.lit(json.dumps([row.asDict() for row in menu.collect()])), ArrayType(menu.schema))
 

@@ -105,7 +105,7 @@ def against_controls(cases: DataFrame) -> DataFrame:
 
 
 def early_warning_lead_time(spark: SparkSession, data_dir: str, *, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
-    """For each onset of missed payments, show how long the customer had been flagged and whether outreach came first."""
+    """For each onset of missed payments, show how long the customer was flagged and whether outreach came first."""
     transactions, *history = read_tables(spark, data_dir, "bank_transactions", "risk_scores", "interventions")
     return lead_times(onsets(transactions, quiet), *history)
 

@@ -92,8 +92,8 @@ EARLY_WARNING_LEAD_TIME = f"""
 WITH {TIERED}, {MISSES},
 onsets AS (
     SELECT * FROM misses m WHERE NOT EXISTS (
-        FROM misses e
-        WHERE e.customer_id = m.customer_id AND e.missed_at >= m.missed_at - INTERVAL 30 DAY AND e.missed_at < m.missed_at)
+        FROM misses e WHERE e.customer_id = m.customer_id
+        AND e.missed_at >= m.missed_at - INTERVAL 30 DAY AND e.missed_at < m.missed_at)
 ),
 before AS (
     SELECT o.customer_id, missed_at, time, risk_tier,
@@ -120,7 +120,8 @@ banded AS (
 cases AS (
     SELECT *,
         (SELECT coalesce(intervention_type, 'unknown') FROM interventions i WHERE i.customer_id = b.customer_id
-         AND date_trunc('week', triggered_at::TIMESTAMP) = monday ORDER BY triggered_at, intervention_id LIMIT 1) AS kind,
+         AND date_trunc('week', triggered_at::TIMESTAMP) = monday
+         ORDER BY triggered_at, intervention_id LIMIT 1) AS kind,
         EXISTS (FROM misses m WHERE m.customer_id = b.customer_id
                 AND missed_at >= monday + INTERVAL 7 DAY AND missed_at < monday + INTERVAL 21 DAY)::INT AS missed
     FROM banded b WHERE monday + INTERVAL 21 DAY <= (SELECT max(txn_timestamp)::TIMESTAMP FROM bank_transactions)

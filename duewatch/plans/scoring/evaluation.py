@@ -121,4 +121,5 @@ def calibrated_scores(
     if not store.snapshot().has(CALIBRATION):
         score_calibration(spark, data_dir, store_dir=store.path)
     columns = ("customer_id", "score_timestamp", "model_version", "risk_probability")
-    return with_calibration(read_table(spark, data_dir, "risk_scores", scores).select(*columns), store.read(CALIBRATION))
+    logged = read_table(spark, data_dir, "risk_scores", scores).select(*columns)
+    return with_calibration(logged, store.read(CALIBRATION))

@@ -151,8 +151,10 @@ def stream_feature_history(
     risk = pinned_lookup(job, lookup)
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
-        with batch_contributions(tx, batch, risk) as added, changed_vectors(Ledger(tx, FULL_LEDGER, added), added) as new:
-            vectors = tx.upsert(VECTOR_HISTORY, new)
+        with batch_contributions(tx, batch, risk) as added:
+            ledger = Ledger(tx, FULL_LEDGER, added)
+            with changed_vectors(ledger, added) as changed:
+                vectors = tx.upsert(VECTOR_HISTORY, changed)
         write_history(tx, TRANSACTION_VIEW, timed(vectors), STREAM)
         return vectors
 

@@ -30,7 +30,9 @@ STREAMS = {
     "stream_feature_engineering": ("txn_messages", payment),
     "stream_feature_history": ("txn_messages", payment),
     "stream_savings_feature": ("account_updates", report),
-    "stream_risk_alerts": ("bank_transactions", lambda number, time, customer: txn(str(number), time, customer_id=customer)),
+    "stream_risk_alerts": (
+        "bank_transactions", lambda number, time, customer: txn(str(number), time, customer_id=customer)
+    ),
     "risk_monitoring_end_to_end": ("txn_messages", payment),
 }
 
@@ -49,7 +51,9 @@ def rows_scanned(rows):
 def test_a_ten_day_late_row_does_not_open_the_whole_state(spark, tmp_path, monkeypatch, name):
     (table, row), feed, data_dir = STREAMS[name], Feed(tmp_path), write_tables(tmp_path / "data")
     backlog = [row(n, day(n // CUSTOMERS, hours=n % 7), f"c{n % CUSTOMERS}") for n in range(CUSTOMERS * DAYS)]
-    small = [row(len(backlog), day(DAYS - 1, hours=6, seconds=1), "c7"), row(len(backlog) + 1, day(DAYS - 10.5), "c2024")]
+    small = [
+        row(len(backlog), day(DAYS - 1, hours=6, seconds=1), "c7"), row(len(backlog) + 1, day(DAYS - 10.5), "c2024")
+    ]
     scanned = []
 
     def measured(read):
@@ -74,9 +78,13 @@ def test_a_ten_day_late_row_does_not_open_the_whole_state(spark, tmp_path, monke
 def test_a_large_batch_names_only_the_customers_who_reach_furthest_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_NAMED_KEYS", 2)
     table, time = Table("state", time="timestamp_ms", sorted_by="customer_id"), F.col("id") % DAYS * millis(DAY)
-    state = spark.range(CUSTOMERS * DAYS).select(F.expr(f"string(id div {DAYS}) AS customer_id"), time.alias("timestamp_ms"))
+    state = spark.range(CUSTOMERS * DAYS).select(
+        F.expr(f"string(id div {DAYS}) AS customer_id"), time.alias("timestamp_ms")
+    )
     first_days = {"7": 3, "8": 5, **{str(customer): DAYS - 1 for customer in range(100, 200)}}
-    starts = from_rows(spark, [(c, n * millis(DAY)) for c, n in first_days.items()], "customer_id string, start_ms long")
+    starts = from_rows(
+        spark, [(c, n * millis(DAY)) for c, n in first_days.items()], "customer_id string, start_ms long"
+    )
     with settings(spark, SCALED_DOWN), Store(spark, str(tmp_path)).transaction() as tx:
         tx.replace(table, state)
         found = ledger.rows_since(tx, table, starts)

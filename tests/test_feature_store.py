@@ -22,7 +22,9 @@ def store(spark, tmp_path):
 
 def test_two_streams_at_once_and_the_nightly_run_all_reach_the_scorer(spark, store, tmp_path):
     savings = {"account_id": "a1", "customer_id": "c1", "account_type": "savings"}
-    update = {"update_seq": 1, "mcc": "7995", "category_name": "betting", "risk_score": "0.8", "risk_category": "critical"}
+    update = {
+        "update_seq": 1, "mcc": "7995", "category_name": "betting", "risk_score": "0.8", "risk_category": "critical"
+    }
     data_dir = write_tables(
         tmp_path / "data",
         bank_customers=CUSTOMERS,
@@ -31,7 +33,9 @@ def test_two_streams_at_once_and_the_nightly_run_all_reach_the_scorer(spark, sto
             payment(1, day(1), **FAILED),
             payment(2, day(2), merchant_category_code="7995", direction="debit", status="success"),
         ],
-        account_updates=[{**savings, "log_offset": n, "balance": Decimal(100 - n), "updated_at": day(n)} for n in (0, 9)],
+        account_updates=[
+            {**savings, "log_offset": n, "balance": Decimal(100 - n), "updated_at": day(n)} for n in (0, 9)
+        ],
     )
 
     def served():

@@ -42,7 +42,9 @@ def test_times_and_durations_as_options():
 
 
 def test_kafka_records_become_messages_and_back(spark):
-    with settings(spark, {"spark.duewatch.kafka.group.id": "features", "spark.duewatch.kafka.security.protocol": "SSL"}):
+    with settings(
+        spark, {"spark.duewatch.kafka.group.id": "features", "spark.duewatch.kafka.security.protocol": "SSL"}
+    ):
         options = kafka_options(spark, "kafka://one:9092,two:9092/transactions", 500)
     assert options == {
         "kafka.group.id": "features",

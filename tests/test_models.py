@@ -167,7 +167,10 @@ def test_segments_are_tight_and_all_used(spark, large_sample_dir):
 def past_cases(kind, count, recovery_rate):
     dates = {"triggered_at": day(1), "resolved_at": day(2), "channel": "sms", "risk_score_at_trigger": Decimal("0.6")}
     outcomes = ["recovered" if number < count * recovery_rate else "defaulted" for number in range(count)]
-    return [{"intervention_id": f"{kind}-{n}", "intervention_type": kind, "outcome": o, **dates} for n, o in enumerate(outcomes)]
+    return [
+        {"intervention_id": f"{kind}-{n}", "intervention_type": kind, "outcome": o, **dates}
+        for n, o in enumerate(outcomes)
+    ]
 
 
 @pytest.mark.parametrize(

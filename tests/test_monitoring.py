@@ -62,7 +62,9 @@ def test_late_failures_reach_the_score_and_a_wrong_date_adds_one_night(spark, tm
     others = [payment(5, day(5, seconds=1), "c2"), payment(6, day(-19_000), "c2")]
     batches = [[payment(1, day(5))], late + others]
     result, store = monitor(spark, tmp_path, batches, bank_customers=[{"customer_id": "c1"}])
-    assert rows_of(result, "customer_id", "credit_score", "risk_tier") == [("c1", 464, "critical"), ("c2", 795, "stable")]
+    assert rows_of(result, "customer_id", "credit_score", "risk_tier") == [
+        ("c1", 464, "critical"), ("c2", 795, "stable")
+    ]
     assert rows_of(store.read(RAISED_INTERVENTIONS), "customer_id", "triggered_at") == [("c1", day(3))]
     assert store.read(NIGHTLY_VIEW.history_table).count() == 5
     served = JOBS["score_customers"](spark, str(tmp_path / "data"), store_dir=store.path)
@@ -80,7 +82,9 @@ def test_the_earlier_systems_tiers_and_contacts_are_honoured(spark, tmp_path):
         risk_scores=[{"customer_id": "watched", "score_timestamp": day(9), "risk_tier": "critical"}],
         interventions=[{"intervention_id": "i1", "customer_id": "contacted", "triggered_at": day(4)}],
     )
-    assert rows_of(result, "customer_id", "risk_tier") == [("contacted", "watch"), ("new", "watch"), ("watched", "critical")]
+    assert rows_of(result, "customer_id", "risk_tier") == [
+        ("contacted", "watch"), ("new", "watch"), ("watched", "critical")
+    ]
     assert rows_of(store.read(RAISED_INTERVENTIONS), "customer_id") == [("new",)]
 
 

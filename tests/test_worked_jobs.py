@@ -27,9 +27,13 @@ def contact(name, customer, time, kind=None):
 
 def test_nightly_features(run):
     # Day 74 is 15 March. The bills are 4, 0 and 3 days late; a second one in January and a failed one don't count.
-    bills = [txn(f"b{n}", day(n), code="4900") for n in (8, 20, 32, 67)] + [txn("x", day(60), code="4900", status="failed")]
+    bills = [txn(f"b{n}", day(n), code="4900") for n in (8, 20, 32, 67)] + [
+        txn("x", day(60), code="4900", status="failed")
+    ]
     spending = [txn(f"s{n}", day(n), amount, "5812") for n, amount in [(60, "9"), (67, "8"), (74, "1"), (74.1, "9")]]
-    customers = [{"customer_id": name, "expected_salary_day": due} for name, due in [("c1", 10), ("c2", 28), ("c3", None)]]
+    customers = [
+        {"customer_id": name, "expected_salary_day": due} for name, due in [("c1", 10), ("c2", 28), ("c3", None)]
+    ]
     result = run("nightly_batch_features", bank_customers=customers, bank_transactions=bills + spending)
     assert rows_of(result.drop("feature_timestamp")) == [
         ("c1", 5, Decimal("2.3"), Decimal("0.13")),
@@ -58,7 +62,9 @@ def test_ingest_merges_by_id_and_keeps_the_first_creation_time(run):
         "stream_txn_ingest",
         bank_customers=[{"customer_id": "c1"}],
         bank_transactions=[txn("corrected", day(1), created_at=day(2)), txn("untouched", day(1))],
-        txn_messages=[sent(1, "new", "stranger"), sent(2, "new"), sent(3, "new", None), sent(4, "corrected"), sent(5, None)],
+        txn_messages=[
+            sent(1, "new", "stranger"), sent(2, "new"), sent(3, "new", None), sent(4, "corrected"), sent(5, None)
+        ],
     )
     assert rows_of(result, "txn_id", "customer_id", "amount", "status", "created_at", "log_offset") == [
         ("corrected", "c1", 4, None, day(2), 4),
@@ -162,7 +168,9 @@ def test_warning_lead_times(run):
 def test_outreach_against_controls(run):
     # Day 7 is the only Monday that is three weeks before the last transaction.
     risks = {"called": "0.65", "alone": "0.7", "control 1": "0.6", "control 2": "0.6999"}
-    calls = [contact("2", "called", day(7), "sms"), contact("1", "called", day(7), "call"), contact("3", "alone", day(13))]
+    calls = [
+        contact("2", "called", day(7), "sms"), contact("1", "called", day(7), "call"), contact("3", "alone", day(13))
+    ]
     missed = [("called", 14), ("control 1", 27.9), ("control 2", 13.9), ("control 2", 28)]
     result = run(
         "outreach_vs_uncontacted",
