@@ -23,6 +23,7 @@ ALPHABETS = (
     "βγδζθκλμνξπρστφχψ",
 )
 HEX = "0123456789abcdef"
+SEPARATORS = " .()-"
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -148,14 +149,14 @@ class Kind:
     pattern: a whole mention.
     generate: a look-alike of an entity, given a seed and the number of the attempt.
     label: the start of a mention that is left as it is.
-    layout: characters that only format the value. Mentions that differ in these or in case are one entity.
+    is_grouped: `SEPARATORS` only format the value, so mentions that differ in them are one entity, as with case.
     """
 
     name: str
     pattern: str
     generate: Callable[[Column, Column, int], Column] = scrambled
     label: str = ""
-    layout: str = ""
+    is_grouped: bool = False
 
 
 # Where several kinds match at one place, the first wins.
@@ -166,20 +167,20 @@ IDENTIFIERS = (
         _keeping_end(r"\.[^.]+$"),
     ),
     Kind("secret", rf"(?:{_SECRET_LABEL})[^\W_][\w+/.~-]{{6,}}[^\W_]", _hex_or_letters, label=_SECRET_LABEL),
-    Kind("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?", _iban, layout=" "),
+    Kind("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?", _iban, is_grouped=True),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ipv4),
     Kind(
         "ipv6",
         rf"[0-9a-fA-F]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
         _hex_or_letters,
     ),
-    Kind("card", r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", _card, layout=" -"),
+    Kind("card", r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", _card, is_grouped=True),
     Kind("ssn", r"\d{3}-\d\d-\d{4}"),
     Kind(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,13}(?!\.\d)",
         label=r"\+(?:[17]|\d\d)",
-        layout=" .()-",
+        is_grouped=True,
     ),
 )
 # A word of a name is a mention wherever it stands in a text that also has it in a `FULL_NAME`.

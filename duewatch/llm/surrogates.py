@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.evaluation import with_value
 from duewatch.llm import entities
 from duewatch.llm.corpus import staged
-from duewatch.llm.entities import ALL_GIVEN_NAMES, GIVEN_NAMES, KINDS, NAME, Kind
+from duewatch.llm.entities import ALL_GIVEN_NAMES, GIVEN_NAMES, KINDS, NAME, SEPARATORS, Kind
 from duewatch.operators.joins import spread_join
 from duewatch.operators.sizing import use_all_cores
 from duewatch.operators.unions import union_all
@@ -72,7 +72,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         _digest(text).alias("text_digest"),
         F.posexplode_outer(F.regexp_extract_all(text, _mention_pattern(text), 0)).alias("index", "mention"),
     )
-    mention = F.col("mention")
+    mention, value = F.col("mention"), F.col("value")
     kind = F.coalesce(*[F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS], F.lit(NAME.name))
     return (
         found.dropna(subset="mention")
@@ -80,7 +80,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         .withColumn("kind", kind)
         .withColumn("label", _by_kind(lambda kind: F.regexp_extract(mention, f"^(?:{kind.label})", 0)))
         .withColumn("value", F.substr(mention, F.length("label") + 1))
-        .withColumn("entity", F.lower(_by_kind(lambda kind: F.translate("value", kind.layout, ""))))
+        .withColumn("entity", F.lower(F.when(_is_grouped(), F.translate(value, SEPARATORS, "")).otherwise(value)))
         .drop("mention")
     )
 
@@ -118,6 +118,10 @@ def _by_kind(value_for: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("kind") == kind.name, value_for(kind)) for kind in KINDS])
 
 
+def _is_grouped() -> Column:
+    return F.col("kind").isin([kind.name for kind in KINDS if kind.is_grouped])
+
+
 def _mention_pattern(text: Column) -> Column:
     """A regular expression for all identifiers, and for the words of the full names in this text."""
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(entities.FULL_NAME), 0), " ")
@@ -146,16 +150,18 @@ def _given_name_swaps(key: bytes) -> Column:
 
 def _in_layout() -> Column:
     """Write the `surrogate` with the separators and capitals of the `value` that it replaces."""
-    layout, surrogate = _by_kind(lambda kind: F.lit(kind.layout)), F.col("surrogate")
-    shouted = F.col("value").rlike(r"^\P{Ll}*$") & F.col("value").rlike(r"\p{Lu}")
-
-    def write(state: Column, old: Column) -> Column:
-        new, is_layout = F.substring(surrogate, state["used"] + 1, 1), layout.contains(old)
-        character = F.when(is_layout, old).when(shouted | old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
-        used = state["used"] + (~is_layout).cast("int")
-        return F.struct(F.concat(state["text"], character).alias("text"), used.alias("used"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
-    return F.aggregate(
-        F.split("value", ""), start, write, lambda end: F.concat(end["text"], F.substr(surrogate, end["used"] + 1))
-    )
+    value = F.col("value")
+    is_shouted = value.rlike(r"\p{Lu}") & ~value.rlike(r"\p{Ll}")
+
+    def written(new: Column) -> Column:
+        def character(old: Column, index: Column) -> Column:
+            before = F.translate(F.substring(value, 1, index), SEPARATORS, "")
+            drawn = F.get(new, F.when(_is_grouped(), F.length(before)).otherwise(index))
+            is_separator = _is_grouped() & F.lit(SEPARATORS).contains(old)
+            return F.when(is_separator, old).when(old.rlike(r"\p{Lu}"), F.upper(drawn)).otherwise(drawn)
+
+        widened = F.slice(new, F.length("entity") + 1, F.size(new))
+        return F.concat_ws("", F.transform(F.split(value, ""), character), widened)
+
+    characters = F.split(F.when(is_shouted, F.upper("surrogate")).otherwise(F.col("surrogate")), "")
+    return with_value(characters, written)

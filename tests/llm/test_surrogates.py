@@ -68,6 +68,11 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert family != "Петрова" and re.fullmatch("[А-Я][а-я]{3}ова", family) and unnamed == texts[-1]
 
 
+def test_a_very_long_secret_is_replaced_whole(spark):
+    (text,) = rewritten(spark, ["token=" + "Az1" * 100_000])
+    assert re.fullmatch(r"token=([AEIOU][b-z]\d){100000}", text) and "Az1" * 9 not in text
+
+
 def test_the_key_decides_the_surrogates(spark):
     once, again, other = (rewritten(spark, ["a@example.org"], key) for key in (KEY, KEY, b"another"))
     assert once == again != other
