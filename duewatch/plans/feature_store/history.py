@@ -7,6 +7,7 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.functions.times import DAY, micros, week_start
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.unions import union_all
 from duewatch.plans.feature_store.views import HISTORY_KEY, VIEWS, FeatureView
@@ -45,14 +46,34 @@ def history_rows(view: FeatureView, rows: DataFrame, writer: str) -> DataFrame:
 
 def write_history(tx: Transaction, view: FeatureView, rows: DataFrame, writer: str) -> DataFrame:
     """Add rows to the view's history. Each replaces, whole, a stored row of the same customer and time."""
+    tx.properties[last_writer_property(view)] = writer
     return _noting_late_rows(tx, view, tx.upsert(view.history_table, history_rows(view, rows, writer)))
 
 
 def copy_offline_rows(tx: Transaction, offline: DataFrame) -> None:
     """Add the rows of an earlier system's table that the history lacks, however old they are."""
     for view in VIEWS:
-        rows = history_rows(view, offline.where(view.has_values()), STORED)
-        _noting_late_rows(tx, view, tx.insert_missing(view.history_table, rows))
+        _noting_late_rows(tx, view, tx.upsert(view.history_table, missing_rows(tx, view, offline)))
+
+
+def missing_rows(store: Snapshot, view: FeatureView, offline: DataFrame) -> DataFrame:
+    """The view's `offline` rows that its history lacks. Where that was thinned out, a row stands for its week."""
+    rows = history_rows(view, offline.where(view.has_values()), STORED)
+    if not store.has(view.history_table):
+        return rows
+    time, thinned_before = F.unix_micros("feature_timestamp"), store.properties.get(thinned_property(view))
+    period = F.when(time < F.lit(thinned_before), F.unix_date(week_start("feature_timestamp")) * F.lit(micros(DAY)))
+    offered, stored = (t.withColumn("period", period.otherwise(time)) for t in (rows, store.read(view.history_table)))
+    return offered.join(stored, ["customer_id", "period"], "left_anti").drop("period")
+
+
+def last_writer_property(view: FeatureView) -> str:
+    return f"{view.name}.last_writer"
+
+
+def thinned_property(view: FeatureView) -> str:
+    """Holds the epoch microsecond before which the view's history has one row per customer and week."""
+    return f"{view.name}.thinned_before"
 
 
 def timed(vectors: DataFrame) -> DataFrame:

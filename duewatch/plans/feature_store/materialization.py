@@ -65,13 +65,12 @@ def materialize(
         return
     in_range = union_all(*sources).where(F.col("feature_timestamp").between(instant(start), instant(end)))
     rows = online_rows(view, in_range, end)
-    if afresh or not tx.has(view.online_table):
-        tx.replace(view.online_table, rows)
-    else:
+    if tx.has(view.online_table) and not afresh:
         # A row that is stored already keeps the `run_end` of the run that stored it.
         content = F.struct(*HISTORY_KEY, *view.features)
         stored = tx.read(replace(view.online_table, view=lambda online: online.select(content.alias("stored"))))
-        tx.upsert(view.online_table, rows.join(stored, content == F.col("stored"), "left_anti"))
+        rows = rows.join(stored, content == F.col("stored"), "left_anti")
+    (tx.replace if afresh else tx.upsert)(view.online_table, rows)
     Coverage(covered.start, micros(end), micros(end)).save(tx, view)
 
 

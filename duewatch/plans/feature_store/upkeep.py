@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,38 +12,32 @@ from duewatch.defaults import AS_OF
 from duewatch.functions.numbers import floor_div, or_zero
 from duewatch.functions.times import DAY, Grid, as_utc, day_grids, instant, micros, midnight, week_start
 from duewatch.operators.lineage import written
+from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.savings import change_per_night, owned_savings_reports
-from duewatch.plans.feature_store.history import REBUILD, history_rows
+from duewatch.plans.feature_store.history import REBUILD, history_rows, missing_rows, thinned_property
 from duewatch.plans.feature_store.materialization import materialize, side_by_side
 from duewatch.plans.feature_store.views import HISTORY_KEY, NIGHTLY_VIEW, VIEWS, FeatureView
 from duewatch.plans.features.backfills import midnight_snapshots
 from duewatch.plans.features.nightly import nightly_features
 from duewatch.plans.features.rolling import ROLLING_FEATURES, contributions
 from duewatch.plans.transactions.enrichment import read_enriched
-from duewatch.sources.store import Store, Table
+from duewatch.sources.store import Store
 from duewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def thinned_table(view: FeatureView) -> Table:
-    """Where compaction puts the view's history."""
-    return replace(view.history_table, name=f"{view.name}_thinned_history")
-
-
-def thinned_history(history: DataFrame, view: FeatureView, as_of: datetime) -> DataFrame:
+def thinned_history(rows: DataFrame, view: FeatureView, as_of: datetime) -> DataFrame:
     """The view's rows that a lookup from `as_of` on can reach, plus each customer's newest older row per week."""
     time = F.col("feature_timestamp")
-    rows = history.where(view.has_values()).select(*HISTORY_KEY, *view.features)
     reachable = time >= instant(as_utc(as_of) - view.ttl)
     weekly = (
         rows.where(~reachable)
         .groupBy("customer_id", week_start(time))
-        .agg(F.max(F.struct(time, *view.features)).alias("row"), (F.count("*") - 1).alias("replaced_rows"))
+        .agg(F.max(F.struct(time, *view.features, "writer")).alias("row"), (F.count("*") - 1).alias("replaced_rows"))
         .select("customer_id", "row.*", "replaced_rows")
     )
-    kept = rows.where(reachable).withColumn("replaced_rows", F.lit(0)).unionByName(weekly)
-    return kept.select(*HISTORY_KEY, "replaced_rows", *view.stored_columns())
+    return rows.where(reachable).withColumn("replaced_rows", F.lit(0)).unionByName(weekly)
 
 
 def rebuilt_history(customers: DataFrame, enriched: DataFrame, balances: DataFrame, nights: Grid) -> DataFrame:
@@ -84,11 +77,20 @@ def _nights_of(transactions: DataFrame, first: datetime | None, last: datetime |
 def feature_history_compaction(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
-    """Split the shared history into one table per view and thin out expired rows. Both tables switch at once."""
-    history = read_table(spark, data_dir, "customer_features_offline")
+    """Split the shared offline table into one history per view and thin out expired rows.
+
+    What other jobs wrote to the store's histories is thinned out with it. Both tables switch at once.
+    """
+    offline, thinned = read_table(spark, data_dir, "customer_features_offline"), {}
     with Store(spark, store_dir).transaction() as tx:
-        tables = {view: tx.replace(thinned_table(view), thinned_history(history, view, as_of)) for view in VIEWS}
-    return side_by_side(tables, history.schema, "replaced_rows")
+        for view in VIEWS:
+            stored = [tx.read(view.history_table)] if tx.has(view.history_table) else []
+            rows = union_all(missing_rows(tx, view, offline), *stored)
+            thinned[view] = written(thinned_history(rows, view, as_of), "thinned-history")
+            tx.replace(view.history_table, thinned[view].drop("replaced_rows"))
+            limit = micros(as_of) - micros(view.ttl)
+            tx.properties[thinned_property(view)] = max(limit, tx.properties.get(thinned_property(view), limit))
+    return side_by_side(thinned, offline.schema, "replaced_rows")
 
 
 def feature_store_rebuild(

@@ -14,7 +14,7 @@ from duewatch.operators.latest import latest_per_key
 from duewatch.operators.lineage import cached
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.savings import CHANGE, change_per_customer, owned_savings_reports, reports_that_matter
-from duewatch.plans.feature_store.history import STREAM, timed, write_history
+from duewatch.plans.feature_store.history import STREAM, last_writer_property, timed, write_history
 from duewatch.plans.feature_store.materialization import key_value_records
 from duewatch.plans.feature_store.views import LIVE_VALUE, TRANSACTION_VIEW
 from duewatch.plans.features import rolling
@@ -146,9 +146,15 @@ def stream_feature_engineering(
 def stream_feature_history(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), lookup: str | None = None
 ) -> DataFrame:
-    """Keep every streamed vector, arrivals and expiries, in an offline history that late messages correct."""
+    """Keep every streamed vector, arrivals and expiries, in an offline history that late messages correct.
+
+    As with any writer of the history, a new run puts back those of its rows that other jobs replaced meanwhile.
+    """
     job = StreamJob(spark, data_dir, "feature_history", run)
     risk = pinned_lookup(job, lookup)
+    with job.store.transaction() as tx:
+        if tx.has(VECTOR_HISTORY) and tx.properties.get(last_writer_property(TRANSACTION_VIEW)) != STREAM:
+            write_history(tx, TRANSACTION_VIEW, timed(tx.read(VECTOR_HISTORY)), STREAM)
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
         with batch_contributions(tx, batch, risk) as added:

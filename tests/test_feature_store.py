@@ -99,3 +99,12 @@ def test_wrongly_dated_rows_neither_multiply_nor_empty_a_rebuild(spark, store, t
     assert rows_of(history, "feature_timestamp") == [(day(night),) for night in (1, 2, 3, 4)]
     assert rows_of(store.read(TRANSACTION_VIEW.online_table), "total_txn_count_7d") == [(2,)]
     assert "1 transactions from 1970-01-01" in caplog.text and "1 transactions from 2099" in caplog.text
+
+
+def test_a_thinned_history_serves_lookups_and_stays_thin(spark, store, tmp_path):
+    rows = [{"customer_id": "c1", "feature_timestamp": day(n), "total_txn_count_7d": n} for n in (1, 2, 3, 20, 21)]
+    data_dir = write_tables(tmp_path / "data", customer_features_offline=rows, bank_transactions=[txn("t", day(4))])
+    JOBS["feature_history_compaction"](spark, data_dir, as_of=day(22), store_dir=store.path)
+    assert rows_of(JOBS["import_offline_history"](spark, data_dir, store_dir=store.path), "row_count") == [(3,)]
+    found = JOBS["point_in_time_features"](spark, data_dir, store_dir=store.path)
+    assert rows_of(found, "total_txn_count_7d") == [(3,)]
