@@ -20,19 +20,21 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_128_digest
 
 from duewatch.llm.batches import text_chunks
-from duewatch.llm.buckets import Batches, pack_numbers, unpack_numbers
+from duewatch.llm.buckets import Batches, deal, each_bucket
 from duewatch.llm.corpus import broadcast, identified_texts, staged, without_ids
 from duewatch.llm.shingles import bitmap, possible_pairs, shingle_sets, verified_links
 from duewatch.operators.components import connected_components
+from duewatch.operators.hot_keys import KEY_HASH, find_lanes, key_hash
 from duewatch.operators.joins import spread_join
 from duewatch.operators.latest import earliest_per_key
 from duewatch.operators.sizing import use_all_cores
+from duewatch.operators.unions import union_all
 
 SIGNATURE = "doc_id long, text_hash long, size long, digest binary, bitmap binary, prefix array<long>"
 LINK = "node long, neighbour long, links long"
@@ -40,6 +42,7 @@ TILE = ("leader", "band", "row", "column")
 
 CHUNK_BYTES = 2 << 20
 COUNTER_BITS = 20
+SLICE_COUNTERS = 1 << 13
 TILE_SHINGLES = 500_000
 ROWS_AT_ONCE = 4096
 
@@ -94,16 +97,21 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """A fixed number of counters of how many documents hold the shingles hashed to each. They only order prefixes."""
+    schema = pa.schema({"count": pa.int64()})
 
     def count(batches: Batches) -> Batches:
         counters = np.zeros(1 << COUNTER_BITS, np.int64)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             np.add.at(counters, _counter(np.concatenate(list(shingle_sets(chunk["text"], width)))), 1)
-        yield pa.record_batch({"counters": [pack_numbers(counters)]})
+        yield pa.record_batch({"count": counters, "bucket": np.arange(len(counters)) // SLICE_COUNTERS})
 
-    per_task = texts.select("text").mapInArrow(count, "counters binary").rdd
-    total = per_task.treeAggregate(0, lambda so_far, row: so_far + unpack_numbers(row.counters), np.add, depth=3)
-    return np.minimum(np.zeros(1 << COUNTER_BITS, np.int64) + total, np.iinfo(np.int32).max).astype(np.int32)
+    def add(bucket: int, blocks: Batches) -> Batches:
+        total = sum(block["count"].to_numpy().reshape(-1, SLICE_COUNTERS).sum(axis=0) for block in blocks)
+        yield pa.record_batch({"bucket": [bucket], "counters": [np.minimum(total, 2**31 - 1).astype(np.int32)]})
+
+    per_task = deal(texts.select("text"), count, schema, (1 << COUNTER_BITS) // SLICE_COUNTERS)
+    totals = each_bucket(per_task, add, schema, "bucket long, counters array<int>").toArrow().sort_by("bucket")
+    return totals["counters"].combine_chunks().flatten().to_numpy()
 
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -131,7 +139,8 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """Add each document's `representative` and the number of `copies` that it stands for."""
-    classes = sets.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    by_digest = sets.where(F.col("size") > 0).groupBy("digest")
+    classes = by_digest.agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     joined = spread_join(sets, classes.where(F.col("n") > 1), ["digest"], "left")
     representative, copies = F.coalesce("least", "doc_id"), F.coalesce("n", F.lit(1))
     return joined.select(*sets.columns, representative.alias("representative"), copies.alias("copies"))
@@ -140,9 +149,17 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 def _blocks(signatures: DataFrame) -> DataFrame:
     """Each document with the `leader` of every prefix shingle that it shares with another."""
     postings = signatures.select("doc_id", F.explode("prefix").alias("shingle"))
-    ends = postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    leaders = staged(ends.where(F.col("leader") < F.col("last")).drop("last"), "leaders")
-    return staged(spread_join(postings, leaders, ["shingle"]).select("leader", "doc_id").distinct(), "blocks")
+    parts = []
+    # A shingle that too many documents share for one task gets its leader from an aggregate, not from the window.
+    if (hot := find_lanes(postings, ["shingle"])) is not None:
+        is_hot = key_hash(["shingle"]) == F.col(KEY_HASH)
+        crowded, postings = (postings.join(F.broadcast(hot), is_hot, how) for how in ("left_semi", "left_anti"))
+        leaders = crowded.groupBy("shingle").agg(F.min("doc_id").alias("leader"))
+        parts.append(crowded.join(F.broadcast(leaders), "shingle"))
+    holders = Window.partitionBy("shingle")
+    ends = postings.withColumns({"leader": F.min("doc_id").over(holders), "last": F.max("doc_id").over(holders)})
+    shared = union_all(ends.where(F.col("leader") < F.col("last")), *parts)
+    return staged(shared.select("leader", "doc_id").distinct(), "blocks")
 
 
 def _tiles(blocks: DataFrame, signatures: DataFrame, percent: int, tile_docs: int) -> DataFrame:
