@@ -13,12 +13,12 @@ import xxhash
 
 # Odd multipliers of the SplitMix64 generator.
 GOLDEN, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+LEADING_BYTES = np.array([(1 << 64) - (1 << 8 * (8 - count)) for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of several texts in a row: word `i` has the hash `hashes[codes[i]]`, text `t` has `counts[t]`."""
+    """The hashes of the words of several texts in a row, and the number of words of each text."""
 
-    codes: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
 
@@ -31,17 +31,38 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             yield batch.slice(start, stop - start)
 
 
+def joined_bytes(texts: pa.Array, separator: bytes = b"") -> tuple[bytes, np.ndarray]:
+    """The texts in one buffer, each followed by the separator, and where each starts and the last ends."""
+    parts = texts.cast(pa.large_binary()).to_pylist()
+    return separator.join([*parts, b""]), np.cumsum([0, *[len(part) + len(separator) for part in parts]])
+
+
+def words_at(data: bytes) -> np.ndarray:
+    """For every position of `data` and its end, the next eight bytes as a big-endian number."""
+    return np.ndarray(len(data) + 1, ">u8", data + bytes(8), strides=1)
+
+
 def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z, split at ASCII white space and hash each distinct word to 64 bits."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    encoded = pieces.flatten().dictionary_encode()
-    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    # White space at either end of a text leaves an empty piece.
-    codes = encoded.indices.to_numpy()
-    empty = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-    offsets = pieces.offsets.to_numpy()
-    return Words(np.delete(codes, empty), hashes, np.diff(offsets - np.searchsorted(empty, offsets)))
+    """Lower-case A to Z, split at ASCII white space and hash each word to 64 bits."""
+    data, offsets = joined_bytes(texts, b" ")
+    data = data.lower()
+    letters = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff((letters != 0x20) & (letters - 0x09 > 0x0D - 0x09), prepend=False))
+    starts, eights = edges[::2].copy(), words_at(data)
+    lengths = edges[1::2] - starts
+
+    def leading(at: np.ndarray, count: np.ndarray) -> np.ndarray:
+        # Hashing reads the raw bytes, and NumPy leaves a large result in the byte order of its operand.
+        return eights[at].astype(np.uint64) & LEADING_BYTES.take(count, mode="clip")
+
+    hashes = combined_hash([lengths, leading(starts, lengths)])
+    # Nearly all words end within three steps of eight bytes. The rest are hashed one by one.
+    longer = np.flatnonzero(lengths > 8)
+    for done in (8, 16):
+        hashes[longer] = combined_hash([hashes[longer], leading(starts[longer] + done, lengths[longer] - done)])
+        longer = longer[lengths[longer] > done + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[start:stop]) for start, stop in edges.reshape(-1, 2)[longer]]
+    return Words(combined_hash([hashes]), np.diff(np.searchsorted(starts, offsets)))
 
 
 def combined_hash(parts: Iterable[np.ndarray]) -> np.ndarray:
@@ -77,8 +98,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def positions_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted value in a sorted array, or -1."""
-    if not len(ascending):
-        return np.full(len(wanted), -1)
-    positions = np.searchsorted(ascending, wanted)
-    return np.where(ascending.take(positions, mode="clip") == wanted, positions, -1)
+    """The index in a sorted array of each wanted integer from -1 up, or -1. Searching in order spares the cache."""
+    positions = np.full(len(wanted), -1)
+    if len(ascending):
+        order = stable_order(wanted + 1)
+        found = np.searchsorted(ascending, ordered := wanted[order])
+        positions[order] = np.where(ascending.take(found, mode="clip") == ordered, found, -1)
+    return positions
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sort order of integers from 0. Where a key leaves room for its index, a plain sort is much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of integers from 0, ascending, and each key's index among them."""
+    order = stable_order(keys)
+    ordered, indexes = keys[order], np.empty_like(order)
+    is_new = np.diff(ordered, prepend=-1) != 0
+    indexes[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], indexes

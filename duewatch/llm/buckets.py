@@ -6,24 +6,22 @@ bucket and sends one row per bucket, and Spark shuffles those rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import runs
+from duewatch.llm.batches import run_starts, runs, stable_order
+from duewatch.llm.corpus import shuffle_partitions
+from duewatch.llm.packing import pack, unpack
 
 BLOCK = "bucket long, block array<binary>"
 FAN_OUT_SETTING = "spark.duewatch.fanOut"
 DEFAULT_FAN_OUT = 512
 BUFFER_BYTES = 24 << 20
-SMALL_NUMBER = np.uint64((1 << 24) - 1)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -50,14 +48,22 @@ def deal(source: DataFrame, produce: Callable[[Batches], Batches], schema: pa.Sc
     return blocks
 
 
-def each_bucket(blocks: DataFrame, work: Callable[[int, Batches], Batches], schema: pa.Schema, result: str) -> DataFrame:
+def each_bucket(
+    blocks: DataFrame, work: Callable[[int, Batches], Batches], schema: pa.Schema, result: str
+) -> DataFrame:
     """Call `work` with each bucket's number and a stream of its records."""
 
     def run(batches: Batches) -> Batches:
         for bucket, rows in groupby(rows_of(batches), lambda row: row["bucket"]):
             yield from work(bucket, (unpack(row["block"], schema) for row in rows))
 
-    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, result)
+    return in_turn(blocks, F.col("bucket")).sortWithinPartitions("bucket").mapInArrow(run, result)
+
+
+def in_turn(rows: DataFrame, number: Column) -> DataFrame:
+    """Give consecutive numbers to consecutive partitions. Hashing so few keys would load the tasks unevenly."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(partitions, (number % partitions).cast("int"))
 
 
 def rows_of(batches: Batches) -> Iterator[dict]:
@@ -65,73 +71,31 @@ def rows_of(batches: Batches) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
 
 
-def pack(records: pa.RecordBatch) -> list[bytes]:
-    """Compress columns of 64-bit integers and of byte strings."""
-    parts = []
-    for column in records.columns:
-        if pa.types.is_integer(column.type):
-            parts.append(pack_numbers(column.to_numpy()))
-        else:
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), b"")[0].as_buffer()
-            parts += [pack_numbers(pc.binary_length(column).to_numpy().astype(np.int64)), zstandard.compress(joined)]
-    return parts
-
-
-def unpack(block: Sequence[bytes], schema: pa.Schema) -> pa.RecordBatch:
-    parts, columns = iter(block), []
-    for field in schema:
-        numbers = unpack_numbers(next(parts))
-        if pa.types.is_integer(field.type):
-            columns.append(numbers)
-        else:
-            buffers = np.cumsum(np.append(0, numbers), dtype=np.int32), zstandard.decompress(next(parts))
-            columns.append(pa.Array.from_buffers(pa.binary(), len(numbers), [None, *map(pa.py_buffer, buffers)]))
-    return pa.record_batch(columns, schema=schema)
-
-
-def pack_numbers(values: np.ndarray) -> bytes:
-    """Compress 64-bit values of which most lie close above the least.
-
-    Each of the three low bytes of the differences is coded by itself, and the few larger differences follow whole.
-    """
-    values = values.view(np.uint64)
-    least = values.min() if len(values) else np.uint64(0)
-    above = values - least
-    planes = np.minimum(above, SMALL_NUMBER).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [np.array([len(values), least], np.uint64).tobytes()]
-    for part in (*planes, above[above >= SMALL_NUMBER]):
-        parts += [stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack_numbers(packed: bytes) -> np.ndarray:
-    count, least = np.frombuffer(packed, np.uint64, 2).tolist()
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed[16:])
-    low, middle, high = np.frombuffer(data, np.uint8, 3 * count).reshape(3, count).astype(np.uint32)
-    above = (low | middle << 8 | high << 16).astype(np.uint64)
-    above[above == SMALL_NUMBER] = np.frombuffer(data[3 * count :], np.uint64)
-    return (above + np.uint64(least)).view(np.int64)
-
-
 def _blocks(produce: Callable[[Batches], Batches], span: int, batches: Batches) -> Batches:
     for records in buffered(produce(batches)):
         targets = records["bucket"].to_numpy() // span
-        order = pc.sort_indices(pa.array(targets)).to_numpy()
-        sent = records if span > 1 else records.drop_columns("bucket")
-        groups = [order[start:stop] for start, stop in runs(targets[order])]
-        blocks = pa.array([pack(sent.take(group)) for group in groups], pa.list_(pa.binary()))
-        yield pa.record_batch({"bucket": targets[[group[0] for group in groups]], "block": blocks})
+        order = stable_order(targets)
+        sent, targets = (records if span > 1 else records.drop_columns("bucket")).take(order), targets[order]
+        blocks = pa.array([pack(sent[start:stop]) for start, stop in runs(targets)], pa.list_(pa.binary()))
+        yield pa.record_batch({"bucket": targets[run_starts(targets)], "block": blocks})
+        del records, sent
 
 
-def buffered(batches: Batches) -> Batches:
-    """Join small batches into ones of about `BUFFER_BYTES`."""
+def buffered(batches: Batches, limit: int = BUFFER_BYTES) -> Batches:
+    """Join small batches into ones of up to `limit` bytes."""
     held, size = [], 0
     for batch in filter(len, batches):
+        if held and size + batch.nbytes > limit:
+            yield drained(held)
+            size = 0
         held.append(batch)
         size += batch.nbytes
-        if size >= BUFFER_BYTES:
-            full, held, size = pa.concat_batches(held), [], 0
-            yield full
     if held:
-        yield pa.concat_batches(held)
+        yield drained(held)
+
+
+def drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join batches and empty their list, so that they aren't held twice."""
+    joined = pa.concat_batches(held) if len(held) > 1 else held[0]
+    held.clear()
+    return joined

@@ -20,7 +20,11 @@ SCHEMAS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is saved: small batches keep Python workers small, and shuffle files are freed afterwards.
+SAVING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,8 +53,8 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder, free the shuffle files that only served to compute them, and read them from there."""
-    with settings(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
+    """Write rows to a new folder and read them from there."""
+    with settings(rows.sparkSession, SAVING):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -60,6 +64,10 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return saved(rows, scratch_dir(rows.sparkSession, purpose))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Send a value of bounded size to each executor once, together with its class. Tasks call the result to get it."""
     pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -16,17 +16,21 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import combined_hash, ranges, run_starts, text_chunks
-from duewatch.llm.buckets import Batches, buffered, deal, each_bucket, pack_numbers, rows_of, unpack, unpack_numbers
-from duewatch.llm.corpus import broadcast, identified_texts, saved, staged
+from duewatch.llm.batches import combined_hash, ranges, run_starts, stable_order, text_chunks
+from duewatch.llm.buckets import Batches, buffered, deal, drained, each_bucket, in_turn, rows_of
+from duewatch.llm.corpus import broadcast, identified_texts, saved, shuffle_partitions, staged
 from duewatch.llm.ngram_shard import MOST_DISCOUNTED, Evaluator, Layout, Shard, good_turing
+from duewatch.llm.packing import pack_numbers, unpack, unpack_numbers
 from duewatch.llm.vocabulary import CHUNK_BYTES, END, HEAD_WORDS, Head, count_tokens
 from duewatch.operators.joins import spread_join
 from duewatch.operators.sizing import use_all_cores
@@ -36,8 +40,10 @@ from duewatch.sources.folders import Folder
 NGRAMS = "bucket long, n_tokens long, trie array<binary>, count_of_counts array<long>"
 WEIGHTS = """bucket long, weights array<binary>, rare array<struct<key long, token long>>,
     sums array<struct<key long, parent long, is_split boolean, total double, freed double, lower double>>"""
-# With a key, `value` is how often that factor applies. Without one it is a sum of log10 probabilities.
-TERM = "doc_id long, key long, value double"
+# Part of a document's score: a factor to look up by its key, or with key 0 a cost in `COST_UNITS`.
+TERM = pa.schema({"doc_id": pa.int64(), "key": pa.int64(), "cost": pa.int64()})
+COST_UNITS = 2.0**32
+PIECE_BYTES = 4 << 20
 DESCRIPTION = "model.json"
 
 
@@ -60,7 +66,7 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 600_000, head_words: int = HEAD_WORDS
+    docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 400_000, head_words: int = HEAD_WORDS
 ) -> KatzModel:
     """Learn from every whole text and store the model in the new folder `path`.
 
@@ -92,13 +98,14 @@ def fit_katz(
     return KatzModel(spark, path, layout)
 
 
-def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
+def katz_scores(docs: DataFrame, model: KatzModel, passes: int = 3) -> DataFrame:
     """For each `doc_id`, the log10 probability of its whole text as `score`.
 
     All unknown tokens count as one. A null text is scored as an empty one. Rows without an id are left out, the scores
     of rows that share an id add up, other columns are ignored, and an empty table gives an empty result.
+    The shards are visited in so many `passes` over the documents, which divides the scratch space needed by as much.
     """
-    layout = model.layout
+    layout, texts = model.layout, use_all_cores(identified_texts(docs))
     shared, schema = broadcast(model.spark, layout), _gram_schema(layout.order, "doc_id")
     # A shard with a very common n-gram is asked far more often than others, so it is copied to several tasks.
     copies = F.floor(F.col("n_tokens") / (4 * layout.lane_tokens)) + 1
@@ -107,22 +114,32 @@ def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     def with_copies(rows: DataFrame) -> DataFrame:
         return spread_join(rows, crowded, ["bucket"], "left").fillna({"copies": 1})
 
-    parts = {"ngrams": "trie", "weights": "weights", "denominators": "denominators"}
-    stored = with_copies(union_all(*[model.table(name).select("bucket", column) for name, column in parts.items()]))
-    stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    asked = deal(use_all_cores(identified_texts(docs)), partial(_asked, shared), schema, layout.shards)
-    asked = with_copies(asked).withColumn("copy", F.spark_partition_id() % F.col("copies"))
-    together = asked.groupBy("bucket", "copy").cogroup(stored.groupBy("bucket", "copy"))
-    found = together.applyInArrow(lambda blocks, rows: _score_shard(shared(), blocks, rows), TERM)
-    terms = staged(found.groupBy("doc_id", "key").agg(F.sum("value").alias("value")), "katz-terms")
-
+    stored = with_copies(
+        union_all(
+            model.table("ngrams").select("bucket", "trie"),
+            model.table("weights").select("bucket", "weights"),
+            model.table("denominators").select("bucket", "split.key", "split.denominator"),
+        )
+    ).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+
+    def one_pass(number: int) -> DataFrame:
+        asked = with_copies(deal(texts, partial(_asked, shared, number, passes), schema, layout.shards))
+        asked = asked.withColumn("copy", F.spark_partition_id() % F.col("copies"))
+        rows = union_all(stored.where(F.col("bucket") % passes == number), asked)
+        by_shard = in_turn(rows, F.floor(F.col("bucket") / passes) + F.col("copy"))
+        model_first = by_shard.sortWithinPartitions("bucket", "copy", F.isnotnull("block"))
+        buckets = shuffle_partitions(model.spark)
+        by_document = deal(model_first, partial(_score_shards, shared, buckets), TERM, buckets)
+        return staged(each_bucket(by_document, _added_costs, TERM, "doc_id long, key long, cost long"), "katz-terms")
+
+    terms = union_all(*map(one_pass, range(passes)))
     unknown, total = layout.unigram_masses()
     unigrams = _discounted(model.table("tokens"), layout).select("token", F.log10(F.col("lower") / total))
     factors = model.table("contexts").select("key", "weight").union(unigrams)
-    looked_up = spread_join(terms.dropna(subset="key"), factors, ["key"], "left")
+    looked_up = spread_join(terms.where("key <> 0"), factors, ["key"], "left")
     factor = F.coalesce("weight", F.when(F.col("key") < 0, math.log10(unknown / total)), F.lit(0.0))
-    logs = terms.where(F.isnull("key")).drop("key").union(looked_up.select("doc_id", F.col("value") * factor))
-    return logs.groupBy("doc_id").agg(F.sum("value").alias("score"))
+    direct = terms.where("key = 0").select("doc_id", (-F.col("cost") / COST_UNITS).alias("score"))
+    return direct.union(looked_up.select("doc_id", factor)).groupBy("doc_id").agg(F.sum("score").alias("score"))
 
 
 def _discounted(tokens: DataFrame, layout: Layout) -> DataFrame:
@@ -149,7 +166,7 @@ def _save_shared_contexts(weights: DataFrame, tokens: DataFrame, layout: Layout,
     contexts = saved(weighted.select("key", "denominator", "weight"), f"{path}/contexts")
 
     split = spread_join(parts.where("is_split").select("bucket", "key"), contexts, ["key"])
-    by_shard = split.groupBy("bucket").agg(F.collect_list(F.struct("key", "denominator")).alias("denominators"))
+    by_shard = split.groupBy("bucket").agg(F.collect_list(F.struct("key", "denominator")).alias("split"))
     saved(by_shard, f"{path}/denominators")
 
 
@@ -168,8 +185,8 @@ def _ngrams(texts: pa.Array, layout: Layout) -> tuple[list[np.ndarray], np.ndarr
 
 
 def _summed(columns: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct n-grams and then their counts, those with one previous token together, which compresses well."""
-    order = np.argsort(combined_hash(columns[1:2]) >> np.uint64(44) << np.uint64(44) | combined_hash(columns) >> np.uint64(20))
+    """The n-grams with repeats merged, and then their counts. Those with one previous token lie together."""
+    order = stable_order((columns[1] & 0xFFFF) << 24 | (combined_hash(columns) >> np.uint64(40)).view(np.int64))
     columns = [column[order] for column in columns]
     firsts = run_starts(*columns)
     return [*[column[firsts] for column in columns], np.add.reduceat(counts[order], firsts)]
@@ -178,30 +195,38 @@ def _summed(columns: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
 def _counted(shared: Callable[[], Layout], batches: Batches) -> Batches:
     layout = shared()
     names = [*_gram_schema(layout.order, "count").names, "bucket"]
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        columns, _ = _ngrams(chunk["text"], layout)
-        columns = _summed(columns, np.ones_like(columns[0]))
+    chunks = (_ngrams(chunk["text"], layout)[0] for chunk in text_chunks(batches, CHUNK_BYTES))
+    for seen in buffered((pa.record_batch(columns, names[: layout.order]) for columns in chunks), 4 * PIECE_BYTES):
+        columns = _summed([column.to_numpy() for column in seen], np.ones(len(seen), np.int64))
         yield pa.record_batch([*columns, layout.shard_of(*columns[:2])], names)
 
 
-def _asked(shared: Callable[[], Layout], batches: Batches) -> Batches:
+def _asked(shared: Callable[[], Layout], number: int, passes: int, batches: Batches) -> Batches:
     layout = shared()
     names = [*_gram_schema(layout.order, "doc_id").names, "bucket"]
-    for chunk in text_chunks(batches, CHUNK_BYTES):
+
+    def in_this_pass(chunk: pa.RecordBatch) -> pa.RecordBatch:
         columns, lengths = _ngrams(chunk["text"], layout)
-        columns += [np.repeat(chunk["doc_id"].to_numpy(), lengths), layout.shard_of(*columns[:2])]
-        yield pa.record_batch(columns, names).take(np.argsort(columns[1].astype(np.uint16), kind="stable"))
+        shards = layout.shard_of(*columns[:2])
+        rows = np.flatnonzero(shards % passes == number)
+        columns += [np.repeat(chunk["doc_id"].to_numpy(), lengths), shards]
+        return pa.record_batch([column[rows] for column in columns], names)
+
+    for asked in buffered(map(in_this_pass, text_chunks(batches, CHUNK_BYTES)), 4 * PIECE_BYTES):
+        # N-grams with one previous token compress well together.
+        yield asked.take(stable_order(asked["back1"].to_numpy() & 0xFFFF))
 
 
 def _count_shard(bucket: int, blocks: Batches) -> Batches:
-    held, merged = [], 1 << 20
-    for batch in buffered(blocks):
+    """Equal n-grams are merged as they arrive, so a task holds little more than the distinct ones."""
+    held, merged = [], 1 << 19
+    for batch in buffered(blocks, PIECE_BYTES):
         held.append(batch)
         if sum(map(len, held)) > 2 * merged:
-            *columns, counts = (column.to_numpy() for column in pa.concat_batches(held))
-            held = [pa.record_batch(_summed(columns, counts), schema=batch.schema)]
+            *columns, counts = (column.to_numpy() for column in drained(held))
+            held.append(pa.record_batch(_summed(columns, counts), schema=batch.schema))
             merged = max(merged, len(held[0]))
-    *columns, counts = (column.to_numpy() for column in pa.concat_batches(held))
+    *columns, counts = (column.to_numpy() for column in drained(held))
     shard = Shard.of(columns, counts)
     few = [np.count_nonzero(level.counts == count) for level in shard.levels for count in range(MOST_DISCOUNTED + 2)]
     row = {"bucket": bucket, "n_tokens": counts.sum(), "trie": shard.packed(), "count_of_counts": few}
@@ -216,30 +241,54 @@ def _weigh_shards(shared: Callable[[], Layout], batches: Batches) -> Batches:
             codes, values = pd.factorize(weights, use_na_sentinel=False)
             packed += [pack_numbers(codes), pack_numbers(values)]
             unfinished.append(pa.record_batch(vars(sums)).filter(np.isnan(weights)))
-        nested = {"rare": pa.record_batch(list(shard.rare_bigrams()), ["key", "token"]), "sums": pa.concat_batches(unfinished)}
-        lists = {name: pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array()) for name, rows in nested.items()}
-        yield pa.record_batch({"bucket": [row["bucket"]], "weights": [packed], **lists})
+        rare = pa.record_batch(list(shard.rare_bigrams()), ["key", "token"])
+        nested = {"rare": _as_one_list(rare), "sums": _as_one_list(pa.concat_batches(unfinished))}
+        yield pa.record_batch({"bucket": [row["bucket"]], "weights": [packed], **nested})
+
 
+def _as_one_list(rows: pa.RecordBatch) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
 
-def _evaluator(layout: Layout, stored: pa.Table) -> Evaluator:
-    trie, packed, split = (stored[name].combine_chunks().flatten() for name in ("trie", "weights", "denominators"))
-    if len(trie):
-        shard, arrays = Shard.unpacked(trie.to_pylist()), [unpack_numbers(part) for part in packed.to_pylist()]
-        weights = [values.view(np.float64)[codes] for codes, values in zip(arrays[::2], arrays[1::2], strict=True)]
+
+def _evaluator(layout: Layout, stored: dict[str, list]) -> Evaluator:
+    """From a shard's columns in all tables. A shard that got no n-gram has none."""
+    if "trie" in stored:
+        shard, arrays = Shard.unpacked(stored["trie"]), map(unpack_numbers, stored["weights"])
+        weights = [values.view(np.float64)[codes] for codes, values in batched(arrays, 2)]
     else:
         nothing = np.empty(0, np.int64)
         shard, weights = Shard.of([nothing] * layout.order, nothing), [nothing] * layout.order
-    keys, denominators = (column.to_numpy() for column in split.flatten())
-    return Evaluator(shard, weights, pd.Series(denominators, keys), layout)
-
-
-def _score_shard(layout: Layout, blocks: pa.Table, stored: pa.Table) -> pa.Table:
-    evaluator, schema = _evaluator(layout, stored), _gram_schema(layout.order, "doc_id")
-    terms, found = pa.schema({"doc_id": pa.int64(), "key": pa.int64(), "value": pa.float64()}), []
-    for asked in buffered(unpack(row["block"], schema) for row in rows_of(blocks.to_batches())):
-        *columns, doc_ids = (column.to_numpy() for column in asked)
-        scores, lacking, keys = evaluator.evaluate(columns)
-        doc, distinct = pd.factorize(doc_ids)
-        found.append(pa.record_batch([distinct, pa.nulls(len(distinct)), np.bincount(doc, scores)], schema=terms))
-        found.append(pa.record_batch([doc_ids[lacking], keys, np.ones(len(keys))], schema=terms))
-    return pa.Table.from_batches(found, terms)
+    return Evaluator(shard, weights, pd.Series(stored.get("denominator"), stored.get("key"), float), layout)
+
+
+def _score_shards(shared: Callable[[], Layout], buckets: int, batches: Batches) -> Batches:
+    """Records of `TERM` from rows that give each shard's tables and then the blocks of n-grams asked of it."""
+    layout = shared()
+    schema = _gram_schema(layout.order, "doc_id")
+    for _, rows in groupby(rows_of(batches), itemgetter("bucket", "copy")):
+        stored = {}
+        for is_asked, group in groupby(rows, lambda row: row["block"] is not None):
+            if is_asked:
+                pieces = buffered((unpack(row["block"], schema) for row in group), PIECE_BYTES)
+                yield from map(partial(_terms, _evaluator(layout, stored), buckets), pieces)
+            else:
+                stored = {name: value for row in group for name, value in row.items() if value is not None}
+
+
+def _terms(evaluator: Evaluator, buckets: int, asked: pa.RecordBatch) -> pa.RecordBatch:
+    *columns, doc_ids = (column.to_numpy() for column in asked)
+    scores, lacking, keys = evaluator.evaluate(columns)
+    doc, distinct = pd.factorize(doc_ids)
+    costs = np.rint(np.bincount(doc, scores) * -COST_UNITS).astype(np.int64)
+    ids = np.append(distinct, doc_ids[lacking])
+    bucket = (combined_hash([ids]) >> np.uint64(24)).view(np.int64) % buckets
+    columns = [ids, np.pad(keys, (len(costs), 0)), np.pad(costs, (0, len(keys))), bucket]
+    return pa.record_batch(columns, [*TERM.names, "bucket"])
+
+
+def _added_costs(_: int, blocks: Batches) -> Batches:
+    for terms in buffered(blocks):
+        is_cost = pc.equal(terms["key"], 0)
+        costs = pa.table(terms.filter(is_cost)).group_by(["doc_id", "key"], use_threads=False)
+        yield from costs.aggregate([("cost", "sum")]).rename_columns(TERM.names).to_batches()
+        yield terms.filter(pc.invert(is_cost))

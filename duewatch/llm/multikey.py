@@ -4,19 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 
+from duewatch.llm.batches import LEADING_BYTES
+
 # A key is so many bytes of a string, followed by a byte that tells how many there are and whether more follow.
 KEY_BYTES = 7
-LEADING_BYTES = np.array([(1 << 64) - (1 << 8 * (8 - count)) for count in range(9)], np.uint64)
-
-
-def words_at(data: bytes) -> np.ndarray:
-    """For every position of `data` and its end, the next eight bytes as a big-endian number."""
-    return np.ndarray(len(data) + 1, ">u8", data + bytes(8), strides=1)
 
 
 def sorted_ranks(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """For each string, how many sort before it by group and then by bytes. Equal strings of a group share a rank.
 
+    Strings are read from the `words_at` of their buffer.
     Each unsorted part is split three ways by its pivot's key, and only the middle part moves on to the next key.
     All parts are split at once, so the work is done by array operations.
     """

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from duewatch.llm.batches import combined_hash, positions_in
-from duewatch.llm.buckets import pack_numbers, unpack_numbers
+from duewatch.llm.batches import GOLDEN, combined_hash, distinct, positions_in
+from duewatch.llm.packing import pack_numbers, unpack_numbers
 from duewatch.llm.vocabulary import Head
 
 # Counts above this are taken as they are.
@@ -47,13 +49,17 @@ class Layout:
     head: Head
     given_up: Sequence[np.ndarray] = ()
 
+    @cached_property
+    def _lanes_by_rank(self) -> np.ndarray:
+        return np.append(-(-self.head.counts[self.head.counts > self.lane_tokens] // self.lane_tokens), 1)
+
     def lanes(self, tokens: np.ndarray) -> np.ndarray:
-        busy = np.append(-(-self.head.counts[self.head.counts > self.lane_tokens] // self.lane_tokens), 1)
-        return busy[np.minimum(tokens.view(np.uint64), len(busy) - 1)]
+        return self._lanes_by_rank[np.minimum(tokens.view(np.uint64), len(self._lanes_by_rank) - 1).view(np.int64)]
 
     def shard_of(self, tokens: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        first, lot = ((combined_hash([codes]) >> np.uint64(24)).view(np.int64) for codes in (previous, tokens))
-        return (first + lot % self.lanes(previous)) % self.shards
+        first, lot = ((codes.view(np.uint64) * GOLDEN >> np.uint64(33)).view(np.int64) for codes in (previous, tokens))
+        shard = (first * self.shards >> 31) + (lot * np.minimum(self.lanes(previous), self.shards) >> 31)
+        return shard - self.shards * (shard >= self.shards)
 
     def freed(self, length: int, counts: np.ndarray) -> np.ndarray:
         return self.given_up[length].take(counts, mode="clip")
@@ -109,19 +115,20 @@ class Shard:
     @classmethod
     def of(cls, columns: Sequence[np.ndarray], counts: np.ndarray) -> Shard:
         """Count all orders from n-grams of the highest, which `columns` give from the last token backwards."""
-        indexes, tokens = pd.factorize(np.concatenate(columns), sort=True)
-        last, *history = indexes.reshape(len(columns), -1)
-        levels, context = [], 0
-        for earlier in history:
-            contexts, context = np.unique(context * len(tokens) + earlier, return_inverse=True)
-            grams, gram = np.unique(context * len(tokens) + last, return_inverse=True)
+        tokens = np.sort(pd.unique(np.concatenate([pd.unique(column) for column in columns])))
+        indexes = map(pd.Index(tokens).get_indexer, columns)
+        levels, context, last = [], 0, next(indexes)
+        for earlier in indexes:
+            contexts, context = distinct(context * len(tokens) + earlier)
+            grams, gram = distinct(context * len(tokens) + last)
             levels.append(Level(contexts, grams, np.bincount(gram, counts).astype(np.int64)))
         return cls(tokens, levels)
 
     @classmethod
     def unpacked(cls, parts: Sequence[bytes]) -> Shard:
         tokens, *arrays = map(unpack_numbers, parts)
-        return cls(tokens, [Level(np.cumsum(first), np.cumsum(second), counts) for first, second, counts in batched(arrays, 3)])
+        levels = [Level(contexts.cumsum(), grams.cumsum(), counts) for contexts, grams, counts in batched(arrays, 3)]
+        return cls(tokens, levels)
 
     def packed(self) -> list[bytes]:
         arrays = [self.tokens]
@@ -132,7 +139,7 @@ class Shard:
     def sums(self, layout: Layout) -> Iterator[ContextSums]:
         keys, is_split = np.zeros(1, np.int64), layout.lanes(self.tokens) > 1
         for length, level in enumerate(self.levels, start=1):
-            shorter, earliest = np.divmod(level.contexts, len(self.tokens))
+            shorter, earliest = self._halves(level.contexts)
             parents, is_split = keys[shorter], is_split[shorter if length > 1 else earliest]
             keys = context_keys(parents, self.tokens[earliest])
             context = level.grams // len(self.tokens)
@@ -150,9 +157,9 @@ class Shard:
         lower = Level(np.zeros(1, np.int64), np.arange(len(self.tokens)), counts)
         lower_denominator = np.array([layout.unigram_masses()[1]])
         for length, (level, sums) in enumerate(zip(self.levels, self.sums(layout), strict=True), start=1):
-            context, last = np.divmod(level.grams, len(self.tokens))
+            context, last = self._halves(level.grams)
             shorter = level.contexts // len(self.tokens)
-            counts = lower.counts[np.searchsorted(lower.grams, shorter[context] * len(self.tokens) + last)]
+            counts = lower.counts[positions_in(lower.grams, shorter[context] * len(self.tokens) + last)]
             sums.lower = np.bincount(context, counts - layout.freed(length - 1, counts))
             left_here = (sums.denominator - sums.total + sums.freed) / sums.denominator
             weights = np.log10(left_here / (1 - sums.lower / lower_denominator[shorter]))
@@ -164,23 +171,39 @@ class Shard:
 
     def rare_bigrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The context key and last token of each bigram that ends outside the head."""
-        context, last = np.divmod(self.levels[0].grams, len(self.tokens))
+        context, last = self._halves(self.levels[0].grams)
         rare = self.tokens[last] < 0
         first = self.tokens[self.levels[0].contexts[context[rare]]]
         return context_keys(np.zeros_like(first), first), self.tokens[last[rare]]
 
+    def _halves(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = pairs // len(self.tokens)
+        return starts, pairs - starts * len(self.tokens)
+
 
 def context_keys(shorter: np.ndarray, earliest: np.ndarray) -> np.ndarray:
     """Positive hashes, so that they never equal a token."""
     return (combined_hash([earliest + 1, shorter]) >> np.uint64(1) | np.uint64(1)).view(np.int64)
 
 
+class _Asked(NamedTuple):
+    """N-grams being scored: their last token by code and by index, and their contexts of each length likewise."""
+
+    tokens: np.ndarray
+    last: np.ndarray
+    is_split: np.ndarray
+    keys: list[np.ndarray]
+    contexts: list[np.ndarray]
+    deferred: list[list[np.ndarray]]
+
+
 class Evaluator:
     """Katz's recursion over one shard. `split_denominators` are those of its split contexts, by key."""
 
     def __init__(self, shard: Shard, weights: Sequence[np.ndarray], split_denominators: pd.Series, layout: Layout):
         self.shard, self.weights, self.layout = shard, weights, layout
         self.token_index = pd.Index(shard.tokens)
+        _, self.unigram_total = layout.unigram_masses()
         self.denominators = []
         for sums in shard.sums(layout):
             self.denominators.append(sums.denominator)
@@ -191,44 +214,41 @@ class Evaluator:
 
         Those follow as two arrays: the n-gram that lacks a factor, and the factor's key.
         """
-        size = len(self.shard.tokens)
         last, *history = (self.token_index.get_indexer(column) for column in columns)
-        is_split = self.layout.lanes(columns[1]) > 1
-        contexts, keys = [np.zeros_like(last)], [np.zeros_like(last)]
+        empty_context = np.zeros_like(last)
+        asked = _Asked(columns[0], last, self.layout.lanes(columns[1]) > 1, [empty_context], [empty_context], [])
         for level, earlier, column in zip(self.shard.levels, history, columns[1:], strict=True):
-            contexts.append(_extended(level.contexts, contexts[-1], earlier, size))
-            keys.append(context_keys(keys[-1], column))
-        deferred = []
-
-        def unigram(rows: np.ndarray) -> np.ndarray:
-            tokens, result = columns[0][rows], np.zeros(len(rows))
-            counts = self.layout.head.counts[tokens[tokens >= 0]]
-            result[tokens >= 0] = np.log10((counts - self.layout.freed(0, counts)) / self.layout.unigram_masses()[1])
-            deferred.append([rows[tokens < 0], tokens[tokens < 0]])
-            return result
-
-        def backoff_weight(length: int, rows: np.ndarray) -> np.ndarray:
-            weights = np.append(self.weights[length - 1], 0.0)[contexts[length][rows]]
-            elsewhere = np.isnan(weights) | is_split[rows]
-            deferred.append([rows[elsewhere], keys[length][rows[elsewhere]]])
-            return np.where(elsewhere, 0.0, weights)
-
-        def probability(length: int, rows: np.ndarray) -> np.ndarray:
-            if length == 0:
-                return unigram(rows)
-            level, context = self.shard.levels[length - 1], contexts[length][rows]
-            gram = _extended(level.grams, context, last[rows], size)
-            seen, result = gram >= 0, np.empty(len(rows))
-            counts = level.counts[gram[seen]]
-            discounted = counts - self.layout.freed(length, counts)
-            result[seen] = np.log10(discounted / self.denominators[length - 1][context[seen]])
-            result[~seen] = backoff_weight(length, rows[~seen]) + probability(length - 1, rows[~seen])
-            return result
-
-        scores = probability(len(history), np.arange(len(last)))
-        return scores, *np.concatenate(deferred, axis=1)
-
-
-def _extended(stored: np.ndarray, start: np.ndarray, token: np.ndarray, size: int) -> np.ndarray:
-    """The index in `stored` of each start with its token; -1 if either of them or the pair is unknown."""
-    return positions_in(stored, np.where((start >= 0) & (token >= 0), start * size + token, -1))
+            asked.contexts.append(self._extended(level.contexts, asked.contexts[-1], earlier))
+            asked.keys.append(context_keys(asked.keys[-1], column))
+        scores = self._probability(asked, len(history), np.arange(len(last)))
+        return scores, *np.concatenate(asked.deferred, axis=1)
+
+    def _probability(self, asked: _Asked, length: int, rows: np.ndarray) -> np.ndarray:
+        if length == 0:
+            return self._unigram(asked, rows)
+        level, context = self.shard.levels[length - 1], asked.contexts[length][rows]
+        gram = self._extended(level.grams, context, asked.last[rows])
+        seen, result = gram >= 0, np.empty(len(rows))
+        counts = level.counts[gram[seen]]
+        discounted = counts - self.layout.freed(length, counts)
+        result[seen] = np.log10(discounted / self.denominators[length - 1][context[seen]])
+        result[~seen] = self._weight(asked, length, rows[~seen]) + self._probability(asked, length - 1, rows[~seen])
+        return result
+
+    def _weight(self, asked: _Asked, length: int, rows: np.ndarray) -> np.ndarray:
+        context, weights = asked.contexts[length][rows], np.zeros(len(rows))
+        weights[context >= 0] = self.weights[length - 1][context[context >= 0]]
+        elsewhere = np.isnan(weights) | asked.is_split[rows]
+        asked.deferred.append([rows[elsewhere], asked.keys[length][rows[elsewhere]]])
+        return np.where(elsewhere, 0.0, weights)
+
+    def _unigram(self, asked: _Asked, rows: np.ndarray) -> np.ndarray:
+        tokens, result = asked.tokens[rows], np.zeros(len(rows))
+        counts = self.layout.head.counts[tokens[tokens >= 0]]
+        result[tokens >= 0] = np.log10((counts - self.layout.freed(0, counts)) / self.unigram_total)
+        asked.deferred.append([rows[tokens < 0], tokens[tokens < 0]])
+        return result
+
+    def _extended(self, stored: np.ndarray, start: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The index in `stored` of each start with its token; -1 if either of them or the pair is unknown."""
+        return positions_in(stored, np.where((start >= 0) & (token >= 0), start * len(self.shard.tokens) + token, -1))

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.evaluation import with_value
-from duewatch.llm.batches import combined_hash, ranges, run_starts, text_chunks
+from duewatch.llm.batches import LEADING_BYTES, combined_hash, joined_bytes, ranges, run_starts, text_chunks, words_at
 from duewatch.llm.buckets import Batches, deal, each_bucket
 from duewatch.llm.corpus import broadcast, identified_texts, or_empty, staged
-from duewatch.llm.multikey import LEADING_BYTES, sorted_ranks, words_at
+from duewatch.llm.multikey import sorted_ranks
 from duewatch.operators.joins import spread_join
 from duewatch.operators.sizing import use_all_cores
 
@@ -127,8 +127,7 @@ def _splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np.ndarra
 def _anchored_suffixes(batches: Batches, length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Records of `RUN` that hold every window once, with their sort keys: anchor bytes, then document and start."""
     for chunk in text_chunks(batches, CHUNK_BYTES):
-        texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-        data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        data, offsets = joined_bytes(chunk["text"])
         words = words_at(data)
         limits = np.append(offsets, offsets - length + 1)
         for low in range(0, len(data) - length + 1, SCAN_BYTES):
@@ -173,7 +172,7 @@ def _sort_bucket(length: int, _: int, blocks: Batches) -> Batches:
     def findings(run: np.ndarray, first: np.ndarray, stop: np.ndarray, windows: list | None = None) -> pa.RecordBatch:
         shift = start[run] - heads[run]
         content = pa.nulls(len(run), pa.binary()) if windows is None else pa.array(windows, pa.binary())
-        return pa.record_batch([doc_id[run], first + shift, stop + shift, content], ["doc_id", "start", "stop", "window"])
+        return pa.record_batch({"doc_id": doc_id[run], "start": first + shift, "stop": stop + shift, "window": content})
 
     leading = sorted_ranks(words, heads + anchor, heads + anchor + _anchor_bytes(length), np.zeros_like(heads))
     on_boundary = (leading == 0) | (leading == leading.max())
@@ -183,7 +182,8 @@ def _sort_bucket(length: int, _: int, blocks: Batches) -> Batches:
 
     # A run that equals an earlier one is repeated throughout, and its windows need no sorting.
     undecided = with_rivals(np.arange(len(heads)))
-    copied = _has_earlier(sorted_ranks(words, heads[undecided], tails[undecided], leading[undecided]), arrival[undecided])
+    ranks = sorted_ranks(words, heads[undecided], tails[undecided], leading[undecided])
+    copied = _has_earlier(ranks, arrival[undecided])
     yield findings(undecided[copied], heads[undecided[copied]], tails[undecided[copied]])
     undecided = with_rivals(undecided[~copied])
 

@@ -17,7 +17,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     padded_counts = words.counts + width
     starts = np.cumsum(padded_counts) - padded_counts
     padded = np.zeros(padded_counts.sum(), np.uint64)
-    padded[ranges(starts, words.counts)] = words.hashes[words.codes]
+    padded[ranges(starts, words.counts)] = words.hashes
     hashes = combined_hash(padded[shift : len(padded) - width + 1 + shift] for shift in range(width))
     for start, count in zip(starts.tolist(), words.counts.tolist(), strict=True):
         ordered = np.sort(hashes[start : start + max(count - width + 1, min(count, 1))])

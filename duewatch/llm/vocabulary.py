@@ -7,14 +7,16 @@ Zipf's law a bounded head of the vocabulary covers nearly all tokens, so the hea
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import Words, positions_in, split_words, text_chunks
-from duewatch.llm.buckets import Batches
+from duewatch.llm.batches import Words, split_words, text_chunks
+from duewatch.llm.buckets import Batches, buffered
 from duewatch.llm.corpus import broadcast, identified_texts, staged
 from duewatch.operators.joins import spread_join
 from duewatch.operators.sizing import use_all_cores
@@ -22,23 +24,22 @@ from duewatch.operators.sizing import use_all_cores
 # All token hashes are negative, which tells them from ranks in the head. This one also stands before a text's start.
 END = -1
 HEAD_WORDS = 1 << 20
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def split_tokens(texts: pa.Array) -> Words:
     words = split_words(texts)
-    hashes = np.append((words.hashes | np.uint64(1 << 63)).view(np.int64), END)
-    return Words(np.insert(words.codes, np.cumsum(words.counts), len(words.hashes)), hashes, words.counts + 1)
+    hashes = (words.hashes | np.uint64(1 << 63)).view(np.int64)
+    return Words(np.insert(hashes, np.cumsum(words.counts), END), words.counts + 1)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The `count` of every `token`."""
 
     def count(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            tokens = split_tokens(chunk["text"])
-            counts = np.bincount(tokens.codes)
-            yield pa.record_batch({"token": tokens.hashes, "count": counts}).filter(counts > 0)
+        chunks = text_chunks(batches, CHUNK_BYTES)
+        for seen in buffered(pa.record_batch({"token": split_tokens(chunk["text"]).hashes}) for chunk in chunks):
+            yield pa.record_batch(list(np.unique(seen["token"], return_counts=True)), ["token", "count"])
 
     per_chunk = use_all_cores(identified_texts(docs)).mapInArrow(count, "token long, count long")
     return per_chunk.groupBy("token").agg(F.sum("count").alias("count"))
@@ -48,12 +49,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 class Head:
     """The commonest tokens of a vocabulary, and how many tokens have each count.
 
-    tokens: ascending, with their `ranks` by falling count.
-    counts: by rank.
+    The position in `tokens` and `counts` is a token's rank.
     """
 
     tokens: np.ndarray
-    ranks: np.ndarray
     counts: np.ndarray
     count_of_counts: dict[int, int]
 
@@ -65,8 +64,11 @@ class Head:
         fitting = np.searchsorted(np.cumsum([histogram[count] for count in falling]), size, side="right")
         head = vocabulary.where(F.col("count") > [*falling, 0][fitting]).toArrow()
         head = head.sort_by([("count", "descending"), ("token", "ascending")])
-        ranks = np.argsort(head["token"].to_numpy())
-        return cls(head["token"].to_numpy()[ranks], ranks, head["count"].to_numpy(), histogram)
+        return cls(head["token"].to_numpy(), head["count"].to_numpy(), histogram)
+
+    @cached_property
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.tokens)
 
     @property
     def n_tokens(self) -> int:
@@ -79,9 +81,8 @@ class Head:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens in a row, each as its rank or else its hash, and the number of tokens of each text."""
         tokens = split_tokens(texts)
-        codes, found = tokens.hashes, positions_in(self.tokens, tokens.hashes)
-        codes[found >= 0] = self.ranks[found[found >= 0]]
-        return codes[tokens.codes], tokens.counts
+        ranks = self._ranks.get_indexer(tokens.hashes)
+        return np.where(ranks >= 0, ranks, tokens.hashes), tokens.counts
 
 
 def unigram_scores(docs: DataFrame, vocabulary: DataFrame, head: Head, smoothing: float = 0.1) -> DataFrame:

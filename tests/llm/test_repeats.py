@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from duewatch.llm.buckets import FAN_OUT_SETTING, pack_numbers, unpack_numbers
+from duewatch.llm.batches import words_at
+from duewatch.llm.buckets import FAN_OUT_SETTING
 from duewatch.llm.corpus import read_corpus
-from duewatch.llm.multikey import sorted_ranks, words_at
+from duewatch.llm.multikey import sorted_ranks
+from duewatch.llm.packing import pack_numbers, unpack_numbers
 from duewatch.llm.queries import repeated_passages
 from duewatch.llm.repeats import remove_repeats
 from duewatch.session import settings
@@ -44,7 +46,9 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("length", [13, 100])
 def test_many_buckets_and_odd_rows_match_brute_force(spark, length):
     draw, passage, long = random.Random(length), prose(1, 40), prose(2, 25_000)
-    quoting = [f"{prose(n, 5)} {passage[draw.randrange(60) : -draw.randrange(1, 60)]} {prose(-n, 5)}" for n in range(3, 150)]
+    quoting = [
+        f"{prose(n, 5)} {passage[draw.randrange(60) : -draw.randrange(1, 60)]} {prose(-n, 5)}" for n in range(3, 150)
+    ]
     few_letters = ["".join(draw.choices("ab\0", [30, 1, 1], k=400)) for _ in range(10)]
     edges = [passage[: length - 1], passage[:length], passage[1 : length + 1], "x" * 3000, "éñ😀" * 90]
     texts = [*quoting, *few_letters, *edges, None, "", long, long[60_000:] + "!"]
@@ -71,7 +75,9 @@ def test_an_empty_table(spark):
 def test_multikey_quicksort_orders_by_group_and_bytes(items):
     offsets = np.cumsum([0, *[len(text) for _, text in items]])
     words, groups = words_at("".join(text for _, text in items).encode()), np.array([group for group, _ in items], int)
-    assert sorted_ranks(words, offsets[:-1], offsets[1:], groups).tolist() == [sorted(items).index(item) for item in items]
+    assert sorted_ranks(words, offsets[:-1], offsets[1:], groups).tolist() == [
+        sorted(items).index(item) for item in items
+    ]
 
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 2**24 + 1)))
