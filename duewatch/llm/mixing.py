@@ -11,18 +11,21 @@ out step by step. Each document then finds its slot by arithmetic, without a glo
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.evaluation import with_value
-from duewatch.llm.corpus import staged
+from duewatch.llm.corpus import shuffle_partitions, staged
 
 # The key of the weight that all unlisted sources and null sources share.
 OTHER_SOURCES = None
 
-# These bound the two broadcast tables: a row per slot of the period, and a row per lane.
+# These bound what every task is told: a row per slot of the period, and an offset per lane.
 MAX_PERIOD = 10_000
 LANES = 65_536
 
@@ -66,10 +69,10 @@ def mix_sources(
     sources = sorted(weights, key=lambda source: (source is OTHER_SOURCES, source))
     shares = [weights[source] for source in sources] or [1]
     period = sum(shares)
-    ranked, n_rows = _ranked(docs, _stream_number(sources), seed)
+    ranked, n_rows = _ranked(docs, _stream_number(sources), len(sources), seed)
     length = n_rows if length is None else length
 
-    share = F.get(F.lit(shares), "stream")
+    share = _entry(shares, F.col("stream"))
     quota = _ceil_div(F.lit(length).cast("long") * share, period * block_rows) * block_rows + block_rows
     epochs = F.greatest(F.least(_ceil_div(quota - F.col("rank"), F.col("size")), F.lit(max_epochs)), F.lit(1))
     repeated = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.nvl2("stream", epochs - 1, F.lit(0)))))
@@ -99,7 +102,7 @@ def schedule_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     period = sum(shares)
 
     def bid(served: Column, stream: Column) -> Column:
-        share = F.get(F.lit(list(shares)), stream)
+        share = _entry(shares, stream)
         deadline, release = _deadline(served, share, period), _release(served, share, period)
         return F.struct(deadline.alias("deadline"), stream.alias("stream"), release.alias("release"))
 
@@ -124,28 +127,31 @@ def _stream_number(sources: Sequence[str | None]) -> Column:
     return F.coalesce(F.nullif(F.array_position(named, F.col("source")), F.lit(0)) - 1, F.lit(others)).cast("int")
 
 
-def _ranked(docs: DataFrame, stream: Column, seed: int) -> tuple[DataFrame, int]:
+def _ranked(docs: DataFrame, stream: Column, n_streams: int, seed: int) -> tuple[DataFrame, int]:
     """Rows as the struct `doc` with their `stream`, its `size` and their `rank` in it; and the number of ranked rows.
 
     A stream is dealt into lanes in proportion to its size, and each lane is numbered by itself from where the lanes
     before it end. So no task ranks a whole source, however large.
     """
-    spark = docs.sparkSession
     lot = F.xxhash64(F.lit(seed), "doc_id")
     rows = docs.select(F.struct("*").alias("doc"), stream.alias("stream"), lot.alias("lot"))
     sizes = dict(rows.groupBy("stream").count().collect())
-    all_rows, unweighted = sum(sizes.values()), sizes.pop(None, 0)
-    size = F.get(F.lit([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]), "stream").cast("long")
-    n_lanes = min(LANES, 16 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lanes = _ceil_div(F.coalesce(size, F.lit(unweighted)) * n_lanes, max(all_rows, 1))
-    rows = rows.withColumns({"size": size, "lane": F.pmod("lot", lanes)})
-
-    earlier = Window.partitionBy("stream").orderBy("lane")
-    counts = rows.groupBy("stream", "lane").count()
-    offsets = counts.select("stream", "lane", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("stream", "lane").orderBy("lot")))
-    joined = numbered.join(F.broadcast(offsets), ["stream", "lane"], "left")
-    return joined.withColumn("rank", F.col("offset") + F.col("number") - 1), all_rows - unweighted
+    lane_rows = sum(sizes.values()) / min(LANES, 16 * shuffle_partitions(docs.sparkSession)) or 1
+    sizes = [sizes.get(number, 0) for number in (*range(n_streams), None)]
+    lanes = [math.ceil(size / lane_rows) for size in sizes]
+    firsts, number = list(accumulate(lanes, initial=0)), F.coalesce("stream", F.lit(n_streams))
+    rows = rows.withColumn("lane", _entry(firsts, number) + F.pmod("lot", _entry(lanes, number)))
+
+    counts, offsets = dict(rows.groupBy("lane").count().collect()), []
+    for first, stop in pairwise(firsts[:-1]):
+        offsets += list(accumulate((counts.get(lane, 0) for lane in range(first, stop)), initial=0))[:-1]
+    rank = _entry(offsets, F.col("lane")) + F.row_number().over(Window.partitionBy("lane").orderBy("lot")) - 1
+    return rows.withColumns({"size": _entry(sizes, number), "rank": rank}), sum(sizes[:-1])
+
+
+def _entry(numbers: Sequence[int], index: Column) -> Column:
+    """An element of a constant list, or null beyond its end."""
+    return F.get(F.from_json(F.lit(json.dumps(list(numbers))), "array<long>"), index.cast("int"))
 
 
 def _release(block: Column, share: Column, period: int) -> Column:
