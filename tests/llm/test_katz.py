@@ -35,7 +35,8 @@ def by_brute_force(texts, order):
     def seen(context):
         kept = {token: count - given_up[len(context)][min(count, 6)] for token, count in followers[context].items()}
         total = followers[context].total()
-        return {token: count / (total + (sum(kept.values()) == total)) for token, count in kept.items()}
+        total += sum(kept.values()) == total
+        return {token: count / total for token, count in kept.items()}
 
     @cache
     def weight(context):
