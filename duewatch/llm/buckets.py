@@ -78,18 +78,21 @@ def _blocks(produce: Callable[[Batches], Batches], span: int, batches: Batches)
         sent, targets = (records if span > 1 else records.drop_columns("bucket")).take(order), targets[order]
         blocks = pa.array([pack(sent[start:stop]) for start, stop in runs(targets)], pa.list_(pa.binary()))
         yield pa.record_batch({"bucket": targets[run_starts(targets)], "block": blocks})
-        del records, sent
+        # Arrow would keep the freed buffers for itself, on top of what NumPy needs next.
+        del records, sent, targets, order
+        pa.default_memory_pool().release_unused()
 
 
 def buffered(batches: Batches, limit: int = BUFFER_BYTES) -> Batches:
-    """Join small batches into ones of up to `limit` bytes."""
+    """Join small batches into ones of about `limit` bytes, each passed on once another such batch wouldn't fit."""
     held, size = [], 0
     for batch in filter(len, batches):
-        if held and size + batch.nbytes > limit:
-            yield drained(held)
-            size = 0
         held.append(batch)
         size += batch.nbytes
+        if size + batch.nbytes > limit:
+            del batch
+            yield drained(held)
+            size = 0
     if held:
         yield drained(held)
 

@@ -66,7 +66,7 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 400_000, head_words: int = HEAD_WORDS
+    docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 320_000, head_words: int = HEAD_WORDS
 ) -> KatzModel:
     """Learn from every whole text and store the model in the new folder `path`.
 
@@ -196,7 +196,7 @@ def _counted(shared: Callable[[], Layout], batches: Batches) -> Batches:
     layout = shared()
     names = [*_gram_schema(layout.order, "count").names, "bucket"]
     chunks = (_ngrams(chunk["text"], layout)[0] for chunk in text_chunks(batches, CHUNK_BYTES))
-    for seen in buffered((pa.record_batch(columns, names[: layout.order]) for columns in chunks), 4 * PIECE_BYTES):
+    for seen in buffered((pa.record_batch(columns, names[: layout.order]) for columns in chunks), 3 * PIECE_BYTES):
         columns = _summed([column.to_numpy() for column in seen], np.ones(len(seen), np.int64))
         yield pa.record_batch([*columns, layout.shard_of(*columns[:2])], names)
 
@@ -212,7 +212,7 @@ def _asked(shared: Callable[[], Layout], number: int, passes: int, batches: Batc
         columns += [np.repeat(chunk["doc_id"].to_numpy(), lengths), shards]
         return pa.record_batch([column[rows] for column in columns], names)
 
-    for asked in buffered(map(in_this_pass, text_chunks(batches, CHUNK_BYTES)), 4 * PIECE_BYTES):
+    for asked in buffered(map(in_this_pass, text_chunks(batches, CHUNK_BYTES)), 3 * PIECE_BYTES):
         # N-grams with one previous token compress well together.
         yield asked.take(stable_order(asked["back1"].to_numpy() & 0xFFFF))
 

@@ -23,7 +23,7 @@ from duewatch.operators.sizing import use_all_cores
 
 # All token hashes are negative, which tells them from ranks in the head. This one also stands before a text's start.
 END = -1
-HEAD_WORDS = 1 << 20
+HEAD_WORDS = 1 << 19
 CHUNK_BYTES = 1 << 20
 
 
