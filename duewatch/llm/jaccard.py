@@ -110,8 +110,8 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
         yield pa.record_batch({"bucket": [bucket], "counters": [np.minimum(total, 2**31 - 1).astype(np.int32)]})
 
     per_task = deal(texts.select("text"), count, schema, (1 << COUNTER_BITS) // SLICE_COUNTERS)
-    totals = each_bucket(per_task, add, schema, "bucket long, counters array<int>").toArrow().sort_by("bucket")
-    return totals["counters"].combine_chunks().flatten().to_numpy()
+    totals = staged(each_bucket(per_task, add, schema, "bucket long, counters array<int>"), "shingle-counters")
+    return totals.toArrow().sort_by("bucket")["counters"].combine_chunks().flatten().to_numpy()
 
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
