@@ -170,8 +170,9 @@ def _tiles(blocks: DataFrame, signatures: DataFrame, percent: int, tile_docs: in
     """
     own_band = F.floor(F.log("size") / math.log(100.1 / percent))
     described = signatures.where(F.col("size") > 0).select("doc_id", "text_hash", "size", "bitmap").distinct()
-    banded = blocks.join(described, "doc_id").withColumn("home", F.explode(F.lit([True, False])))
-    banded = banded.withColumn("band", F.when(F.col("home"), own_band).otherwise(own_band - 1))
+    members = staged(blocks.join(described, "doc_id").withColumn("band", own_band), "block-members")
+    guests = members.withColumns({"band": F.col("band") - 1, "home": F.lit(False)})
+    banded = members.withColumn("home", F.lit(True)).union(guests)
 
     chunks = F.greatest(F.ceil(F.count("*") / tile_docs), F.least(F.ceil(F.sum("size") / TILE_SHINGLES), F.count("*")))
     has_pairs = F.bool_or("home") & (F.count("*") > 1)
