@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a text within `k` edits of a passage of `m` characters shares at least `m - q + 1 - k * q` of its
 q-grams, all on `k + 1` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
-only the bands that reach this count are aligned. The filter loses no match.
+only the passages that reach this count in a band are aligned. A passage may start at any character of its item, and
+the filter loses no match.
 
 The benchmark is indexed in blocks of bounded size. Each block is broadcast and takes one scan of the documents,
 which are never shuffled.
@@ -17,24 +18,24 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import ranges, runs, text_chunks
+from duewatch.llm.batches import ranges, run_starts, runs, text_chunks
 from duewatch.llm.corpus import broadcast, identified_texts, staged, without_ids
 from duewatch.operators.joins import spread_join
 from duewatch.operators.sizing import use_all_cores
 from duewatch.operators.unions import union_all
 from duewatch.sources.tables import empty_table
 
-MATCH = "doc_id bigint, item_id bigint, passage bigint, passage_chars bigint, edits bigint"
+MATCH = "doc_id bigint, item_id bigint, passage_start bigint, passage_chars bigint, edits bigint"
 
-BLOCK_PASSAGES = 16_384
+BLOCK_SECTIONS = 8192
 MAX_SLOT_BITS = 24
 CHUNK_BYTES = 2 << 20
 SCAN_CHARS = 1 << 16
 HITS_AT_ONCE = 1 << 20
-BANDS_AT_ONCE = 2048
+BANDS_AT_ONCE = 128
 SPACE = ord(" ")
 
 
@@ -42,8 +43,8 @@ SPACE = ord(" ")
 class MatchRules:
     """What counts as a match. Case is ignored, and every run of other characters than letters and digits is a space.
 
-    passage_chars: an item is cut into equal passages of at least this length, so that partial quotes are found too.
-        An item that matches as a whole always has a passage that matches.
+    passage_chars: a passage is any stretch of an item from this length to just under twice it, wherever it starts.
+        A longer quote that matches always holds a passage that matches. A shorter item is its own only passage.
     edit_percent: a passage matches a stretch of text that is within this many edits per 100 of its characters.
     min_chars: shorter items, such as "yes", would match innocent text and are not looked for.
     q: the q-gram length. It changes the speed, never the result.
@@ -59,6 +60,10 @@ class MatchRules:
         if self.least_hits(lengths).min() < 1:
             raise ValueError("These edits could destroy every q-gram of a passage; choose a smaller q")
 
+    @property
+    def longest(self) -> int:
+        return 2 * self.passage_chars - 1
+
     def budget(self, length: np.ndarray) -> np.ndarray:
         return length * self.edit_percent // 100
 
@@ -67,7 +72,10 @@ class MatchRules:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """A row of `MATCH` for each document and benchmark passage that it holds, with the fewest `edits` needed.
+    """A row of `MATCH` for each document and each stretch of a benchmark item that it quotes.
+
+    Matching passages that overlap or touch in the item make one stretch. Its start and length count compared
+    characters, and `edits` is the fewest that any of its passages needs.
 
     Texts of any length are searched whole. Null and empty texts and rows without an id match nothing, on either side.
     Repeated rows count once, other columns are ignored, and an empty table gives no matches.
@@ -75,9 +83,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Mat
     texts = use_all_cores(identified_texts(docs))
     found = [empty_table(docs.sparkSession, MATCH)]
     folding = folding_table()
-    for passages in batched(_passages(benchmark, rules, folding), BLOCK_PASSAGES):
-        found.append(_search(texts, PassageIndex(passages, rules, folding)))
-    return union_all(*found)
+    for sections in batched(_sections(benchmark, rules, folding), BLOCK_SECTIONS):
+        found.append(_search(texts, PassageIndex(sections, rules, folding)))
+    return _merged(union_all(*found))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -126,16 +134,20 @@ def fold(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, in a hash table. A collision only adds hits, which is safe for a filter."""
+    """The q-grams of a block of sections, in a hash table. A collision only adds hits, which is safe for a filter."""
 
-    def __init__(self, passages: Sequence[tuple[int, int, np.ndarray]], rules: MatchRules, folding: np.ndarray) -> None:
-        items, numbers, texts = zip(*passages, strict=True)
+    def __init__(self, sections: Sequence[tuple[int, int, np.ndarray]], rules: MatchRules, folding: np.ndarray) -> None:
+        items, item_offsets, texts = zip(*sections, strict=True)
         self.rules, self.folding = rules, folding
-        self.items, self.numbers = np.array(items), np.array(numbers)
+        self.items, self.item_offsets = np.array(items), np.array(item_offsets)
         self.points = np.concatenate(texts)
         self.lengths = np.array([len(text) for text in texts])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.max_edits = int(rules.budget(self.lengths).max())
+        self.shortest, longest = np.minimum(self.lengths, rules.passage_chars), np.minimum(self.lengths, rules.longest)
+        self.least_hits = np.array(
+            [rules.least_hits(np.arange(low, high + 1)).min() for low, high in zip(self.shortest, longest, strict=True)]
+        )
+        self.max_edits = int(rules.budget(longest).max())
         # Diagonals are counted in strips. A band is two neighbouring strips, so every match lies within one band.
         self.strip = self.max_edits + 1
 
@@ -144,14 +156,14 @@ class PassageIndex:
         positions = ranges(self.starts, n_grams)
         slots = self._slots(self.points)[positions]
         order = np.argsort(slots)
-        self.gram_passage = np.repeat(np.arange(len(texts)), n_grams)[order]
-        self.gram_offset = positions[order] - self.starts[self.gram_passage]
+        self.gram_section = np.repeat(np.arange(len(texts)), n_grams)[order]
+        self.gram_offset = positions[order] - self.starts[self.gram_section]
         per_slot = np.bincount(slots, minlength=1 << self.slot_bits)
         self.occupied = per_slot > 0
         self.slot_starts = np.cumsum(np.append(0, per_slot), dtype=np.int32)
 
     def search(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Rows of `MATCH`. A passage may be reported more than once for a document."""
+        """Rows of `MATCH`. Those of one document and item may repeat and overlap."""
         texts = [text.decode(errors="replace") for text in docs["text"].cast(pa.large_binary()).to_pylist()]
         points, offsets = fold(texts, self.folding)
         # Stretches overlap by the longest match, so each match lies wholly within one of them.
@@ -159,12 +171,22 @@ class PassageIndex:
         bands = [self._bands(points, offsets, start, start + reach) for start in range(0, len(points), SCAN_CHARS)]
         bands = np.concatenate([np.empty((3, 0), np.int64), *bands], axis=1)
         for start in range(0, bands.shape[1], BANDS_AT_ONCE):
-            doc, passage, diagonal = bands[:, start : start + BANDS_AT_ONCE]
-            edits = self._align(points, offsets[doc], offsets[doc + 1], passage, diagonal)
-            ids = docs["doc_id"].to_numpy()[doc]
-            columns = [ids, self.items[passage], self.numbers[passage], self.lengths[passage], edits]
-            rows = pa.record_batch(columns, ["doc_id", "item_id", "passage", "passage_chars", "edits"])
-            yield rows.filter(edits <= self.rules.budget(self.lengths[passage]))
+            doc, section, diagonal = bands[:, start : start + BANDS_AT_ONCE]
+            run_ends = self._run_ends(points, offsets[doc], offsets[doc + 1], section, diagonal)
+            band, first, stop, edits = self._align(run_ends, section, *self._likely_starts(run_ends, section))
+            apart = band * run_ends.shape[1]
+            covered = np.maximum.accumulate(np.append(-1, apart + stop))[:-1]
+            heads = np.flatnonzero(apart + first > covered)
+            doc, section, first = doc[band[heads]], section[band[heads]], first[heads]
+            yield pa.record_batch(
+                {
+                    "doc_id": docs["doc_id"].to_numpy()[doc],
+                    "item_id": self.items[section],
+                    "passage_start": self.item_offsets[section] + first,
+                    "passage_chars": np.maximum.reduceat(stop, heads) - first,
+                    "edits": np.minimum.reduceat(edits, heads),
+                }
+            )
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         """The hash slot of the q-gram at each position."""
@@ -185,58 +207,86 @@ class PassageIndex:
             yield np.repeat(positions[start:stop], counts[start:stop]), ranges(first[start:stop], counts[start:stop])
 
     def _bands(self, points: np.ndarray, offsets: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Document, passage and first diagonal of each band in a stretch of text that has the hits a match needs."""
+        """Document, section and first diagonal of each band in a stretch of text that has the hits a match needs."""
         origin = start - int(self.lengths.max())
         shape = len(offsets), len(self.lengths), (stop - origin) // self.strip + 2
         strips, counts = np.empty(0, np.int64), np.empty(0)
         for position, gram in self._hits(points[start:stop]):
             doc = np.searchsorted(offsets, start + position, side="right") - 1
             diagonal = start + position - self.gram_offset[gram]
-            keys = np.ravel_multi_index((doc, self.gram_passage[gram], (diagonal - origin) // self.strip), shape)
+            keys = np.ravel_multi_index((doc, self.gram_section[gram], (diagonal - origin) // self.strip), shape)
             keys, hits = np.unique(keys, return_counts=True)
             if len(strips):
                 keys, merged = np.unique(np.append(strips, keys), return_inverse=True)
                 hits = np.bincount(merged, np.append(counts, hits))
             strips, counts = keys, hits
         counts[:-1] += counts[1:] * (strips[1:] == strips[:-1] + 1)
-        least_hits = self.rules.least_hits(self.lengths)
-        likely = counts >= least_hits.min()
-        doc, passage, strip = np.unravel_index(strips[likely], shape)
-        return np.stack([doc, passage, origin + strip * self.strip])[:, counts[likely] >= least_hits[passage]]
+        likely = counts >= self.least_hits.min()
+        doc, section, strip = np.unravel_index(strips[likely], shape)
+        return np.stack([doc, section, origin + strip * self.strip])[:, counts[likely] >= self.least_hits[section]]
 
-    def _align(
-        self, points: np.ndarray, text_start: np.ndarray, text_end: np.ndarray, passage: np.ndarray, first: np.ndarray
+    def _run_ends(
+        self, points: np.ndarray, text_start: np.ndarray, text_end: np.ndarray, section: np.ndarray, first: np.ndarray
     ) -> np.ndarray:
-        """The fewest edits between each passage and any stretch of its text near the band from diagonal `first`.
-
-        All bands advance together, one passage character at a time. `cost[b, d]` is the cost so far on diagonal `d`.
-        """
-        steps = np.arange(2 * self.strip + self.max_edits, dtype=np.int32)
-        lengths = self.lengths[passage]
-        rows = np.arange(lengths.max())
-        wanted = self.points.take(self.starts[passage, None] + rows, mode="clip")
-        positions = (first - self.max_edits)[:, None] + np.arange(len(rows) + len(steps))
+        """By band, section character and diagonal near `first`: the next character at which the text differs."""
+        width = 2 * self.strip + self.max_edits
+        rows = np.arange(self.lengths[section].max() + 1, dtype=np.int32)
+        wanted = self.points.take(self.starts[section, None] + rows, mode="clip")
+        positions = (first - self.max_edits)[:, None] + np.arange(len(rows) + width - 1)
         inside = (positions >= text_start[:, None]) & (positions < text_end[:, None])
         text = np.where(inside, points.take(positions, mode="clip"), 0)
-
-        cost, edits = np.zeros((len(passage), len(steps)), np.int32), np.zeros(len(passage), np.int64)
-        for row in rows:
-            deleted = cost[:, 1:] + 1
-            cost += text[:, row : row + len(steps)] != wanted[:, row, None]
-            np.minimum(cost[:, :-1], deleted, out=cost[:, :-1])
-            cost = np.minimum.accumulate(cost - steps, axis=1) + steps
-            complete = lengths == row + 1
-            edits[complete] = cost[complete].min(axis=1)
-        return edits
-
-
-def _passages(benchmark: DataFrame, rules: MatchRules, folding: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Item id, number and compared characters of every passage. The benchmark arrives one partition at a time."""
+        differs = np.lib.stride_tricks.sliding_window_view(text, width, axis=1) != wanted[:, :, None]
+        differs[rows >= self.lengths[section, None]] = True
+        ends = np.where(differs, rows[:, None], rows[-1])
+        for row in rows[-2::-1]:
+            np.minimum(ends[:, row], ends[:, row + 1], out=ends[:, row])
+        return ends
+
+    def _likely_starts(self, run_ends: np.ndarray, section: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each band and section character from which some passage has the shared q-grams that a match needs."""
+        rules, rows = self.rules, np.arange(run_ends.shape[1])
+        shared = run_ends.max(axis=2) - rows >= rules.q
+        before = np.cumsum(shared, axis=1) - shared
+        # Of the passages with one start and one budget, the shortest matches if any does.
+        lengths = np.arange(rules.passage_chars, rules.longest + 1)
+        likely = np.zeros_like(shared)
+        for length in (self.shortest[section, None], *lengths[run_starts(rules.budget(lengths))[1:]]):
+            stop = rows[None] + length
+            hits = np.take_along_axis(before, np.minimum(stop - rules.q + 1, rows[-1]), axis=1) - before
+            likely |= (stop <= self.lengths[section, None]) & (hits >= rules.least_hits(length))
+        return np.nonzero(likely)
+
+    def _align(self, run_ends: np.ndarray, section: np.ndarray, band: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Band, start, furthest stop and fewest edits of the passages that match from each of these starts.
+
+        All advance together, one edit at a time. `reach[s, d]` is how far into its section `s` gets on diagonal `d`.
+        """
+        _, height, width = run_ends.shape
+        cells = band[:, None] * height * width + np.arange(width)
+        shortest, end, reach = self.shortest[section[band]], self.lengths[section[band], None], start[:, None]
+        stop, fewest = np.zeros_like(start), np.full_like(start, -1)
+        for edits in range(self.max_edits + 1):
+            matched = run_ends.take(cells + reach * width)
+            length = np.minimum(matched.max(axis=1) - start, self.rules.longest)
+            fits = (length >= shortest) & (edits <= self.rules.budget(length))
+            stop[fits] = (start + length)[fits]
+            fewest[fits & (fewest < 0)] = edits
+            reach = np.minimum(matched + 1, end)
+            reach[:, :-1] = np.maximum(reach[:, :-1], reach[:, 1:])
+            np.maximum(reach[:, 1:], matched[:, :-1], out=reach[:, 1:])
+        return np.stack([band, start, stop, fewest])[:, fewest >= 0]
+
+
+def _sections(benchmark: DataFrame, rules: MatchRules, folding: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Item id, offset and compared characters of every section. The benchmark arrives one partition at a time.
+
+    The sections of a long item overlap by the longest passage, so each passage lies wholly within one of them.
+    """
     for item_id, text in benchmark.select("item_id", "text").dropna().toLocalIterator():
         points = fold([f" {text} "], folding)[0][1:-1]
         if len(points) >= rules.min_chars:
-            for number, passage in enumerate(np.array_split(points, max(1, len(points) // rules.passage_chars))):
-                yield item_id, number, passage
+            for offset in range(0, max(1, len(points) - rules.longest), rules.longest):
+                yield item_id, offset, points[offset : offset + 2 * rules.longest]
 
 
 def _search(texts: DataFrame, index: PassageIndex) -> DataFrame:
@@ -247,5 +297,22 @@ def _search(texts: DataFrame, index: PassageIndex) -> DataFrame:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             yield from block.search(chunk)
 
-    matches = texts.mapInArrow(search, MATCH).groupBy("doc_id", "item_id", "passage", "passage_chars")
-    return staged(matches.agg(F.min("edits").alias("edits")), "benchmark-matches")
+    return staged(texts.mapInArrow(search, MATCH).distinct(), "benchmark-matches")
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """Join the stretches of an item that overlap or touch, whichever bands, sections or blocks found them."""
+    start, stop = F.col("passage_start"), F.col("passage_start") + F.col("passage_chars")
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy(start)
+    covered = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        matches.withColumn("after_gap", start > covered)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy("doc_id", "item_id", "stretch")
+        .agg(
+            F.min(start).alias("passage_start"),
+            (F.max(stop) - F.min(start)).alias("passage_chars"),
+            F.min("edits").alias("edits"),
+        )
+        .drop("stretch")
+    )

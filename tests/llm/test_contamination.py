@@ -25,6 +25,33 @@ def least_edits(passage, text):
     return row.min()
 
 
+def quoted_stretches(item, text):
+    """Start, length and fewest edits of each quoted stretch, from the whole table of every start in the item."""
+    shortest, steps = min(80, len(item)), np.arange(len(text) + 1, dtype=np.int16)
+    differs = np.array(list(item))[:, None] != np.array(list(text))
+    table, passages, stretches = np.zeros((len(item) - shortest + 1, len(steps)), np.int16), [], []
+    for length in range(1, min(159, len(item)) + 1):
+        above = table[: len(item) - length + 1]
+        table = above + 1
+        table[:, 1:] = np.minimum(table[:, 1:], above[:, :-1] + differs[length - 1 :][: len(above)])
+        table = np.minimum.accumulate(table - steps, axis=1) + steps
+        least = table.min(axis=1).tolist()
+        if 100 * min(least) > 8 * 159:
+            break
+        if length >= shortest:
+            passages += [(at, at + length, edits) for at, edits in enumerate(least) if 100 * edits <= 8 * length]
+    for start, stop, edits in sorted(passages):
+        if stretches and start <= stretches[-1][1]:
+            start, earlier_stop, earlier_edits = stretches.pop()
+            stop, edits = max(stop, earlier_stop), min(edits, earlier_edits)
+        stretches.append((start, stop, edits))
+    return [(start, stop - start, edits) for start, stop, edits in stretches]
+
+
+def folded(text):
+    return re.sub(r"\W+", " ", text.lower())
+
+
 def edited(text, edits, draw):
     for _ in range(edits):
         at = draw.randrange(len(text))
@@ -38,25 +65,40 @@ def items(spark, rows):
 
 @pytest.mark.parametrize("q", [4, 9])
 def test_the_filter_loses_no_match(spark, monkeypatch, q):
-    monkeypatch.setattr(contamination, "BLOCK_PASSAGES", 5)
+    monkeypatch.setattr(contamination, "BLOCK_SECTIONS", 5)
     monkeypatch.setattr(contamination, "SCAN_CHARS", 500)
     monkeypatch.setattr(contamination, "HITS_AT_ONCE", 50)
-    draw, benchmark = random.Random(q), [prose(1, 7), prose(2, 20), prose(3, 45), "ha " * 20]
+    draw, benchmark = random.Random(q), [prose(1, 7), prose(2, 20), prose(3, 45), "ha " * 20, prose(4, 62)]
     quotes = [edited(item, edits, draw) for item in benchmark for edits in range(0, len(item) // 7)]
     texts = [f"{prose(n + 9, n % 3 * 9)}{quote}{prose(-n - 9, n % 2 * 9)}" for n, quote in enumerate(quotes)]
     expected = []
     for item_id, item in enumerate(benchmark):
-        letters = list(re.sub(r"\W+", " ", item.lower()).strip())
-        for number, passage in enumerate(np.array_split(letters, max(1, len(letters) // 80))):
-            for doc_id, text in enumerate(texts):
-                if 100 * (edits := least_edits(passage, re.sub(r"\W+", " ", text.lower()))) <= 8 * len(passage):
-                    expected.append((doc_id, item_id, number, len(passage), edits))
+        for doc_id, text in enumerate(texts):
+            expected += [(doc_id, item_id, *row) for row in quoted_stretches(folded(item).strip(), folded(text))]
     found = find_passages(
         documents(spark, list(enumerate(texts))), items(spark, list(enumerate(benchmark))), MatchRules(q=q)
     )
     assert rows_of(found) == sorted(expected) and 0 < len({row[0] for row in expected}) < len(texts)
 
 
+@pytest.mark.parametrize("n_words", [22, 120])
+def test_a_quote_is_found_wherever_it_starts_in_the_item(spark, n_words):
+    item = folded(prose(1, n_words)).strip()
+    starts = range(len(item) - 79)
+    quotes = [(at, f"{prose(at + 9, 9)} 0{item[at : at + 80]}0 {prose(-at - 9, 9)}") for at in starts]
+    found = rows_of(find_passages(documents(spark, quotes), items(spark, [(1, item)])))
+    assert [row[0] for row in found] == list(starts)
+    assert all(start <= at and at + 80 <= start + chars and edits == 0 for at, _, start, chars, edits in found)
+
+
+def test_a_longer_passage_has_a_larger_budget(spark):
+    item = folded(prose(1, 30)).replace(" ", "")[:100]
+    within, beyond = (item[:45] + "0" * edits + item[45 + edits :] for edits in (8, 9))
+    assert all(least_edits(item[at : at + 80], within) > 6 for at in range(21))
+    found = find_passages(documents(spark, [(1, within), (2, beyond)]), items(spark, [(7, item)]))
+    assert rows_of(found) == [(1, 7, 0, 100, 8)]
+
+
 def test_odd_rows(spark):
     item, short = "Élan " + prose(1, 11), "Yes, it is."
     benchmark = items(spark, [(7, item), (7, item), (5, item), (8, None), (9, ""), (10, short), (None, prose(2, 30))])
