@@ -14,12 +14,13 @@ Trees are merged by aggregation, so a host may have any number of pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from xxhash import xxh3_64_intdigest
 
 from duewatch.llm.batches import text_chunks
@@ -33,14 +34,15 @@ CHUNK_BYTES = 4 << 20
 ATTENUATION = 0.9
 OUTSIDE_ARTICLE = 0.25
 PHRASE = re.compile(r"[^\W\d][^.!?:|·•\n0-9]*")
+ENTRY = ("node", "importance", "chars")
 
 
-def site_style_trees(pages: DataFrame, min_page_share: float = 0.05) -> DataFrame:
+def site_style_trees(pages: DataFrame) -> DataFrame:
     """The merged tree of each host: `site`, `node`, `pages`, `styles`, mean `chars`, and importance from 0 to 1.
 
     `presentation` and `content` are one less the mean entropy, over the host's pages, of a node's styles and phrases;
-    `importance` combines them. A node on one page only, or on less than `min_page_share` of the host's, is no part of
-    the template and is left out. So a tree is at most `1 / min_page_share` times as large as the host's mean page.
+    `importance` combines them. `site_pages` counts the host's pages. A node on one page only is no part of the
+    template and is left out; every other node is kept.
     """
     seen = _with_site(pages).dropna(subset="site").select("site", "text")
     features = seen.mapInArrow(_features, "site long, node long, feature long, length long, pages long")
@@ -58,37 +60,43 @@ def site_style_trees(pages: DataFrame, min_page_share: float = 0.05) -> DataFram
     )
     shared = staged(nodes.where(F.col("pages") > 1), "style-nodes")
     roots = shared.where(F.col("node") == F.col("site")).select("site", F.col("pages").alias("site_pages"))
-    common = spread_join(shared, roots, ["site"]).where(F.col("pages") >= min_page_share * F.col("site_pages"))
-    common = common.withColumns({name: 1 - F.col(name) / F.log1p("site_pages") for name in ("presentation", "content")})
+    trees = spread_join(shared, roots, ["site"])
+    trees = trees.withColumns({name: 1 - F.col(name) / F.log1p("site_pages") for name in ("presentation", "content")})
     varied = (1 - F.pow(ATTENUATION, "styles")) * F.col("presentation")
     # Rounding hides the order in which the sums were added, which would otherwise decide ties.
     importance = F.round(F.col("content") + (1 - F.col("content")) * varied, 6)
-    return common.withColumn("importance", importance).drop("site_pages")
+    return trees.withColumn("importance", importance)
 
 
-def extract_main_text(pages: DataFrame, trees: DataFrame, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, trees: DataFrame, threshold: float = 0.5, min_page_share: float = 0.05
+) -> DataFrame:
     """One row per input row: `page_id`, `url` and the main `text`, with character references decoded.
 
     A branch goes if its importance is below `threshold` times that of the page's weightiest node, the first on a tie.
     So even a page that its host repeats many times keeps its article. Pages of any length are read whole; null or
     empty html gives an empty text. A page without a host is judged by its markup alone. Null ids pass through, other
     columns are ignored, and an empty table gives an empty result.
+
+    `min_page_share` changes the plan, never the result. The nodes on that share of a host's pages or more go to all of
+    its pages in one row, at most `1 / min_page_share` times as large as its mean page. Each rarer node is joined to
+    just the pages that have it.
     """
-    entries = F.collect_list(F.struct("node", "importance", "chars")).alias("tree")
-    by_site = staged(trees.groupBy("site").agg(entries), "style-trees")
+    is_common = F.col("pages") >= min_page_share * F.col("site_pages")
+    entries = F.collect_list(F.struct(*ENTRY)).alias("tree")
+    by_site = staged(trees.where(is_common).groupBy("site").agg(entries), "style-trees")
+    rare = staged(trees.where(~is_common).select("site", *ENTRY), "rare-nodes")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            texts, known = [], {}
-            for site, html, tree in zip(chunk["site"].to_pylist(), _html(chunk), chunk["tree"], strict=True):
-                if site not in known:
-                    known[site] = {row["node"]: (row["importance"], row["chars"]) for row in tree.as_py() or ()}
-                page = Page(html, site or 0)
-                texts.append(page.text(important_nodes(page.nodes, known[site], threshold)))
+            texts = []
+            for (page, common), own in zip(_pages_with_trees(chunk), chunk["rare"], strict=True):
+                tree = ChainMap(common, _by_node(own)) if own.is_valid else common
+                texts.append(page.text(important_nodes(page.nodes, tree, threshold)))
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    joined = spread_join(_with_site(pages), by_site, ["site"], "left")
-    return joined.mapInArrow(extract, "page_id long, url string, text string")
+    joined = _with_rare_nodes(_with_site(pages), by_site, rare)
+    return spread_join(joined, by_site, ["site"], "left").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def important_nodes(nodes: Sequence[Node], tree: Mapping[int, tuple[float, float]], threshold: float) -> set[int]:
@@ -159,6 +167,39 @@ def _inherited(nodes: Sequence[Node], flags: Sequence[bool]) -> list[bool]:
     return flags
 
 
+def _with_rare_nodes(pages: DataFrame, by_site: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add each page's own entries of `rare`, or null. Ids may repeat or be null, so a page is known by its html."""
+    if rare.isEmpty():
+        return pages.withColumn("rare", F.lit(None).cast(ArrayType(rare.select(*ENTRY).schema)))
+    pages = pages.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    concerned = spread_join(pages.select("site", "digest", "text"), rare.select("site").distinct(), ["site"])
+    concerned = spread_join(concerned, by_site, ["site"], "left")
+    lacking = staged(concerned.mapInArrow(_lacking_nodes, "site long, digest binary, nodes array<long>"), "page-nodes")
+    found = spread_join(lacking.select("site", "digest", F.explode("nodes").alias("node")), rare, ["site", "node"])
+    by_page = found.groupBy("site", "digest").agg(F.collect_set(F.struct(*ENTRY)).alias("rare"))
+    return spread_join(pages, staged(by_page, "page-trees"), ["site", "digest"], "left").drop("digest")
+
+
+def _lacking_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages that have nodes outside their `tree`, with the keys of these."""
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        keys = [[node.key for node in page.nodes if node.key not in tree] for page, tree in _pages_with_trees(chunk)]
+        rows = chunk.select(["site", "digest"]).append_column("nodes", pa.array(keys, pa.list_(pa.int64())))
+        yield rows.filter(pa.array(map(bool, keys), pa.bool_()))
+
+
+def _pages_with_trees(chunk: pa.RecordBatch) -> Iterator[tuple[Page, dict[int, tuple[float, float]]]]:
+    known = {}
+    for site, html, tree in zip(chunk["site"].to_pylist(), _html(chunk), chunk["tree"], strict=True):
+        if site not in known:
+            known[site] = _by_node(tree)
+        yield Page(html, site or 0), known[site]
+
+
+def _by_node(entries: pa.ListScalar) -> dict[int, tuple[float, float]]:
+    return {row["node"]: (row["importance"], row["chars"]) for row in entries.as_py() or ()}
+
+
 def _with_site(pages: DataFrame) -> DataFrame:
     rows = use_all_cores(pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("text")))
     return rows.withColumn("site", _site(F.col("url")))

@@ -45,6 +45,27 @@ def test_entropy_alone_removes_a_template_of_the_same_host(spark):
     assert prose(-1, 60) in elsewhere
 
 
+def test_a_layout_on_a_small_share_of_a_host_loses_its_template(spark):
+    few = [(n, "https://news.example/", unmarked_page(n)[0]) for n in range(1, 201)]
+    many = [(n, "https://news.example/", f"<section>{prose(n, 5)}</section>") for n in range(201, 4201)]
+    pages = from_rows(spark, few + many, SCHEMAS["pages"])
+    trees = site_style_trees(pages)
+    found = rows_of(extract_main_text(pages, trees), "page_id", "text")
+    assert found == rows_of(extract_main_text(pages, trees, min_page_share=0), "page_id", "text")
+    # Every fourth article is so short that a block on only one page in twenty outweighs it, under either plan.
+    assert [row for row in found[:200] if row[0] % 4] == [(n, unmarked_page(n)[1]) for n in range(1, 201) if n % 4]
+    assert found[200:] == [(n, prose(n, 5)) for n in range(201, 4201)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_nodes_joined_page_by_page_give_the_same_texts_whatever_the_ids(spark):
+    numbers = [*range(1, 25), 1]
+    rows = [(n % 2 or None, "https://news.example/", unmarked_page(n)[0]) for n in numbers]
+    pages = from_rows(spark, [*rows, (None, None, "<p>No host.")], SCHEMAS["pages"])
+    found = extract_main_text(pages, site_style_trees(pages), min_page_share=2)
+    assert rows_of(found, "text") == sorted([("No host.",), *[(unmarked_page(n)[1],) for n in numbers]])
+
+
 def test_markup_removes_what_differs_on_every_page(spark):
     def page(n):
         return f"""<html><head><title>t{n}</title><style>p {{}}</style></head><body class="has-sidebar"><form>
