@@ -50,7 +50,7 @@ def mix_sources(
     weights: Weights,
     block_rows: int = 8,
     length: int | None = None,
-    max_epochs: int = 4,
+    max_epochs: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Place every document in a mix of `length` rows, by default as many as have a weight.
@@ -59,10 +59,11 @@ def mix_sources(
     row's `position` (all counted from 0), and `in_mix`. Read the rows that are `in_mix` in order of `position`.
 
     Each source is read in an order shuffled by `seed` and `doc_id`. One with too few documents starts over in a
-    further `epoch`, so its rows repeat; after `max_epochs` its positions stay empty. The surplus of a source with too
-    many lies beyond `length` and is not `in_mix`. Unlisted and null sources share the weight of `OTHER_SOURCES`;
-    without one, they get null positions. Equal deadlines go to the source that sorts first. Repeated rows and null
-    ids get positions of their own, the text is never read, and an empty table gives an empty result.
+    further `epoch`, as often as its share needs. Only if `max_epochs` is given do its positions stay empty after that
+    many. The surplus of a source with too many lies beyond `length` and is not `in_mix`. Unlisted and null sources
+    share the weight of `OTHER_SOURCES`; without one, they get null positions. Equal deadlines go to the source that
+    sorts first. Repeated rows and null ids get positions of their own, the text is never read, and an empty table
+    gives an empty result.
     """
     if min(weights.values(), default=1) < 1 or sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"Weights must be positive whole numbers that add up to at most {MAX_PERIOD}")

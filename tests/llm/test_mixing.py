@@ -56,6 +56,14 @@ def test_the_mix_meets_its_weights_at_every_block(spark):
     assert rows_of(reseeded) != rows_of(mixed) == rows_of(again)
 
 
+def test_a_small_source_fills_all_its_positions(spark):
+    docs = corpus(spark, {"web": 1002, **{f"site{n}": 105 for n in range(19)}, "small": 3})
+    weights = tempered_weights(docs)
+    rows = rows_of(mix_sources(docs, weights).where("in_mix"), "position", "source")
+    assert [position for position, _ in rows] == list(range(3000))
+    assert_fair([source for _, source in rows[::8]], weights)
+
+
 def test_unweighted_missing_and_exhausted_sources(spark):
     mixed = mix_sources(corpus(spark, {"tiny": 1, "unlisted": 1}), {"tiny": 1, "void": 1}, 1, length=100, max_epochs=3)
     assert rows_of(mixed, "source", "position", "in_mix") == [
