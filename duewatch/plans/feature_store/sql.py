@@ -109,12 +109,17 @@ QUALIFY feature_timestamp = max(feature_timestamp) OVER rivals"""
 
 FEATURE_STORE_REBUILD = f"""
 WITH {FLAGGED}, {SAVINGS_REPORTS},
-night_rows AS ({
+all_nights AS ({
     NIGHTLY_FEATURES_BETWEEN.format(
         first="(SELECT min(txn_timestamp)::DATE::TIMESTAMP FROM bank_transactions)",
         last="(SELECT max(txn_timestamp)::DATE + INTERVAL 1 DAY FROM bank_transactions)",
     )
 }),
+silences AS (
+    SELECT txn_day, lead(txn_day) OVER (ORDER BY txn_day) AS next_day
+    FROM (SELECT DISTINCT txn_timestamp::DATE AS txn_day FROM bank_transactions) QUALIFY next_day - txn_day > 30
+),
+night_rows AS (FROM all_nights ANTI JOIN silences ON feature_timestamp > txn_day + 1 AND feature_timestamp < next_day),
 points AS (SELECT customer_id, feature_timestamp, epoch_ms(feature_timestamp) AS ms FROM night_rows),
 vectors AS (SELECT p.customer_id, feature_timestamp, {VECTOR} FROM points p {WINDOW_OF_P} GROUP BY 1, 2),
 per_account AS (

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,17 @@ def thinned_history(rows: DataFrame, view: FeatureView, as_of: datetime) -> Data
     return rows.where(reachable).withColumn("replaced_rows", F.lit(0)).unionByName(weekly)
 
 
-def rebuilt_history(customers: DataFrame, enriched: DataFrame, balances: DataFrame, nights: Grid) -> DataFrame:
-    """All eleven features for every customer at every midnight of `nights`."""
+def rebuilt_history(
+    customers: DataFrame, enriched: DataFrame, balances: DataFrame, periods: Sequence[Grid]
+) -> DataFrame:
+    """All eleven features for every customer at every midnight of `periods`."""
     key = list(HISTORY_KEY)
     # The optimizer doesn't count the rows that each night adds, and would broadcast sides that are far too large.
     vectors = midnight_snapshots(contributions(enriched)).hint("merge")
-    savings = change_per_night(customers, owned_savings_reports(balances), nights).hint("merge")
+    reports = owned_savings_reports(balances)
+    savings = union_all(*[change_per_night(customers, reports, nights) for nights in periods]).hint("merge")
     return (
-        nightly_features(customers, enriched, nights.first, nights.last)
+        union_all(*[nightly_features(customers, enriched, nights.first, nights.last) for nights in periods])
         .join(vectors, key, "left")
         .join(savings, key, "left")
         .withColumns({name: or_zero(name) for name in ROLLING_FEATURES})
@@ -55,23 +59,32 @@ def rebuilt_history(customers: DataFrame, enriched: DataFrame, balances: DataFra
     )
 
 
-def _nights_of(transactions: DataFrame, first: datetime | None, last: datetime | None) -> Grid:
-    """The given midnights; by default those that enclose the bank's period of business.
+def _nights_of(transactions: DataFrame, first: datetime | None, last: datetime | None) -> tuple[list[Grid], datetime]:
+    """The midnights to rebuild, by default those that enclose each period of business, and the one to serve online.
 
-    A silence that outlasts all features ends a period, and the one with the most transactions is taken. So a wrongly
-    dated row neither adds years of nights nor moves the online tables to a time when all windows are empty.
+    A silence that outlasts all features ends a period, so a wrongly dated row adds two nights, not years of them.
+    Without `last`, the newest period that has begun is served, so a row dated in the future empties no online table.
     """
-    if first is None or last is None:
-        per_day = dict(transactions.groupBy(floor_div(F.unix_micros("txn_timestamp"), micros(DAY))).count().collect())
-        periods = day_grids(per_day, NIGHTLY_VIEW.ttl) or [Grid(AS_OF, AS_OF)]
-        sizes = {period: sum(per_day.get(day, 0) for day in period.epoch_days) for period in periods}
-        busiest = max(reversed(periods), key=sizes.get)
-        first, last = first or busiest.first, last or busiest.last + DAY
-        for period in periods:
-            if period.last < midnight(first) or period.first > midnight(last):
-                message = "%d transactions from %s to %s lie outside the rebuilt nights; give a range to include them"
-                log.warning(message, sizes[period], period.first.date(), period.last.date())
-    return Grid(midnight(first), midnight(last))
+    first, last = first and midnight(first), last and midnight(last)
+    if first and last:
+        return [Grid(first, last)], last
+    days = transactions.groupBy(floor_div(F.unix_micros("txn_timestamp"), micros(DAY)).alias("day")).count()
+    per_day = dict(days.dropna().collect())
+    business = day_grids(per_day, NIGHTLY_VIEW.ttl) or [Grid(AS_OF, AS_OF)]
+    periods = [Grid(midnight(period.first), midnight(period.last + DAY)) for period in business]
+    if first:
+        periods = [period for period in periods if period.last >= first] or periods[-1:]
+        periods[0] = Grid(first, periods[0].last)
+    if last:
+        periods = [period for period in periods if period.first <= last] or periods[:1]
+        periods[-1] = Grid(periods[-1].first, last)
+    served = next((period for period in reversed(periods) if last or period.first <= datetime.now(UTC)), periods[0])
+    for period in business:
+        if period.last < served.first or period.first > served.last:
+            size = sum(per_day.get(day, 0) for day in period.epoch_days)
+            message = "%d transactions from %s to %s lie outside the period that the online tables serve"
+            log.warning(message, size, period.first.date(), period.last.date())
+    return periods, served.end
 
 
 def feature_history_compaction(
@@ -104,18 +117,18 @@ def feature_store_rebuild(
     """Rebuild the offline history from transactions, balances and customers, and refresh the online tables.
 
     Readers keep the old history and online tables until one commit swaps in all four. The result is the new history.
-    Without `first_night` and `last_night`, transactions dated far from all others are reported and left out.
+    Without `first_night` and `last_night`, every period of business is rebuilt, however few transactions it has.
     """
-    nights = _nights_of(read_table(spark, data_dir, "bank_transactions"), first_night, last_night)
+    periods, served = _nights_of(read_table(spark, data_dir, "bank_transactions"), first_night, last_night)
     rebuilt = rebuilt_history(
         read_table(spark, data_dir, "bank_customers"),
         read_enriched(spark, data_dir),
         read_table(spark, data_dir, "account_updates"),
-        nights,
+        periods,
     )
     rebuilt = written(rebuilt, "rebuilt-history")
     with Store(spark, store_dir).transaction() as tx:
         for view in VIEWS:
             tx.replace(view.history_table, history_rows(view, rebuilt, REBUILD))
-            materialize(tx, view, nights.end, afresh=True)
+            materialize(tx, view, served, afresh=True)
     return rebuilt

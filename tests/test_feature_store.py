@@ -10,7 +10,7 @@ from duewatch.plans.feature_store.views import TRANSACTION_VIEW
 from duewatch.plans.scoring.scores import score_keys
 from duewatch.sources.store import Store
 from duewatch.streaming.runner import Run
-from tests.support import FAILED, day, payment, rows_of, txn, write_tables
+from tests.support import FAILED, assert_same_rows, day, payment, query, rows_of, sql_of, txn, write_tables
 
 CUSTOMERS = [{"customer_id": "c1", "expected_salary_day": 1}]
 
@@ -96,11 +96,23 @@ def test_wrongly_dated_rows_neither_multiply_nor_empty_a_rebuild(spark, store, t
         tmp_path / "data", bank_customers=CUSTOMERS, bank_transactions=[txn("t1", day(1.5)), txn("t2", day(3.5)), *odd]
     )
     history = JOBS["feature_store_rebuild"](spark, data_dir, store_dir=store.path)
-    assert rows_of(history, "feature_timestamp") == [(day(night),) for night in (1, 2, 3, 4)]
+    nights = (-19_723, -19_722, 1, 2, 3, 4, 27_400, 27_401)
+    assert rows_of(history, "feature_timestamp") == [(day(night),) for night in nights]
     assert rows_of(store.read(TRANSACTION_VIEW.online_table), "total_txn_count_7d") == [(2,)]
     assert "1 transactions from 1970-01-01" in caplog.text and "1 transactions from 2099" in caplog.text
 
 
+def test_a_rebuild_covers_every_period_and_serves_the_newest(spark, store, tmp_path):
+    payments = [txn(f"t{n}", day(n)) for n in (1.25, 1.5, 2.5, 60.5, 61.5)]
+    data_dir = write_tables(tmp_path / "data", bank_customers=CUSTOMERS, bank_transactions=payments)
+    rebuild = JOBS["feature_store_rebuild"]
+    history = rebuild(spark, data_dir, store_dir=store.path)
+    counts = [(day(night), count) for night, count in {1: 0, 2: 2, 3: 3, 60: 0, 61: 1, 62: 2}.items()]
+    assert rows_of(store.read(TRANSACTION_VIEW.history_table), "feature_timestamp", "total_txn_count_7d") == counts
+    assert rows_of(store.read(TRANSACTION_VIEW.online_table), "total_txn_count_7d") == [(2,)]
+    assert_same_rows(history, query(data_dir, sql_of(rebuild)))
+
+
 def test_a_thinned_history_serves_lookups_and_stays_thin(spark, store, tmp_path):
     rows = [{"customer_id": "c1", "feature_timestamp": day(n), "total_txn_count_7d": n} for n in (1, 2, 3, 20, 21)]
     data_dir = write_tables(tmp_path / "data", customer_features_offline=rows, bank_transactions=[txn("t", day(4))])
