@@ -48,9 +48,11 @@ GENDER_ENDINGS = "ова ева ина ская ов ев ин ский ος ο
 STARTS_WORD, ENDS_WORD = r"(?<![\p{Lu}\p{Ll}0-9])", r"(?![\p{Lu}\p{Ll}0-9])"
 NAME_WORD = r"(?:Ma?c)?\p{Lu}\p{Ll}+"
 _TITLE, _GIVEN = "|".join(TITLES), "|".join(name.title() for name in ALL_GIVEN_NAMES)
+_NAME_PART = rf"(?:\p{{Lu}}\. )*+(?:O')?{NAME_WORD}{ENDS_WORD}"
+# A name runs on over all capitalised words, up to a title that starts the next one.
 FULL_NAME = (
     rf"(?=\p{{Lu}}){STARTS_WORD}(?:(?:{_TITLE})\.? |(?:{_GIVEN})[ -]){{1,4}}"
-    rf"(?:\p{{Lu}}\. )?(?:O')?{NAME_WORD}(?:-{NAME_WORD})?{ENDS_WORD}"
+    rf"{_NAME_PART}(?:[ -](?!(?:{_TITLE})\.? ){_NAME_PART})*+"
 )
 
 _MAIL = r"\p{Lu}\p{Ll}0-9"

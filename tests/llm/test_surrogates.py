@@ -68,6 +68,19 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert family != "Петрова" and re.fullmatch("[А-Я][а-я]{3}ова", family) and unnamed == texts[-1]
 
 
+def test_every_word_of_a_long_name_is_replaced(spark):
+    layouts = {
+        "Dr. Aisha Okafor came. Then Okafor left.": r"Dr\. \w+ (\w+) came\. Then \1 left\.",
+        "John Fitzgerald Marlowe, or MARLOWE": r"\w+ \w+ \w+, or [A-Z]+",
+        "Ms Aisha N. K. O'Dowd-Okafor-Marlowe": r"Ms \w+ N\. K\. O'\w+-\w+-\w+",
+        "Anna Marlowe Dr. Aisha Okafor": r"\w+ \w+ Dr\. \w+ \w+",
+        "Mr " + "Aisha " * 5000 + "Okafor": r"Mr( \w+){5001}",
+    }
+    for text, layout in zip(rewritten(spark, list(layouts)), layouts.values(), strict=True):
+        assert re.fullmatch(layout, text)
+        assert not re.search(r"(?i)\b(aisha|okafor|john|fitzgerald|marlowe|dowd|anna)\b", text)
+
+
 def test_a_very_long_secret_is_replaced_whole(spark):
     (text,) = rewritten(spark, ["token=" + "Az1" * 100_000])
     assert re.fullmatch(r"token=([AEIOU][b-z]\d){100000}", text) and "Az1" * 9 not in text
