@@ -1,8 +1,10 @@
-"""The licences known without further set-up: short licences in full, standard headers and one-line notices."""
+"""The licences known without further set-up: full texts, standard headers and one-line notices."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # The wording of these licences and headers as their stewards publish it.
@@ -75,6 +77,11 @@ TEXTS = {
     "MPL-2.0": MPL_HEADER,
 }
 
+# The long licences in full, each in a file named after its identifier.
+FULL_TEXTS = files("duewatch.llm") / "full_licenses"
+# Copies often stop here, before the closing advice.
+END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS|(?=For more information, please refer to)|\Z")
+
 # SPDX identifier: the kind of terms, the licence's name and its version.
 LICENSES = {
     "MIT": ("permissive", "MIT License", ""),
@@ -118,3 +125,7 @@ def built_in_wordings() -> Iterator[tuple[str, str, str]]:
         if identifier in TEXTS:
             for title in ("", f"{identifier} License", f"The {name}", f"The {name} ({identifier})"):
                 yield identifier, terms, f"{title}\n\n{TEXTS[identifier]}"
+        if (file := FULL_TEXTS / f"{identifier}.txt").is_file():
+            text = file.read_text(encoding="utf-8")
+            for wording in dict.fromkeys([text, *[text[:end] for end in END_OF_TERMS.search(text).span()]]):
+                yield identifier, terms, wording

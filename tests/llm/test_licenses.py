@@ -3,7 +3,7 @@
 import textwrap
 
 from duewatch.llm.corpus import read_corpus
-from duewatch.llm.license_texts import MIT, TEXTS
+from duewatch.llm.license_texts import FULL_TEXTS, MIT, TEXTS
 from duewatch.llm.licenses import built_in_licenses, scan_licenses
 from duewatch.llm.queries import document_licenses
 from duewatch.sources.tables import from_rows
@@ -50,5 +50,16 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert rows_of(found, "doc_id", "license", "whole_text") == expected
 
 
+def test_long_licences_are_found_in_full(spark):
+    cases = []
+    for name in "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0 Unlicense".split():
+        text = (FULL_TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+        cases += [(text, name, True), (text.partition("END OF TERMS")[0].upper(), name, True)]
+        cases.append((f"{prose(1, 50)}\n\n{text}", name, False))
+    docs = documents(spark, list(enumerate(text for text, *_ in cases)))
+    found = rows_of(scan_licenses(docs, built_in_licenses(spark)), "doc_id", "license", "whole_text")
+    assert found == [(number, *case[1:]) for number, case in enumerate(cases)]
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, []), built_in_licenses(spark)).isEmpty()
