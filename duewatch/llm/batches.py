@@ -14,6 +14,9 @@ import xxhash
 # Odd multipliers of the SplitMix64 generator.
 GOLDEN, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 LEADING_BYTES = np.array([(1 << 64) - (1 << 8 * (8 - count)) for count in range(9)], np.uint64)
+# A table with up to so many entries per key is faster than sorting the keys.
+TABLE_ROOM = 8
+SEARCH_STRETCH = 1024
 
 
 class Words(NamedTuple):
@@ -98,27 +101,56 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def positions_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index in a sorted array of each wanted integer from -1 up, or -1. Searching in order spares the cache."""
+    """The index among distinct sorted integers from 0 of each wanted integer from -1 up, or -1.
+
+    A narrow range is looked up in a table. A wide one is searched in order, which spares the cache.
+    """
+    if len(ascending) and ascending[-1] < TABLE_ROOM * len(wanted):
+        # The last entry answers for -1 and for everything beyond the range.
+        table = np.full(ascending[-1] + 2, -1, np.int32)
+        table[ascending] = np.arange(len(ascending))
+        return table[np.minimum(wanted, len(table) - 1)].astype(np.int64)
     positions = np.full(len(wanted), -1)
     if len(ascending):
-        order = stable_order(wanted + 1)
-        found = np.searchsorted(ascending, ordered := wanted[order])
-        positions[order] = np.where(ascending.take(found, mode="clip") == ordered, found, -1)
+        order = np.flatnonzero(wanted >= 0)
+        order = order[stable_order(wanted[order])]
+        found = _searched_in_order(ascending, ordered := wanted[order])
+        positions[order] = (found + 1) * (ascending.take(found, mode="clip") == ordered) - 1
     return positions
 
 
+def _searched_in_order(ascending: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """`np.searchsorted` for sorted values. Each stretch of them is only looked for between its own ends."""
+    found = np.empty(len(ordered), np.int64)
+    ends = [*np.searchsorted(ascending, ordered[::SEARCH_STRETCH]).tolist(), len(ascending)]
+    for number, (low, high) in enumerate(pairwise(ends)):
+        stretch = slice(number * SEARCH_STRETCH, (number + 1) * SEARCH_STRETCH)
+        found[stretch] = ascending[low:high].searchsorted(ordered[stretch]) + low
+    return found
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable sort order of integers from 0. Where a key leaves room for its index, a plain sort is much faster."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
         return np.argsort(keys, kind="stable")
-    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+    order = np.arange(len(keys))
+    order |= keys << bits
+    order.sort()
+    order &= (1 << bits) - 1
+    return order
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of integers from 0, ascending, and each key's index among them."""
+    if (greatest := keys.max(initial=0)) < TABLE_ROOM * len(keys):
+        present = np.zeros(greatest + 1, bool)
+        present[keys] = True
+        values = np.flatnonzero(present)
+        return values, positions_in(values, keys)
     order = stable_order(keys)
     ordered, indexes = keys[order], np.empty_like(order)
-    is_new = np.diff(ordered, prepend=-1) != 0
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
     indexes[order] = np.cumsum(is_new) - 1
-    return ordered[is_new], indexes
+    return ordered[np.flatnonzero(is_new)], indexes

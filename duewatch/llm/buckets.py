@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.batches import run_starts, runs, stable_order
+from duewatch.llm.batches import run_starts, stable_order
 from duewatch.llm.corpus import shuffle_partitions
 from duewatch.llm.packing import pack, unpack
 
@@ -76,8 +76,8 @@ def _blocks(produce: Callable[[Batches], Batches], span: int, batches: Batches)
         targets = records["bucket"].to_numpy() // span
         order = stable_order(targets)
         sent, targets = (records if span > 1 else records.drop_columns("bucket")).take(order), targets[order]
-        blocks = pa.array([pack(sent[start:stop]) for start, stop in runs(targets)], pa.list_(pa.binary()))
-        yield pa.record_batch({"bucket": targets[run_starts(targets)], "block": blocks})
+        starts = run_starts(targets)
+        yield pa.record_batch({"bucket": targets[starts], "block": pa.array(pack(sent, starts), pa.list_(pa.binary()))})
         # Arrow would keep the freed buffers for itself, on top of what NumPy needs next.
         del records, sent, targets, order
         pa.default_memory_pool().release_unused()

@@ -204,11 +204,12 @@ def _counted(shared: Callable[[], Layout], batches: Batches) -> Batches:
 def _asked(shared: Callable[[], Layout], number: int, passes: int, batches: Batches) -> Batches:
     layout = shared()
     names = [*_gram_schema(layout.order, "doc_id").names, "bucket"]
+    is_visited = np.arange(layout.shards) % passes == number
 
     def in_this_pass(chunk: pa.RecordBatch) -> pa.RecordBatch:
         columns, lengths = _ngrams(chunk["text"], layout)
         shards = layout.shard_of(*columns[:2])
-        rows = np.flatnonzero(shards % passes == number)
+        rows = np.flatnonzero(is_visited[shards])
         columns += [np.repeat(chunk["doc_id"].to_numpy(), lengths), shards]
         return pa.record_batch([column[rows] for column in columns], names)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -59,7 +59,8 @@ class Layout:
     def shard_of(self, tokens: np.ndarray, previous: np.ndarray) -> np.ndarray:
         first, lot = ((codes.view(np.uint64) * GOLDEN >> np.uint64(33)).view(np.int64) for codes in (previous, tokens))
         shard = (first * self.shards >> 31) + (lot * np.minimum(self.lanes(previous), self.shards) >> 31)
-        return shard - self.shards * (shard >= self.shards)
+        shard[np.flatnonzero(shard >= self.shards)] -= self.shards
+        return shard
 
     def freed(self, length: int, counts: np.ndarray) -> np.ndarray:
         return self.given_up[length].take(counts, mode="clip")
@@ -115,8 +116,13 @@ class Shard:
     @classmethod
     def of(cls, columns: Sequence[np.ndarray], counts: np.ndarray) -> Shard:
         """Count all orders from n-grams of the highest, which `columns` give from the last token backwards."""
-        tokens = np.sort(pd.unique(np.concatenate([pd.unique(column) for column in columns])))
-        indexes = map(pd.Index(tokens).get_indexer, columns)
+        # The last place takes the marks of all tokens outside the head.
+        in_use = np.zeros(max(column.max(initial=0) for column in columns) + 2, bool)
+        for column in columns:
+            in_use[np.maximum(column, -1)] = True
+        rare = np.sort(pd.unique(np.concatenate([column[column < 0] for column in columns])))
+        tokens = np.append(rare, np.flatnonzero(in_use[:-1]))
+        indexes = _token_indexes(tokens, columns)
         levels, context, last = [], 0, next(indexes)
         for earlier in indexes:
             contexts, context = distinct(context * len(tokens) + earlier)
@@ -181,18 +187,28 @@ class Shard:
         return starts, pairs - starts * len(self.tokens)
 
 
+def _token_indexes(tokens: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each column, the index of its codes among the ascending `tokens`, or -1. Ranks need no hashing."""
+    n_rare = np.searchsorted(tokens, 0)
+    by_hash, by_rank = pd.Index(tokens[:n_rare]), np.full(tokens.max(initial=0) + 2, -1, np.int32)
+    by_rank[tokens[n_rare:]] = np.arange(n_rare, len(tokens))
+    for codes in columns:
+        indexes, rare = by_rank.take(codes, mode="clip").astype(np.int64), np.flatnonzero(codes < 0)
+        indexes[rare] = by_hash.get_indexer(codes[rare])
+        yield indexes
+
+
 def context_keys(shorter: np.ndarray, earliest: np.ndarray) -> np.ndarray:
     """Positive hashes, so that they never equal a token."""
     return (combined_hash([earliest + 1, shorter]) >> np.uint64(1) | np.uint64(1)).view(np.int64)
 
 
 class _Asked(NamedTuple):
-    """N-grams being scored: their last token by code and by index, and their contexts of each length likewise."""
+    """N-grams being scored: their codes from the last token backwards, and by index that token and each context."""
 
-    tokens: np.ndarray
+    codes: Sequence[np.ndarray]
     last: np.ndarray
     is_split: np.ndarray
-    keys: list[np.ndarray]
     contexts: list[np.ndarray]
     deferred: list[list[np.ndarray]]
 
@@ -202,24 +218,22 @@ class Evaluator:
 
     def __init__(self, shard: Shard, weights: Sequence[np.ndarray], split_denominators: pd.Series, layout: Layout):
         self.shard, self.weights, self.layout = shard, weights, layout
-        self.token_index = pd.Index(shard.tokens)
         _, self.unigram_total = layout.unigram_masses()
         self.denominators = []
         for sums in shard.sums(layout):
+            split = np.flatnonzero(sums.is_split)
             self.denominators.append(sums.denominator)
-            self.denominators[-1][sums.is_split] = split_denominators.loc[sums.key[sums.is_split]]
+            self.denominators[-1][split] = split_denominators.loc[sums.key[split]]
 
     def evaluate(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log10 probability of each n-gram's last token, but for the factors that only the shared tables have.
 
         Those follow as two arrays: the n-gram that lacks a factor, and the factor's key.
         """
-        last, *history = (self.token_index.get_indexer(column) for column in columns)
-        empty_context = np.zeros_like(last)
-        asked = _Asked(columns[0], last, self.layout.lanes(columns[1]) > 1, [empty_context], [empty_context], [])
-        for level, earlier, column in zip(self.shard.levels, history, columns[1:], strict=True):
+        last, *history = _token_indexes(self.shard.tokens, columns)
+        asked = _Asked(columns, last, self.layout.lanes(columns[1]) > 1, [np.zeros_like(last)], [])
+        for level, earlier in zip(self.shard.levels, history, strict=True):
             asked.contexts.append(self._extended(level.contexts, asked.contexts[-1], earlier))
-            asked.keys.append(context_keys(asked.keys[-1], column))
         scores = self._probability(asked, len(history), np.arange(len(last)))
         return scores, *np.concatenate(asked.deferred, axis=1)
 
@@ -228,22 +242,23 @@ class Evaluator:
             return self._unigram(asked, rows)
         level, context = self.shard.levels[length - 1], asked.contexts[length][rows]
         gram = self._extended(level.grams, context, asked.last[rows])
-        seen, result = gram >= 0, np.empty(len(rows))
+        seen, unseen, result = np.flatnonzero(gram >= 0), np.flatnonzero(gram < 0), np.empty(len(rows))
         counts = level.counts[gram[seen]]
         discounted = counts - self.layout.freed(length, counts)
         result[seen] = np.log10(discounted / self.denominators[length - 1][context[seen]])
-        result[~seen] = self._weight(asked, length, rows[~seen]) + self._probability(asked, length - 1, rows[~seen])
+        result[unseen] = self._weight(asked, length, rows[unseen]) + self._probability(asked, length - 1, rows[unseen])
         return result
 
     def _weight(self, asked: _Asked, length: int, rows: np.ndarray) -> np.ndarray:
-        context, weights = asked.contexts[length][rows], np.zeros(len(rows))
-        weights[context >= 0] = self.weights[length - 1][context[context >= 0]]
+        weights = np.append(self.weights[length - 1], 0.0)[asked.contexts[length][rows]]
         elsewhere = np.isnan(weights) | asked.is_split[rows]
-        asked.deferred.append([rows[elsewhere], asked.keys[length][rows[elsewhere]]])
+        lacking = rows[elsewhere]
+        keys = reduce(context_keys, [codes[lacking] for codes in asked.codes[1 : length + 1]], np.zeros_like(lacking))
+        asked.deferred.append([lacking, keys])
         return np.where(elsewhere, 0.0, weights)
 
     def _unigram(self, asked: _Asked, rows: np.ndarray) -> np.ndarray:
-        tokens, result = asked.tokens[rows], np.zeros(len(rows))
+        tokens, result = asked.codes[0][rows], np.zeros(len(rows))
         counts = self.layout.head.counts[tokens[tokens >= 0]]
         result[tokens >= 0] = np.log10((counts - self.layout.freed(0, counts)) / self.unigram_total)
         asked.deferred.append([rows[tokens < 0], tokens[tokens < 0]])

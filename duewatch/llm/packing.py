@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,26 +13,28 @@ import zstandard
 SMALL_NUMBER = np.uint64((1 << 24) - 1)
 
 
-def pack(records: pa.RecordBatch) -> list[bytes]:
-    """Compress columns of 64-bit integers and of byte strings."""
+def pack(records: pa.RecordBatch, starts: np.ndarray) -> list[tuple[bytes, ...]]:
+    """Compress columns of 64-bit integers and of byte strings, as one block from each of `starts` to the next."""
     parts = []
     for column in records.columns:
         if pa.types.is_integer(column.type):
-            parts.append(pack_numbers(column.to_numpy()))
+            parts.append(_pack_runs(column.to_numpy(), starts))
         else:
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), b"")[0].as_buffer()
-            parts += [pack_numbers(pc.binary_length(column).to_numpy().astype(np.int64)), zstandard.compress(joined)]
-    return parts
+            runs = pa.ListArray.from_arrays(np.append(starts, len(column)), column)
+            joined = (pc.binary_join(runs.slice(run, 1), b"")[0] for run in range(len(runs)))
+            parts.append(_pack_runs(pc.binary_length(column).to_numpy().astype(np.int64), starts))
+            parts.append([zstandard.compress(strings.as_buffer()) for strings in joined])
+    return list(zip(*parts, strict=True))
 
 
 def unpack(block: Sequence[bytes], schema: pa.Schema) -> pa.RecordBatch:
-    parts, columns = iter(block), []
+    parts, columns, codec = iter(block), [], zstandard.ZstdDecompressor()
     for field in schema:
-        numbers = unpack_numbers(next(parts))
+        numbers = unpack_numbers(next(parts), codec)
         if pa.types.is_integer(field.type):
-            columns.append(numbers)
+            columns.append(pa.Array.from_buffers(pa.int64(), len(numbers), [None, pa.py_buffer(numbers)]))
         else:
-            buffers = np.cumsum(np.append(0, numbers), dtype=np.int32), zstandard.decompress(next(parts))
+            buffers = np.cumsum(np.append(0, numbers), dtype=np.int32), codec.decompress(next(parts))
             columns.append(pa.Array.from_buffers(pa.binary(), len(numbers), [None, *map(pa.py_buffer, buffers)]))
     return pa.record_batch(columns, schema=schema)
 
@@ -41,21 +44,41 @@ def pack_numbers(values: np.ndarray) -> bytes:
 
     Each of the three low bytes of the differences is coded by itself, and the few larger differences follow whole.
     """
-    values = values.view(np.uint64)
-    least = values.min() if len(values) else np.uint64(0)
-    above = values - least
-    planes = np.minimum(above, SMALL_NUMBER).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [np.array([len(values), least], np.uint64).tobytes()]
-    for part in (*planes, above[above >= SMALL_NUMBER]):
-        parts += [stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack_numbers(packed: bytes) -> np.ndarray:
+    return _pack_runs(values, np.zeros(1, np.int64))[0]
+
+
+def _pack_runs(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """`pack_numbers` of each run. Runs are short, so they share the array operations and the compressor."""
+    values, bounds = values.view(np.uint64), np.append(starts, len(values))
+    least = np.minimum.reduceat(values, starts) if len(values) else np.zeros(len(starts), np.uint64)
+    above = np.repeat(least, np.diff(bounds))
+    np.subtract(values, above, out=above)
+    large_at = np.flatnonzero(above >= SMALL_NUMBER)
+    large, small = above[large_at], above.astype(np.uint32)
+    small[large_at] = SMALL_NUMBER
+    planes = [memoryview((small >> shift).astype(np.uint8)) for shift in (0, 8, 16)]
+
+    headers = np.column_stack([np.diff(bounds).astype(np.uint64), least])
+    large_runs = pairwise(np.searchsorted(large_at, bounds).tolist())
+    codec, packed = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(1)), []
+    for header, (start, stop), (first, last) in zip(headers, pairwise(bounds.tolist()), large_runs, strict=True):
+        stream, parts = codec.compressobj(3 * (stop - start) + 8 * (last - first)), [header.tobytes()]
+        for plane in planes:
+            parts += [stream.compress(plane[start:stop]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        packed.append(b"".join([*parts, stream.compress(large[first:last].tobytes()), stream.flush()]))
+    return packed
+
+
+def unpack_numbers(packed: bytes, codec: zstandard.ZstdDecompressor | None = None) -> np.ndarray:
     count, least = np.frombuffer(packed, np.uint64, 2).tolist()
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed[16:])
-    low, middle, high = np.frombuffer(data, np.uint8, 3 * count).reshape(3, count).astype(np.uint32)
-    above = (low | middle << 8 | high << 16).astype(np.uint64)
-    above[above == SMALL_NUMBER] = np.frombuffer(data[3 * count :], np.uint64)
-    return (above + np.uint64(least)).view(np.int64)
+    data = (codec or zstandard.ZstdDecompressor()).decompress(packed[16:], max_output_size=(3 + 8) * count + 1)
+    low, middle, high = np.frombuffer(data, np.uint8, 3 * count).reshape(3, count)
+    small = high.astype(np.uint32)
+    for plane in (middle, low):
+        small <<= 8
+        small |= plane
+    values = small.astype(np.uint64)
+    if len(data) > 3 * count:
+        values[np.flatnonzero(small == int(SMALL_NUMBER))] = np.frombuffer(data[3 * count :], np.uint64)
+    values += np.uint64(least)
+    return values.view(np.int64)

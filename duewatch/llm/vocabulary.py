@@ -67,8 +67,13 @@ class Head:
         return cls(head["token"].to_numpy(), head["count"].to_numpy(), histogram)
 
     @cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self.tokens)
+    def _index(self) -> tuple[np.ndarray, pd.Index, np.ndarray]:
+        """The rank of each slot's commonest token, then the few tokens that lost their slot, and their ranks."""
+        ranks = np.arange(len(self.tokens), dtype=np.int32)
+        slots = np.zeros(2 << len(ranks).bit_length(), np.int32)
+        slots[_slot(self.tokens[::-1], slots)] = ranks[::-1]
+        displaced = np.flatnonzero(slots[_slot(self.tokens, slots)] != ranks)
+        return slots, pd.Index(self.tokens[displaced]), np.append(displaced, -1)
 
     @property
     def n_tokens(self) -> int:
@@ -81,8 +86,18 @@ class Head:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens in a row, each as its rank or else its hash, and the number of tokens of each text."""
         tokens = split_tokens(texts)
-        ranks = self._ranks.get_indexer(tokens.hashes)
-        return np.where(ranks >= 0, ranks, tokens.hashes), tokens.counts
+        if not len(self.tokens):
+            return tokens
+        slots, displaced, their_ranks = self._index
+        codes = slots.take(_slot(tokens.hashes, slots)).astype(np.int64)
+        missed = np.flatnonzero(self.tokens.take(codes) != tokens.hashes)
+        ranks = their_ranks[displaced.get_indexer(tokens.hashes[missed])]
+        codes[missed] = np.where(ranks >= 0, ranks, tokens.hashes[missed])
+        return codes, tokens.counts
+
+
+def _slot(hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return hashes >> 32 & len(slots) - 1
 
 
 def unigram_scores(docs: DataFrame, vocabulary: DataFrame, head: Head, smoothing: float = 0.1) -> DataFrame:
@@ -91,12 +106,12 @@ def unigram_scores(docs: DataFrame, vocabulary: DataFrame, head: Head, smoothing
 
     def sums(batches: Batches) -> Batches:
         known = shared()
+        by_rank = np.append(np.log10(known.counts + smoothing), 0.0)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             codes, lengths = known.encode(chunk["text"])
-            text, in_head = np.repeat(np.arange(len(lengths)), lengths), codes >= 0
-            logs = np.bincount(text[in_head], np.log10(known.counts[codes[in_head]] + smoothing), len(lengths))
-            rare_ends = np.cumsum(np.bincount(text[~in_head], minlength=len(lengths)))
-            rare = pa.ListArray.from_arrays(np.append(0, rare_ends), codes[~in_head])
+            ends, rare_at = np.cumsum(lengths), np.flatnonzero(codes < 0)
+            logs = np.bincount(np.repeat(np.arange(len(lengths)), lengths), by_rank[np.maximum(codes, -1)])
+            rare = pa.ListArray.from_arrays(np.append(0, np.searchsorted(rare_at, ends)), codes[rare_at])
             columns = [chunk["doc_id"], lengths.astype(np.int64), logs.astype(np.float64), rare]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "logs", "rare"])
 
