@@ -113,13 +113,14 @@ def top_factors(contributions: Mapping[str, Column], count: int = 3, by_size: bo
     With `by_size`, a contribution that lowers the risk ranks by its absolute value.
     """
 
-    def sortable(feature: str, value: Column) -> Column:
-        size = F.abs(value) if by_size else value
-        return F.struct((-size).alias("rank"), F.lit(feature).alias("feature"), value.alias("value"))
+    def counts(value: Column) -> Column:
+        return or_zero((value != 0).cast("int"))
 
-    def reported(term: Column) -> Column:
-        return F.struct(term["value"].cast("double").alias("value"), term["feature"].alias("feature"))
+    def sortable(feature: str, value: Column) -> Column:
+        rank = (-counts(value)).alias("zeros_last"), (-(F.abs(value) if by_size else value)).alias("rank")
+        return F.struct(*rank, F.lit(feature).alias("feature"), value.cast("double").alias("value"))
 
+    # Spark doesn't compile `filter` and `transform`, so zeros are sorted to the end and cut off there.
     terms = F.array(*[sortable(feature, value) for feature, value in contributions.items()])
-    ranked = F.sort_array(F.filter(terms, lambda term: term["value"] != 0))
-    return F.transform(F.slice(ranked, 1, count), reported)
+    ranked = F.slice(F.sort_array(terms), 1, F.least(F.lit(count), sum(map(counts, contributions.values()))))
+    return F.arrays_zip(ranked["value"], ranked["feature"]).cast("array<struct<value double, feature string>>")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ class Fold:
     inclusive: bool = True
 
 
+Step = Mapping[str, Fold] | Callable[[DataFrame], DataFrame]
+
+
 def total(value: Column) -> Fold:
     """The sum of the values up to and including the row's position."""
     return Fold(
@@ -78,13 +82,14 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    *steps: Mapping[str, Fold],
+    *steps: Step,
     guide: DataFrame | None = None,
 ) -> DataFrame:
     """Add or replace the named columns with folds over each key's rows in ascending `order`.
 
     Null is a key like any other, and without keys all rows form one sequence. A later step may use the
-    columns of an earlier one; all steps share one shuffle.
+    columns of an earlier one; all steps share one shuffle. A step may also be a function that filters rows or
+    computes columns row by row. It must pass on the keys, the order and all columns that it doesn't know.
 
     Hot keys are looked for in a sample of `rows`, or of a `guide` that is cheaper to compute and whose keys
     and order columns are distributed alike.
@@ -93,15 +98,23 @@ def scan(
     cuts = find_cuts(rows if guide is None else guide, keys, position)
     if cuts is None:
         rows, window = _grouped(rows, keys, order)
-        for folds in steps:
-            rows = _fold(rows, window, folds)
+        for step in steps:
+            rows = step(rows) if callable(step) else _fold(rows, window, step)
         return rows.drop("_group")
 
     # Rows on a cut take their result from the summaries alone, so they can go to any task.
     lane = F.when(_is_on_cut(), lane_of(rows.columns, MAX_SLICES)).otherwise(0)
-    rows, window = _grouped(cuts.assign(rows).withColumn("_lane", lane), [*keys, SLICE, "_lane"], order)
-    for folds in steps:
-        rows = _fold_slices(rows, cuts, window, folds)
+
+    def sliced(part: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        return _grouped(cuts.assign(part).withColumn("_lane", lane), [*keys, SLICE, "_lane"], order)
+
+    # Later steps' summaries depend on the lanes, and Spark moves no filter below those. So hot keys are picked first.
+    hot = sliced(rows.where(cuts.is_hot()))[0] if len(steps) > 1 else None
+    rows, window = sliced(rows)
+    for number, step in enumerate(steps, start=1):
+        if not callable(step):
+            step = partial(_fold_slices, _carried(rows if hot is None else hot, cuts, step), cuts, window, step)
+        rows, hot = step(rows), step(hot) if number < len(steps) else None
     return rows.drop("_group", SLICE, "_lane")
 
 
@@ -114,9 +127,10 @@ def _fold(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold]) -> Dat
     return rows.withColumns({name: f.over(f.value, window, f.inclusive) for name, f in folds.items()})
 
 
-def _fold_slices(rows: DataFrame, cuts: Cuts, window: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:
+def _fold_slices(
+    carried: DataFrame, cuts: Cuts, window: WindowSpec, folds: Mapping[str, Fold], rows: DataFrame
+) -> DataFrame:
     own = _fold(rows, window, folds)
-    carried = _carried(rows, cuts, folds)
     joined = own.join(F.broadcast(carried), F.struct(*cuts.keys, SLICE) == F.col("_carried_to"), "left")
 
     def result(name: str, fold: Fold) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duewatch.defaults import AS_OF, FIRST_EXAMPLE, LAST_EXAMPLE
 from duewatch.functions.times import WEEK, Grid, as_utc, instant, shifted
 from duewatch.operators.joins import asof_join
-from duewatch.operators.scan import latest, scan
+from duewatch.operators.scan import Step, latest, scan
 from duewatch.operators.sizing import is_small
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, missed_payments
@@ -108,11 +108,19 @@ def features_along_history(history: DataFrame, time: str, service: FeatureServic
     return carried_forward(rows, time, service)
 
 
-def carried_forward(rows: DataFrame, time: str, service: FeatureService) -> DataFrame:
-    """Replace each view's packed column by the features of the customer's newest such row that is still valid."""
+def carried_forward(
+    rows: DataFrame, time: str, service: FeatureService, *then: Step, guide: DataFrame | None = None
+) -> DataFrame:
+    """Replace each view's packed column by the features of the customer's newest such row that is still valid.
+
+    The steps in `then` run in the same `scan`, which also gets the `guide`.
+    """
     folds = {view.name: latest(F.col(view.name)) for view in service.views}
-    kept = [name for name in rows.columns if name not in folds]
-    return _fresh_only(scan(rows, ["customer_id"], [time], folds), service, F.col(time), kept)
+
+    def unpacked(carried: DataFrame) -> DataFrame:
+        return _fresh_only(carried, service, F.col(time), [name for name in carried.columns if name not in folds])
+
+    return scan(rows, ["customer_id"], [time], folds, unpacked, *then, guide=guide)
 
 
 def labelled_examples(

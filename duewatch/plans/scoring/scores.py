@@ -29,14 +29,19 @@ def service_for(scorer: Scorer, *also: str) -> FeatureService:
 
 def score_log_rows(features: DataFrame, scorer: Scorer = DEFAULT_RULE) -> DataFrame:
     """Score rows that have a `score_timestamp`, with the leading factors by name and as JSON with their values."""
-    scored = with_scores(features, scorer).withColumn("factors", top_factors(scorer.contributions()))
-    return scored.select(
+    return explained(with_scores(features, scorer), scorer)
+
+
+def explained(scored: DataFrame, scorer: Scorer, *kept: Column | str) -> DataFrame:
+    """`score_log_rows` for rows that have their scores already, followed by the `kept` columns."""
+    return scored.withColumn("factors", top_factors(scorer.contributions())).select(
         "customer_id",
         "score_timestamp",
         *SCORE_COLUMNS,
         F.array_join("factors.feature", ",").alias("top_factors"),
         F.lit(scorer.version).alias("model_version"),
         F.to_json("factors").alias("factor_contributions"),
+        *kept,
     )
 
 

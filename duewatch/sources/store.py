@@ -98,14 +98,18 @@ class Snapshot:
         """Read a table. For a partitioned one, only the partitions that touch the given days are opened."""
         return table.view(self._combine(table, self._segments(table), first_day, last_day))
 
+    def versions(self, table: Table, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """All stored rows with their `WRITE_ORDER`, superseded ones too, for a reader that regroups them anyway."""
+        folders = self._folders(table, self._segments(table), first_day, last_day)
+        return union_all(*_ranked([self._scan(table, paths) for paths in folders or [[]]]))
+
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows that match the one column of `wanted`, which is part of the key if the table has one.
 
         Segments are filtered before competing rows are settled, so only the wanted rows are regrouped.
         """
-        segments = [self._scan(table, paths) for paths in self._folders(table, self._segments(table)) or [[]]]
-        found = matching(union_all(*_ranked(segments)), wanted)
-        return table.view((_settle(table, found) if table.key else found).select(*segments[0].columns))
+        found = matching(self.versions(table), wanted)
+        return table.view((_settle(table, found) if table.key else found).select(*self._schema(table).names))
 
     def _segments(self, table: Table) -> list[dict[str, Any]]:
         return self.manifest["tables"].get(table.name, {}).get("segments", [])

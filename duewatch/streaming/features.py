@@ -101,14 +101,18 @@ def _update_totals(ledger: Ledger, added: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def changed_vectors(ledger: Ledger, added: DataFrame) -> Iterator[DataFrame]:
-    """Post a batch, and give each affected customer's vectors from the first moment that it changed or made due."""
+def changed_vectors(ledger: Ledger, added: DataFrame, closing: bool = False) -> Iterator[DataFrame]:
+    """Post a batch, and give each affected customer's vectors from the first moment that it changed or made due.
+
+    With `closing`, for a ledger without delay, an instant has just the vector that it ends with, and no `kind`.
+    """
     time = F.col("timestamp_ms")
     arrivals = ledger.post_replacing(added).select(*INSTANT)
     expiries = ledger.newly_expired().select("customer_id", time + WINDOW_MS)
     is_due = ~F.col("is_expiry") | (time <= ledger.clock.watermark)
-    with cached(first_times(arrivals.union(expiries))) as starts:
-        yield ledger.sums_since(starts).where(is_due).select(*rolling.timeline_columns())
+    with cached(first_times(arrivals.union(expiries)), now=True) as starts:
+        vectors = ledger.sums_since(starts, closing).where(is_due).select(*rolling.timeline_columns())
+        yield vectors.drop("kind") if closing else vectors
 
 
 def update_savings(tx: Transaction, updates: DataFrame) -> DataFrame:

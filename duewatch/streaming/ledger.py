@@ -8,6 +8,7 @@ partitioned by time and sorted by customer, so a micro-batch reads only the peri
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -27,15 +28,21 @@ WINDOW_MS = millis(WEEK)
 DELAY_MS = millis(WATERMARK_DELAY)
 
 
-def rows_since(store: Snapshot, table: Table, starts: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+def rows_since(
+    store: Snapshot,
+    table: Table,
+    starts: DataFrame,
+    margin: timedelta = timedelta(0),
+    read: Callable[..., DataFrame] = Snapshot.read,
+) -> DataFrame:
     """Each customer's rows of a partitioned table from `margin` before their `start_ms`, with the columns of `starts`.
 
     The customers who reach furthest back are named to the scan, so a few late messages don't open their whole period
-    for everybody.
+    for everybody. With `Snapshot.versions` as `read`, superseded rows are included.
     """
     earliest = starts.select("customer_id", "start_ms").orderBy("start_ms").take(MAX_NAMED_KEYS + 1)
     days = [from_millis(row.start_ms - millis(margin)).date() for row in earliest] or [date.max]
-    rows = store.read(table, days[0])
+    rows = read(store, table, days[0])
     time = table.epoch_millis(rows) + millis(margin)
     if not is_small(rows):
         is_named = is_one_of("customer_id", [row.customer_id for row in earliest])
@@ -43,8 +50,8 @@ def rows_since(store: Snapshot, table: Table, starts: DataFrame, margin: timedel
             rows = rows.where(is_named)
         else:
             is_recent = time >= earliest[-1].start_ms
-            older = store.read(table, days[0], days[-1]).where(is_named & ~is_recent)
-            rows = older.union(store.read(table, days[-1]).where(is_recent))
+            older = read(store, table, days[0], days[-1]).where(is_named & ~is_recent)
+            rows = older.union(read(store, table, days[-1]).where(is_recent))
     return spread_join(rows, starts, ["customer_id"]).where(time >= F.col("start_ms"))
 
 
@@ -130,11 +137,12 @@ class Ledger:
             )
         return self.tx.append(self.table, rolling.with_sum_types(added))
 
-    def sums_since(self, starts: DataFrame) -> DataFrame:
+    def sums_since(self, starts: DataFrame, closing: bool = False) -> DataFrame:
         """The window sums at every edge of each customer in `starts`, from their `start_ms` up to the clock.
 
         Everything earlier that is still in the window is first summed into one opening edge, so the rows to
         be ordered grow with what changed. The other columns of `starts` are on every row.
+        With `closing`, the arrivals and expiries of one millisecond make a single edge.
         """
         time, start = F.col("timestamp_ms"), F.col("start_ms")
         in_reach = rows_since(self.tx, self.table, starts, WEEK).select(*starts.columns, time, *rolling.SUMS)
@@ -143,5 +151,7 @@ class Ledger:
             .where(time <= self.clock.now)
             .withColumn("timestamp_ms", F.greatest(time, start - 1))
         )
+        if closing:
+            edges = edges.withColumn("is_expiry", F.lit(True))
         merged = edges.groupBy(*starts.columns, "timestamp_ms", "is_expiry").agg(*rolling.summed())
         return rolling.window_sums(merged, guide=edges).where(time >= start)

@@ -16,22 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.numbers import floor_div
-from duewatch.functions.scoring import DEFAULT_RULE, Scorer, tier_rose
+from duewatch.functions.scoring import DEFAULT_RULE, Scorer, tier_rose, with_scores
 from duewatch.functions.times import DAY, WEEK, day_grids, from_millis, instant, micros, millis
+from duewatch.operators.hot_keys import key_hash
 from duewatch.operators.joins import matching, spread_join
 from duewatch.operators.latest import latest_per_key
 from duewatch.operators.lineage import cached
+from duewatch.operators.scan import previous
 from duewatch.operators.unions import union_all
 from duewatch.plans.feature_store.history import NIGHTLY, STORED, STREAM, copy_offline_rows, timed, write_history
 from duewatch.plans.feature_store.materialization import materialize, online_rows
 from duewatch.plans.feature_store.retrieval import carried_forward
-from duewatch.plans.feature_store.views import NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureView
+from duewatch.plans.feature_store.views import NIGHTLY_VIEW, TRANSACTION_VIEW, VIEWS, FeatureService, FeatureView
 from duewatch.plans.features.nightly import nightly_features
 from duewatch.plans.outreach.cooldown import spaced_times
 from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS, contacts_made, intervention_records
-from duewatch.plans.scoring.scores import score_log_rows, service_for
-from duewatch.plans.scoring.tiers import tiered, with_previous_tier
-from duewatch.sources.store import Snapshot, Table, Transaction
+from duewatch.plans.scoring.scores import explained, service_for
+from duewatch.plans.scoring.tiers import tiered
+from duewatch.sources.store import WRITE_ORDER, Snapshot, Table, Transaction
 from duewatch.sources.tables import conform, empty_table
 from duewatch.streaming.features import batch_contributions, changed_vectors, pinned_lookup
 from duewatch.streaming.ledger import Ledger, rows_since
@@ -68,15 +70,15 @@ class RiskMonitor:
             now = from_millis(ledger.clock.now)
             if not tx.has(STANDINGS):
                 self._take_over(tx, from_millis(first_ms), now)
-            with changed_vectors(ledger, added) as vectors:
+            with changed_vectors(ledger, added, closing=True) as vectors:
                 changed = [_publish(tx, TRANSACTION_VIEW, timed(vectors), STREAM, now)]
         if nights := self._due_nights(tx, days):
             changed.append(_publish(tx, NIGHTLY_VIEW, union_all(*nights), NIGHTLY, now))
 
         start = F.min(F.unix_millis("feature_timestamp")).alias("start_ms")
         with cached(union_all(*changed).groupBy("customer_id").agg(start), now=True) as starts:
-            standings = tx.lookup(STANDINGS, starts.select("customer_id"))
-            return self._raise_interventions(tx, self._rescore(tx, starts, standings), standings)
+            with cached(tx.lookup(STANDINGS, starts.select("customer_id")), now=True) as standings:
+                return self._raise_interventions(tx, self._rescore(tx, starts, standings), standings)
 
     def _take_over(self, tx: Transaction, since: datetime, now: datetime) -> None:
         """Start from the features, tiers and contacts that the earlier system had at the log's first transaction."""
@@ -107,24 +109,26 @@ class RiskMonitor:
         return [nightly_features(*tables, nights.first, nights.last) for nights in due]
 
     def _rescore(self, tx: Transaction, starts: DataFrame, standings: DataFrame) -> DataFrame:
-        """Log each customer's scores from their `start_ms` on, from the stored history, each with the tier before."""
-        service, time = service_for(self.scorer), F.col("feature_timestamp").alias("score_timestamp")
+        """Log each customer's scores from their `start_ms` on, from the stored history, each with the tier before.
+
+        One ordered pass carries the features forward, scores them and hands on the tier. The tier that a customer
+        starts from enters it as a row without a time, which sorts first.
+        """
+        service, opening = service_for(self.scorer), F.col("opening_tier")
         logged = rows_since(tx, SCORE_LOG, starts) if tx.has(SCORE_LOG) else empty_table(tx.spark, RESULT)
         openings = with_opening_tier(starts, logged.withColumnRenamed("score_timestamp", "timestamp_ms"), standings)
-        is_due = (F.unix_millis("feature_timestamp") >= F.col("start_ms")) & (F.col("writer") != STORED)
-        history = [
-            rows_since(tx, view.history_table, starts, view.ttl).select(
-                "customer_id", time, is_due.alias("is_due"), service.row_of(view).alias(view.name)
-            )
-            for view in service.views
-        ]
-        newest = [F.max(name).alias(name) for name in ("is_due", *[view.name for view in service.views])]
-        instants = union_all(*history).groupBy(*SCORE_KEY).agg(*newest)
-        features = carried_forward(instants, "score_timestamp", service).where("is_due")
-        scores = spread_join(score_log_rows(features, self.scorer), openings.drop("start_ms"), ["customer_id"])
-        with cached(scores, now=True):
-            in_order = with_previous_tier(scores, "score_timestamp", F.col("opening_tier"))
-            return tx.upsert(SCORE_LOG, in_order.drop("opening_tier"))
+        versions = union_all(*[_history_versions(tx, view, service, starts) for view in service.views])
+        instants = union_all(_settled_instants(versions, service), openings.drop("start_ms"))
+
+        def scored(features: DataFrame) -> DataFrame:
+            scores = with_scores(features.where(F.col("is_due") | opening.isNotNull()), self.scorer)
+            return scores.withColumn("risk_tier", F.coalesce(opening, "risk_tier"))
+
+        before = {"before": previous("risk_tier")}
+        in_order = carried_forward(instants, "score_timestamp", service, scored, before, guide=versions).where("is_due")
+        log = explained(in_order, self.scorer, F.col("before.risk_tier").alias("previous_tier"))
+        with cached(log, now=True):
+            return tx.upsert(SCORE_LOG, log)
 
     def _raise_interventions(self, tx: Transaction, scores: DataFrame, standings: DataFrame) -> DataFrame:
         """Contact a customer at each rise of their tier that comes more than the cooldown after their last contact."""
@@ -134,8 +138,9 @@ class RiskMonitor:
             last_contact.isNull() | (F.col("time") >= F.unix_micros(last_contact) + wait)
         )
         due = rises.join(spaced_times(allowed.select("customer_id", "time"), wait), ["customer_id", "time"])
-        customers = matching(self.job.table("bank_customers"), due.select("customer_id"))
-        raised = tx.upsert(RAISED_INTERVENTIONS, intervention_records(due, customers))
+        with cached(due.drop("top_factors", "factor_contributions"), now=True) as due:
+            customers = matching(self.job.table("bank_customers"), due.select("customer_id"))
+            raised = tx.upsert(RAISED_INTERVENTIONS, intervention_records(due, customers))
 
         contacts = raised.select("customer_id", F.col("triggered_at").alias("last_contact_at"))
         events = union_all(scores.select(*SCORE_KEY, "risk_tier"), standings.drop("risk_tier"), contacts)
@@ -145,9 +150,30 @@ class RiskMonitor:
         return raised
 
 
+def _history_versions(store: Snapshot, view: FeatureView, service: FeatureService, starts: DataFrame) -> DataFrame:
+    """Every stored version of the view's rows that can bear on a score from the customer's `start_ms` on."""
+    is_due = (F.unix_millis("feature_timestamp") >= F.col("start_ms")) & (F.col("writer") != STORED)
+    version = F.struct(WRITE_ORDER, is_due.alias("is_due"), "feature_timestamp", *service.features_of(view))
+    rows = rows_since(store, view.history_table, starts, view.ttl, Snapshot.versions)
+    return rows.select("customer_id", F.col("feature_timestamp").alias("score_timestamp"), version.alias(view.name))
+
+
+def _settled_instants(versions: DataFrame, service: FeatureService) -> DataFrame:
+    """One row per customer and time, with each view's version that was written last.
+
+    An instant has few versions, so merging them before the shuffle would only add a sort. The hash speeds up the other.
+    """
+    names = [view.name for view in service.views]
+    grouped = versions.repartition(*SCORE_KEY).groupBy(key_hash(SCORE_KEY), *SCORE_KEY)
+    is_due = F.greatest(F.lit(False), *[F.col(name)["is_due"] for name in names])
+    return grouped.agg(*[F.max(name).alias(name) for name in names]).select(*SCORE_KEY, is_due.alias("is_due"), *names)
+
+
 def _publish(tx: Transaction, view: FeatureView, rows: DataFrame, writer: str, now: datetime) -> DataFrame:
     """Add rows to a view's history and online table, and return their keys."""
-    stored = write_history(tx, view, rows, writer)
+    # A sorted write reads its rows twice.
+    with cached(rows, now=True):
+        stored = write_history(tx, view, rows, writer)
     tx.upsert(view.online_table, online_rows(view, stored, now))
     return stored.select("customer_id", "feature_timestamp")
 

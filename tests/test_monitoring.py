@@ -3,6 +3,7 @@
 import pytest
 
 from duewatch.catalog import JOBS
+from duewatch.operators import scan
 from duewatch.plans.feature_store.views import NIGHTLY_VIEW
 from duewatch.plans.outreach.planning import RAISED_INTERVENTIONS
 from duewatch.sources.store import Store
@@ -103,3 +104,14 @@ def test_the_log_agrees_with_the_online_tables_on_the_sample(spark, sample_dir,
     assert len(nights) == (nights[-1] - nights[0]).days + 1 > 1
     log = rows_of(store.read(SCORE_LOG), "customer_id", "score_timestamp", "previous_tier", "risk_tier")
     assert all(one[3] == other[2] for one, other in zip(log, log[1:], strict=False) if one[0] == other[0])
+
+
+def test_features_and_tiers_are_carried_forward_in_one_ordered_pass(spark, tmp_path, monkeypatch):
+    ordered, find_cuts = [], scan.find_cuts
+    monkeypatch.setattr(scan, "find_cuts", lambda rows, *rest: ordered.append(rows.columns) or find_cuts(rows, *rest))
+    # The third failure arrives in the millisecond in which the first expires.
+    _, store = monitor(spark, tmp_path, [[payment(number, day(number), **FAILED) for number in (1, 2, 8)]])
+    assert rows_of(store.read(SCORE_LOG), "score_timestamp", "previous_tier", "risk_tier") == [
+        (day(1), "stable", "stable"), (day(2), "stable", "watch"), (day(8), "watch", "watch")
+    ]
+    assert sum("score_timestamp" in columns for columns in ordered) == 1
