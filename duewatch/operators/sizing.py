@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 MEBIBYTE = 1 << 20
@@ -12,6 +14,9 @@ DEFAULT_SMALL_BYTES = 8 * MEBIBYTE
 # Parquet can't be split within a row group, and row groups grow to about this size.
 ROW_GROUP_BYTES = 128 * MEBIBYTE
 
+# Rows take several times as much room in memory as in Parquet. A task can sort those from so many bytes of files.
+SORTED_BYTES = 32 * MEBIBYTE
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The full size of the files and cached tables that `rows` is computed from. Unknown sizes count as huge.
@@ -35,6 +40,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
+def grouped_for_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows read from files by their keys, into enough partitions that sorting one needn't spill."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = source_bytes(rows) // SORTED_BYTES
+    return rows.repartition(needed, *keys) if needed > usual else rows.repartition(*keys)
+
+
 def grouped_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     """Arrange rows so that a quiet partition gets one file and a busy one is split over many tasks.
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructType
 from duewatch.functions.times import utc_date, week_start
 from duewatch.operators.joins import matching
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.sizing import grouped_for_writing, is_small
+from duewatch.operators.sizing import grouped_for_sorting, grouped_for_writing, is_small
 from duewatch.operators.unions import union_all
 from duewatch.session import scratch_dir
 from duewatch.sources.folders import Folder
@@ -292,12 +292,18 @@ def _manifest_name(version: int) -> str:
 
 
 def _merge_segments(table: Table, segments: list[DataFrame]) -> DataFrame:
-    """Settle competing rows. Rows of a large oldest segment are only regrouped if a newer one has their key."""
+    """Settle competing rows, shuffling none of them more than once.
+
+    While the newer segments are small, rows of a large oldest one are only regrouped if a newer one has their key.
+    """
     key, columns = list(table.key), segments[0].columns
     oldest, *newer = _ranked(segments)
     if is_small(oldest):
         return _settle(table, union_all(oldest, *newer)).select(*columns)
-    changed_keys = union_all(*newer).select(*key)
+    if not is_small(union_all(*newer)):
+        # A segment has one row per key, so no key is hot and nothing can be merged before the shuffle.
+        return _settle(table, grouped_for_sorting(union_all(oldest, *newer), key)).select(*columns)
+    changed_keys = F.broadcast(union_all(*newer).select(*key))
     contested = union_all(oldest.join(changed_keys, key, "left_semi"), *newer)
     return union_all(oldest.join(changed_keys, key, "left_anti"), _settle(table, contested)).select(*columns)
 

@@ -6,6 +6,9 @@ depend on their order of arrival, and the store applies that rule when it reads
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,16 +57,23 @@ ENRICHED = Table("enriched_transactions")
 ACCOUNTS = Table("bank_accounts", key=("account_id",), resolve=merge_balances, view=lambda rows: rows.drop("known"))
 
 
-def screen_bookings(parsed: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the `reason` why a parsed message breaks the booked table's constraints, null if it doesn't."""
+@contextmanager
+def screen_bookings(parsed: DataFrame, customers: DataFrame, accounts: DataFrame) -> Iterator[DataFrame]:
+    """Give parsed messages with the `reason` why one breaks the booked table's constraints, null if it doesn't.
+
+    Only their distinct keys are looked up. The messages themselves are shuffled only if very many keys are unknown.
+    """
     faults = {f"no_{name}": F.col(name).isNull() for name in ("txn_id", "txn_type", "direction")}
     checked = parsed
-    for kind, known in (("customer", customers), ("account", accounts)):
-        key, flag = f"{kind}_id", f"known_{kind}"
-        found = matching(known.select(key), parsed.select(key)).withColumn(flag, F.lit(True))
-        checked = spread_join(checked, found, [key], "left")
-        faults[f"unknown_{kind}"] = F.col(key).isNotNull() & F.col(flag).isNull()
-    return checked.withColumn("reason", first_fault(faults))
+    with ExitStack() as held:
+        named = held.enter_context(cached(parsed.select("customer_id", "account_id").distinct(), now=True))
+        for kind, known in (("customer", customers), ("account", accounts)):
+            key, fault = f"{kind}_id", f"unknown_{kind}"
+            keys = named.select(key).dropna().distinct()
+            unknown = keys.join(matching(known.select(key), keys), key, "left_anti").withColumn(fault, F.lit(True))
+            checked = spread_join(checked, held.enter_context(cached(unknown, now=True)), [key], "left")
+            faults[fault] = F.col(fault)
+        yield checked.withColumn("reason", first_fault(faults))
 
 
 def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
@@ -76,7 +86,7 @@ def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -
 
     def apply(tx: Transaction, batch: DataFrame) -> DataFrame:
         known = job.table("bank_customers"), job.table("bank_accounts")
-        with cached(parse_messages(batch)) as parsed, cached(screen_bookings(parsed, *known)) as screened:
+        with cached(parse_messages(batch)) as parsed, screen_bookings(parsed, *known) as screened:
             tx.append(INGEST_QUARANTINE, rejected(screened))
             origin = {"created_at": F.col("received_at"), "first_offset": F.col("log_offset")}
             return tx.upsert(BOOKED, merge_bookings(accepted(screened).withColumns(origin)))
