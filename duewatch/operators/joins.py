@@ -18,6 +18,9 @@ LANE = "_join_lane"
 MAX_NAMED_KEYS = 500
 KEYS_PER_LIST = 10
 
+# In an as-of join, a probe comes after all history rows of its time.
+PROBE_RANK = 2**31 - 1
+
 
 def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join many facts to a lookup that has few rows per key.
@@ -75,18 +78,32 @@ def asof_join(
     probe_time: Column,
     history_time: Column,
     values: Mapping[str, Column],
+    *,
+    rank: str | None = None,
+    guides: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Give each probe the newest non-null of each of `values` in its key's history, at or before its time.
 
     Both sides are merged into one ordered sequence, so the cost is a sort rather than a pairing of every
     probe with every history row. Probes without a match, or with a null key, keep their row and get nulls.
-    History rows with the same key and time must agree on their non-null values.
+    History rows with the same key and time must agree on their non-null values, unless they differ in the integer
+    column `rank`. Then the highest wins.
+
+    `guides` are cheaper stand-ins for the probes and the history, in which hot keys are looked for. With them the
+    probes are computed only once.
     """
-    asked = probes.withColumns({"_time": probe_time, "_is_probe": F.lit(True)})
-    known = history.select(*keys, history_time.alias("_time"), *[value.alias(name) for name, value in values.items()])
-    merged = union_all(asked, known.dropna(subset=[*keys, "_time"]))
-    filled = scan(merged, keys, ["_time"], {name: latest(F.col(name)) for name in values})
-    return filled.where("_is_probe").drop("_time", "_is_probe")
+    history_rank, order = (F.col(rank), ["_time", "_rank"]) if rank else (F.lit(0), ["_time"])
+    is_probe = F.col("_rank") == PROBE_RANK
+
+    def merged(asked: DataFrame, known: DataFrame) -> DataFrame:
+        named = [value.alias(name) for name, value in values.items()]
+        asked = asked.withColumns({"_time": probe_time, "_rank": F.lit(PROBE_RANK)})
+        known = known.select(*keys, history_time.alias("_time"), history_rank.alias("_rank"), *named)
+        return union_all(asked, known.dropna(subset=[*keys, "_time"]))
+
+    folds, guide = {name: latest(F.col(name)) for name in values}, merged(*guides) if guides else None
+    filled = scan(merged(probes, history), keys, order, folds, guide=guide, has_values=~is_probe)
+    return filled.where(is_probe).drop("_time", "_rank")
 
 
 def _with_lane_count(rows: DataFrame, keys: Sequence[str], lanes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duewatch.operators.hot_keys import MAX_SLICES, SLICE, Cuts, find_cuts, key_hash, lane_of
+from duewatch.operators.hot_keys import KEY_HASH, MAX_SLICES, SLICE, Cuts, find_cuts, key_hash, lane_of
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,7 @@ def scan(
     order: Sequence[str],
     *steps: Step,
     guide: DataFrame | None = None,
+    has_values: Column | None = None,
 ) -> DataFrame:
     """Add or replace the named columns with folds over each key's rows in ascending `order`.
 
@@ -93,6 +94,9 @@ def scan(
 
     Hot keys are looked for in a sample of `rows`, or of a `guide` that is cheaper to compute and whose keys
     and order columns are distributed alike.
+
+    If no fold looks ahead and all values are null outside the rows that match `has_values`, only those rows are
+    computed again for the summaries.
     """
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     cuts = find_cuts(rows if guide is None else guide, keys, position)
@@ -113,7 +117,8 @@ def scan(
     rows, window = sliced(rows)
     for number, step in enumerate(steps, start=1):
         if not callable(step):
-            step = partial(_fold_slices, _carried(rows if hot is None else hot, cuts, step), cuts, window, step)
+            carried = _carried(rows if hot is None else hot, cuts, step, has_values)
+            step = partial(_fold_slices, carried, cuts, window, step)
         rows, hot = step(rows), step(hot) if number < len(steps) else None
     return rows.drop("_group", SLICE, "_lane")
 
@@ -143,14 +148,16 @@ def _fold_slices(
     return joined.withColumns({name: result(name, f) for name, f in folds.items()}).drop("_carried_to", "_carried")
 
 
-def _carried(rows: DataFrame, cuts: Cuts, folds: Mapping[str, Fold]) -> DataFrame:
+def _carried(rows: DataFrame, cuts: Cuts, folds: Mapping[str, Fold], has_values: Column | None) -> DataFrame:
     """What each slice receives from the other slices of its key: at most three rows per cut."""
     summaries = (
-        rows.where(cuts.is_hot())
+        rows.where(cuts.is_hot() if has_values is None else cuts.is_hot() & has_values)
         .groupBy(*cuts.keys, SLICE)
         .agg(*[f.summarize(f.value, cuts.position).alias(name) for name, f in folds.items()])
     )
     slices = Window.partitionBy(*cuts.keys).orderBy(SLICE)
+    if has_values is not None:
+        summaries = _with_empty_slices(summaries, cuts, slices, list(folds))
 
     def incoming(name: str, fold: Fold) -> Column:
         others = fold.over(F.col(name), slices, False)
@@ -164,6 +171,18 @@ def _carried(rows: DataFrame, cuts: Cuts, folds: Mapping[str, Fold]) -> DataFram
     )
 
 
+def _with_empty_slices(summaries: DataFrame, cuts: Cuts, slices: WindowSpec, names: Sequence[str]) -> DataFrame:
+    """Add a summary of nulls for each slice without values that follows one with values, so that it receives those."""
+    until = F.coalesce(F.lead(SLICE).over(slices) - 1, 2 * F.size("_cuts"))
+    own = [F.when(F.col("_reached") == F.col(SLICE), F.col(name)).alias(name) for name in names]
+    return (
+        summaries.join(F.broadcast(cuts.table), key_hash(cuts.keys) == F.col(KEY_HASH))
+        .withColumn("_until", until)
+        .withColumn("_reached", F.explode(F.sequence(SLICE, "_until")))
+        .select(*cuts.keys, F.col("_reached").alias(SLICE), *own)
+    )
+
+
 def _is_on_cut() -> Column:
     return F.col(SLICE) % 2 == 1
 

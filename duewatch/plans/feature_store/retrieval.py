@@ -15,6 +15,7 @@ from duewatch.operators.scan import Step, latest, scan
 from duewatch.operators.sizing import is_small
 from duewatch.operators.unions import union_all
 from duewatch.plans.accounts.payments import LABEL_PERIOD, missed_payments
+from duewatch.plans.feature_store.history import NIGHTLY, SNAPSHOT
 from duewatch.plans.feature_store.views import (
     HISTORY_KEY,
     RISK_MODEL_SERVICE,
@@ -22,7 +23,7 @@ from duewatch.plans.feature_store.views import (
     FeatureService,
     FeatureView,
 )
-from duewatch.sources.store import Snapshot, Store, Table
+from duewatch.sources.store import WRITE_ORDER, Snapshot, Store, Table
 from duewatch.sources.tables import empty_table, from_rows, read_table, read_tables
 
 EXAMPLES = Table("labelled_examples")
@@ -87,16 +88,25 @@ def features_at_times(probes: DataFrame, time: str, history: DataFrame, service:
     return _fresh_only(joined, service, F.col(time), probes.columns)
 
 
-def stored_features_at_times(probes: DataFrame, time: str, store: Snapshot, service: FeatureService) -> DataFrame:
-    """`features_at_times` from a store's history, with `<view>_writer`: the job that wrote each row."""
+def stored_features_at_times(
+    probes: DataFrame, time: str, store: Snapshot, service: FeatureService, guide: DataFrame | None = None
+) -> DataFrame:
+    """`features_at_times` from a store's history, with `<view>_writer`: the job that wrote each row.
+
+    The join's own sort lets a later write replace an earlier one, so the history isn't merged beforehand.
+    If the probes are costly, pass a cheaper `guide` with the same busy customers and times.
+    """
 
     def packed(view: FeatureView) -> DataFrame:
-        table, schema = view.history_table, f"{view.history_schema}, writer string"
-        rows = store.read(table) if store.has(table) else empty_table(store.spark, schema)
-        return rows.select(*HISTORY_KEY, service.row_of(view, "writer").alias(view.name))
+        table, schema = view.history_table, f"{view.history_schema}, writer string, {WRITE_ORDER} int"
+        rows = store.versions(table) if store.has(table) else empty_table(store.spark, schema)
+        return rows.select(*HISTORY_KEY, WRITE_ORDER, "writer", service.row_of(view, "writer").alias(view.name))
 
     history, rows = union_all(*map(packed, service.views)), {view.name: F.col(view.name) for view in service.views}
-    joined = asof_join(probes, history, ["customer_id"], F.col(time), F.col("feature_timestamp"), rows)
+    # One row a night makes no customer a hot key, so the search skips the files of the jobs that write no more.
+    guides = probes if guide is None else guide, history.where(~F.col("writer").isin(SNAPSHOT, NIGHTLY))
+    times = F.col(time), F.col("feature_timestamp")
+    joined = asof_join(probes, history, ["customer_id"], *times, rows, rank=WRITE_ORDER, guides=guides)
     writers = [row["writer"].alias(f"{name}_writer") for name, row in rows.items()]
     return _fresh_only(joined, service, F.col(time), [*probes.columns, *writers])
 

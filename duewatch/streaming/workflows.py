@@ -67,5 +67,7 @@ def shared_feature_history(
     booked, messages = read_tables(spark, data_dir, "bank_transactions", "txn_messages")
     key = ["customer_id", "txn_timestamp"]
     probes = booked.select(key).union(accepted(screen_messages(messages)).select(key)).dropna().distinct()
-    found = stored_features_at_times(probes, "txn_timestamp", store.snapshot(), RISK_MODEL_SERVICE)
+    # The stream's vectors in the history already show who is busy on the topic, without parsing it for that.
+    guide = booked.select(key).dropna()
+    found = stored_features_at_times(probes, "txn_timestamp", store.snapshot(), RISK_MODEL_SERVICE, guide)
     return found.select(*key, *[f"{view.name}_{part}" for view in VIEWS for part in ("at", "writer")], *ALL_FEATURES)

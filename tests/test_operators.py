@@ -110,6 +110,21 @@ def test_asof_join_equals_brute_force(spark, rows, records):
     assert rows_of(joined, "id", "found") == [(number, newest(key, position)) for key, position, number, _ in records]
 
 
+@pytest.mark.parametrize("guiding", ["true", "position > 70", "false"])
+def test_asof_join_takes_the_highest_rank_whatever_guides_it(spark, rows, records, guiding):
+    versions = [(10, 2), (50, 0), (50, 1), (50, 1), (51, 0), (None, 3)]
+    history = [(key, *version) for key in ("hot", "k1", None) for version in versions]
+    known = from_rows(spark, history, "key string, time int, version int")
+    values, guides = {"found": F.col("time") * 10 + F.col("version")}, (rows.where(guiding), known)
+    joined = asof_join(rows, known, ["key"], F.col("position"), F.col("time"), values, rank="version", guides=guides)
+
+    def newest(key, position):
+        usable = [(time, rank) for other, time, rank in history if None not in (key, position, time) and other == key]
+        return max((time * 10 + rank for time, rank in usable if time <= position), default=None)
+
+    assert rows_of(joined, "id", "found") == [(number, newest(key, position)) for key, position, number, _ in records]
+
+
 def test_ranks_are_exact(rows, records):
     ranked = with_ranks(rows.dropna(subset="position"), ["key"], "position", F.lit(1)).where("key = 'hot'")
     values = sorted(position for key, position, _, _ in records if key == "hot" and position is not None)
