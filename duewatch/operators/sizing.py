shared_feature_history: compute each writer's rows once

Symptom: Filling and querying the history read 24.3 million rows for 2.1 million rows of input.
Evidence: Each large history write ran its last stage twice, first only to sample range bounds. The repair scanned all transactions four times, twice just for hot keys.
Fix: History files are rebalanced by week and sorted one by one, in half-size tasks, which needs no sample; reading one customer may now open a page per file. The repair writes its narrowed sums once and splits hot keys from those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2649 -> 2242 s, shuffle 8.44 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.79 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1107 -> 470 MB; at 6 GB of input CPU 12166 -> 9085 s, shuffle 55.80 -> 40.70 GB, spill 0.29 -> 0.43 GB, read 29.09 -> 23.84 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 1443 -> 1044 MB; with hot keys, at 1 GB of input CPU 2256 -> 2090 s, shuffle 8.42 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.86 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1107 -> 470 MB.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MEBIBYTE = 1 << 20
 
@@ -17,6 +18,9 @@ ROW_GROUP_BYTES = 128 * MEBIBYTE
 # Rows take several times as much room in memory as in Parquet. A task can sort those from so many bytes of files.
 SORTED_BYTES = 32 * MEBIBYTE
 
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+WRITE_LANES = 4
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The full size of the files and cached tables that `rows` is computed from. Unknown sizes count as huge.
@@ -55,3 +59,15 @@ def grouped_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
     return rows.hint("rebalance", partition)
+
+
+def dealt_for_writing(rows: DataFrame, partition: Sequence[str], key: str) -> DataFrame:
+    """Deal each partition into lanes by `key`, so that even a few keep all tasks busy. Spark splits a large lane."""
+    lane = F.pmod(F.xxhash64(key), WRITE_LANES)
+    return rows.withColumn("_lane", lane).hint("rebalance", *partition, "_lane").drop("_lane")
+
+
+def room_for_sorting(spark: SparkSession) -> dict[str, str]:
+    """Settings under which rebalancing fills a task to half the advised size, for a write that also sorts."""
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {TASK_BYTES_SETTING: str(max(1, to_bytes(spark.conf.get(TASK_BYTES_SETTING)) // 2))}

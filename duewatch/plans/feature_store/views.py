@@ -42,8 +42,8 @@ class FeatureView:
 
     @property
     def history_table(self) -> Table:
-        name = f"{self.name}_history"
-        return Table(name, key=HISTORY_KEY, time="feature_timestamp", weekly=True, sorted_by="customer_id")
+        name, time = f"{self.name}_history", "feature_timestamp"
+        return Table(name, key=HISTORY_KEY, time=time, weekly=True, sorted_by="customer_id", sorted_per_file=True)
 
     @property
     def online_schema(self) -> str:

@@ -24,9 +24,15 @@ from pyspark.sql.types import LongType, StructType
 from duewatch.functions.times import utc_date, week_start
 from duewatch.operators.joins import matching
 from duewatch.operators.latest import latest_per_key
-from duewatch.operators.sizing import grouped_for_sorting, grouped_for_writing, is_small
+from duewatch.operators.sizing import (
+    dealt_for_writing,
+    grouped_for_sorting,
+    grouped_for_writing,
+    is_small,
+    room_for_sorting,
+)
 from duewatch.operators.unions import union_all
-from duewatch.session import scratch_dir
+from duewatch.session import scratch_dir, settings
 from duewatch.sources.folders import Folder
 from duewatch.sources.tables import empty_table
 
@@ -52,6 +58,8 @@ class Table:
     time: a timestamp or epoch-millisecond column whose UTC date partitions the files.
     weekly: partition by the week's Monday instead of by day.
     sorted_by: a column in whose order large segments are written, so that reading a few of its values skips the rest.
+    sorted_per_file: order each file on its own. Rows are then computed once, not a second time to divide the values
+        among the files; in return, reading a value may open a page of every file.
     """
 
     name: str
@@ -62,6 +70,7 @@ class Table:
     time: str | None = None
     weekly: bool = False
     sorted_by: str | None = None
+    sorted_per_file: bool = False
 
     def partition_of(self, day: date) -> str:
         return (day - timedelta(days=day.weekday()) if self.weekly else day).isoformat()
@@ -197,16 +206,21 @@ class Transaction(Snapshot):
     def _write_segment(self, table: Table, rows: DataFrame) -> dict[str, Any]:
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self.path}/{name}")
-        partition = [PARTITION] if table.time else []
+        partition, limits = [PARTITION] if table.time else [], {}
         if partition:
             rows = rows.withColumn(PARTITION, table.partition_column(rows))
         if table.sorted_by and not is_small(rows):
-            # The hash lets one value's rows spread over several tasks.
             order = [*partition, table.sorted_by]
-            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+            if table.sorted_per_file:
+                rows, limits = dealt_for_writing(rows, partition, table.sorted_by), room_for_sorting(rows.sparkSession)
+            else:
+                # The hash lets one value's rows spread over several tasks.
+                rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+            rows = rows.sortWithinPartitions(*order)
         elif partition:
             rows = grouped_for_writing(rows, PARTITION)
-        rows.write.partitionBy(*partition).parquet(folder.path)
+        with settings(rows.sparkSession, limits):
+            rows.write.partitionBy(*partition).parquet(folder.path)
         if not partition:
             return {"folder": name}
         return {"folder": name, "days": [entry.partition("=")[2] for entry in folder.names(f"{PARTITION}=*")]}

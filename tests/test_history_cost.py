@@ -1,17 +1,22 @@
-"""A lookup in the stored history computes its probes once and shuffles the history once. All rows are made up."""
+"""Writing the stored history, and looking rows up in it, computes nothing twice. All rows are made up."""
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from duewatch.functions.times import millis
 from duewatch.operators import scan
 from duewatch.plans.feature_store.history import REPAIR, SNAPSHOT, STREAM, write_history
 from duewatch.plans.feature_store.retrieval import stored_features_at_times
 from duewatch.plans.feature_store.views import RISK_MODEL_SERVICE, TRANSACTION_VIEW
+from duewatch.plans.features.backfills import vectors_with_late_rows
+from duewatch.plans.transactions.enrichment import read_enriched
 from duewatch.sources.store import Store
 from duewatch.sources.tables import from_rows
 from duewatch.streaming.workflows import shared_feature_history
-from tests.support import assert_same_rows, day, query, rows_of, sql_of
+from tests.support import assert_same_rows, day, query, rows_of, sql_of, txn, write_tables
 from tests.test_batch_cost import rows_scanned
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -72,3 +77,26 @@ def test_a_later_write_replaces_a_row_whole_and_odd_probes_keep_their_rows(spark
     probes = from_rows(spark, [row[:2] for row in expected], PROBE)
     found = stored_features_at_times(probes, "at", history(spark, tmp_path, written), RISK_MODEL_SERVICE)
     assert rows_of(found, "customer_id", "at", "transaction_features_writer", "total_txn_count_7d") == expected
+
+
+def test_history_rows_are_computed_once_and_each_file_is_sorted(spark, tmp_path):
+    rows = [(f"c{n * 7 % 40}", day(n % 20, seconds=n), n) for n in range(200)]
+    rows += [rows[0], (None, day(1), 1), ("", day(1), None)]
+    vectors, computed = from_rows(spark, rows, VECTOR), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "long")("total_txn_count_7d")
+    with Store(spark, str(tmp_path)).transaction() as tx:
+        written = write_history(tx, TRANSACTION_VIEW, vectors.withColumn("total_txn_count_7d", counted), SNAPSHOT)
+    assert computed.value == len(rows)
+    assert rows_of(written, *vectors.columns) == rows_of(vectors)
+    files = [pq.read_table(path)["customer_id"].drop_null().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert files and all(customers == sorted(customers) for customers in files)
+
+
+def test_the_repair_splits_hot_keys_without_reading_the_transactions_again(spark, tmp_path, searched):
+    late = txn("late", day(1), created_at=day(2))
+    odd = [late, late, {**late, "customer_id": None}, {**late, "txn_timestamp": None}, txn("far", day(60), code=None)]
+    busy = [txn(f"t{n}", day(2, seconds=n)) for n in range(40)]
+    repaired = vectors_with_late_rows(read_enriched(spark, write_tables(tmp_path, bank_transactions=odd + busy)))
+    assert not any("bank_transactions" in file for rows in (*searched, repaired) for file in rows.inputFiles())
+    expected = [("c1", millis(day(1)), 2, 2), *[("c1", millis(day(2, seconds=n)), 2, n + 3) for n in range(40)]]
+    assert rows_of(repaired, "customer_id", "timestamp_ms", "late_txn_count", "total_txn_count_7d") == expected
