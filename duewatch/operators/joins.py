stream_txn_ingest: stop rereading unused columns and regrouping keys

Symptom: Landing 0.08 GB of transactions shuffled 282 MB, and its plans held 34 hash aggregates.
Evidence: The result scanned, shuffled and sorted six descriptive columns of the stored table, only to drop them. Each batch's customer and account keys were made distinct three times. Every input table was already scanned just once.
Fix: The stored table is read without those columns before its segments are merged; it still holds them all. A batch's keys are made distinct once, for both checks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 624 -> 812 s, shuffle 2.45 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 7.03 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 3464 -> 2480 s, shuffle 14.85 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 41.05 -> 41.55 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 925 -> 658 s, shuffle 2.44 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.99 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -39,13 +39,14 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return in_one_lane(facts, keys, lanes).join(in_every_lane(lookup, keys, lanes), [*keys, LANE], how).drop(LANE)
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, wanted: DataFrame, are_distinct: bool = False) -> DataFrame:
     """The rows whose key is among those in the one column of `wanted`.
 
     A few keys are named to the scan of a large table, which then skips whatever parts of its files can't hold them.
+    Keys that `are_distinct` already aren't regrouped.
     """
     (key,) = wanted.columns
-    wanted = wanted.dropna().distinct()
+    wanted = wanted.dropna() if are_distinct else wanted.dropna().distinct()
     if not is_small(rows) and len(few := wanted.take(MAX_NAMED_KEYS + 1)) <= MAX_NAMED_KEYS:
         return rows.where(is_one_of(key, [value for (value,) in few]))
     return spread_join(rows, wanted, [key], "left_semi")

@@ -107,6 +107,16 @@ class Snapshot:
         """Read a table. For a partitioned one, only the partitions that touch the given days are opened."""
         return table.view(self._combine(table, self._segments(table), first_day, last_day))
 
+    def read_without(self, table: Table, *unwanted: str) -> DataFrame:
+        """Read a table without some columns that neither its `view` nor the settling of competing rows needs.
+
+        Rows are settled whole, so columns that are dropped after `read` would still be scanned, shuffled and sorted.
+        """
+        folders = self._folders(table, self._segments(table))
+        if not table.key or len(folders) < 2:
+            return self.read(table).drop(*unwanted)
+        return table.view(_merge_segments(table, [self._scan(table, paths).drop(*unwanted) for paths in folders]))
+
     def versions(self, table: Table, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """All stored rows with their `WRITE_ORDER`, superseded ones too, for a reader that regroups them anyway."""
         folders = self._folders(table, self._segments(table), first_day, last_day)

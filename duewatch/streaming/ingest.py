@@ -21,6 +21,8 @@ from duewatch.sources.store import Table, Transaction
 from duewatch.sources.tables import conform
 from duewatch.streaming.runner import Run, StreamJob
 
+DESCRIPTIVE_FIELDS = ("currency", "merchant_id", CODE, "merchant_name", "channel", "description")
+
 ACCOUNT_ROW = """
     account_id string, customer_id string, account_type string, currency string,
     balance decimal(15,2), updated_at timestamp, log_offset bigint"""
@@ -28,7 +30,8 @@ ACCOUNT_ROW = """
 
 def merge_bookings(rows: DataFrame) -> DataFrame:
     """Per id, the fields of the last message and the `created_at` of the first. Booked rows have null offsets."""
-    fields = F.max_by(F.struct(*WIRE_FIELDS[1:], "log_offset"), F.struct("log_offset"))
+    names = [name for name in WIRE_FIELDS[1:] if name in rows.columns]
+    fields = F.max_by(F.struct(*names, "log_offset"), F.struct("log_offset"))
     origin = F.min(F.struct("first_offset", "created_at"))
     return (
         rows.groupBy("txn_id")
@@ -64,13 +67,14 @@ def screen_bookings(parsed: DataFrame, customers: DataFrame, accounts: DataFrame
     Only their distinct keys are looked up. The messages themselves are shuffled only if very many keys are unknown.
     """
     faults = {f"no_{name}": F.col(name).isNull() for name in ("txn_id", "txn_type", "direction")}
-    checked = parsed
+    checked, references = parsed, parsed.unpivot([], ["customer_id", "account_id"], "field", "id")
     with ExitStack() as held:
-        named = held.enter_context(cached(parsed.select("customer_id", "account_id").distinct(), now=True))
+        named = held.enter_context(cached(references.dropna().distinct(), now=True))
         for kind, known in (("customer", customers), ("account", accounts)):
             key, fault = f"{kind}_id", f"unknown_{kind}"
-            keys = named.select(key).dropna().distinct()
-            unknown = keys.join(matching(known.select(key), keys), key, "left_anti").withColumn(fault, F.lit(True))
+            keys = named.where(F.col("field") == key).select(F.col("id").alias(key))
+            found = matching(known.select(key), keys, are_distinct=True)
+            unknown = keys.join(found, key, "left_anti").withColumn(fault, F.lit(True))
             checked = spread_join(checked, held.enter_context(cached(unknown, now=True)), [key], "left")
             faults[fault] = F.col(fault)
         yield checked.withColumn("reason", first_fault(faults))
@@ -92,7 +96,7 @@ def stream_txn_ingest(spark: SparkSession, data_dir: str, *, run: Run = Run()) -
             return tx.upsert(BOOKED, merge_bookings(accepted(screened).withColumns(origin)))
 
     job.each_batch(job.source("txn_messages"), apply)
-    return job.store.read(BOOKED).drop("currency", "merchant_id", CODE, "merchant_name", "channel", "description")
+    return job.store.snapshot().read_without(BOOKED, *DESCRIPTIVE_FIELDS)
 
 
 def stream_enrich_live_lookup(

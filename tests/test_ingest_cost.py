@@ -6,9 +6,11 @@ import pytest
 
 from duewatch.operators.sizing import SMALL_BYTES_SETTING
 from duewatch.session import settings
-from duewatch.sources.store import Transaction
-from duewatch.streaming.ingest import INGEST_QUARANTINE, stream_txn_ingest
-from tests.support import day, payment, rows_of, txn, write_tables
+from duewatch.sources.store import Store, Transaction
+from duewatch.streaming import ingest
+from duewatch.streaming.ingest import BOOKED, INGEST_QUARANTINE, stream_txn_ingest
+from duewatch.streaming.runner import Run
+from tests.support import day, message, payment, rows_of, txn, write_tables
 
 ROWS = 3000
 
@@ -60,3 +62,40 @@ def test_messages_are_checked_against_a_large_customer_table_in_place(spark, ban
     assert found[INGEST_QUARANTINE] == [(ROWS, "unknown_customer")]
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert shuffled and not any("msg_value" in columns for columns in shuffled)
+
+
+def test_the_result_does_not_scan_the_descriptive_columns(spark, bank, capsys):
+    stream_txn_ingest(spark, bank).explain("formatted")
+    scanned = re.findall(r"\) Scan parquet.*\nOutput (.*)", capsys.readouterr().out)
+    assert scanned and not any("description" in columns or "merchant" in columns for columns in scanned)
+
+
+def test_the_keys_of_a_batch_are_made_distinct_in_one_shuffle(spark, bank, monkeypatch):
+    counts, cached = [], ingest.cached
+    monkeypatch.setattr(ingest, "cached", lambda rows, **how: counts.append(shuffles(rows)) or cached(rows, **how))
+    with settings(spark, dict.fromkeys(SCALED_DOWN, "10000000")):
+        stream_txn_ingest(spark, bank)
+    assert sum(counts) == 1
+
+
+@pytest.mark.parametrize("small_bytes", ["0", "10000000"])
+def test_odd_keys_and_repeated_ids_are_landed_with_all_columns(spark, tmp_path, small_bytes):
+    def booking(offset, txn_id, customer, account):
+        fields = {"txn_type": "Card", "direction": "debit", "description": f"m{offset}"}
+        return payment(offset, day(1), customer, txn_id=txn_id, account_id=account, **fields)
+
+    named = [("t1", "c1", "a1"), ("t1", None, None), ("t3", "a1", "a1"), ("t3", "c1", "c1"), ("t3", "", None)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        bank_customers=[{"customer_id": key} for key in ("c1", "c1", None)],
+        bank_accounts=[{"account_id": key} for key in ("a1", "a1", None)],
+        bank_transactions=[txn(txn_id, day(0), description="booked") for txn_id in ("t1", "t2", "t2")],
+        txn_messages=[*[booking(n, *keys) for n, keys in enumerate(named)], message(5, None)],
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    with settings(spark, {SMALL_BYTES_SETTING: small_bytes}):
+        booked = stream_txn_ingest(spark, data_dir, run=Run(store_dir=store.path))
+    assert rows_of(booked, "txn_id", "customer_id", "log_offset") == [("t1", None, 1), ("t2", "c1", None)]
+    assert rows_of(store.read(BOOKED), "txn_id", "description") == [("t1", "m1"), ("t2", "booked")]
+    reasons = [(2, "unknown_customer"), (3, "unknown_account"), (4, "unknown_customer"), (5, "empty")]
+    assert rows_of(store.read(INGEST_QUARANTINE), "log_offset", "reason") == reasons
