feature_timeline: shuffle an ordinary customer's rows once

Symptom: Rebuilding the timeline from 0.05 GB of transactions shuffled 127 MB.
Evidence: Transactions were shuffled to sum them per millisecond (32 MB), which merged almost nothing. The sums were then doubled into arrivals and expiries and shuffled again (92 MB).
Fix: Ordinary customers are shuffled once and become arrivals and expiries afterwards, in a number of partitions that grows with the input. Only hot customers are still summed first and split along time. Nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 464 -> 433 s, shuffle 1.38 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 1961 -> 1143 s, shuffle 8.39 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 516 -> 462 s, shuffle 1.35 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -19,7 +19,7 @@ from duewatch.operators.hot_keys import KEY_HASH, MAX_SLICES, SLICE, Cuts, find_
 
 @dataclass(frozen=True)
 class Fold:
-    """One running value. Build it with `total`, `highest`, `latest`, `previous` or `following`.
+    """One running value. Build it with `total`, `highest`, `highest_before`, `latest`, `previous` or `following`.
 
     over: the window function, applied both to the rows of a slice and to the summaries of a key's slices.
     summarize: reduces a slice's values and positions to its summary.
@@ -52,6 +52,11 @@ def highest(value: Column) -> Fold:
     return Fold(value, over=_so_far(F.max), summarize=lambda values, _: F.max(values), combine=F.greatest)
 
 
+def highest_before(value: Column) -> Fold:
+    """The greatest value on the preceding rows."""
+    return replace(highest(value), inclusive=False)
+
+
 def latest(value: Column) -> Fold:
     """The last non-null value up to and including the row's position. Those at one position must be equal."""
     return Fold(
@@ -85,6 +90,7 @@ def scan(
     *steps: Step,
     guide: DataFrame | None = None,
     has_values: Column | None = None,
+    grouped: DataFrame | None = None,
 ) -> DataFrame:
     """Add or replace the named columns with folds over each key's rows in ascending `order`.
 
@@ -97,20 +103,35 @@ def scan(
 
     If no fold looks ahead and all values are null outside the rows that match `has_values`, only those rows are
     computed again for the summaries.
+
+    `grouped` is a stand-in for `rows` that is partitioned by the keys already. Ordinary keys are then taken from it
+    without another shuffle, and only hot keys from `rows`. Its rows may share a position; they follow in any order.
     """
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     cuts = find_cuts(rows if guide is None else guide, keys, position)
     if cuts is None:
-        rows, window = _grouped(rows, keys, order)
-        for step in steps:
-            rows = step(rows) if callable(step) else _fold(rows, window, step)
-        return rows.drop("_group")
+        return _scan_whole(rows if grouped is None else grouped, keys, order, steps)
+    if grouped is None:
+        return _scan_slices(rows, cuts, order, steps, has_values)
+    ordinary = _scan_whole(grouped.where(~cuts.is_hot().eqNullSafe(True)), keys, order, steps)
+    return ordinary.unionByName(_scan_slices(rows.where(cuts.is_hot()), cuts, order, steps, has_values))
+
 
+def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
+    rows, window = _grouped(rows, keys, order)
+    for step in steps:
+        rows = step(rows) if callable(step) else _fold(rows, window, step)
+    return rows.drop("_group")
+
+
+def _scan_slices(
+    rows: DataFrame, cuts: Cuts, order: Sequence[str], steps: Sequence[Step], has_values: Column | None
+) -> DataFrame:
     # Rows on a cut take their result from the summaries alone, so they can go to any task.
     lane = F.when(_is_on_cut(), lane_of(rows.columns, MAX_SLICES)).otherwise(0)
 
     def sliced(part: DataFrame) -> tuple[DataFrame, WindowSpec]:
-        return _grouped(cuts.assign(part).withColumn("_lane", lane), [*keys, SLICE, "_lane"], order)
+        return _grouped(cuts.assign(part).withColumn("_lane", lane), [*cuts.keys, SLICE, "_lane"], order)
 
     # Later steps' summaries depend on the lanes, and Spark moves no filter below those. So hot keys are picked first.
     hot = sliced(rows.where(cuts.is_hot()))[0] if len(steps) > 1 else None

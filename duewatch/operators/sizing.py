@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MEBIBYTE = 1 << 20
 
+# The size that Spark reports for a source that it can't measure, such as a database table.
+UNKNOWN_BYTES = 2**63 - 1
+
 SMALL_BYTES_SETTING = "spark.duewatch.smallBytes"
 DEFAULT_SMALL_BYTES = 8 * MEBIBYTE
 
@@ -51,6 +54,15 @@ def grouped_for_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(needed, *keys) if needed > usual else rows.repartition(*keys)
 
 
+def grouped_for_expanding(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that multiply afterwards. The count is explicit, or Spark would merge partitions that look small."""
+    spark, size = rows.sparkSession, source_bytes(rows)
+    if is_small(rows):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    needed = size // SORTED_BYTES if size < UNKNOWN_BYTES else 0
+    return rows.repartition(max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def grouped_for_writing(rows: DataFrame, partition: str) -> DataFrame:
     """Arrange rows so that a quiet partition gets one file and a busy one is split over many tasks.
 

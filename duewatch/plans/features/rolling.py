@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from duewatch.functions.behaviour import CODES, Codes, is_atm, is_discretionary, is_failed_autodebit, is_lending
 from duewatch.functions.numbers import MONEY, MONEY_TOTAL, or_zero
 from duewatch.functions.times import WEEK, from_millis, instant, millis
-from duewatch.operators.scan import scan, total
+from duewatch.operators.scan import highest_before, scan, total
+from duewatch.operators.sizing import grouped_for_expanding
 from duewatch.operators.unions import union_all
 
 ARRIVAL, EXPIRY = "arrival", "expiry"
 
+# Stands for a null time, which sorts before all others.
+NO_TIME = -(2**63)
+
 SUM_TYPES = {
     "discretionary_spend": MONEY_TOTAL,
     "atm_count": "long",
@@ -108,16 +112,29 @@ def window_edges(added: DataFrame, window: timedelta = WEEK, sums: Sequence[str]
     )
 
 
-def window_sums(edges: DataFrame, sums: Sequence[str] = SUMS, guide: DataFrame | None = None) -> DataFrame:
+def window_sums(
+    edges: DataFrame, sums: Sequence[str] = SUMS, guide: DataFrame | None = None, grouped: DataFrame | None = None
+) -> DataFrame:
     """Replace each edge's `sums` by those of its customer's whole window at that edge.
 
     Within a millisecond arrivals come first. An arrival at T thus covers [T - window, T], and an expiry at
     T covers (T - window, T]. If the edges are aggregates, pass the raw ones as the scan's `guide`.
+
+    If the raw edges are also given `grouped` by customer, only the aggregates of hot customers are computed.
+    Raw edges of one kind and time end up with the same sums, so the first stands for their aggregate.
     """
     tick = F.col("timestamp_ms") * 2 + F.col("is_expiry").cast("long")
     folds = {name: total(F.col(name)) for name in sums}
     guide = (edges if guide is None else guide).select("customer_id", tick.alias("_tick"))
-    return scan(edges.withColumn("_tick", tick), ["customer_id"], ["_tick"], folds, guide=guide).drop("_tick")
+    edges = edges.withColumn("_tick", tick)
+    if grouped is None:
+        return scan(edges, ["customer_id"], ["_tick"], folds, guide=guide).drop("_tick")
+
+    time, expires = F.coalesce("timestamp_ms", F.lit(NO_TIME)), F.col("is_expiry")
+    folds |= {"_arrived": highest_before(F.when(~expires, time)), "_expired": highest_before(F.when(expires, time))}
+    is_repeat = F.when(expires, F.col("_expired")).otherwise(F.col("_arrived")).eqNullSafe(time)
+    totals = scan(edges, ["customer_id"], ["_tick"], folds, guide=guide, grouped=grouped.withColumn("_tick", tick))
+    return totals.where(~is_repeat).drop("_tick", "_arrived", "_expired")
 
 
 def vectors_as_of(
@@ -152,6 +169,12 @@ def timeline_columns() -> list[Column | str]:
 
 
 def timeline(added: DataFrame, window: timedelta = WEEK) -> DataFrame:
-    """The vector at every instant at which it changes. Every customer's last vector is all zeros."""
+    """The vector at every instant at which it changes. Every customer's last vector is all zeros.
+
+    An ordinary customer's contributions are shuffled once, before each becomes two edges.
+    """
+    added = added.select("customer_id", "timestamp_ms", *SUMS)
     instants = added.groupBy("customer_id", "timestamp_ms").agg(*summed())
-    return window_sums(window_edges(instants, window), guide=window_edges(added, window)).select(*timeline_columns())
+    grouped = window_edges(grouped_for_expanding(added, ["customer_id"]), window)
+    totals = window_sums(window_edges(instants, window), guide=window_edges(added, window), grouped=grouped)
+    return totals.select(*timeline_columns())
